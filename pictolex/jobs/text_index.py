@@ -1,0 +1,75 @@
+"""The stored full-text index, built from all passages and then kept right one batch of changes at a time.
+
+It consists of the postings table ``<name>`` and of ``<name>.lengths`` and ``<name>.terms``. The term statistics
+are kept as differences that are summed on reading, so a batch appends to them instead of rewriting them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.collection.spec import PASSAGES
+from pictolex.collection.upkeep import compact
+from pictolex.collection.writes import winning_changes
+from pictolex.operators.bm25 import TextIndex, count_terms
+from pictolex.operators.joins import matching
+from pictolex.sources.warehouse import Counts, Snapshot, Transaction
+
+
+def build_text_index(transaction: Transaction, name: str, passages: DataFrame, stop_words: DataFrame) -> Counts:
+    """Index ``(id, text, lang)`` rows, in place of any index of that name."""
+    index = TextIndex.build(passages, stop_words)
+    transaction.drop(name)
+    transaction.create(name, index.postings.schema, key="id")
+    transaction.create(f"{name}.lengths", index.lengths.schema, key="id")
+    _append(transaction, name, index, index.term_counts)
+    return _set_totals(transaction, name, index.n_passages, index.total_length)
+
+
+def update_text_index(transaction: Transaction, name: str, changes: DataFrame, stop_words: DataFrame) -> Counts:
+    """Apply a log of passage changes. Only the new texts are analyzed; the old ones' postings are known."""
+    before = load_text_index(transaction, name)
+    winners = winning_changes(transaction, name, PASSAGES, changes)
+    transaction.remove(name, winners)
+    transaction.remove(f"{name}.lengths", winners)
+    added = TextIndex.build(winners.filter(F.col("op") != "delete"), stop_words)
+
+    lost = count_terms(matching(before.postings, winners, ["id"]))
+    negated = lost.select("term", (-F.col("df")).alias("df"), (-F.col("total_tf")).alias("total_tf"))
+    _append(transaction, name, added, added.term_counts.unionByName(negated))
+    n_lost, lost_length = matching(before.lengths, winners, ["id"]).agg(F.count("*"), F.sum("length")).first()
+    n_passages = before.n_passages + added.n_passages - n_lost
+    return _set_totals(transaction, name, n_passages, before.total_length + added.total_length - (lost_length or 0))
+
+
+def compact_text_index(transaction: Transaction, name: str) -> Counts:
+    """Fold the accumulated differences and removals into the tables."""
+    transaction.replace(f"{name}.terms", load_text_index(transaction, name).term_counts)
+    compact(transaction, f"{name}.lengths")
+    return compact(transaction, name)
+
+
+def load_text_index(snapshot: Snapshot, name: str) -> TextIndex:
+    differences = snapshot.read(f"{name}.terms")
+    summed = differences.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
+    totals = snapshot.table(name).properties
+    return TextIndex(
+        postings=snapshot.read(name),
+        lengths=snapshot.read(f"{name}.lengths"),
+        term_counts=summed.filter(F.col("df") > 0),
+        n_passages=totals["n_passages"],
+        total_length=totals["total_length"],
+    )
+
+
+def _append(transaction: Transaction, name: str, index: TextIndex, term_differences: DataFrame) -> None:
+    transaction.append(name, index.postings)
+    transaction.log(f"{name}.lengths", index.lengths)
+    transaction.append(f"{name}.terms", term_differences)
+
+
+def _set_totals(transaction: Transaction, name: str, n_passages: int, total_length: int) -> Counts:
+    totals = {"n_passages": n_passages, "total_length": total_length}
+    transaction.table(name).properties = totals | {"mean_length": total_length / n_passages if n_passages else None}
+    return totals

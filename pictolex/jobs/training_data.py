@@ -1,0 +1,24 @@
+"""The fine-tuning data job: export ``(query, positive, hard negative)`` triples, one folder per split."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.operators.pages import latest_pages
+from pictolex.operators.synthetic import SPLITS, QuestionWriter, template_writer, text_pairs, training_triples
+from pictolex.sources.warehouse import PARTITION, Counts, Warehouse
+
+
+def export_training_set(
+    warehouse: Warehouse, name: str, passages: DataFrame, revisions: DataFrame, writer: QuestionWriter = template_writer
+) -> Counts:
+    """Replace the table ``name`` by one triple per suitable passage, and count them per split.
+
+    Whole articles are assigned to splits and negatives stay within a split, so none leaks into another.
+    """
+    triples = training_triples(text_pairs(passages, latest_pages(revisions), writer))
+    with warehouse.transaction() as transaction:
+        transaction.create(name, triples.schema, partitions=list(SPLITS))
+        transaction.append(name, triples.withColumn(PARTITION, F.col("split")).hint("rebalance", PARTITION))
+    return dict.fromkeys(SPLITS, 0) | dict(warehouse.read(name).groupBy(PARTITION).count().collect())

@@ -1,0 +1,98 @@
+"""Full-text analysis and Okapi BM25 search as joins and aggregations."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pictolex.functions.text import tokens
+from pictolex.operators.joins import lookup_join
+from pictolex.operators.ranking import top_k
+from pictolex.runtime import materialize_measured, spread_by
+
+# How quickly repeats of a term stop counting, and how much a text's length is held against it.
+K1 = 1.2
+B = 0.75
+
+
+def analyze(texts: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
+    """``(key, term, tf, first_position)``: each text's tokens except the stop words of its own ``lang``.
+
+    The texts are shuffled by key once, before they are split; the counting and anything else that goes by key
+    then needs no shuffle of the far more numerous tokens.
+    """
+    gathered = spread_by(texts.filter(F.col("text").isNotNull()).select(key, "lang", "text"), key)
+    found = gathered.select(key, "lang", F.posexplode(tokens("text")).alias("position", "term"))
+    stopped = stop_words.select("lang", F.lower("word").alias("term"))
+    terms = lookup_join(found, stopped, ["lang", "term"], "left_anti")
+    return terms.groupBy(key, "term").agg(
+        F.count("*").cast("int").alias("tf"), F.min("position").alias("first_position")
+    )
+
+
+def idf(n_texts: Column | int, df: Column) -> Column:
+    """The inverse document frequency of a term that ``df`` of ``n_texts`` texts have; always positive."""
+    return F.log(1 + (n_texts - df + 0.5) / (df + 0.5))
+
+
+def count_terms(postings: DataFrame) -> DataFrame:
+    """``(term, df, total_tf)``: the passages that have each term, and its occurrences in them."""
+    return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+
+
+@dataclass(frozen=True)
+class TextIndex:
+    """The full-text index of a set of passages. Only passages with at least one term count.
+
+    Attributes:
+        postings: ``(term, id, tf, length)``, where ``length`` is the passage's number of term occurrences.
+        lengths: ``(id, length)``.
+        term_counts: ``(term, df, total_tf)``.
+    """
+
+    postings: DataFrame
+    lengths: DataFrame
+    term_counts: DataFrame
+    n_passages: int
+    total_length: int
+
+    @classmethod
+    def build(cls, passages: DataFrame, stop_words: DataFrame) -> TextIndex:
+        """Analyze ``(id, text, lang)`` rows, once."""
+        passage = Window.partitionBy("id")
+        analyzed = analyze(passages, "id", stop_words).select(
+            "term",
+            "id",
+            "tf",
+            F.sum("tf").over(passage).alias("length"),
+            (F.col("first_position") == F.min("first_position").over(passage)).alias("is_first"),
+        )
+        analyzed, totals = materialize_measured(analyzed, n_passages=F.count_if("is_first"), length=F.sum("tf"))
+        postings, lengths = analyzed.drop("is_first"), analyzed.filter("is_first").select("id", "length")
+        return cls(postings, lengths, count_terms(postings), totals["n_passages"], totals["length"] or 0)
+
+    @property
+    def mean_length(self) -> float:
+        return self.total_length / self.n_passages if self.n_passages else 1.0
+
+    def terms(self) -> DataFrame:
+        """``term_counts`` with each term's ``idf``."""
+        return self.term_counts.withColumn("idf", idf(self.n_passages, F.col("df")))
+
+    def weigh(self, query_terms: DataFrame, query_key: str) -> DataFrame:
+        """``(query_key, term, idf)`` for those of the analyzed query terms that are indexed."""
+        asked = self.terms().join(query_terms.select("term").distinct(), "term", "left_semi")
+        return lookup_join(query_terms.select(query_key, "term"), asked.select("term", "idf"), ["term"], "inner")
+
+    def search(self, query_terms: DataFrame, query_key: str, k: int) -> DataFrame:
+        """``(query_key, rank, id, score, n_shared)``: the ``k`` best passages that share a term with each query."""
+        tf = F.col("tf")
+        saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / self.mean_length))
+        postings = spread_by(self.postings.select("term", "id", saturation.alias("saturation")), "id")
+        matches = lookup_join(postings, self.weigh(query_terms, query_key), ["term"], "inner")
+        scores = matches.groupBy("id", query_key).agg(
+            F.sum(F.col("idf") * F.col("saturation")).alias("score"), F.count("*").alias("n_shared")
+        )
+        return top_k(scores, k, [query_key]).select(query_key, "rank", "id", "score", "n_shared")

@@ -1,0 +1,50 @@
+"""Cleaning plain texts and cutting them into overlapping windows of words."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.functions.binding import let, select_once
+from pictolex.functions.text import collapse_space, strip_controls, to_nfc, words
+from pictolex.runtime import spread
+
+CHUNK_WORDS = 50
+OVERLAP_WORDS = 10
+
+
+def clean_documents(documents: DataFrame, languages: Sequence[str], min_words: int) -> DataFrame:
+    """The documents in ``languages`` with a normalised ``text`` of at least ``min_words`` words, and ``n_words``."""
+    others = [name for name in documents.columns if name != "text"]
+    wanted = spread(documents.filter(F.col("lang").isin(*languages) & F.col("text").isNotNull()))
+    cleaned = select_once(wanted, *others, text=collapse_space(to_nfc(strip_controls("text"))))
+    n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    counted = cleaned.withColumn("n_words", F.when(F.col("text") == "", 0).otherwise(n_spaces + 1))
+    return counted.filter(F.col("n_words") >= min_words)
+
+
+def chunk_texts(
+    rows: DataFrame, keep: Sequence[str], size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS
+) -> DataFrame:
+    """The ``keep`` columns with ``(chunk_no, text, n_words)`` for each window of each row's ``text``.
+
+    A window holds up to ``size`` words and repeats the last ``overlap`` of the one before it; none is made
+    that would hold nothing new.
+    """
+    if not 0 <= overlap < size:
+        raise ValueError(f"the overlap must be at least 0 and below the chunk size, not {overlap} of {size}")
+
+    def windows(all_words: Column) -> Column:
+        n_words = F.array_size(all_words)
+
+        def window(start: Column) -> Column:
+            text = F.array_join(F.slice(all_words, start + 1, size), " ")
+            return F.struct(text.alias("text"), F.least(F.lit(size), n_words - start).alias("n_words"))
+
+        starts = F.sequence(F.lit(0), F.greatest(n_words - overlap - 1, F.lit(0)), F.lit(size - overlap))
+        return F.when(n_words > 0, F.transform(starts, window))
+
+    chunks = rows.select(*keep, F.posexplode(let(words("text"), windows)).alias("chunk_no", "chunk"))
+    return chunks.select(*keep, "chunk_no", "chunk.text", "chunk.n_words")

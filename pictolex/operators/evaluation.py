@@ -1,0 +1,100 @@
+"""Measuring search results against raters' grades, from 0 (does not answer the question) to 3 (fully)."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.operators.fusion import stack
+from pictolex.operators.joins import matching
+from pictolex.operators.ranking import first_rows
+from pictolex.operators.retrieval import QUESTION, TOP_K, dense_hits
+from pictolex.runtime import materialize
+
+RELEVANT_GRADE = 2
+
+
+def pair_grades(judgments: DataFrame) -> DataFrame:
+    """``(question_id, id, grade)``: each judged pair's highest grade, and 0 in place of a negative one."""
+    graded = judgments.filter(F.col("grade").isNotNull()).withColumnRenamed("passage_id", "id")
+    return graded.groupBy(QUESTION, "id").agg(F.greatest(F.max("grade"), F.lit(0)).alias("grade"))
+
+
+def known_grades(judgments: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``pair_grades`` of passages that exist."""
+    judged = matching(passages.select("id"), judgments.select(F.col("passage_id").alias("id")), ["id"])
+    return materialize(pair_grades(judgments).join(judged, "id", "left_semi"))
+
+
+def is_relevant() -> Column:
+    return F.col("grade") >= RELEVANT_GRADE
+
+
+def score_questions(
+    results: Mapping[str, DataFrame], grades: DataFrame, questions: DataFrame, k: int = TOP_K
+) -> DataFrame:
+    """Recall, reciprocal rank and nDCG at ``k`` for each ``method`` and each question with a relevant passage.
+
+    ``results`` holds each method's ranked hits. Unjudged hits count as grade 0, and no hits as 0 throughout.
+    """
+    gain = F.col("grade") / F.log2(F.col("rank") + 1)
+    relevant = grades.filter(is_relevant()).groupBy(QUESTION).agg(F.count("*").alias("n_relevant"))
+    ideal = first_rows(grades, k, [QUESTION], [F.desc("grade")]).groupBy(QUESTION).agg(F.sum(gain).alias("ideal_gain"))
+    targets = relevant.join(ideal, QUESTION).join(questions.select(QUESTION), QUESTION, "left_semi")
+
+    hits = stack({method: rows.select(QUESTION, "rank", "id") for method, rows in results.items()}, "method")
+    achieved = (
+        hits.filter(F.col("rank") <= k)
+        .join(grades, [QUESTION, "id"], "left")
+        .groupBy("method", QUESTION)
+        .agg(
+            F.count("*").alias("n_hits"),
+            F.count_if(is_relevant()).alias("n_found"),
+            F.max(F.when(is_relevant(), 1.0 / F.col("rank"))).alias("reciprocal_rank"),
+            F.sum(gain).alias("gain"),
+        )
+    )
+    scored = targets.withColumn("method", F.explode(F.lit(list(results)))).join(achieved, ["method", QUESTION], "left")
+    return scored.fillna(0).select(
+        "method",
+        QUESTION,
+        "n_hits",
+        "n_relevant",
+        (F.col("n_found") / F.col("n_relevant")).alias("recall"),
+        "reciprocal_rank",
+        (F.col("gain") / F.col("ideal_gain")).alias("ndcg"),
+    )
+
+
+def compare_methods(results: Mapping[str, DataFrame], grades: DataFrame, questions: DataFrame) -> DataFrame:
+    """One row per method with the unweighted means of ``score_questions``; they are null without questions."""
+    methods = questions.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(results))).alias("method"))
+    return (
+        score_questions(results, grades, questions)
+        .unionByName(methods, allowMissingColumns=True)
+        .groupBy("method")
+        .agg(
+            F.count(QUESTION).alias("n_questions"),
+            F.count_if(F.col("n_hits") > 0).alias("n_answered"),
+            F.avg("recall").alias("mean_recall"),
+            F.avg("reciprocal_rank").alias("mrr"),
+            F.avg("ndcg").alias("mean_ndcg"),
+        )
+    )
+
+
+def mine_hard_negatives(
+    questions: DataFrame, passages: DataFrame, grades: DataFrame, first_rank: int = 3, last_rank: int = 30
+) -> DataFrame:
+    """For questions with a relevant passage, the hits within a band of ranks that are not known to be relevant.
+
+    The very first hits are left out because an unjudged one there is too likely to be a right answer.
+    """
+    answerable = matching(questions, grades.filter(is_relevant()), [QUESTION])
+    band = dense_hits(answerable, passages, last_rank).filter(F.col("rank") >= first_rank)
+    negatives = band.join(grades, [QUESTION, "id"], "left").filter(~is_relevant().eqNullSafe(True))
+    return negatives.select(
+        QUESTION, "rank", F.col("id").alias("negative_id"), "score", F.col("grade").isNotNull().alias("judged")
+    )

@@ -1,0 +1,103 @@
+"""Exact top-k search: every query is scored against every corpus row, and only the best leave each task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pictolex.operators.joins import matching
+from pictolex.operators.ranking import first_rows
+from pictolex.operators.scoring import QueryBlock, Search
+from pictolex.operators.tiles import search_tiles
+from pictolex.runtime import broadcast_limit, map_batches, materialize, materialize_measured
+
+# Up to this many distinct ``same`` values of the queries are pushed to the corpus scan as a filter.
+_MAX_PUSHED_VALUES = 32
+
+
+def exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
+    """Each query's best corpus rows.
+
+    Queries within the session's broadcast limit are sent to the corpus, which is then scanned once and never
+    shuffled. Beyond the limit both sides are shuffled into tiles.
+    """
+    return search.rank(_candidates(search.valid_queries(queries), search.valid_corpus(corpus), search))
+
+
+def bulk_exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
+    """``exact_search`` for a table of queries that is known to be large: always by tiles."""
+    return search.rank(_tiled_candidates(search.valid_queries(queries), search.valid_corpus(corpus), search))
+
+
+def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group: str, group_size: int) -> DataFrame:
+    """Each query's ``search.k`` best groups, each with its ``group_size`` best rows however low they score.
+
+    A group stands where its best row does. One pass finds the groups and a second searches inside them, so no
+    task ever holds more than ``k`` rows per query, however many rows a group has. Rows without a group are left
+    out. In place of ``rank`` the result has ``group_rank`` and ``rank_in_group``.
+    """
+    if search.same:
+        raise ValueError("a grouped search cannot also restrict its hits with `same`; filter the corpus instead")
+    leading = replace(search, carry=(group,))
+    queries = materialize(search.valid_queries(queries))
+    corpus = corpus.filter(F.col(group).isNotNull())
+
+    leaders = _candidates(queries, leading.valid_corpus(corpus), leading, one_per=group)
+    leaders = first_rows(leaders, 1, [*search.query_key, group], search.best_first())
+    chosen = materialize(leading.rank(leaders).select(*search.query_key, F.col("rank").alias("group_rank"), group))
+
+    inside = replace(search, k=group_size, query_key=(*search.query_key, "group_rank", group), same=group)
+    hits = exact_search(chosen.join(queries, list(search.query_key)), matching(corpus, chosen, [group]), inside)
+    return hits.withColumnRenamed("rank", "rank_in_group")
+
+
+def collect_if_few(queries: DataFrame, search: Search) -> pa.Table | None:
+    """The queries, if their vectors fit the broadcast limit. At most one row beyond the limit is fetched."""
+    most = broadcast_limit(queries.sparkSession) // (8 * search.dim)
+    if most < 1:
+        return None
+    collected = queries.limit(most + 1).toArrow()
+    return collected if collected.num_rows <= most else None
+
+
+def scan_corpus(
+    queries: pa.Table,
+    corpus: DataFrame,
+    search: Search,
+    schema: StructType,
+    one_per: str | None = None,
+    read_vectors: Callable[[pa.RecordBatch], np.ndarray] | None = None,
+) -> DataFrame:
+    """The unranked best candidates of every batch of the corpus, for queries from ``collect_if_few``."""
+    shared = corpus.sparkSession.sparkContext.broadcast(queries)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = QueryBlock(search, shared.value)
+        for batch in batches:
+            vectors = read_vectors(batch) if read_vectors else None
+            yield from block.best_in(pa.table(batch), vectors, one_per).to_batches()
+
+    return map_batches(corpus, score, schema)
+
+
+def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
+    collected = collect_if_few(queries, search)
+    if collected is None:
+        return _tiled_candidates(queries, corpus, search, one_per)
+    if search.same and collected[search.same].null_count == 0:
+        wanted = collected[search.same].unique().to_pylist()
+        if len(wanted) <= _MAX_PUSHED_VALUES:
+            corpus = corpus.filter(F.col(search.same).isin(wanted))
+    return scan_corpus(collected, corpus, search, search.candidate_schema(queries, corpus), one_per)
+
+
+def _tiled_candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
+    queries, asked = materialize_measured(queries.withColumn("cell", F.lit(0)))
+    corpus = corpus.withColumn("cell", F.lit(0))
+    return search_tiles(queries, corpus, search, np.array([asked["n"]]), np.array([corpus.count()]), one_per)

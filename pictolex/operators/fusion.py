@@ -1,0 +1,48 @@
+"""Hybrid search: merging several ranked lists of hits for the same queries into one."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pictolex.operators.ranking import tie_level, top_k
+
+# Damps the lead of the very first ranks in reciprocal rank fusion.
+RANK_OFFSET = 60
+
+
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Tables with the same columns below one another, each row marked with its table's name in ``label``."""
+    marked = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower), marked)
+
+
+def fuse_by_rank(lists: Mapping[str, DataFrame], query_key: str, k: int, key: str = "id") -> DataFrame:
+    """The ``k`` best items per query by the sum of 1 / (60 + rank) over the lists they are in.
+
+    An item's best rank in each list counts, and is returned as ``<list name>_rank``.
+    """
+    hits = stack({name: rows.select(query_key, key, "rank") for name, rows in lists.items()}, "list")
+    ranks = [f"{name}_rank" for name in lists]
+    best_ranks = [F.min(F.when(F.col("list") == name, F.col("rank"))).alias(rank) for name, rank in zip(lists, ranks)]
+    # The lists are short, and one shuffle by query serves both the sum and the ranking.
+    items = hits.repartition(query_key).groupBy(query_key, key).agg(*best_ranks)
+    score = sum(F.coalesce(1.0 / (RANK_OFFSET + F.col(rank)), F.lit(0.0)) for rank in ranks)
+    best = top_k(items.withColumn("score", score), k, [query_key], ties=[key])
+    return best.select(query_key, "rank", key, "score", *ranks)
+
+
+def fuse_by_score(lists: Mapping[str, DataFrame], weights: Mapping[str, float], query_key: str, k: int) -> DataFrame:
+    """The ``k`` best hits per query by the weighted sum of their scores, each list's rescaled to span 0 to 1."""
+    weighted = {name: lists[name].select(query_key, "id", "score", F.lit(weights[name]).alias("w")) for name in lists}
+    one_list = Window.partitionBy(query_key, "list")
+    lowest, highest = F.min("score").over(one_list), F.max("score").over(one_list)
+    rescaled = F.when(tie_level(lowest) == tie_level(highest), 1.0).otherwise(
+        F.try_divide(F.col("score") - lowest, highest - lowest)
+    )
+    hits = stack(weighted, "list").repartition(query_key).withColumn("share", F.col("w") * rescaled)
+    items = hits.groupBy(query_key, "id").agg(F.sum("share").alias("score"))
+    return top_k(items, k, [query_key]).select(query_key, "rank", "id", "score")

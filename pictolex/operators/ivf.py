@@ -1,0 +1,130 @@
+"""The inverted-file index: vectors grouped into k-means cells, of which a query visits only the nearest."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+from pictolex.functions.matrices import row_slices, to_matrix
+from pictolex.operators.exact import collect_if_few, exact_search, scan_corpus
+from pictolex.operators.kmeans import MAX_CELLS, Cells, train_cells
+from pictolex.operators.scoring import Search
+from pictolex.operators.tiles import search_tiles
+from pictolex.runtime import batch_udf, materialize, materialize_measured, spread
+
+DEFAULT_CELLS = 128
+DEFAULT_PROBES = 16
+
+
+@dataclass(frozen=True)
+class InvertedFile:
+    """Corpus ``rows`` with their ``cell``, the ``cells`` themselves, and how many rows each holds."""
+
+    rows: DataFrame
+    cells: Cells
+    sizes: np.ndarray
+
+    @classmethod
+    def build(cls, corpus: DataFrame, search: Search, n_cells: int | None = DEFAULT_CELLS) -> InvertedFile:
+        """Index a corpus for this search. With ``n_cells`` None, ``cells_for`` its size decides."""
+        rows, measured = materialize_measured(spread(search.valid_corpus(corpus)))
+        n_cells = n_cells or cells_for(measured["n"])
+        cells, sizes = train_cells(rows.select(*search.key, "vector"), measured["n"], n_cells, search.metric)
+        return cls(rows.withColumn("cell", cells.cell_of("vector")), cells, sizes)
+
+    def route(self, queries: DataFrame, probes: int, reach: Column | str = "k") -> DataFrame:
+        """Add ``cells``: a query's ``probes`` nearest cells, and further ones until they hold ``reach`` rows."""
+        if probes < 1:
+            raise ValueError(f"a search must probe at least one cell, not {probes}")
+        if not len(self.cells):
+            return queries.withColumn("cells", F.array().cast("array<int>"))
+        shared = queries.sparkSession.sparkContext.broadcast((self.cells, self.sizes))
+
+        def nearest_cells(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
+            cells, sizes = shared.value
+            points, reaches = cells.metric.prepare(to_matrix(vectors)), wanted.to_numpy()
+            visited, depths = [np.empty(0, int)], [[0]]
+            for part in row_slices(len(points), len(cells)):
+                order = visiting_order(cells, points[part])
+                depths.append(cells_needed(order, sizes, reaches[part]).clip(min=min(probes, len(cells))))
+                visited.append(order[np.arange(len(cells)) < depths[-1][:, None]])
+            offsets = np.cumsum(np.concatenate(depths), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, np.concatenate(visited).astype(np.int32))
+
+        return queries.withColumn("cells", batch_udf(nearest_cells, ArrayType(IntegerType()))("vector", reach))
+
+    def search(self, queries: DataFrame, search: Search, probes: int = DEFAULT_PROBES) -> DataFrame:
+        """Each query's best rows within its ``probes`` nearest cells; with all cells, the exact result."""
+        return self.search_routed(self.route(search.valid_queries(queries), probes), search)
+
+    def search_routed(self, routed: DataFrame, search: Search, bulk: bool = False) -> DataFrame:
+        """Search the cells that ``route`` chose: in place for few queries, by tiles for many or if ``bulk``."""
+        corpus = search.corpus_columns(self.rows.filter(F.col("cell").isNotNull()), "cell")
+        collected = None if bulk else collect_if_few(routed, search)
+        if collected is not None:
+            probed = np.unique(collected["cells"].combine_chunks().flatten().to_numpy())
+            if 0 < len(probed) < len(self.cells):
+                corpus = corpus.filter(f"cell IN ({', '.join(map(str, probed))})")
+            return search.rank(scan_corpus(collected, corpus, search, search.candidate_schema(routed, corpus)))
+        visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
+        return search.rank(search_tiles(visits, corpus, search, self.cells.count(visits), self.sizes))
+
+
+def cells_for(n_rows: int) -> int:
+    """About the square root of the number of rows, which balances choosing cells against searching them."""
+    return min(MAX_CELLS, max(DEFAULT_CELLS, math.isqrt(n_rows)))
+
+
+def visiting_order(cells: Cells, points: np.ndarray) -> np.ndarray:
+    """For each prepared point, all cells from the nearest to the farthest."""
+    return np.argsort(-cells.affinity(points), axis=1, kind="stable")
+
+
+def cells_needed(order: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+    """For each visiting order, how many cells it takes to cover its number of rows; all if there are fewer."""
+    return 1 + np.count_nonzero(np.cumsum(sizes[order[:, :-1]], axis=1) < reaches[:, None], axis=1)
+
+
+def recall_curve(index: InvertedFile, queries: DataFrame, search: Search, settings: Sequence[int]) -> DataFrame:
+    """For each probe count, the share of the exact hits that it finds and of the corpus that it scans.
+
+    A restricted search returns an exact hit just when it probes the hit's cell, so a single exact search and
+    the place of each hit's cell in its query's visiting order settle all probe counts at once.
+    """
+    spark = queries.sparkSession
+    key = list(search.query_key)
+    routed = index.route(search.valid_queries(queries), max(settings), reach=F.lit(0))
+    visits = materialize(routed.select(*key, F.posexplode("cells").alias("place", "cell")))
+    by_home = index.rows.withColumnRenamed("cell", "home")
+    exact = exact_search(queries, by_home, replace(search, carry=("home",))).withColumnRenamed("home", "cell")
+    sizes = spark.createDataFrame(pa.table({"cell": np.arange(len(index.sizes)), "size": index.sizes}))
+
+    hits = exact.join(visits, [*key, "cell"], "left").select("place", F.lit(True).alias("is_hit"))
+    scans = visits.join(F.broadcast(sizes), "cell").select("place", "size")
+    # One row that counts for nothing keeps every setting in the report when there are no hits.
+    events = hits.unionByName(scans, True).unionByName(spark.range(1), True)
+    within = F.col("place") < F.col("nprobe")
+    totals = (
+        events.withColumn("nprobe", F.explode(F.array(*map(F.lit, settings))))
+        .groupBy("nprobe")
+        .agg(
+            F.count("is_hit").alias("n_exact"),
+            F.count_if(F.col("is_hit") & within).alias("n_found"),
+            F.sum(F.when(within, F.col("size").cast("double"))).alias("n_scanned"),
+            F.count(F.when(F.col("place") == 0, F.col("size"))).alias("n_queries"),
+        )
+    )
+    return totals.select(
+        "nprobe",
+        "n_exact",
+        "n_found",
+        F.try_divide("n_found", "n_exact").alias("recall"),
+        F.try_divide("n_scanned", F.col("n_queries") * float(index.sizes.sum())).alias("scanned_share"),
+    )

@@ -1,0 +1,193 @@
+"""K-means under either metric: seeded from a bounded sample, then refined by passes over all rows.
+
+MLlib's ``KMeans`` compares a row with one centre at a time and needs about ten passes to seed; here a pass is
+one matrix product per batch, and good seeds leave one or two passes to do.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType
+
+from pictolex.functions.matrices import row_dots, row_slices, sum_by_label, to_matrix, to_vectors, unit_rows
+from pictolex.functions.vectors import Metric
+from pictolex.operators.sums import fold
+from pictolex.runtime import batch_udf
+
+# The centroids go to every executor and the sample to one process; these two limits bound both.
+MAX_CELLS = 16384
+MAX_SAMPLE_ROWS = 65536
+SAMPLE_ROWS_PER_CELL = 48
+
+# Training ends when moving the centroids once more would lower the cost by less than this share.
+TOLERANCE = 0.03
+MAX_PASSES = 25
+
+_SEEDING_STEPS = 32
+_SAME_POINT = 1e-12
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A division of the vector space: a vector belongs to the cell with the nearest centroid."""
+
+    centroids: np.ndarray
+    metric: Metric
+
+    def __len__(self) -> int:
+        return len(self.centroids)
+
+    def affinity(self, points: np.ndarray) -> np.ndarray:
+        """For prepared points, a value per centroid that is higher the nearer the centroid is."""
+        return points @ self.centroids.T - 0.5 * row_dots(self.centroids, self.centroids)
+
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each prepared point's cell and its squared distance from that centroid."""
+        cells = np.empty(len(points), dtype=np.int32)
+        affinities = np.empty(len(points))
+        for part in row_slices(len(points), len(self)):
+            affinity = self.affinity(points[part])
+            cells[part], affinities[part] = affinity.argmax(axis=1), affinity.max(axis=1)
+        squares = row_dots(points, points)
+        gaps = squares - 2 * affinities
+        return cells, np.where(gaps > _SAME_POINT * squares, gaps, 0.0)
+
+    def cell_of(self, vector: Column | str) -> Column:
+        """The vector's cell; null if there are no cells or the metric cannot compare the vector."""
+        if not len(self):
+            return F.lit(None).cast("int")
+        shared = SparkSession.active().sparkContext.broadcast(self)
+
+        def assign(vectors: pa.Array) -> pa.Array:
+            cells, present = np.zeros(len(vectors), np.int32), vectors.is_valid().to_numpy(zero_copy_only=False)
+            cells[present] = shared.value.nearest(shared.value.metric.prepare(to_matrix(vectors.drop_null())))[0]
+            return pa.array(cells, mask=~present)
+
+        vector = F.col(vector) if isinstance(vector, str) else vector
+        return batch_udf(assign, IntegerType())(F.when(self.metric.admits(vector, self.centroids.shape[1]), vector))
+
+    def count(self, rows: DataFrame) -> np.ndarray:
+        """How many of ``rows`` name each cell in their column ``cell``."""
+        counted = rows.filter(F.col("cell").isNotNull()).groupBy("cell").count().toArrow()
+        counts = np.zeros(len(self), dtype=np.int64)
+        counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return counts
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        numbers = np.arange(len(self), dtype=np.int32)
+        return spark.createDataFrame(pa.table({"cell": numbers, "centroid": to_vectors(self.centroids)}))
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame, metric: Metric) -> Cells:
+        return cls(to_matrix(frame.select("cell", "centroid").toArrow().sort_by("cell")["centroid"]), metric)
+
+
+def train_cells(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric) -> tuple[Cells, np.ndarray]:
+    """``n_cells`` trained cells, fewer only if there are fewer distinct points, and the number of rows in each.
+
+    ``rows`` are about ``n_rows`` rows that are cheap to read again, each with a ``vector`` that the metric admits.
+    Their other columns, which should tell them apart, decide which are sampled.
+    """
+    if not 1 <= n_cells <= MAX_CELLS:
+        raise ValueError(f"the number of cells must be between 1 and {MAX_CELLS}, not {n_cells}")
+    cells = _seed(rows, n_rows, n_cells, metric)
+    if not len(cells):
+        return cells, np.zeros(0, dtype=np.int64)
+    for passes_left in reversed(range(MAX_PASSES)):
+        totals = _totals_of_all(rows, cells)
+        moved, gain = _moved(cells, totals)
+        if gain <= TOLERANCE or not passes_left:
+            break
+        cells = moved
+    return cells, totals[:, -2].astype(np.int64)
+
+
+def draw_sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+    """About ``size`` of about ``n_rows`` rows, and never more than twice that; the same ones in every run."""
+    draw = F.xxhash64(*[name for name in rows.columns if name != "vector"], F.lit(size))
+    drawn = rows.withColumn("_draw", draw)
+    if n_rows > size:
+        drawn = drawn.filter(F.col("_draw") < int((2 * size / n_rows - 1) * 2**63))
+    return drawn.limit(2 * size).toArrow().sort_by("_draw").drop_columns("_draw")
+
+
+def _seed(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric) -> Cells:
+    size = min(MAX_SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells)
+    sample = metric.prepare(to_matrix(draw_sample(rows, n_rows, size)["vector"]))
+    cells = _spread_out(Cells(sample[:1], metric), sample, n_cells)
+    if len(cells) == n_cells:
+        return _settled(cells, sample)
+    # The sample was nothing but copies of a few points. Look again among the rows unlike any found so far.
+    while 0 < len(cells) < n_cells and n_rows > size:
+        others = rows.filter(_is_new_point(cells))
+        n_rows = others.count()
+        cells = _spread_out(cells, metric.prepare(to_matrix(draw_sample(others, n_rows, size)["vector"])), n_cells)
+    return cells
+
+
+def _spread_out(cells: Cells, points: np.ndarray, n_cells: int) -> Cells:
+    """Add centroids drawn in proportion to their squared distance from the present ones, as k-means++ does."""
+    random = np.random.default_rng(0)
+    chosen, gaps = [cells.centroids], cells.nearest(points)[1]
+    missing = n_cells - len(cells)
+    while missing and gaps.any():
+        n_drawn = min(missing, np.count_nonzero(gaps), max(1, n_cells // _SEEDING_STEPS))
+        drawn = points[random.choice(len(points), n_drawn, replace=False, p=gaps / gaps.sum())]
+        squares = row_dots(drawn, drawn)
+        repeats = np.tril(squares[:, None] + squares - 2 * drawn @ drawn.T <= _SAME_POINT * squares, -1)
+        chosen.append(drawn[~repeats.any(axis=1)])
+        gaps = np.minimum(gaps, Cells(chosen[-1], cells.metric).nearest(points)[1])
+        missing -= len(chosen[-1])
+    return Cells(np.concatenate(chosen), cells.metric)
+
+
+def _settled(cells: Cells, sample: np.ndarray) -> Cells:
+    for _ in range(MAX_PASSES):
+        cells, gain = _moved(cells, _totals(cells, sample))
+        if gain <= TOLERANCE / 10:
+            break
+    return cells
+
+
+def _totals(cells: Cells, points: np.ndarray) -> np.ndarray:
+    """Per cell: the sum of its points, then their number, then their summed squared distance."""
+    labels, gaps = cells.nearest(points)
+    totals = np.zeros((len(cells), points.shape[1] + 2))
+    occupied, sums = sum_by_label(labels, points)
+    totals[occupied, :-2] = sums
+    totals[:, -2] = np.bincount(labels, minlength=len(cells))
+    totals[:, -1] = np.bincount(labels, gaps, minlength=len(cells))
+    return totals
+
+
+def _totals_of_all(rows: DataFrame, cells: Cells) -> np.ndarray:
+    shared = rows.sparkSession.sparkContext.broadcast(cells)
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        return _totals(shared.value, shared.value.metric.prepare(to_matrix(batch["vector"])))
+
+    return fold(rows.select("vector"), summarize, (len(cells), cells.centroids.shape[1] + 2))
+
+
+def _moved(cells: Cells, totals: np.ndarray) -> tuple[Cells, float]:
+    """The centroids moved to their members' mean, and the share by which that lowers the cost."""
+    sums, counts, cost = totals[:, :-2], totals[:, -2], totals[:, -1].sum()
+    old = cells.centroids
+    if cells.metric is Metric.COSINE:
+        new = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), old)
+    else:
+        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], old)
+    saving = 2 * row_dots(sums, new - old) + counts * (row_dots(old, old) - row_dots(new, new))
+    return Cells(new, cells.metric), saving.sum() / cost if cost else 0.0
+
+
+def _is_new_point(cells: Cells) -> Column:
+    def is_new(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.nearest(cells.metric.prepare(to_matrix(vectors)))[1] > 0)
+
+    return batch_udf(is_new, BooleanType())("vector")

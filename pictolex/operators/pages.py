@@ -1,0 +1,66 @@
+"""From fetched page revisions to each article's text, links and pictures."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.functions import html
+from pictolex.functions.binding import select_once
+from pictolex.functions.text import collapse_space
+from pictolex.operators.joins import lookup_join
+from pictolex.operators.keys import latest_unseen
+from pictolex.runtime import spread
+
+# Of two revisions of an article, the later by these columns is the current one.
+REVISION_ORDER = ("revised_at", "revision_id")
+
+
+def latest_pages(revisions: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Each article's latest revision that has html, unless ``seen`` lists a revision at least as late.
+
+    In place of ``html`` it has ``markup``: the page without comments, scripts, styles and navigation.
+    """
+    pages = latest_unseen(revisions.filter(F.col("html").isNotNull()), "article_id", REVISION_ORDER, seen)
+    others = [name for name in pages.columns if name != "html"]
+    return select_once(spread(pages), *others, markup=html.visible_markup("html"))
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
+    """``latest_pages`` with the plain ``title`` and ``text`` in place of the markup."""
+    others = [name for name in pages.columns if name != "markup"]
+    return select_once(pages, *others, title=html.title("markup"), text=html.body_text("markup"))
+
+
+def page_titles(pages: DataFrame) -> DataFrame:
+    return select_once(pages, "article_id", title=html.title("markup"))
+
+
+def page_links(pages: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each page's links in order, with the article of ``revisions`` that each leads to, if any."""
+    hrefs = F.array_compact(F.transform(html.opening_tags("markup", "a"), lambda tag: html.attribute(tag, "href")))
+    sited = pages.withColumn("site", F.regexp_extract("url", r"\A[^:/?#]+://[^/?#]*", 0))
+    links = sited.select("article_id", "site", F.posexplode(hrefs).alias("link_no", "href"))
+    target = F.substring_index("href", "#", 1)
+    is_site_relative = target.startswith("/") & ~target.startswith("//")
+    resolved = links.withColumn("url", F.when(is_site_relative, F.concat("site", target)).otherwise(target))
+    owners = revisions.groupBy("url").agg(F.min("article_id").alias("target_article_id"))
+    linked = lookup_join(resolved.drop("site"), owners, ["url"])
+    return linked.select("article_id", "link_no", "href", "target_article_id")
+
+
+def page_images(pages: DataFrame, *kept: str) -> DataFrame:
+    """``(article_id, image_no, path, alt)`` and the ``kept`` page columns for each picture that a page shows."""
+    tags = F.transform(
+        html.opening_tags("markup", "img"),
+        lambda tag: F.struct(html.attribute(tag, "src").alias("src"), tag.alias("tag")),
+    )
+    sourced = F.filter(tags, lambda image: image["src"].isNotNull())
+    images = pages.select("article_id", *kept, F.posexplode(sourced).alias("image_no", "image"))
+    return images.select(
+        "article_id",
+        "image_no",
+        F.regexp_replace("image.src", r"\A/", "").alias("path"),
+        collapse_space(html.attribute("image.tag", "alt")).alias("alt"),
+        *kept,
+    )

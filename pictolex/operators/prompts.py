@@ -1,0 +1,65 @@
+"""From a question's hits to the context and the prompt that a small language model is given."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pictolex.functions.text import collapse_space, fill_template, words
+from pictolex.operators.exact import exact_search
+from pictolex.operators.retrieval import QUESTION, by_text_and_image, question_search
+
+WORD_BUDGET = 200
+PROMPT_TEMPLATE = "Context:\n{context}\nImage: {image}\nQuestion: {question}\nAnswer:"
+MISSING = "(none)"
+
+
+def assemble_contexts(hits: DataFrame, word_budget: int = WORD_BUDGET) -> DataFrame:
+    """Each question's ranked ``(id, text)`` hits as one context of at most ``word_budget`` words.
+
+    Passages are taken whole and in rank order until one does not fit; those without words are skipped. The
+    columns are ``question_id``, ``n_passages``, ``n_words``, ``passages`` and ``context``.
+    """
+    counted = hits.withColumn("n_words", F.array_size(words("text"))).filter(F.col("n_words") > 0)
+    so_far = F.sum("n_words").over(Window.partitionBy(QUESTION).orderBy("rank"))
+    fitting = counted.withColumn("so_far", so_far).filter(F.col("so_far") <= word_budget)
+    contexts = fitting.groupBy(QUESTION).agg(
+        F.count("*").cast("int").alias("n_passages"),
+        F.sum("n_words").cast("int").alias("n_words"),
+        F.sort_array(F.collect_list(F.struct("rank", "id", collapse_space("text").alias("text")))).alias("passages"),
+    )
+    return contexts.withColumn("context", F.array_join("passages.text", "\n"))
+
+
+def retrieve_contexts(questions: DataFrame, passages: DataFrame, word_budget: int = WORD_BUDGET) -> DataFrame:
+    """``assemble_contexts`` of the passages found with each question's text and picture together."""
+    hits = exact_search(by_text_and_image(questions), passages, question_search(carry=["text"]))
+    return assemble_contexts(hits, word_budget)
+
+
+def render_prompts(
+    questions: DataFrame,
+    passages: DataFrame,
+    images: DataFrame,
+    template: str = PROMPT_TEMPLATE,
+    word_budget: int = WORD_BUDGET,
+) -> DataFrame:
+    """Every question with its ``prompt``, its best ``image_path`` and the columns of its context, if any.
+
+    The template may use ``{context}``, ``{image}`` and ``{question}``.
+    """
+    pictures = exact_search(by_text_and_image(questions), images, question_search(1, ["path"]))
+    retrieved = (
+        questions.select(QUESTION, collapse_space("text").alias("question"))
+        .join(retrieve_contexts(questions, passages, word_budget), QUESTION, "left")
+        .join(pictures.select(QUESTION, F.col("path").alias("image_path")), QUESTION, "left")
+    )
+    question = F.nullif(F.col("question"), F.lit(""))
+    prompt = fill_template(
+        template, context=_or_missing("context"), image=_or_missing("image_path"), question=_or_missing(question)
+    )
+    return retrieved.withColumn("prompt", prompt)
+
+
+def _or_missing(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(MISSING))

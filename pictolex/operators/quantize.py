@@ -1,0 +1,100 @@
+"""Scalar quantisation: one byte per vector value, and a search that scans the bytes before the full vectors."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, FloatType
+
+from pictolex.functions.matrices import to_matrix, to_vectors
+from pictolex.functions.vectors import DIMENSION, Metric, cosine
+from pictolex.operators.exact import bulk_exact_search, collect_if_few, scan_corpus
+from pictolex.operators.joins import fetch
+from pictolex.operators.scoring import Search
+from pictolex.operators.sums import fold
+from pictolex.runtime import batch_udf, materialize
+
+REFINE_RATIO = 4.5
+_STEPS = 255
+
+
+@dataclass(frozen=True)
+class Quantizer:
+    """The range of each dimension, which its 256 codes divide evenly."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, dim: int = DIMENSION) -> Quantizer:
+        """Learn the ranges from all of ``rows``, whose vectors must be well formed."""
+
+        def extremes(batch: pa.RecordBatch) -> np.ndarray:
+            matrix = to_matrix(batch["vector"])
+            return np.stack([-matrix.min(axis=0), matrix.max(axis=0)])
+
+        negated_low, high = fold(rows.select("vector"), extremes, (2, dim), np.maximum)
+        return cls(-negated_low, high)
+
+    def encode(self, vector: Column | str) -> Column:
+        """A well-formed vector as one unsigned byte per value; values outside the range get the nearest code."""
+
+        def to_codes(vectors: pa.Array) -> pa.Array:
+            span = np.where(self.high > self.low, self.high - self.low, np.inf)
+            steps = np.floor(_STEPS * (to_matrix(vectors) - self.low) / span + 0.5)
+            return pa.array(map(bytes, steps.clip(0, _STEPS).astype(np.uint8)), pa.binary())
+
+        return batch_udf(to_codes, BinaryType())(vector)
+
+    def decode(self, codes: Column | str) -> Column:
+        def to_floats(values: pa.Array) -> pa.Array:
+            return to_vectors(self.to_matrix(values).astype(np.float32))
+
+        return batch_udf(to_floats, ArrayType(FloatType()))(codes)
+
+    def to_matrix(self, codes: pa.Array) -> np.ndarray:
+        steps = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), len(self.low))
+        return self.low + steps * (self.high - self.low) / _STEPS
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        dimensions = np.arange(len(self.low), dtype=np.int32)
+        return spark.createDataFrame(pa.table({"dimension": dimensions, "low": self.low, "high": self.high}))
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> Quantizer:
+        ranges = frame.toArrow().sort_by("dimension")
+        return cls(ranges["low"].to_numpy(), ranges["high"].to_numpy())
+
+
+def refined_search(
+    queries: DataFrame,
+    codes: DataFrame,
+    corpus: DataFrame,
+    quantizer: Quantizer,
+    search: Search,
+    ratio: float = REFINE_RATIO,
+) -> DataFrame:
+    """Choose ``ratio`` times the wanted hits from ``codes``, then rank them by their full vectors in ``corpus``."""
+    if search.metric is not Metric.COSINE or search.k is None or ratio < 1:
+        raise ValueError("a refined search needs the cosine metric, a fixed k and a ratio of at least 1")
+    coarse = replace(search, k=math.ceil(search.k * ratio), carry=())
+    queries = coarse.valid_queries(queries)
+    collected = collect_if_few(queries, coarse)
+    if collected is None:
+        shortlist = bulk_exact_search(queries, codes.withColumn("vector", quantizer.decode("codes")), coarse)
+    else:
+        schema = coarse.candidate_schema(queries, codes)
+        scanned = scan_corpus(collected, codes, coarse, schema, read_vectors=lambda b: quantizer.to_matrix(b["codes"]))
+        shortlist = coarse.rank(scanned)
+
+    key = list(search.key)
+    shortlist = materialize(shortlist.select(*search.query_key, *key))
+    pairs = fetch(shortlist, corpus.select(*key, *search.carry, "vector"), key)
+    pairs = pairs.join(queries.select(*search.query_key, F.col("vector").alias("asked")), list(search.query_key))
+    scored = pairs.select(*search.query_key, *key, *search.carry, cosine("asked", "vector", search.dim).alias("score"))
+    return search.rank(scored)

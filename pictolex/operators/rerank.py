@@ -1,0 +1,59 @@
+"""Two-stage search: a cheap search makes a shortlist, and a costlier scorer puts it in order."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from pictolex.functions.vectors import cosine
+from pictolex.models.base import Model
+from pictolex.operators.bm25 import TextIndex, analyze
+from pictolex.operators.inference import apply_model
+from pictolex.operators.joins import fetch, lookup_join
+from pictolex.operators.ranking import top_k
+from pictolex.operators.retrieval import QUESTION, SHORTLIST
+from pictolex.runtime import materialize
+
+# Adds a ``score`` to ``pair_up`` rows that also have ``first_rank`` and ``term_share``.
+Reranker = Callable[[DataFrame], DataFrame]
+
+
+def cosine_plus_term_share(pairs: DataFrame) -> DataFrame:
+    """The similarity of the two vectors, 0 if either is unusable, plus the share of the question's terms found."""
+    return pairs.withColumn("score", F.coalesce(cosine("question_vector", "vector"), F.lit(0.0)) + F.col("term_share"))
+
+
+def model_reranker(model: Model) -> Reranker:
+    """Score with a model from ``[question text, passage text]`` to a number. Pairs it fails on come last."""
+    texts = F.array("question_text", "text")
+    return lambda pairs: apply_model(pairs, [QUESTION, "id", "first_rank"], texts, model, "score", DoubleType())
+
+
+def pair_up(pairs: DataFrame, questions: DataFrame, passages: DataFrame) -> DataFrame:
+    """Those ``(question_id, id)`` pairs of which both sides exist, with each side's text, language and vector."""
+    asked = questions.select(QUESTION, "text", "lang", "text_vector")
+    asked = asked.toDF(QUESTION, "question_text", "question_lang", "question_vector")
+    with_passage = fetch(pairs, passages.select("id", "text", "lang", "vector"), ["id"])
+    return lookup_join(with_passage, asked, [QUESTION], "inner")
+
+
+def rerank(
+    questions: DataFrame,
+    passages: DataFrame,
+    stop_words: DataFrame,
+    reranker: Reranker = cosine_plus_term_share,
+    k: int = 5,
+    index: TextIndex | None = None,
+) -> DataFrame:
+    """``(question_id, rank, id, score, first_rank)``: the ``k`` best of each question's full-text shortlist."""
+    terms = materialize(analyze(questions, QUESTION, stop_words))
+    hits = (index or TextIndex.build(passages, stop_words)).search(terms, QUESTION, SHORTLIST)
+    shortlist = hits.join(terms.groupBy(QUESTION).count(), QUESTION).select(
+        QUESTION, "id", F.col("rank").alias("first_rank"), (F.col("n_shared") / F.col("count")).alias("term_share")
+    )
+    scored = reranker(pair_up(materialize(shortlist), questions, passages))
+    best = top_k(scored.select(QUESTION, "id", "score", "first_rank"), k, [QUESTION])
+    return best.select(QUESTION, "rank", "id", "score", "first_rank")

@@ -1,0 +1,91 @@
+"""The ways in which a table of questions is put to the passages and the pictures.
+
+A question has a ``question_id`` and any of ``text``, ``lang``, ``text_vector`` and ``image_vector``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.functions.vectors import Metric, is_usable, sum_of_directions
+from pictolex.operators.bm25 import TextIndex, analyze
+from pictolex.operators.exact import exact_search
+from pictolex.operators.fusion import fuse_by_rank
+from pictolex.operators.joins import lookup_join, matching
+from pictolex.operators.ranking import first_rows
+from pictolex.operators.scoring import Search
+from pictolex.runtime import materialize
+
+QUESTION = "question_id"
+# Hits per question, and hits per list that goes into a fusion or a reranking.
+TOP_K = 10
+SHORTLIST = 50
+HYBRID_WEIGHTS = {"dense": 0.7, "lexical": 0.3}
+
+
+def question_search(k: int = TOP_K, carry: Sequence[str] = (), **settings: Any) -> Search:
+    """A ``Search`` whose queries are questions."""
+    return Search(k, query_key=(QUESTION,), carry=tuple(carry), **settings)
+
+
+def by_text(questions: DataFrame) -> DataFrame:
+    return questions.withColumnRenamed("text_vector", "vector")
+
+
+def by_image(questions: DataFrame) -> DataFrame:
+    return questions.withColumnRenamed("image_vector", "vector")
+
+
+def by_text_and_image(questions: DataFrame) -> DataFrame:
+    """``(question_id, mode, vector)``: one query in which a question's text and picture weigh the same."""
+    has_text, has_image = is_usable("text_vector"), is_usable("image_vector")
+    mode = F.when(has_text & has_image, "both").when(has_text, "text").when(has_image, "image")
+    combined = sum_of_directions("text_vector", "image_vector")
+    return questions.select(QUESTION, mode.alias("mode"), combined.alias("vector"))
+
+
+def dense_hits(questions: DataFrame, passages: DataFrame, k: int = TOP_K, carry: Sequence[str] = ()) -> DataFrame:
+    """The passages whose vectors are most like each question's text vector."""
+    return exact_search(by_text(questions), passages, question_search(k, carry))
+
+
+def image_hits(questions: DataFrame, images: DataFrame, k: int = TOP_K, metric: Metric = Metric.COSINE) -> DataFrame:
+    """The stored pictures, with their ``path``, whose vectors are nearest to each question's image vector."""
+    return exact_search(by_image(questions), images, question_search(k, ["path"], metric=metric))
+
+
+def lexical_hits(questions: DataFrame, index: TextIndex, stop_words: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The passages that match each question's words best by BM25."""
+    return index.search(analyze(questions, QUESTION, stop_words), QUESTION, k)
+
+
+def hybrid_lists(questions: DataFrame, passages: DataFrame, stop_words: DataFrame) -> dict[str, DataFrame]:
+    """Each question's 'dense' and 'lexical' shortlist, ready for fusion."""
+    return {
+        "dense": dense_hits(questions, passages, SHORTLIST),
+        "lexical": lexical_hits(questions, TextIndex.build(passages, stop_words), stop_words, SHORTLIST),
+    }
+
+
+def article_hits(
+    questions: DataFrame, passages: DataFrame, images: DataFrame, shown: DataFrame, k: int = TOP_K
+) -> DataFrame:
+    """Whole articles, by fusing their best passage hit with the best hit among the pictures they show.
+
+    ``shown`` has the ``(article_id, path)`` of the pictures on each page.
+    """
+    by_passage = dense_hits(questions, passages, SHORTLIST, ["article_id"]).filter(F.col("article_id").isNotNull())
+    by_passage = materialize(by_passage.groupBy(QUESTION, "article_id").agg(F.min("rank").alias("rank")))
+    pictures = materialize(image_hits(questions, images, SHORTLIST).select(QUESTION, "path", "rank"))
+    shown = materialize(matching(shown.select("article_id", "path"), pictures, ["path"]).distinct())
+
+    # An icon may be on a third of all pages. Of those that have nothing else in their favour only the k lowest
+    # ids can make the list, so just these and the pages with a passage hit are paired with the questions.
+    front_runners = pictures.join(first_rows(shown, k, ["path"], ["article_id"], "place").drop("place"), "path")
+    on_hit_pages = lookup_join(by_passage.drop("rank"), shown, ["article_id"], "inner")
+    by_picture = on_hit_pages.join(pictures, [QUESTION, "path"]).unionByName(front_runners)
+    return fuse_by_rank({"text": by_passage, "image": by_picture}, QUESTION, k, key="article_id")

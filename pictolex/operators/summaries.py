@@ -1,0 +1,65 @@
+"""Summarizers: transformations from ``(article_id, text)`` to ``(article_id, n_sentences, summary)``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from pictolex.functions.binding import let
+from pictolex.functions.text import fill_template, has_token, sentences, tokens
+from pictolex.models.base import Model
+from pictolex.operators.bm25 import idf
+from pictolex.operators.inference import apply_model
+from pictolex.operators.joins import lookup_join
+from pictolex.operators.ranking import top_k
+from pictolex.runtime import materialize, materialize_measured, spread_by
+
+Summarizer = Callable[[DataFrame], DataFrame]
+
+SUMMARY_SENTENCES = 3
+SUMMARY_TEMPLATE = "Article:\n{text}\nSummary in three sentences:"
+
+
+def extract_summaries(articles: DataFrame, length: int = SUMMARY_SENTENCES) -> DataFrame:
+    """Each article's most telling sentences in their original order.
+
+    A sentence scores the mean tf-idf of its distinct tokens: words that this article uses often and few others
+    use. Identical sentences count once, and ``n_sentences`` is the number that were scored.
+    """
+    articles, measured = materialize_measured(articles.select("article_id", "text").filter(has_token("text")))
+    usage = materialize(
+        spread_by(articles, "article_id")
+        .select("article_id", F.posexplode(sentences("text")).alias("place", "sentence"))
+        .groupBy("article_id", "sentence")
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        .select("article_id", "place", "copies", F.explode(tokens("sentence")).alias("token"))
+        .groupBy("article_id", "token")
+        .agg(F.sum("copies").alias("tf"), F.collect_set("place").alias("places"))
+    )
+    rarity = usage.groupBy("token").agg(idf(measured["n"], F.count("*")).alias("idf"))
+    scores = (
+        lookup_join(usage, rarity, ["token"], "inner")
+        .select("article_id", F.explode("places").alias("place"), (F.col("tf") * F.col("idf")).alias("weight"))
+        .groupBy("article_id", "place")
+        .agg(F.avg("weight").alias("score"))
+        .withColumn("n_sentences", F.count("*").over(Window.partitionBy("article_id")).cast("int"))
+    )
+    best = top_k(scores, length, ["article_id"], ties=["place"])
+    chosen = best.groupBy("article_id", "n_sentences").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    summary = F.array_join(let(sentences("text"), lambda cut: F.transform("places", lambda place: cut[place])), " ")
+    return chosen.join(articles, "article_id").select("article_id", "n_sentences", summary.alias("summary"))
+
+
+def model_summarizer(language_model: Model, template: str = SUMMARY_TEMPLATE) -> Summarizer:
+    """Have a model from text to text write each summary; where it fails, the column ``error`` says why."""
+
+    def summarize(articles: DataFrame) -> DataFrame:
+        n_sentences = F.array_size(F.array_distinct(F.filter(sentences("text"), has_token)))
+        counted = articles.filter(has_token("text")).withColumn("n_sentences", n_sentences)
+        prompt = fill_template(template, text=F.col("text"))
+        return apply_model(counted, ["article_id", "n_sentences"], prompt, language_model, "summary", StringType())
+
+    return summarize

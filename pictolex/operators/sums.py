@@ -1,0 +1,88 @@
+"""Element-wise aggregation of vectors and matrices, reduced inside each task before anything is shuffled."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from pictolex.functions.matrices import sum_by_label, to_matrix, to_vectors, unit_rows
+from pictolex.functions.vectors import DIMENSION, is_usable
+from pictolex.runtime import map_batches, schema_of
+
+# Partial results are merged on the executors until no more than this is left to collect.
+MAX_COLLECTED_BYTES = 64 << 20
+_FAN_IN = 32
+
+Summary = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def fold(rows: DataFrame, summarize: Summary, shape: tuple[int, ...], merge: np.ufunc = np.add) -> np.ndarray:
+    """Reduce a table to one array of a fixed shape: ``merge`` over the summaries of its batches, zeros if empty.
+
+    Tasks' results are merged in a tree, so the amount collected does not grow with the number of tasks.
+    """
+
+    def merging(summary: Summary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    total = summary(batch) if total is None else merge(total, summary(batch))
+            if total is not None:
+                yield pa.record_batch({"values": [total.astype(np.float64).tobytes()]})
+
+        return merge_batches
+
+    def unpack(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return merge.reduce([np.frombuffer(values) for values in partials["values"].to_pylist()]).reshape(shape)
+
+    partials = map_batches(rows, merging(summarize), "values binary")
+    n_partials = partials.rdd.getNumPartitions()
+    while n_partials > 1 and n_partials * 8 * math.prod(shape) > MAX_COLLECTED_BYTES:
+        n_partials = math.ceil(n_partials / _FAN_IN)
+        partials = map_batches(partials.repartition(n_partials), merging(unpack), "values binary")
+    collected = partials.toArrow()
+    return unpack(collected) if collected.num_rows else np.zeros(shape)
+
+
+def sum_vectors(rows: DataFrame, key: str, terms: Summary) -> DataFrame:
+    """``(key, vector)``: for each value of a non-null integer key, the sum of its rows of ``terms(batch)``.
+
+    Each batch sends one row per key into the shuffle, so a key with many rows arrives already summed.
+    """
+    schema = schema_of(rows, [key], vector=ArrayType(DoubleType()))
+
+    def as_batch(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({key: keys, "vector": to_vectors(sums)})
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield as_batch(*sum_by_label(batch[key].to_numpy(), terms(batch)))
+
+    def across_sorted_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            if batch.num_rows:
+                parts = [*unfinished, batch]
+                keys = np.concatenate([part[key].to_numpy() for part in parts])
+                keys, sums = sum_by_label(keys, np.concatenate([to_matrix(part["vector"]) for part in parts]))
+                yield as_batch(keys[:-1], sums[:-1])
+                unfinished = [as_batch(keys[-1:], sums[-1:])]
+        yield from unfinished
+
+    partial_sums = map_batches(rows, within_batches, schema)
+    return map_batches(partial_sums.repartition(key).sortWithinPartitions(key), across_sorted_batches, schema)
+
+
+def mean_directions(rows: DataFrame, key: str, dim: int = DIMENSION) -> DataFrame:
+    """``(key, vector)``: a vector that points the way of the mean of the key's usable vectors scaled to length 1."""
+    usable = rows.filter(F.col(key).isNotNull() & is_usable("vector", dim)).select(key, "vector")
+    sums = sum_vectors(usable, key, lambda batch: unit_rows(to_matrix(batch["vector"])))
+    return sums.filter(is_usable("vector", dim))

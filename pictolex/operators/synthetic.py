@@ -1,0 +1,96 @@
+"""Synthetic fine-tuning data: queries for passages and pictures, hard negatives, and splits that do not leak."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from pictolex.functions import html
+from pictolex.functions.binding import select_once
+from pictolex.functions.text import fill_template, has_token, lead_sentence, md5_bucket
+from pictolex.functions.vectors import is_usable
+from pictolex.models.base import Model
+from pictolex.operators.approximate import approximate_search
+from pictolex.operators.inference import apply_model
+from pictolex.operators.joins import lookup_join
+from pictolex.operators.pages import page_images, page_titles
+from pictolex.operators.scoring import Search
+from pictolex.runtime import materialize
+
+# Each split with the bucket, out of 100, below which it ends.
+SPLITS = {"train": 80, "validation": 90, "test": 100}
+
+QUESTION_TEMPLATE = "What does {title} say about {lead}?"
+QUESTION_PROMPT = "Article: {title}\nPassage: {text}\nA question that this passage answers:"
+
+# Adds a ``query`` to passages that have a ``text``, a ``title`` and a ``lead`` sentence.
+QuestionWriter = Callable[[DataFrame], DataFrame]
+
+
+def article_split() -> Column:
+    """The split of a row's article. It depends on ``article_id`` alone, so no other row and no rerun can move it."""
+    bucket = md5_bucket(F.col("article_id"), 100)
+    return F.coalesce(*[F.when(bucket < end, split) for split, end in SPLITS.items()]).alias("split")
+
+
+def template_writer(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("query", fill_template(QUESTION_TEMPLATE, title=F.col("title"), lead=F.col("lead")))
+
+
+def model_writer(language_model: Model, template: str = QUESTION_PROMPT) -> QuestionWriter:
+    """Have a model from text to text write each question; passages that it fails on make no pair."""
+
+    def write(passages: DataFrame) -> DataFrame:
+        prompt = fill_template(template, **{name: F.col(name) for name in ("title", "text", "lead")})
+        written = apply_model(passages, passages.columns, prompt, language_model, "query", StringType())
+        return written.filter(F.col("query").isNotNull()).drop("error")
+
+    return write
+
+
+def text_pairs(passages: DataFrame, pages: DataFrame, writer: QuestionWriter = template_writer) -> DataFrame:
+    """The passages whose article has a title and whose first sentence has a word, each with a ``query``."""
+    titles = page_titles(pages).filter(F.col("title") != "")
+    led = select_once(passages, "*", lead=lead_sentence("text")).filter(has_token("lead"))
+    return writer(lookup_join(led, titles, ["article_id"], "inner"))
+
+
+def caption_pairs(pages: DataFrame, images: DataFrame) -> DataFrame:
+    """``(path, query, positive_id, n_articles, article_id)`` for the ``captions`` of pictures that have a vector."""
+    positives = images.filter(is_usable("vector")).groupBy("path").agg(F.min("id").alias("positive_id"))
+    paired = lookup_join(captions(pages), positives, ["path"], "inner")
+    return paired.select("path", "query", "positive_id", "n_articles", "article_id")
+
+
+def captions(pages: DataFrame) -> DataFrame:
+    """``(path, query, n_articles, article_id)``: what pages call each picture, how many do, and the lowest of them.
+
+    The query is the alt text, or else the page's title.
+    """
+    shown = page_images(select_once(pages, "article_id", "markup", title=html.title("markup")), "title")
+    return (
+        select_once(shown, "article_id", "path", query=F.coalesce(F.nullif(F.col("alt"), F.lit("")), "title"))
+        .filter(F.col("query") != "")
+        .groupBy("path", "query")
+        .agg(F.count_distinct("article_id").alias("n_articles"), F.min("article_id").alias("article_id"))
+    )
+
+
+def training_triples(pairs: DataFrame) -> DataFrame:
+    """``text_pairs`` that have a usable vector, each with its ``split`` and a hard negative if there is one.
+
+    The negative is the most similar passage of the same split with another article and another text.
+    """
+    pool = pairs.filter(is_usable("vector")).select(
+        "id", "query", "text", "vector", "article_id", article_split(), F.xxhash64("text").alias("text_hash")
+    )
+    pool = materialize(pool)
+    positives = pool.withColumnRenamed("id", "positive_id")
+    search = Search(1, query_key=("positive_id",), carry=("text",), same="split", different=("article_id", "text_hash"))
+    negatives = approximate_search(positives, pool, search).select("positive_id", "id", "text", "score")
+    return positives.select("positive_id", "query", F.col("text").alias("positive_text"), "split").join(
+        negatives.toDF("positive_id", "negative_id", "negative_text", "negative_score"), "positive_id", "left"
+    )

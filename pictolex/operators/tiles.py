@@ -1,0 +1,80 @@
+"""Search when neither the queries nor the corpus fit on one machine.
+
+Both sides are cut into blocks by a hash of their keys. A tile is one block of queries with one block of the
+corpus: it fits a task, is scored as one matrix product and gives only each query's ``k`` best rows. Queries meet
+only the corpus rows of their own ``cell``, and a cell gets as many tiles as its rows need, so a crowded cell or a
+popular query vector is spread over the cluster like any other.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pictolex.operators.scoring import QueryBlock, Search
+from pictolex.runtime import ship_package
+
+# Vector values per side of a tile. The largest tile takes about ten times longer to score than to shuffle.
+MAX_TILE_VALUES = 16384 * 512
+MIN_TILE_ROWS = 512
+MAX_TASKS = 200_000
+
+
+def search_tiles(
+    queries: DataFrame,
+    corpus: DataFrame,
+    search: Search,
+    queries_per_cell: np.ndarray,
+    rows_per_cell: np.ndarray,
+    one_per: str | None = None,
+) -> DataFrame:
+    """The unranked best candidates of every tile. Both tables have a ``cell`` that indexes the two counts."""
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    largest = MAX_TILE_VALUES // search.dim
+    n_scores = float(queries_per_cell.astype(float) @ rows_per_cell)
+    side = min(largest, max(MIN_TILE_ROWS, math.sqrt(n_scores / (2 * cores))))
+
+    query_blocks, corpus_blocks = (np.ceil(count / side).astype(np.int64) for count in (queries_per_cell, rows_per_cell))
+    tiles = query_blocks * corpus_blocks
+    grid = pa.table(
+        {
+            "cell": np.arange(len(tiles), dtype=np.int32),
+            "_first_tile": np.cumsum(tiles) - tiles,
+            "_query_blocks": query_blocks,
+            "_corpus_blocks": corpus_blocks,
+        }
+    )
+    grid = F.broadcast(spark.createDataFrame(grid).filter(F.col("_query_blocks") * F.col("_corpus_blocks") > 0))
+    n_shuffled = queries_per_cell.astype(float) @ corpus_blocks + rows_per_cell.astype(float) @ query_blocks
+    n_tasks = int(max(1, min(tiles.sum(), MAX_TASKS, max(cores, math.ceil(n_shuffled / (2 * largest))))))
+
+    def dealt(rows: DataFrame, query_block: Column, corpus_block: Column) -> DataFrame:
+        placed = rows.join(grid, "cell").select("*", query_block.alias("_row"), corpus_block.alias("_column"))
+        tile = F.col("_first_tile") + F.col("_row") * F.col("_corpus_blocks") + F.col("_column")
+        # Naming the columns anew keeps the two sides apart when a table is searched with itself.
+        numbered = placed.select(*rows.columns, tile, (tile % n_tasks).cast("int")).toDF(*rows.columns, "_tile", "_task")
+        # Tiles go to the tasks in turn; hashing so few keys would leave some tasks idle and give others three.
+        return numbered.repartitionById(n_tasks, F.col("_task"))
+
+    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return QueryBlock(search, asking).best_in(offered, one_per=one_per)
+
+    ship_package(spark)
+    asking = dealt(queries, _own_block(search.query_key, "_query_blocks"), _every_block("_corpus_blocks"))
+    offered = dealt(corpus, _every_block("_query_blocks"), _own_block(search.key, "_corpus_blocks"))
+    pairs = asking.groupBy("_task", "_tile").cogroup(offered.groupBy("_task", "_tile"))
+    return pairs.applyInArrow(score_tile, search.candidate_schema(queries, corpus))
+
+
+def _own_block(key: Sequence[str], n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64(*key), n_blocks)
+
+
+def _every_block(n_blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n_blocks) - 1))

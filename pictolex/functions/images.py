@@ -8,10 +8,10 @@ It is compiled with Janino, which comes with Spark, so neither a build step nor
 from __future__ import annotations
 
 from importlib import resources
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +22,23 @@ PICTURE_SUFFIX = ".jpg"
 
 RASTER_TYPE = "struct<width: int, height: int, pixels: binary, error: string>"
 
+_DECODER_NAME = "pictolex_decode_raster"
+
 
 def is_picture_path(path: Column | str = "path") -> Column:
     return F.endswith(path, F.lit(PICTURE_SUFFIX))
 
 
-def decode_raster(content: Column) -> Column:
+def decode_raster(spark: SparkSession, content: Column | str) -> Column:
     """A ``RASTER_TYPE`` value: the pixels, or the reason why there are none. Null content gives null.
 
     The content tells the format. Grey is copied to all channels, palettes are resolved and alpha is dropped;
     no rotation, gamma or colour profile is applied.
     """
-    spark = SparkSession.active()
-    return Column(_decoder(spark).apply(spark._jvm.PythonUtils.toSeq([content._jc])))
+    # ``registerJavaFunction`` looks for a generic signature, which Janino does not write, so an instance is passed.
+    returns = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(RASTER_TYPE)
+    spark._jsparkSession.udf().register(_DECODER_NAME, _decoder(spark), returns)
+    return F.call_udf(_DECODER_NAME, content)
 
 
 def to_pictures(rasters: pa.StructArray) -> list[np.ndarray | None]:
@@ -47,11 +51,9 @@ def to_pictures(rasters: pa.StructArray) -> list[np.ndarray | None]:
 
 
 @once_per_application
-def _decoder(spark: SparkSession) -> Any:
-    jvm = spark._jvm
-    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+def _decoder(spark: SparkSession) -> JavaObject:
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("RasterDecoder.java").read_text())
     classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    spark._jsc.addJar(share_archive(spark, "raster-decoder.jar", classes))
-    decoder = compiler.getClassLoader().loadClass("pictolex.RasterDecoder").newInstance()
-    return jvm.functions.udf(decoder, jvm.org.apache.spark.sql.types.DataType.fromDDL(RASTER_TYPE))
+    spark.sql(f"ADD JAR '{share_archive(spark, 'jar', classes)}'")
+    return compiler.getClassLoader().loadClass("pictolex.RasterDecoder").newInstance()

@@ -74,7 +74,8 @@ def embed_images(rows: DataFrame, keep: Sequence[str], encoder: Encoder, content
         errors = [first or second for first, second in zip(decode_errors.to_pylist(), errors)]
         return [*_vector_columns(outputs, errors, encoder.dim), pixels.is_valid()]
 
-    return derive_columns(rows, keep, decode_raster(content), encode, **_EMBEDDED, decoded=BooleanType())
+    rasters = decode_raster(rows.sparkSession, content)
+    return derive_columns(rows, keep, rasters, encode, **_EMBEDDED, decoded=BooleanType())
 
 
 def _vector_columns(outputs: list[Any], errors: list[str | None], dim: int) -> list[pa.Array]:

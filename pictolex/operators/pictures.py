@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType
 
 from pictolex.functions.binding import select_once
 from pictolex.functions.images import decode_raster, is_picture_path, to_pictures
+from pictolex.functions.matrices import to_vectors
 from pictolex.functions.pixels import normalised_crop, resized_shape
 from pictolex.models.base import Encoder
 from pictolex.operators.inference import derive_columns, embed_images
@@ -27,7 +28,7 @@ _CROPS_PER_BATCH = 32
 def decode_pictures(files: DataFrame) -> DataFrame:
     """``(path, raster)`` for each picture file that decodes."""
     pictures = spread(files.filter(is_picture_path()).select("path", "content"))
-    decoded = select_once(pictures, "path", raster=decode_raster(F.col("content")))
+    decoded = select_once(pictures, "path", raster=decode_raster(files.sparkSession, "content"))
     return decoded.filter(F.col("raster.pixels").isNotNull())
 
 
@@ -86,7 +87,7 @@ def embed_files(files: DataFrame, encoder: Encoder) -> DataFrame:
 def find_rejects(files: DataFrame) -> DataFrame:
     """``(path, reason, n_bytes, detail)`` for the picture files that no encoder could make storable."""
     pictures = spread(files.filter(is_picture_path()).select("path", _n_bytes(), "content"))
-    examined = select_once(pictures, "path", "n_bytes", error=decode_raster(F.col("content"))["error"])
+    examined = select_once(pictures, "path", "n_bytes", error=decode_raster(files.sparkSession, "content")["error"])
     reason = _reason(F.col("error").isNull())
     judged = examined.select("path", reason.alias("reason"), "n_bytes", _detail(reason, F.col("error")))
     return judged.filter(F.col("reason").isNotNull())

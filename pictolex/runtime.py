@@ -68,13 +68,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
+def share_archive(spark: SparkSession, suffix: str, members: Mapping[str, bytes]) -> str:
     """Put a zip archive where every executor can fetch it, and return its address."""
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
         for member, content in members.items():
             archive.writestr(member, content)
-    target = Location(spark, scratch_folder(spark, "code")) / name
+    target = Location(spark, f"{scratch_folder(spark, 'pictolex')}.{suffix}")
     target.create(packed.getvalue())
     return target.address
 
@@ -85,7 +85,7 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     if package.is_dir():
         members = {str(file.relative_to(package.parent)): file.read_bytes() for file in package.rglob("*.py")}
-        spark.sparkContext.addPyFile(share_archive(spark, f"pictolex-{uuid.uuid4().hex}.zip", members))
+        spark.sparkContext.addPyFile(share_archive(spark, "zip", members))
 
 
 def map_batches(

@@ -13,10 +13,10 @@ from pictolex.collection.spec import Field
 from pictolex.collection.store import rewrite, spec_of
 from pictolex.collection.upkeep import add_field
 from pictolex.functions.matrices import to_vectors
-from pictolex.functions.vectors import Metric, is_usable
+from pictolex.functions.vectors import Metric
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.kmeans import Cells, train_cells
-from pictolex.runtime import materialize, materialize_measured, spread
+from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Counts, Transaction
 
 # Bounds on the number of clusters, and on a cluster's size as a multiple of the mean size.
@@ -38,12 +38,11 @@ def cluster(transaction: Transaction, name: str, target_rows: int = TARGET_CLUST
     one vector make them, are cut into equal pieces. Rows without a usable vector get ``NO_CLUSTER``. The centres
     and sizes go to the table ``<name>.clusters``.
     """
-    usable = is_usable("vector", spec_of(transaction, name).dim)
-    rows, measured = materialize_measured(spread(transaction.read(name).drop("cluster")), n_usable=F.count_if(usable))
-    n_usable = measured["n_usable"]
+    rows, dim = transaction.read(name).drop("cluster"), spec_of(transaction, name).dim
+    n_rows = rows.count()
     # Four times the least number of clusters leaves room for dissolving some; half the most, for cutting others.
-    n_cells = min(max(math.ceil(n_usable / target_rows), 4 * MIN_CLUSTERS), MAX_CLUSTERS // 2)
-    cells, sizes = train_cells(rows.filter(usable).select("id", "vector"), n_usable, n_cells, Metric.COSINE)
+    n_cells = min(max(math.ceil(n_rows / target_rows), 4 * MIN_CLUSTERS), MAX_CLUSTERS // 2)
+    cells, sizes = train_cells(rows.select("id", "vector"), n_rows, n_cells, Metric.COSINE, dim)
     kept = _large_enough(sizes)
     cells = Cells(cells.centroids[kept], Metric.COSINE)
 
@@ -56,7 +55,7 @@ def cluster(transaction: Transaction, name: str, target_rows: int = TARGET_CLUST
     rewrite(transaction, name, _cut_into_clusters(placed, sizes, pieces).unionByName(unplaced))
     summary = transaction.spark.createDataFrame(_summary(cells, sizes, pieces))
     transaction.replace(f"{name}.clusters", summary.coalesce(1))
-    return {"clusters": int(pieces.sum()), "clustered": n_usable, "left_out": measured["n"] - n_usable}
+    return {"clusters": int(pieces.sum()), "clustered": int(sizes.sum()), "left_out": n_rows - int(sizes.sum())}
 
 
 def _large_enough(sizes: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pictolex.collection.spec import DEFAULT_PARTITION, MAX_NAME_LENGTH, MAX_PARTITIONS, CollectionSpec, check_name
 from pictolex.operators.kmeans import Cells, train_cells
-from pictolex.runtime import materialize_measured, spread
+from pictolex.runtime import materialize_measured
 from pictolex.sources.warehouse import PARTITION, Snapshot, Transaction
 
 SPEC_PROPERTY = "collection"
@@ -72,10 +72,10 @@ def add_rows(transaction: Transaction, name: str, rows: DataFrame, n_rows: int |
     return transaction.append(name, rows)
 
 
-def rewrite(transaction: Transaction, name: str, rows: DataFrame) -> Future[int]:
+def rewrite(transaction: Transaction, name: str, rows: DataFrame, n_rows: int | None = None) -> Future[int]:
     """Make ``rows`` the collection's only rows; its definition, partitions and trained cells stay."""
     transaction.clear(name)
-    return add_rows(transaction, name, rows)
+    return add_rows(transaction, name, rows, n_rows)
 
 
 def quarantine(transaction: Transaction, name: str, rejected: DataFrame, identity: Sequence[str]) -> Future[int]:
@@ -99,11 +99,10 @@ def _with_cells(
     metric, cell_table = spec.index.metric, f"{name}.cells"
     if cell_table in transaction:
         return rows.withColumn("cell", Cells.from_frame(transaction.read(cell_table), metric).cell_of("vector"))
-    comparable = metric.admits("vector", spec.dim)
     if n_rows is None:
-        rows, measured = materialize_measured(spread(rows), n_comparable=F.count_if(comparable))
-        n_rows = measured["n_comparable"]
-    cells, _ = train_cells(rows.filter(comparable).select("id", "vector"), n_rows, spec.index.n_cells, metric)
+        rows, measured = materialize_measured(rows)
+        n_rows = measured["n"]
+    cells, _ = train_cells(rows.select("id", "vector"), n_rows, spec.index.n_cells, metric, spec.dim)
     if len(cells):
         settings = {"metric": metric.value, "n_cells": len(cells)}
         transaction.replace(cell_table, cells.to_frame(transaction.spark).coalesce(1), properties=settings)

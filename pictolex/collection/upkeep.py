@@ -31,7 +31,7 @@ def add_field(transaction: Transaction, name: str, field: Field) -> None:
 def backfill(transaction: Transaction, name: str, values: DataFrame, on: str) -> Counts:
     """Set the other columns of ``values``, which has one row per ``on``, in all rows; null where it has none."""
     rows = transaction.read(name).drop(*[column for column in values.columns if column != on])
-    return {"rewritten": rewrite(transaction, name, lookup_join(spread(rows), values, [on])).result()}
+    return {"rewritten": rewrite(transaction, name, lookup_join(rows, values, [on])).result()}
 
 
 def create_partition(transaction: Transaction, name: str, partition: str) -> None:
@@ -101,7 +101,7 @@ def rebuild_index(transaction: Transaction, name: str, index: Index | None = Non
     spec = spec_of(transaction, name)
     redefine(transaction, name, replace(spec, index=index or spec.index))
     transaction.drop(f"{name}.cells")
-    n_rows = rewrite(transaction, name, rows).result()
+    n_rows = rewrite(transaction, name, rows, rows.count()).result()
     stored = transaction.read(name)
     left_out = stored.filter(F.col("cell").isNull()).count() if "cell" in stored.columns else 0
     return {"indexed": n_rows - left_out, "left_out": left_out}

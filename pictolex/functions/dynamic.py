@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType, VariantType
 
 from pictolex.functions.binding import let
 
@@ -37,6 +37,11 @@ def string_field(text: Column | str, key: str) -> Column:
     return as_string(json_fields(text, key)[key])
 
 
+def numbers_field(text: Column | str, key: str) -> Column:
+    """The array under a top-level key if it holds only numbers and nulls, else null; far quicker than a variant."""
+    return F.from_json(text, StructType([StructField(key, ArrayType(DoubleType()))]), _STRICT)[key]
+
+
 def entry(entries: Column | str, key: Column | str) -> Column:
     """The value that ``json_entries`` holds under a key; the last one if the key is repeated."""
     return F.try_element_at(F.filter(entries, lambda pair: pair["key"] == key), F.lit(-1))["value"]
@@ -70,13 +75,6 @@ def as_number(value: Column) -> Column:
     return _if_of_kind(value, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
-def as_numbers(value: Column) -> Column:
-    """The value if it is an array of nothing but numbers, else null."""
-    return let(
-        value, lambda bound: F.when(F.to_json(bound).rlike(r"\A\[[-+.,0-9E]*+\]\z"), bound.try_cast("array<double>"))
-    )
-
-
 def _if_of_kind(value: Column, kinds: str, sql_type: str) -> Column:
     return let(value, lambda bound: F.when(F.schema_of_variant(bound).rlike(f"^({kinds})"), bound.try_cast(sql_type)))
 

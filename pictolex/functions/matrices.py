@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Entries of a score matrix that a task holds at a time: 32 MB of doubles.
-SCORES_AT_ONCE = 1 << 22
+# Entries of a matrix that a task works on at a time. At 8 MB of doubles, memory is reused instead of mapped anew.
+ENTRIES_AT_ONCE = 1 << 20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,9 +24,8 @@ def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Arra
     if present is None:
         present = np.ones(len(matrix), dtype=bool)
     offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]])
-    return pa.ListArray.from_arrays(
-        pa.array(offsets, pa.int32()), pa.array(matrix[present].ravel()), mask=pa.array(~present)
-    )
+    values = matrix if present.all() else matrix[present]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()), mask=pa.array(~present))
 
 
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -55,6 +54,6 @@ def sum_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Ranges of rows that keep a score matrix with ``n_columns`` columns within ``SCORES_AT_ONCE``."""
-    step = max(1, SCORES_AT_ONCE // max(n_columns, 1))
+    """Ranges of rows that keep a matrix with ``n_columns`` columns within ``ENTRIES_AT_ONCE``."""
+    step = max(1, ENTRIES_AT_ONCE // max(n_columns, 1))
     return (slice(start, start + step) for start in range(0, n_rows, step))

@@ -25,10 +25,9 @@ DIMENSION = 512
 
 def is_finite(vector: Column | str) -> Column:
     """Whether the vector is present and holds no null, NaN or infinite value; never null."""
-    # ``array_contains`` is false only if the array has neither the value nor a null.
-    no_gaps = F.array_contains(vector, F.lit(math.nan).cast("float")).eqNullSafe(False)
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0))
-    return no_gaps & (largest < math.inf)
+    # ``array_contains`` is false only if the array has neither the value nor a null, and NaN is the largest value.
+    no_gaps = F.array_contains(vector, F.lit(-math.inf).cast("float")).eqNullSafe(False)
+    return no_gaps & F.coalesce(F.array_max(vector) < math.inf, F.lit(True))
 
 
 def is_well_formed(vector: Column | str, dim: int = DIMENSION) -> Column:
@@ -38,7 +37,9 @@ def is_well_formed(vector: Column | str, dim: int = DIMENSION) -> Column:
 
 def is_usable(vector: Column | str, dim: int = DIMENSION) -> Column:
     """Whether the vector is well formed and has a direction, that is, not all its values are zero."""
-    return is_well_formed(vector, dim) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
+    # The first value nearly always settles it, without another pass over the others.
+    has_direction = (F.get(vector, 0) != 0) | (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+    return is_well_formed(vector, dim) & has_direction
 
 
 def count_nonzero(vector: Column | str) -> Column:
@@ -55,8 +56,10 @@ def cosine(left: Column | str, right: Column | str, dim: int = DIMENSION) -> Col
     """The cosine similarity in double precision; null unless both vectors are usable."""
 
     def cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        first, second = _directions(lefts, dim), _directions(rights, dim)
-        return pa.array(row_dots(first, second), mask=~(first.any(axis=1) & second.any(axis=1)))
+        first, second = fitted_matrix(lefts, dim), fitted_matrix(rights, dim)
+        with np.errstate(invalid="ignore"):
+            scores = row_dots(first, second) / np.sqrt(row_dots(first, first) * row_dots(second, second))
+        return pa.array(scores, mask=np.isnan(scores))
 
     return batch_udf(cosines, DoubleType())(left, right)
 
@@ -80,6 +83,11 @@ class Metric(str, enum.Enum):
         """Whether a vector can be compared at all: a zero vector has a distance but no angle."""
         return is_usable(vector, dim) if self is Metric.COSINE else is_well_formed(vector, dim)
 
+    def admits_rows(self, matrix: np.ndarray) -> np.ndarray:
+        """``admits`` for the rows of a matrix; far cheaper for vectors that are bound for a Python worker anyway."""
+        squares = row_dots(matrix, matrix)
+        return np.isfinite(squares) & ((squares > 0) | (self is Metric.L2))
+
     def prepare(self, matrix: np.ndarray) -> np.ndarray:
         """The rows in the form that ``closeness`` expects."""
         return unit_rows(matrix) if self is Metric.COSINE else matrix.astype(np.float64)
@@ -93,6 +101,17 @@ class Metric(str, enum.Enum):
         return closeness if self is Metric.COSINE else -closeness
 
 
+def fitted_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+    """One row per vector; all NaN for a vector that is null or of another size."""
+    fitting = _sizes(vectors) == dim
+    if len(vectors) and fitting.all():
+        return to_matrix(vectors)
+    values = to_matrix(vectors.filter(fitting))
+    matrix = np.full((len(vectors), dim), np.nan, values.dtype)
+    matrix[fitting] = values.reshape(-1, dim)
+    return matrix
+
+
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     scale = row_dots(left, left)[:, None] + row_dots(right, right)
     squares = scale - 2.0 * (left @ right.T)
@@ -119,9 +138,5 @@ def _norms(vectors: pa.Array) -> pa.Array:
 
 def _directions(vectors: pa.Array, dim: int) -> np.ndarray:
     """Unit rows for the usable vectors and zero rows for all others."""
-    fitting = _sizes(vectors) == dim
-    matrix = np.zeros((len(vectors), dim))
-    if fitting.any():
-        matrix[fitting] = to_matrix(vectors.filter(fitting))
-    matrix[~np.isfinite(matrix).all(axis=1)] = 0.0
-    return unit_rows(matrix)
+    matrix = fitted_matrix(vectors, dim)
+    return unit_rows(np.where(Metric.COSINE.admits_rows(matrix)[:, None], matrix, 0))

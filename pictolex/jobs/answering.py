@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from pictolex.collection.reader import Collection
-from pictolex.models.base import Encoder, Model, predict
-from pictolex.models.generators import Answer, AnswerRequest, ExtractiveGenerator
-from pictolex.operators.bm25 import TextIndex, analyze
-from pictolex.operators.inference import derive_columns, embed_images, embed_texts
+from pictolex.models.base import Encoder
+from pictolex.operators.answers import Answerer
+from pictolex.operators.inference import embed_images, embed_texts
 from pictolex.operators.pages import latest_pages, page_texts
 from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts
-from pictolex.operators.retrieval import QUESTION
-from pictolex.operators.scoring import Search
+from pictolex.operators.search import Search
 from pictolex.operators.summaries import Summarizer, extract_summaries
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Counts, Warehouse
@@ -55,30 +51,14 @@ def write_answers(
     questions: DataFrame,
     passages: DataFrame,
     images: DataFrame,
-    stop_words: DataFrame,
-    generator: Model = ExtractiveGenerator(),
+    answerer: Answerer,
     template: str = PROMPT_TEMPLATE,
-    index: TextIndex | None = None,
 ) -> Counts:
     """Answer every question from the passages and the picture retrieved for it, into the table ``name``.
 
-    Each row has the ``answer``, its sources (``source_id``, ``passage_ids``, ``image_path``) and the ``prompt``.
-    If the generator fails on a question, that row has an ``error`` instead of an answer. ``index`` is the stored
-    full-text index of the passages, which tells how rare each word is; without it, one is built.
+    Each row has the ``prompt`` and the ``answer`` with its sources, or the ``error`` if generating it failed.
     """
-    weights = (index or TextIndex.build(passages, stop_words)).weigh(analyze(questions, QUESTION, stop_words), QUESTION)
-    weights = weights.groupBy(QUESTION).agg(F.collect_list(F.struct("term", "idf")).alias("terms"))
-    requests = render_prompts(questions, passages, images, template).join(weights, QUESTION, "left")
-    requests = requests.withColumn("passage_ids", F.col("passages.id")).fillna({"n_passages": 0})
-
-    def generate(batch: pa.StructArray) -> list[pa.Array]:
-        outputs, errors = predict(generator, [_as_request(**row) for row in batch.to_pylist()])
-        texts, sources = zip(*[output or Answer(None, None) for output in outputs])
-        return [pa.array(texts, pa.string()), pa.array(sources, pa.int64()), pa.array(errors, pa.string())]
-
-    kept = [QUESTION, "prompt", "n_passages", "passage_ids", "image_path"]
-    added = {"answer": StringType(), "source_id": LongType(), "error": StringType()}
-    answers = derive_columns(requests, kept, F.struct("prompt", "passages", "terms"), generate, **added)
+    answers = answerer(questions, render_prompts(questions, passages, images, template))
     return {"questions": warehouse.replace(name, answers)}
 
 
@@ -88,8 +68,3 @@ def write_summaries(
     """Summarise the latest revision of every article that has any words, into the table ``name``."""
     texts = page_texts(latest_pages(revisions)).select("article_id", "text")
     return {"summaries": warehouse.replace(name, summarizer(texts))}
-
-
-def _as_request(prompt: str, passages: list[dict] | None, terms: list[dict] | None) -> AnswerRequest:
-    context = [(passage["id"], passage["text"]) for passage in passages or ()]
-    return AnswerRequest(prompt, context, {term["term"]: term["idf"] for term in terms or ()})

@@ -72,8 +72,8 @@ class ImageIngest:
 
         The run time identifies the run, so repeating a finished one changes nothing.
         """
-        if require_pictures and files.filter(is_picture_path()).isEmpty():
-            raise NoPicturesError(f"found no *{PICTURE_SUFFIX} file to ingest")
+        if require_pictures:
+            _require_pictures(files)
 
         def work(transaction: Transaction) -> Counts:
             transaction.drop(self.collection)
@@ -83,8 +83,10 @@ class ImageIngest:
         self.update_catalog(run_time)
         return counts
 
-    def refresh(self, files: DataFrame, run_time: datetime) -> Counts:
+    def refresh(self, files: DataFrame, run_time: datetime, require_pictures: bool = False) -> Counts:
         """The incremental run: embed only new and changed pictures, and remove the vectors of vanished ones."""
+        if require_pictures:
+            _require_pictures(files)
         modified = F.col("modification_time")
 
         def work(transaction: Transaction) -> Counts:
@@ -158,5 +160,10 @@ class ImageIngest:
         return {"found": found, "inserted": inserted, "rejected": found - inserted}
 
 
+def _require_pictures(files: DataFrame) -> None:
+    if files.filter(is_picture_path()).isEmpty():
+        raise NoPicturesError(f"found no *{PICTURE_SUFFIX} file to ingest")
+
+
 def _instant(microseconds: int | None) -> Column:
     return F.timestamp_micros(F.lit(microseconds).cast("bigint"))

@@ -28,7 +28,6 @@ _JSON_READERS = {
     "double": dynamic.as_number,
     "boolean": dynamic.as_boolean,
     "string": dynamic.as_string,
-    "array<float>": dynamic.as_numbers,
 }
 
 
@@ -44,7 +43,7 @@ def import_columns(warehouse: Warehouse, name: str, spec: CollectionSpec, rows:
     valid rows that share an id, since nothing tells which of them is meant.
     """
     _check_columns(rows, spec)
-    checked = select_once(with_all_fields(rows, spec), "*", reason=spec.defect())
+    checked = with_all_fields(rows, spec).withColumn("reason", spec.defect())
     is_valid = F.col("reason").isNull()
 
     # Ids are rarely repeated, and finding out whether any is reads no other column.
@@ -77,11 +76,11 @@ def import_json_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> Inse
 
 def _parse_lines(lines: DataFrame, spec: CollectionSpec) -> DataFrame:
     required = [field for field in spec.all_fields if not field.nullable]
-    opened = select_once(spread(lines), *LINE_ORDER, is_blank=is_blank("line"), entries=dynamic.json_entries("line"))
+    opened = select_once(spread(lines), *LINE_ORDER, "line", entries=dynamic.json_entries("line"))
     typed = select_once(
         opened,
         *LINE_ORDER,
-        reason=F.when(F.col("is_blank"), "blank").when(F.col("entries").isNull(), "malformed"),
+        reason=F.when(is_blank("line"), "blank").when(F.col("entries").isNull(), "malformed"),
         **{field.name: _json_value(field) for field in required},
         **{DYNAMIC_FIELDS: dynamic.object_without("entries", [field.name for field in required])},
     )
@@ -90,6 +89,8 @@ def _parse_lines(lines: DataFrame, spec: CollectionSpec) -> DataFrame:
 
 
 def _json_value(field: Field) -> Column:
+    if field.dim:
+        return dynamic.numbers_field("line", field.name).cast(field.type)
     if field.type not in _JSON_READERS:
         raise ValueError(f"the required field {field.name!r} has a type that JSON lacks: {field.type}")
     return _JSON_READERS[field.type](dynamic.entry("entries", field.name)).try_cast(field.type)

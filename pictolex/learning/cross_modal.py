@@ -11,7 +11,7 @@ from pictolex.operators.joins import lookup_join
 from pictolex.operators.pages import page_images
 from pictolex.operators.ranking import first_rows
 from pictolex.operators.sums import mean_directions
-from pictolex.operators.synthetic import article_split
+from pictolex.operators.synthetic import split_by
 from pictolex.runtime import materialize, spread
 from pictolex.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def illustrated_pairs(pages: DataFrame, passages: DataFrame, images: DataFrame)
     pictures = first_rows(images.filter(is_usable("vector")), 1, ["path"], ["id"])
     with_picture = lookup_join(shown, pictures.select("path", F.col("vector").alias("image_vector")), ["path"], "inner")
     articles = mean_directions(passages, "article_id").withColumnRenamed("vector", "text_vector")
-    return lookup_join(with_picture, articles, ["article_id"], "inner").select("*", article_split())
+    return lookup_join(with_picture, articles, ["article_id"], "inner").select("*", split_by("article_id"))
 
 
 def train_cross_modal_adapter(warehouse: Warehouse, name: str, pairs: DataFrame) -> DataFrame:

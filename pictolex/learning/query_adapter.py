@@ -8,13 +8,14 @@ they are reduced inside each task, and a question with very many judgments is no
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType
 
 from pictolex.functions.matrices import row_dots, to_matrix, to_vectors, unit_rows
 from pictolex.functions.vectors import DIMENSION
@@ -23,7 +24,7 @@ from pictolex.learning.pairs import is_held_out
 from pictolex.operators.inference import derive_columns
 from pictolex.operators.retrieval import QUESTION
 from pictolex.operators.sums import fold, sum_vectors
-from pictolex.runtime import materialize
+from pictolex.runtime import map_batches, materialize, schema_of
 from pictolex.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,8 @@ STEPS = 4
 # How far the first step turns a typical question vector, in radians.
 FIRST_STEP = 0.15
 
+_PAIRS_PER_BLOCK = 512
+
 
 class _Sums(NamedTuple):
     """Per question with a relevant passage: what is summed over its pairs, each pair's weight being exp(20 cos)."""
@@ -59,33 +62,50 @@ def train_query_adapter(warehouse: Warehouse, name: str, pairs: DataFrame, steps
     The matrix goes to the table ``name`` and the falling training loss to ``<name>.progress``. Returns
     ``(question_id, split, adapted, loss_before, loss_after)`` for each question with a relevant passage.
     """
-    pairs = materialize(pairs.select(QUESTION, "label", "question_vector", "vector").sortWithinPartitions(QUESTION))
-    adapter, losses = fit_query_adapter(pairs.filter(~is_held_out()), steps)
+    blocks = materialize(_pack(pairs))
+    adapter, losses = _fit(blocks.filter(~is_held_out()), steps)
     progress = pa.table({"step": np.arange(len(losses), dtype=np.int32), "loss": np.array(losses, float)})
     with warehouse.transaction() as transaction:
         transaction.replace(name, adapter.to_frame(warehouse.spark))
         transaction.replace(f"{name}.progress", warehouse.spark.createDataFrame(progress).coalesce(1))
 
-    before = question_losses(pairs, LinearMap(np.eye(DIMENSION))).select(QUESTION, F.col("loss").alias("loss_before"))
+    before = _question_losses(blocks, LinearMap(np.eye(DIMENSION))).select(QUESTION, F.col("loss").alias("loss_before"))
     split = F.when(is_held_out(), "test").otherwise("train").alias("split")
-    after = question_losses(pairs, adapter).join(before, QUESTION)
+    after = _question_losses(blocks, adapter).join(before, QUESTION)
     return after.select(QUESTION, split, "adapted", "loss_before", F.col("loss").alias("loss_after"))
 
 
-def fit_query_adapter(pairs: DataFrame, steps: int = STEPS, dim: int = DIMENSION) -> tuple[LinearMap, list[float]]:
+def _pack(pairs: DataFrame) -> DataFrame:
+    """Blocks of one question's pairs with the passages' vectors as raw bytes, which every step then reads cheaply."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, passages = batch[QUESTION].to_numpy(), to_matrix(batch["vector"]).astype(np.float32, copy=False)
+            starts = np.union1d(np.flatnonzero(np.diff(owners)) + 1, np.arange(0, len(owners), _PAIRS_PER_BLOCK))
+            blocks = batch.select([QUESTION, "question_vector"]).take(starts)
+            labels = pa.ListArray.from_arrays(np.append(starts, len(owners)).astype(np.int32), batch["label"])
+            packed = pa.array([block.tobytes() for block in np.split(passages, starts[1:])])
+            yield blocks.append_column("labels", labels).append_column("passages", packed)
+
+    ordered = pairs.select(QUESTION, "label", "question_vector", "vector").sortWithinPartitions(QUESTION)
+    added = {"labels": ArrayType(IntegerType()), "passages": BinaryType()}
+    return map_batches(ordered, pack, schema_of(pairs, [QUESTION, "question_vector"], **added))
+
+
+def _fit(blocks: DataFrame, steps: int) -> tuple[LinearMap, list[float]]:
     """Gradient descent from the identity, and the mean loss at the start and after each step that lowered it.
 
     A step that would raise the loss is tried again shorter. Stopping after a few steps keeps the map close to the
     identity, which is what lets it carry over to other questions.
     """
-    adapter, step_size = LinearMap(np.eye(dim)), FIRST_STEP
-    loss, direction = _descent(pairs, adapter)
+    adapter, step_size = LinearMap(np.eye(DIMENSION)), FIRST_STEP
+    loss, direction = _descent(blocks, adapter)
     losses = [] if loss is None else [loss]
     for _ in range(3 * steps):
         if direction is None or len(losses) > steps:
             break
         trial = LinearMap(adapter.matrix + step_size * direction)
-        loss, next_direction = _descent(pairs, trial)
+        loss, next_direction = _descent(blocks, trial)
         if loss < losses[-1]:
             adapter, direction = trial, next_direction
             losses.append(loss)
@@ -95,7 +115,7 @@ def fit_query_adapter(pairs: DataFrame, steps: int = STEPS, dim: int = DIMENSION
     return adapter, losses
 
 
-def question_losses(pairs: DataFrame, adapter: LinearMap) -> DataFrame:
+def _question_losses(blocks: DataFrame, adapter: LinearMap) -> DataFrame:
     """``(question_id, adapted, loss)`` for each question with a relevant passage."""
 
     def evaluate(vectors: pa.Array) -> list[pa.Array]:
@@ -104,21 +124,24 @@ def question_losses(pairs: DataFrame, adapter: LinearMap) -> DataFrame:
         return [to_vectors(adapted), pa.array(sums.losses(adapted))]
 
     added = {"adapted": ArrayType(DoubleType()), "loss": DoubleType()}
-    return derive_columns(_question_sums(pairs, adapter), [QUESTION], F.col("vector"), evaluate, **added)
+    return derive_columns(_question_sums(blocks, adapter), [QUESTION], F.col("vector"), evaluate, **added)
+
 
+def _question_sums(blocks: DataFrame, adapter: LinearMap) -> DataFrame:
+    def block_terms(adapted: np.ndarray, labels: list[int], packed: bytes) -> np.ndarray:
+        passages = unit_rows(np.frombuffer(packed, np.float32).reshape(len(labels), -1))
+        factors = np.stack([np.exp(SHARPNESS * (passages @ adapted)), labels])
+        return np.append(factors @ passages, factors.sum(axis=1))
 
-def _question_sums(pairs: DataFrame, adapter: LinearMap) -> DataFrame:
     def terms(batch: pa.RecordBatch) -> np.ndarray:
-        questions, passages = to_matrix(batch["question_vector"]), unit_rows(to_matrix(batch["vector"]))
-        _, firsts, owners = np.unique(batch[QUESTION].to_numpy(), return_index=True, return_inverse=True)
-        weights = np.exp(SHARPNESS * row_dots(adapter.adapt(questions[firsts])[owners], passages))[:, None]
-        labels = batch["label"].to_numpy()[:, None]
-        return np.hstack([questions, weights * passages, labels * passages, weights, labels])
+        questions = to_matrix(batch["question_vector"])
+        sums = map(block_terms, adapter.adapt(questions), batch["labels"].to_pylist(), batch["passages"].to_pylist())
+        return np.hstack([questions, np.stack(list(sums))])
 
-    return sum_vectors(pairs, QUESTION, terms).filter(F.element_at("vector", -1) > 0)
+    return sum_vectors(blocks, QUESTION, terms).filter(F.element_at("vector", -1) > 0)
 
 
-def _descent(pairs: DataFrame, adapter: LinearMap) -> tuple[float | None, np.ndarray | None]:
+def _descent(blocks: DataFrame, adapter: LinearMap) -> tuple[float | None, np.ndarray | None]:
     """The mean loss, and the way down, scaled so that it moves the question vectors by 1 on average."""
     dim = len(adapter.matrix)
 
@@ -131,7 +154,7 @@ def _descent(pairs: DataFrame, adapter: LinearMap) -> tuple[float | None, np.nda
         matrices = [sideways.T @ sums.question, sums.question.T @ sums.question]
         return np.concatenate([np.ravel(matrices), [sums.losses(adapted).sum(), len(adapted)]])
 
-    totals = fold(_question_sums(pairs, adapter), summarize, (2 * dim * dim + 2,))
+    totals = fold(_question_sums(blocks, adapter), summarize, (2 * dim * dim + 2,))
     if not totals[-1]:
         return None, None
     means = totals[:-1] / totals[-1]

@@ -1,7 +1,7 @@
-"""Deterministic encoders that need no weights.
+"""Deterministic encoders that need no weights, and a wrapper that applies a learned projection.
 
-They find shared words and similar layouts of colour, not meaning, and texts and pictures do not share a space
-under them. They let every job run anywhere; ``pictolex.models.pretrained`` has the real thing.
+The stand-ins find shared words and similar layouts of colour, not meaning, and texts and pictures do not share
+a space under them. They let every job run anywhere; ``pictolex.models.pretrained`` has the real thing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import functools
 import hashlib
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -18,6 +18,7 @@ from pictolex.functions.matrices import unit_rows
 from pictolex.functions.pixels import normalised_crop, thumbnail
 from pictolex.functions.text import tokenize
 from pictolex.functions.vectors import DIMENSION
+from pictolex.models.base import Encoder
 
 WIDE_DIMENSION = 2048
 
@@ -85,3 +86,36 @@ class CropEncoder:
         means, squares = (thumbnail(values.transpose(1, 2, 0), side).ravel() for values in (crop, crop * crop))
         pooled = np.concatenate([means, np.sqrt(np.maximum(squares - means * means, 0))])
         return np.pad(pooled, (0, self.dim - len(pooled)), constant_values=0.1)
+
+
+@dataclass(frozen=True)
+class StandInEncoder:
+    """Takes the place of a multimodal model: texts are hashed and pictures become thumbnails."""
+
+    dim: int = DIMENSION
+
+    @property
+    def name(self) -> str:
+        return f"stand-in-{self.dim}"
+
+    def load(self) -> Callable[[Sequence[str] | Sequence[np.ndarray]], np.ndarray]:
+        texts, pictures = HashingEncoder(self.dim).load(), ThumbnailEncoder(self.dim).load()
+        return lambda inputs: texts(inputs) if isinstance(inputs[0], str) else pictures(inputs)
+
+
+@dataclass(frozen=True)
+class ProjectedEncoder:
+    """An encoder followed by a learned matrix. It bears the ``name`` of the encoder into whose space that maps."""
+
+    base: Encoder
+    name: str
+    dim: int
+    weights: bytes = field(repr=False)
+
+    @classmethod
+    def of(cls, base: Encoder, matrix: np.ndarray, name: str) -> ProjectedEncoder:
+        return cls(base, name, len(matrix), matrix.astype(np.float64).tobytes())
+
+    def load(self) -> Callable[[Sequence[str]], np.ndarray]:
+        encode, matrix = self.base.load(), np.frombuffer(self.weights).reshape(self.dim, self.base.dim)
+        return lambda inputs: unit_rows(np.asarray(encode(inputs)) @ matrix.T)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
+import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,23 +14,32 @@ from typing import NamedTuple
 from pictolex.functions.text import SENTENCE_BREAK, tokenize
 from pictolex.models.base import Model
 
+# Stands before the first and after the last word of a sentence.
+BOUNDARY = ""
+
 
 class AnswerRequest(NamedTuple):
-    """A rendered prompt, the ``(id, text)`` of its passages from best to worst, and each question term's idf."""
+    """All that a generator is told about a question.
+
+    Attributes:
+        passages: The ``(id, text)`` of the context's passages, from best to worst.
+        weights: Statistics of the whole collection about words of the question or the context, if it needs any.
+    """
 
     prompt: str
+    question: str
     passages: list[tuple[int, str]]
-    term_weights: dict[str, float]
+    weights: dict[str, float]
 
 
 class Answer(NamedTuple):
-    text: str | None
-    source_id: int | None
+    text: str | None = None
+    source_id: int | None = None
 
 
 @dataclass(frozen=True)
 class ExtractiveGenerator:
-    """Answers with the sentences of the context that hold the question's rarest terms, best first."""
+    """Answers with the sentences of the context that hold the question's rarest terms; weights are their idf."""
 
     n_sentences: int = 2
 
@@ -34,17 +47,65 @@ class ExtractiveGenerator:
         return lambda requests: [self._answer(request) for request in requests]
 
     def _answer(self, request: AnswerRequest) -> Answer:
-        sources: dict[str, int] = {}
-        for passage_id, text in request.passages:
-            for sentence in re.split(SENTENCE_BREAK, text):
-                sources.setdefault(sentence, passage_id)
-
         def weight(sentence: str) -> float:
-            return round(sum(request.term_weights.get(token, 0.0) for token in sorted(set(tokenize(sentence)))), 9)
+            return round(sum(request.weights.get(token, 0.0) for token in sorted(set(tokenize(sentence)))), 9)
 
+        sources = _sentence_sources(request)
         # The sort is stable, so among equal weights the better passage and then the earlier sentence wins.
         best = sorted(sources, key=weight, reverse=True)[: self.n_sentences]
-        return Answer(" ".join(best), sources[best[0]]) if best else Answer(None, None)
+        return Answer(" ".join(best), sources[best[0]]) if best else Answer()
+
+
+@dataclass(frozen=True)
+class BigramGenerator:
+    """Writes one sentence by beam search; the weight of 'a b' is the collection's probability that b follows a.
+
+    A word may follow another only if it does so somewhere in the context, which keeps the answer grounded there.
+    """
+
+    min_words: int = 6
+    max_words: int = 24
+    beam_width: int = 8
+    question_bonus: float = 3.0
+
+    def load(self) -> Callable[[Sequence[AnswerRequest]], list[Answer]]:
+        return lambda requests: [self._answer(request) for request in requests]
+
+    def _answer(self, request: AnswerRequest) -> Answer:
+        followers: dict[str, Counter[str]] = defaultdict(Counter)
+        origins: dict[tuple[str, str], int] = {}
+        for sentence, passage_id in _sentence_sources(request).items():
+            for word, following in itertools.pairwise([BOUNDARY, *tokenize(sentence), BOUNDARY]):
+                followers[word][following] += 1
+                origins.setdefault((word, following), passage_id)
+        path = self._likeliest_path(followers, request)
+        if not any(path):
+            return Answer()
+        cited = Counter(origins[pair] for pair in itertools.pairwise(path)).most_common(1)[0][0]
+        return Answer(f"{' '.join(path).strip().capitalize()}.", cited)
+
+    def _likeliest_path(self, followers: dict[str, Counter[str]], request: AnswerRequest) -> tuple[str, ...]:
+        asked = set(tokenize(request.question))
+
+        def gain(path: tuple[str, ...], word: str) -> float:
+            in_context = followers[path[-1]][word] / followers[path[-1]].total()
+            probability = (in_context + request.weights.get(f"{path[-1]} {word}", 0.0)) / 2
+            return math.log(probability) + self.question_bonus * (word in asked and word not in path)
+
+        beam, finished = [(0.0, (BOUNDARY,))], []
+        for _ in range(self.max_words):
+            longer = [
+                (score + gain(path, word), (*path, word))
+                for score, path in beam
+                for word in followers[path[-1]]
+                if (path[-1], word) not in itertools.pairwise(path)
+            ]
+            finished += [entry for entry in longer if entry[1][-1] == BOUNDARY]
+            if not (open_paths := [entry for entry in longer if entry[1][-1] != BOUNDARY]):
+                break
+            beam = heapq.nlargest(self.beam_width, open_paths)
+        long_enough = [entry for entry in finished if len(entry[1]) - 2 >= self.min_words]
+        return max(long_enough or beam, key=lambda entry: entry[0] / len(entry[1]))[1]
 
 
 @dataclass(frozen=True)
@@ -62,3 +123,12 @@ class PromptedGenerator:
             return [Answer(*pair) for pair in zip(texts, sources, strict=True)]
 
         return answer
+
+
+def _sentence_sources(request: AnswerRequest) -> dict[str, int]:
+    """The distinct sentences of the context in order, each with the first passage that has it."""
+    sources: dict[str, int] = {}
+    for passage_id, text in request.passages:
+        for sentence in re.split(SENTENCE_BREAK, text):
+            sources.setdefault(sentence, passage_id)
+    return sources

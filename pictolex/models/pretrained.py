@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from types import ModuleType
 
 import numpy as np
 
+from pictolex.functions.matrices import sum_by_label, unit_rows
 from pictolex.functions.pixels import normalised_crop
 from pictolex.functions.vectors import DIMENSION
 from pictolex.models.encoders import WIDE_DIMENSION
@@ -16,15 +18,35 @@ from pictolex.models.encoders import WIDE_DIMENSION
 
 @dataclass(frozen=True)
 class MultimodalEncoder:
-    """A sentence-transformers model that maps texts and pictures into one space."""
+    """A sentence-transformers model that maps texts and pictures into one space.
+
+    Such models read only the start of a long text, so a text is embedded in windows of ``window_words`` words,
+    whose directions are averaged by their length.
+    """
 
     name: str = "clip-ViT-B-32"
     dim: int = DIMENSION
+    window_words: int = 24
 
-    def load(self) -> Callable[[Sequence[str | np.ndarray]], np.ndarray]:
+    @staticmethod
+    def is_installed() -> bool:
+        return importlib.util.find_spec("sentence_transformers") is not None
+
+    def load(self) -> Callable[[Sequence[str] | Sequence[np.ndarray]], np.ndarray]:
         model = _require("sentence_transformers").SentenceTransformer(self.name)
         as_image = _require("PIL.Image").fromarray
-        return lambda inputs: model.encode([item if isinstance(item, str) else as_image(item) for item in inputs])
+
+        def encode(inputs: Sequence[str] | Sequence[np.ndarray]) -> np.ndarray:
+            if not isinstance(inputs[0], str):
+                return model.encode([as_image(picture) for picture in inputs])
+            owners, windows = zip(*[(row, window) for row, text in enumerate(inputs) for window in self._windows(text)])
+            weighted = unit_rows(model.encode(list(windows))) * np.array([[len(window)] for window in windows])
+            return unit_rows(sum_by_label(np.array(owners), weighted)[1])
+
+        return encode
+
+    def _windows(self, text: str) -> list[str]:
+        return [" ".join(window) for window in itertools.batched(text.split(), self.window_words)] or [""]
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,68 @@
+"""Answerers: transformations from the questions and their rendered prompts to answers with their sources."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from pictolex.models.base import Model, predict
+from pictolex.models.generators import Answer, AnswerRequest, ExtractiveGenerator, PromptedGenerator
+from pictolex.operators.bm25 import TextIndex, analyze
+from pictolex.operators.inference import derive_columns
+from pictolex.operators.retrieval import QUESTION
+
+Answerer = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def extractive_answerer(index: TextIndex, stop_words: DataFrame, generator: Model = ExtractiveGenerator()) -> Answerer:
+    """Answer with sentences of the context; the full-text ``index`` tells how rare each word of a question is."""
+
+    def answer(questions: DataFrame, prompts: DataFrame) -> DataFrame:
+        weights = index.weigh(analyze(questions, QUESTION, stop_words), QUESTION)
+        return generate(prompts, generator, weights.withColumnRenamed("idf", "weight"))
+
+    return answer
+
+
+def model_answerer(language_model: Model) -> Answerer:
+    """Have a model from text to text continue each prompt."""
+
+    def answer(_questions: DataFrame, prompts: DataFrame) -> DataFrame:
+        # Prompts are small and slow to answer; going by their size, Spark would give thousands to one task.
+        n_tasks = prompts.sparkSession.sparkContext.defaultParallelism
+        return generate(prompts.repartition(n_tasks, F.xxhash64(QUESTION)), PromptedGenerator(language_model))
+
+    return answer
+
+
+def generate(prompts: DataFrame, generator: Model, weights: DataFrame | None = None) -> DataFrame:
+    """Hand each prompt, its context and its ``(question_id, term, weight)`` rows to the generator.
+
+    Each question gets its ``prompt``, ``answer`` and sources (``source_id``, ``passage_ids``, ``n_passages``,
+    ``image_path``). If the generator fails on a question, that row alone has an ``error`` instead of an answer.
+    """
+
+    def run(requests: pa.StructArray) -> list[pa.Array]:
+        outputs, errors = predict(generator, [_as_request(**request) for request in requests.to_pylist()])
+        texts, sources = zip(*[output or Answer() for output in outputs])
+        return [pa.array(texts, pa.string()), pa.array(sources, pa.int64()), pa.array(errors, pa.string())]
+
+    told = ["prompt", "question", "passages"]
+    if weights is not None:
+        per_question = weights.groupBy(QUESTION).agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
+        prompts, told = prompts.join(per_question, QUESTION, "left"), [*told, "weights"]
+    sourced = prompts.withColumn("passage_ids", F.col("passages.id")).fillna({"n_passages": 0})
+    kept = [QUESTION, "prompt", "n_passages", "passage_ids", "image_path"]
+    added = {"answer": StringType(), "source_id": LongType(), "error": StringType()}
+    return derive_columns(sourced, kept, F.struct(*told), run, **added)
+
+
+def _as_request(
+    prompt: str, question: str | None, passages: list[dict] | None, weights: list[dict] | None = None
+) -> AnswerRequest:
+    context = [(passage["id"], passage["text"]) for passage in passages or ()]
+    return AnswerRequest(prompt, question or "", context, {entry["term"]: entry["weight"] for entry in weights or ()})

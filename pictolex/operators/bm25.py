@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictolex.functions.text import tokens
-from pictolex.operators.joins import lookup_join
+from pictolex.operators.joins import fetch, lookup_join, matching
 from pictolex.operators.ranking import top_k
 from pictolex.runtime import materialize_measured, spread_by
 
@@ -83,14 +83,15 @@ class TextIndex:
 
     def weigh(self, query_terms: DataFrame, query_key: str) -> DataFrame:
         """``(query_key, term, idf)`` for those of the analyzed query terms that are indexed."""
-        asked = self.terms().join(query_terms.select("term").distinct(), "term", "left_semi")
-        return lookup_join(query_terms.select(query_key, "term"), asked.select("term", "idf"), ["term"], "inner")
+        return fetch(query_terms.select(query_key, "term"), self.terms().select("term", "idf"), ["term"])
 
     def search(self, query_terms: DataFrame, query_key: str, k: int) -> DataFrame:
         """``(query_key, rank, id, score, n_shared)``: the ``k`` best passages that share a term with each query."""
         tf = F.col("tf")
         saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / self.mean_length))
-        postings = spread_by(self.postings.select("term", "id", saturation.alias("saturation")), "id")
+        asked = matching(self.postings, query_terms, ["term"]).select("term", "id", saturation.alias("saturation"))
+        # With a passage's postings in one task, its far more numerous matches are summed without a shuffle.
+        postings = spread_by(asked, "id")
         matches = lookup_join(postings, self.weigh(query_terms, query_key), ["term"], "inner")
         scores = matches.groupBy("id", query_key).agg(
             F.sum(F.col("idf") * F.col("saturation")).alias("score"), F.count("*").alias("n_shared")

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.operators.fusion import stack
+from pictolex.operators.fusion import fuse_by_rank, fuse_by_score, stack
 from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.retrieval import QUESTION, TOP_K, dense_hits
+from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, dense_hits
 from pictolex.runtime import materialize
 
 RELEVANT_GRADE = 2
@@ -85,6 +85,18 @@ def compare_methods(results: Mapping[str, DataFrame], grades: DataFrame, questio
     )
 
 
+def compare_retrievers(shortlists: Mapping[str, DataFrame], grades: DataFrame, questions: DataFrame) -> DataFrame:
+    """``compare_methods`` for a 'dense' and a 'lexical' shortlist and for both ways of fusing them."""
+    lists = {name: materialize(hits) for name, hits in shortlists.items()}
+    results = {
+        "dense": lists["dense"],
+        "bm25": lists["lexical"],
+        "rrf": fuse_by_rank(lists, QUESTION, TOP_K),
+        "weighted": fuse_by_score(lists, HYBRID_WEIGHTS, QUESTION, TOP_K),
+    }
+    return compare_methods(results, grades, questions)
+
+
 def mine_hard_negatives(
     questions: DataFrame, passages: DataFrame, grades: DataFrame, first_rank: int = 3, last_rank: int = 30
 ) -> DataFrame:

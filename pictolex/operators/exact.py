@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.scoring import QueryBlock, Search
+from pictolex.operators.scoring import QueryBlock
+from pictolex.operators.search import Search
 from pictolex.operators.tiles import search_tiles
 from pictolex.runtime import broadcast_limit, map_batches, materialize, materialize_measured
 
@@ -27,12 +28,12 @@ def exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataF
     Queries within the session's broadcast limit are sent to the corpus, which is then scanned once and never
     shuffled. Beyond the limit both sides are shuffled into tiles.
     """
-    return search.rank(_candidates(search.valid_queries(queries), search.valid_corpus(corpus), search))
+    return search.rank(_candidates(search.valid_queries(queries), search.fitting_corpus(corpus), search))
 
 
 def bulk_exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
     """``exact_search`` for a table of queries that is known to be large: always by tiles."""
-    return search.rank(_tiled_candidates(search.valid_queries(queries), search.valid_corpus(corpus), search))
+    return search.rank(_tiled_candidates(search.valid_queries(queries), search.fitting_corpus(corpus), search))
 
 
 def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group: str, group_size: int) -> DataFrame:
@@ -48,7 +49,7 @@ def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group:
     queries = materialize(search.valid_queries(queries))
     corpus = corpus.filter(F.col(group).isNotNull())
 
-    leaders = _candidates(queries, leading.valid_corpus(corpus), leading, one_per=group)
+    leaders = _candidates(queries, leading.fitting_corpus(corpus), leading, one_per=group)
     leaders = first_rows(leaders, 1, [*search.query_key, group], search.best_first())
     chosen = materialize(leading.rank(leaders).select(*search.query_key, F.col("rank").alias("group_rank"), group))
 

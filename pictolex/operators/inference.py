@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType, DataType, FloatType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, StringType
 
 from pictolex.functions.images import decode_raster, to_pictures
 from pictolex.functions.matrices import to_vectors
 from pictolex.models.base import Encoder, Model, predict
 from pictolex.runtime import map_batches, schema_of
 
-_EMBEDDED = {"vector": ArrayType(FloatType()), "error": StringType()}
+# Short inputs may have long outputs, so a worker is handed, and hands back, at most this many rows at a time.
+_ROWS_AT_ONCE = 1024
 
 
 def derive_columns(
@@ -36,7 +37,9 @@ def derive_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([*batch.columns[:-1], *derive(batch.columns[-1])], names=names)
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                *kept, values = batch.slice(start, _ROWS_AT_ONCE).columns
+                yield pa.record_batch([*kept, *derive(values)], names=names)
 
     return map_batches(rows.select(*keep, source.alias("_source")), extend, schema)
 
@@ -53,13 +56,20 @@ def apply_model(
     return derive_columns(rows, keep, source, run, **{output: output_type, "error": StringType()})
 
 
-def embed_texts(rows: DataFrame, keep: Sequence[str], encoder: Encoder, text: Column | None = None) -> DataFrame:
-    """The ``keep`` columns and the ``vector`` of each whole text, or the ``error`` that prevented one."""
+def embed_texts(
+    rows: DataFrame, keep: Sequence[str], encoder: Encoder, text: Column | None = None, rounded: bool = True
+) -> DataFrame:
+    """The ``keep`` columns and the ``vector`` of each whole text, or the ``error`` that prevented one.
+
+    The values are ``rounded`` to the 32-bit floats that collections store, or else left as doubles.
+    """
+    numpy_type, value_type = (np.float32, FloatType()) if rounded else (np.float64, DoubleType())
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return _vector_columns(*predict(encoder, texts.to_pylist()), encoder.dim)
+        return _vector_columns(*predict(encoder, texts.to_pylist()), encoder.dim, numpy_type)
 
-    return derive_columns(rows, keep, F.col("text") if text is None else text, encode, **_EMBEDDED)
+    source = F.col("text") if text is None else text
+    return derive_columns(rows, keep, source, encode, vector=ArrayType(value_type), error=StringType())
 
 
 def embed_images(rows: DataFrame, keep: Sequence[str], encoder: Encoder, content: Column) -> DataFrame:
@@ -72,14 +82,14 @@ def embed_images(rows: DataFrame, keep: Sequence[str], encoder: Encoder, content
         outputs, errors = predict(encoder, to_pictures(rasters))
         *_, pixels, decode_errors = rasters.flatten()
         errors = [first or second for first, second in zip(decode_errors.to_pylist(), errors)]
-        return [*_vector_columns(outputs, errors, encoder.dim), pixels.is_valid()]
+        return [*_vector_columns(outputs, errors, encoder.dim, np.float32), pixels.is_valid()]
 
-    rasters = decode_raster(rows.sparkSession, content)
-    return derive_columns(rows, keep, rasters, encode, **_EMBEDDED, decoded=BooleanType())
+    added = {"vector": ArrayType(FloatType()), "error": StringType(), "decoded": BooleanType()}
+    return derive_columns(rows, keep, decode_raster(rows.sparkSession, content), encode, **added)
 
 
-def _vector_columns(outputs: list[Any], errors: list[str | None], dim: int) -> list[pa.Array]:
-    matrix = np.zeros((len(outputs), dim), np.float32)
+def _vector_columns(outputs: list[Any], errors: list[str | None], dim: int, numpy_type: type) -> list[pa.Array]:
+    matrix = np.zeros((len(outputs), dim), numpy_type)
     for row, output in enumerate(outputs):
         if output is not None and len(output) == dim:
             matrix[row] = output

@@ -15,9 +15,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from pictolex.functions.matrices import row_slices, to_matrix
 from pictolex.operators.exact import collect_if_few, exact_search, scan_corpus
 from pictolex.operators.kmeans import MAX_CELLS, Cells, train_cells
-from pictolex.operators.scoring import Search
+from pictolex.operators.search import Search
 from pictolex.operators.tiles import search_tiles
-from pictolex.runtime import batch_udf, materialize, materialize_measured, spread
+from pictolex.runtime import batch_udf, materialize
 
 DEFAULT_CELLS = 128
 DEFAULT_PROBES = 16
@@ -33,11 +33,11 @@ class InvertedFile:
 
     @classmethod
     def build(cls, corpus: DataFrame, search: Search, n_cells: int | None = DEFAULT_CELLS) -> InvertedFile:
-        """Index a corpus for this search. With ``n_cells`` None, ``cells_for`` its size decides."""
-        rows, measured = materialize_measured(spread(search.valid_corpus(corpus)))
-        n_cells = n_cells or cells_for(measured["n"])
-        cells, sizes = train_cells(rows.select(*search.key, "vector"), measured["n"], n_cells, search.metric)
-        return cls(rows.withColumn("cell", cells.cell_of("vector")), cells, sizes)
+        """Index a corpus, which should be cheap to read again. With ``n_cells`` None, its size decides."""
+        rows, n_rows = search.fitting_corpus(corpus), corpus.count()
+        points = rows.select(*search.key, "vector")
+        cells, sizes = train_cells(points, n_rows, n_cells or cells_for(n_rows), search.metric, search.dim)
+        return cls(materialize(rows.withColumn("cell", cells.cell_of("vector"))), cells, sizes)
 
     def route(self, queries: DataFrame, probes: int, reach: Column | str = "k") -> DataFrame:
         """Add ``cells``: a query's ``probes`` nearest cells, and further ones until they hold ``reach`` rows."""
@@ -66,7 +66,7 @@ class InvertedFile:
 
     def search_routed(self, routed: DataFrame, search: Search, bulk: bool = False) -> DataFrame:
         """Search the cells that ``route`` chose: in place for few queries, by tiles for many or if ``bulk``."""
-        corpus = search.corpus_columns(self.rows.filter(F.col("cell").isNotNull()), "cell")
+        corpus = search.fitting_corpus(self.rows.filter(F.col("cell").isNotNull()), "cell")
         collected = None if bulk else collect_if_few(routed, search)
         if collected is not None:
             probed = np.unique(collected["cells"].combine_chunks().flatten().to_numpy())

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
 
-from pictolex.runtime import broadcast_limit, estimated_bytes, materialize, materialize_measured
+from pictolex.runtime import broadcast_limit, estimated_bytes, materialize_measured
 
 # A key is hot if it has more than one in this many rows; hence there are fewer hot keys than this.
 HOT_KEY_SHARE = 4096
 # No key is split into pieces smaller than this.
-MIN_ROWS_PER_SALT = 1024
+MIN_ROWS_PER_SALT = 16384
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -45,13 +45,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return rows.join(lookup, on, how)
 
     rows, measured = materialize_measured(rows)
-    per_salt = max(measured["n"] // HOT_KEY_SHARE, MIN_ROWS_PER_SALT)
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    counts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-    hot_keys = F.broadcast(materialize(counts.filter(F.col("_salts") > 1)))
+    hot_keys = _hot_keys(rows.select(key_hash), measured["n"])
+    if hot_keys is None:
+        return rows.join(lookup, on, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts", "_position")
 
     salts = F.coalesce("_salts", F.lit(1))
@@ -61,6 +61,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(hashes: DataFrame, n_rows: int) -> DataFrame | None:
+    """The fewer than ``HOT_KEY_SHARE`` keys that need several ``_salts``, or None if none does."""
+    per_salt = max(n_rows // HOT_KEY_SHARE, MIN_ROWS_PER_SALT)
+    if n_rows <= per_salt:
+        return None
+    counts = hashes.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    hot = counts.filter(F.col("_salts") > 1).toArrow()
+    return hashes.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
 def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The rows ready to be joined, and whether they will be broadcast."""
     limit = broadcast_limit(rows.sparkSession)

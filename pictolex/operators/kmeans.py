@@ -6,6 +6,8 @@ one matrix product per batch, and good seeds leave one or two passes to do.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,20 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from pictolex.functions.matrices import row_dots, row_slices, sum_by_label, to_matrix, to_vectors, unit_rows
-from pictolex.functions.vectors import Metric
+from pictolex.functions.vectors import DIMENSION, Metric, fitted_matrix
 from pictolex.operators.sums import fold
 from pictolex.runtime import batch_udf
 
 # The centroids go to every executor and the sample to one process; these two limits bound both.
 MAX_CELLS = 16384
-MAX_SAMPLE_ROWS = 65536
+MAX_SAMPLE_VALUES = 65536 * 512
 SAMPLE_ROWS_PER_CELL = 48
 
 # Training ends when moving the centroids once more would lower the cost by less than this share.
 TOLERANCE = 0.03
 MAX_PASSES = 25
 
-_SEEDING_STEPS = 32
+_SEEDING_STEPS = 16
 _SAME_POINT = 1e-12
 
 
@@ -42,6 +44,10 @@ class Cells:
     def __len__(self) -> int:
         return len(self.centroids)
 
+    @property
+    def dim(self) -> int:
+        return self.centroids.shape[1]
+
     def affinity(self, points: np.ndarray) -> np.ndarray:
         """For prepared points, a value per centroid that is higher the nearer the centroid is."""
         return points @ self.centroids.T - 0.5 * row_dots(self.centroids, self.centroids)
@@ -57,6 +63,13 @@ class Cells:
         gaps = squares - 2 * affinities
         return cells, np.where(gaps > _SAME_POINT * squares, gaps, 0.0)
 
+    def locate(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest`` for any vectors; the distance is NaN for those that the metric cannot compare."""
+        cells, gaps = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.nan)
+        for rows, points in _admitted(vectors, self):
+            cells[rows], gaps[rows] = self.nearest(points) if len(self) else (0, np.inf)
+        return cells, gaps
+
     def cell_of(self, vector: Column | str) -> Column:
         """The vector's cell; null if there are no cells or the metric cannot compare the vector."""
         if not len(self):
@@ -64,12 +77,10 @@ class Cells:
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def assign(vectors: pa.Array) -> pa.Array:
-            cells, present = np.zeros(len(vectors), np.int32), vectors.is_valid().to_numpy(zero_copy_only=False)
-            cells[present] = shared.value.nearest(shared.value.metric.prepare(to_matrix(vectors.drop_null())))[0]
-            return pa.array(cells, mask=~present)
+            cells, gaps = shared.value.locate(vectors)
+            return pa.array(cells, mask=np.isnan(gaps))
 
-        vector = F.col(vector) if isinstance(vector, str) else vector
-        return batch_udf(assign, IntegerType())(F.when(self.metric.admits(vector, self.centroids.shape[1]), vector))
+        return batch_udf(assign, IntegerType())(vector)
 
     def count(self, rows: DataFrame) -> np.ndarray:
         """How many of ``rows`` name each cell in their column ``cell``."""
@@ -87,15 +98,18 @@ class Cells:
         return cls(to_matrix(frame.select("cell", "centroid").toArrow().sort_by("cell")["centroid"]), metric)
 
 
-def train_cells(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric) -> tuple[Cells, np.ndarray]:
+def train_cells(
+    rows: DataFrame, n_rows: int, n_cells: int, metric: Metric, dim: int = DIMENSION
+) -> tuple[Cells, np.ndarray]:
     """``n_cells`` trained cells, fewer only if there are fewer distinct points, and the number of rows in each.
 
-    ``rows`` are about ``n_rows`` rows that are cheap to read again, each with a ``vector`` that the metric admits.
-    Their other columns, which should tell them apart, decide which are sampled.
+    ``rows`` are about ``n_rows`` rows that are cheap to read again. Those whose ``vector`` the metric cannot
+    compare are ignored. The other columns, which should tell the rows apart, decide which are sampled.
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must be between 1 and {MAX_CELLS}, not {n_cells}")
-    cells = _seed(rows, n_rows, n_cells, metric)
+    rows = rows.filter(F.array_size("vector") == dim)
+    cells = _seed(Cells(np.empty((0, dim)), metric), rows, n_rows, n_cells)
     if not len(cells):
         return cells, np.zeros(0, dtype=np.int64)
     for passes_left in reversed(range(MAX_PASSES)):
@@ -107,31 +121,44 @@ def train_cells(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric) -> t
     return cells, totals[:, -2].astype(np.int64)
 
 
-def draw_sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+def draw_sample(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> pa.Table:
     """About ``size`` of about ``n_rows`` rows, and never more than twice that; the same ones in every run."""
-    draw = F.xxhash64(*[name for name in rows.columns if name != "vector"], F.lit(size))
+    draw = F.xxhash64(*[name for name in rows.columns if name != "vector"], F.lit(seed))
     drawn = rows.withColumn("_draw", draw)
     if n_rows > size:
         drawn = drawn.filter(F.col("_draw") < int((2 * size / n_rows - 1) * 2**63))
     return drawn.limit(2 * size).toArrow().sort_by("_draw").drop_columns("_draw")
 
 
-def _seed(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric) -> Cells:
-    size = min(MAX_SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells)
-    sample = metric.prepare(to_matrix(draw_sample(rows, n_rows, size)["vector"]))
-    cells = _spread_out(Cells(sample[:1], metric), sample, n_cells)
-    if len(cells) == n_cells:
-        return _settled(cells, sample)
-    # The sample was nothing but copies of a few points. Look again among the rows unlike any found so far.
-    while 0 < len(cells) < n_cells and n_rows > size:
-        others = rows.filter(_is_new_point(cells))
-        n_rows = others.count()
-        cells = _spread_out(cells, metric.prepare(to_matrix(draw_sample(others, n_rows, size)["vector"])), n_cells)
-    return cells
+def _admitted(vectors: pa.Array, cells: Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the vectors that the metric can compare, and those as prepared points, a slice at a time."""
+    matrix = fitted_matrix(vectors, cells.dim)
+    rows = np.flatnonzero(cells.metric.admits_rows(matrix))
+    for part in row_slices(len(rows), cells.dim):
+        yield rows[part], cells.metric.prepare(matrix[rows[part]])
+
+
+def _seed(cells: Cells, rows: DataFrame, n_rows: int, n_cells: int) -> Cells:
+    size = min(MAX_SAMPLE_VALUES // cells.dim, SAMPLE_ROWS_PER_CELL * n_cells)
+    candidates = rows
+    for attempt in itertools.count():
+        drawn = fitted_matrix(draw_sample(candidates, n_rows, size, attempt)["vector"], cells.dim)
+        sample = cells.metric.prepare(drawn[cells.metric.admits_rows(drawn)])
+        cells = _spread_out(cells, sample, n_cells)
+        if len(cells) == n_cells and attempt == 0:
+            return _settled(cells, sample)
+        if len(cells) == n_cells or n_rows <= size:
+            return cells
+        # The sample was mostly copies of a few points. Look again among the rows unlike any found so far.
+        candidates = rows.filter(_is_new_point(cells))
+        n_rows = candidates.count()
 
 
 def _spread_out(cells: Cells, points: np.ndarray, n_cells: int) -> Cells:
     """Add centroids drawn in proportion to their squared distance from the present ones, as k-means++ does."""
+    if not len(points):
+        return cells
+    cells = cells if len(cells) else Cells(points[:1], cells.metric)
     random = np.random.default_rng(0)
     chosen, gaps = [cells.centroids], cells.nearest(points)[1]
     missing = n_cells - len(cells)
@@ -167,11 +194,13 @@ def _totals(cells: Cells, points: np.ndarray) -> np.ndarray:
 
 def _totals_of_all(rows: DataFrame, cells: Cells) -> np.ndarray:
     shared = rows.sparkSession.sparkContext.broadcast(cells)
+    shape = (len(cells), cells.dim + 2)
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        return _totals(shared.value, shared.value.metric.prepare(to_matrix(batch["vector"])))
+        slices = _admitted(batch["vector"], shared.value)
+        return sum((_totals(shared.value, points) for _, points in slices), np.zeros(shape))
 
-    return fold(rows.select("vector"), summarize, (len(cells), cells.centroids.shape[1] + 2))
+    return fold(rows.select("vector"), summarize, shape)
 
 
 def _moved(cells: Cells, totals: np.ndarray) -> tuple[Cells, float]:
@@ -188,6 +217,6 @@ def _moved(cells: Cells, totals: np.ndarray) -> tuple[Cells, float]:
 
 def _is_new_point(cells: Cells) -> Column:
     def is_new(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.nearest(cells.metric.prepare(to_matrix(vectors)))[1] > 0)
+        return pa.array(cells.locate(vectors)[1] > 0)
 
     return batch_udf(is_new, BooleanType())("vector")

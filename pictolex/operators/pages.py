@@ -21,9 +21,10 @@ def latest_pages(revisions: DataFrame, seen: DataFrame | None = None) -> DataFra
 
     In place of ``html`` it has ``markup``: the page without comments, scripts, styles and navigation.
     """
-    pages = latest_unseen(revisions.filter(F.col("html").isNotNull()), "article_id", REVISION_ORDER, seen)
+    fetched = spread(revisions.filter(F.col("html").isNotNull()), "article_id")
+    pages = latest_unseen(fetched, "article_id", REVISION_ORDER, seen)
     others = [name for name in pages.columns if name != "html"]
-    return select_once(spread(pages), *others, markup=html.visible_markup("html"))
+    return select_once(pages, *others, markup=html.visible_markup("html"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pictolex.operators.exact import exact_search
 from pictolex.operators.fusion import fuse_by_rank
 from pictolex.operators.joins import lookup_join, matching
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.scoring import Search
+from pictolex.operators.search import Search
 from pictolex.runtime import materialize
 
 QUESTION = "question_id"
@@ -63,11 +63,13 @@ def lexical_hits(questions: DataFrame, index: TextIndex, stop_words: DataFrame,
     return index.search(analyze(questions, QUESTION, stop_words), QUESTION, k)
 
 
-def hybrid_lists(questions: DataFrame, passages: DataFrame, stop_words: DataFrame) -> dict[str, DataFrame]:
-    """Each question's 'dense' and 'lexical' shortlist, ready for fusion."""
+def hybrid_lists(
+    questions: DataFrame, passages: DataFrame, stop_words: DataFrame, index: TextIndex | None = None
+) -> dict[str, DataFrame]:
+    """Each question's 'dense' and 'lexical' shortlist, ready for fusion. Without a stored ``index``, one is built."""
     return {
         "dense": dense_hits(questions, passages, SHORTLIST),
-        "lexical": lexical_hits(questions, TextIndex.build(passages, stop_words), stop_words, SHORTLIST),
+        "lexical": lexical_hits(questions, index or TextIndex.build(passages, stop_words), stop_words, SHORTLIST),
     }
 
 

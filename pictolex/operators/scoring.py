@@ -1,78 +1,19 @@
-"""What a vector search asks for, and the step inside a task that scores one block of it."""
+"""The step inside a task of a vector search: score a block of queries against a block of the corpus."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from pictolex.functions.matrices import row_slices, to_matrix
-from pictolex.functions.vectors import DIMENSION, Metric
-from pictolex.operators.ranking import TIE_SCALE, tie_level
-from pictolex.runtime import schema_of
+from pictolex.operators.ranking import TIE_SCALE
+from pictolex.operators.search import Search
 
-
-@dataclass(frozen=True)
-class Search:
-    """A top-k search of a table of queries in a corpus; both have a column ``vector``.
-
-    Rows whose vector the metric cannot compare take no part. The result has the ``query_key``, ``rank``,
-    ``key``, ``carry`` and ``score`` columns; the score is a cosine similarity or a Euclidean distance.
-
-    Attributes:
-        k: Hits per query, or None to take each query's own from its column ``k``.
-        query_key: The columns that identify a query.
-        key: The columns that identify a corpus row. Among equal scores the lowest key wins.
-        carry: Further corpus columns to return with each hit.
-        same: A column of both tables in which a hit must equal its query. A query with null accepts any value.
-        different: Columns of both tables in which a hit must differ from its query.
-    """
-
-    k: int | None = 10
-    metric: Metric = Metric.COSINE
-    dim: int = DIMENSION
-    query_key: tuple[str, ...] = ("query_id",)
-    key: tuple[str, ...] = ("id",)
-    carry: tuple[str, ...] = ()
-    same: str | None = None
-    different: tuple[str, ...] = ()
-
-    def valid_queries(self, queries: DataFrame) -> DataFrame:
-        """The queries that can be answered, with their depth ``k`` and only the columns the search needs."""
-        with_depth = queries.withColumn("k", (F.col("k") if self.k is None else F.lit(self.k)).cast("int"))
-        answerable = with_depth.filter(self.metric.admits("vector", self.dim) & (F.col("k") >= 1))
-        return answerable.select(*dict.fromkeys([*self.query_key, *self._compared, "k", "vector"]))
-
-    def valid_corpus(self, corpus: DataFrame) -> DataFrame:
-        """The corpus rows that can be hits, with only the columns the search needs."""
-        return self.corpus_columns(corpus.filter(self.metric.admits("vector", self.dim)))
-
-    def corpus_columns(self, corpus: DataFrame, *extra: str) -> DataFrame:
-        return corpus.select(*dict.fromkeys([*self.key, *self.carry, *self._compared, *extra, "vector"]))
-
-    def candidate_schema(self, queries: DataFrame, corpus: DataFrame) -> StructType:
-        asked = schema_of(queries, [*self.query_key, "k"])
-        return StructType([*asked, *schema_of(corpus, [*self.key, *self.carry], score=DoubleType())])
-
-    def best_first(self) -> list[Column]:
-        level = tie_level("score")
-        return [level.desc() if self.metric is Metric.COSINE else level.asc(), *map(F.col, self.key)]
-
-    def rank(self, candidates: DataFrame) -> DataFrame:
-        """Merge the best candidates of all blocks into each query's hits."""
-        place = F.row_number().over(Window.partitionBy(*self.query_key).orderBy(*self.best_first()))
-        hits = candidates.withColumn("rank", place).filter(F.col("rank") <= (self.k or F.col("k")))
-        return hits.select(*self.query_key, "rank", *self.key, *self.carry, "score")
-
-    @property
-    def _compared(self) -> tuple[str, ...]:
-        return (self.same, *self.different) if self.same else self.different
+# Below every real closeness, but above the minus infinity that marks a pair as ruled out.
+_LOWEST = np.finfo(float).min
 
 
 class QueryBlock:
@@ -85,7 +26,7 @@ class QueryBlock:
         self._search = search
         self._queries = queries.drop_columns("vector").combine_chunks()
         self._matrix = search.metric.prepare(to_matrix(queries["vector"]))
-        self._depths = queries["k"].to_numpy()
+        self._depths = queries["k"].to_numpy().astype(np.int64)
 
     def best_in(self, corpus: pa.Table, vectors: np.ndarray | None = None, one_per: str | None = None) -> pa.Table:
         """Each query's ``k`` best rows of one corpus block.
@@ -95,31 +36,53 @@ class QueryBlock:
             one_per: A corpus column; of the rows that share a value in it, only a query's best counts.
         """
         search = self._search
+        vectors = to_matrix(corpus["vector"]) if vectors is None else vectors
         # With the rows in key order, "the lowest key wins" becomes "the leftmost column wins".
         order = pc.sort_indices(corpus, [(name, "ascending") for name in search.key]).to_numpy()
-        matrix = search.metric.prepare((to_matrix(corpus["vector"]) if vectors is None else vectors)[order])
+        order = order[search.metric.admits_rows(vectors)[order]]
         corpus = corpus.select([name for name in corpus.column_names if name != "vector"]).take(order)
-        unlike = [_shared_codes(self._queries[name], corpus[name]) for name in search.different]
         groups = _shared_codes(corpus[one_per], corpus[one_per])[1] if one_per else None
 
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for askers, members in self._meetings(corpus) if len(corpus) else ():
-            member_matrix = matrix if len(members) == len(matrix) else matrix[members]
-            for part in row_slices(len(askers), len(members)):
-                asking = askers[part]
-                closeness = search.metric.closeness(self._matrix[asking], member_matrix)
-                levels = np.rint(closeness * TIE_SCALE)
-                for query_codes, corpus_codes in unlike:
-                    levels[query_codes[asking, None] == corpus_codes[members]] = -np.inf
-                if groups is not None:
-                    levels = _group_leaders(levels, groups[members])
-                rows, columns = np.nonzero(_leading(levels, self._depths[asking]))
-                found.append((asking[rows], members[columns], closeness[rows, columns]))
-
-        query_rows, corpus_rows, closeness = map(np.concatenate, zip(*found))
-        asked = {name: self._queries[name].take(query_rows) for name in (*search.query_key, "k")}
-        hit = {name: corpus[name].take(corpus_rows) for name in (*search.key, *search.carry)}
-        return pa.table({**asked, **hit, "score": search.metric.score(closeness)})
+        pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0)), *self._contenders(corpus, vectors, order, groups)]
+        askers, members, closeness = map(np.concatenate, zip(*pairs))
+        best = self._winners(askers, members, closeness, groups)
+        asked = {name: self._queries[name].take(askers[best]) for name in (*search.query_key, "k")}
+        hit = {name: corpus[name].take(members[best]) for name in (*search.key, *search.carry)}
+        return pa.table({**asked, **hit, "score": search.metric.score(closeness[best])})
+
+    def _contenders(
+        self, corpus: pa.Table, vectors: np.ndarray, vector_rows: np.ndarray, groups: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query rows, corpus rows and closeness of the pairs that may be among the best, one product at a time.
+
+        Once a query has ``k`` pairs, the weakest of them is a floor that rules out most later ones at a glance.
+        """
+        metric = self._search.metric
+        unlike = [_shared_codes(self._queries[name], corpus[name]) for name in self._search.different]
+        floors = np.full(len(self._queries), _LOWEST)
+        for askers, members in self._meetings(corpus):
+            for offered in _pieces(members, vectors.shape[1]) if len(askers) else ():
+                matrix = metric.prepare(vectors[vector_rows[offered]])
+                for asking in _pieces(askers, max(matrix.shape)):
+                    closeness = metric.closeness(self._matrix[asking], matrix)
+                    for query_codes, corpus_codes in unlike:
+                        closeness[query_codes[asking, None] == corpus_codes[offered]] = -np.inf
+                    if groups is not None:
+                        closeness[~_group_leaders(_levels(closeness), groups[offered])] = -np.inf
+                    kept, floors[asking] = _above_floors(closeness, self._depths[asking], floors[asking])
+                    rows, columns = np.divmod(np.flatnonzero(kept), len(offered))
+                    yield asking[rows], offered[columns], closeness[rows, columns]
+
+    def _winners(
+        self, askers: np.ndarray, members: np.ndarray, closeness: np.ndarray, groups: np.ndarray | None
+    ) -> np.ndarray:
+        """The positions of each query's ``k`` best pairs, no two of which are of the same group."""
+        ranked = np.lexsort((members, -_levels(closeness), askers))
+        if groups is not None:
+            _, firsts = np.unique(askers[ranked] * len(groups) + groups[members[ranked]], return_index=True)
+            ranked = ranked[np.sort(firsts)]
+        owners = askers[ranked]
+        return ranked[np.arange(len(ranked)) - np.searchsorted(owners, owners) < self._depths[owners]]
 
     def _meetings(self, corpus: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers of queries and of the corpus rows that all of them may hit."""
@@ -158,28 +121,45 @@ def _matches(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray,
     return zip(positions(left), positions(right))
 
 
-def _leading(levels: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """A mask of the ``depths`` highest finite entries of each row; among equals the leftmost win."""
-    depths = np.minimum(depths, levels.shape[1])
+def _pieces(rows: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
+    return (rows[part] for part in row_slices(len(rows), n_columns))
+
+
+def _levels(closeness: np.ndarray) -> np.ndarray:
+    return np.rint(closeness * TIE_SCALE)
+
+
+def _above_floors(closeness: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A mask of the entries that reach their row's floor, and the floors after raising those that too many reach."""
+    kept = closeness >= floors[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > 2 * depths)
+    if len(crowded):
+        kept[crowded], cutoffs = _leading(_levels(closeness[crowded]), depths[crowded])
+        floors[crowded] = (cutoffs - 1) / TIE_SCALE
+    return kept, floors
+
+
+def _leading(levels: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A mask of the ``depths`` highest entries of each row, the leftmost among equals, and the lowest of them."""
     deepest = depths.max()
     best = np.sort(np.partition(levels, -deepest, axis=1)[:, -deepest:], axis=1)
-    cutoffs = np.take_along_axis(best, deepest - depths[:, None], axis=1).clip(min=np.finfo(float).min)
+    cutoffs = np.take_along_axis(best, deepest - depths[:, None], axis=1)
     kept = levels >= cutoffs
-    crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > depths)
-    above = levels[crowded] > cutoffs[crowded]
-    tied = kept[crowded] & ~above
-    room = depths[crowded] - np.count_nonzero(above, axis=1)
-    kept[crowded] = above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room[:, None]))
-    return kept
+    contested = np.flatnonzero(np.count_nonzero(kept, axis=1) > depths)
+    above = levels[contested] > cutoffs[contested]
+    tied = kept[contested] & ~above
+    room = depths[contested] - np.count_nonzero(above, axis=1)
+    kept[contested] = above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room[:, None]))
+    return kept, cutoffs[:, 0]
 
 
 def _group_leaders(levels: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """``levels`` with all but the leftmost best column of each group ruled out, row by row."""
+    """A mask of the leftmost best column of each group, row by row."""
     order = np.argsort(groups, kind="stable")
     _, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
-    grouped = levels[:, order]
-    best = np.maximum.reduceat(grouped, starts, axis=1)
-    leaders = np.minimum.reduceat(np.where(grouped == np.repeat(best, sizes, axis=1), order, len(order)), starts, axis=1)
-    remaining = np.full_like(levels, -np.inf)
-    np.put_along_axis(remaining, leaders, best, axis=1)
-    return remaining
+    leads = np.zeros(levels.shape, dtype=bool)
+    for size in np.unique(sizes):
+        columns = order[starts[sizes == size, None] + np.arange(size)]
+        winners = columns[np.arange(len(columns)), levels[:, columns].argmax(axis=2)]
+        np.put_along_axis(leads, winners, True, axis=1)
+    return leads

@@ -1,0 +1,70 @@
+"""What a vector search asks for, whichever way it is then carried out."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from pictolex.functions.vectors import DIMENSION, Metric
+from pictolex.operators.ranking import tie_level
+from pictolex.runtime import schema_of
+
+
+@dataclass(frozen=True)
+class Search:
+    """A top-k search of a table of queries in a corpus; both have a column ``vector``.
+
+    Rows whose vector the metric cannot compare take no part. The result has the ``query_key``, ``rank``,
+    ``key``, ``carry`` and ``score`` columns; the score is a cosine similarity or a Euclidean distance.
+
+    Attributes:
+        k: Hits per query, or None to take each query's own from its column ``k``.
+        query_key: The columns that identify a query.
+        key: The columns that identify a corpus row. Among equal scores the lowest key wins.
+        carry: Further corpus columns to return with each hit.
+        same: A column of both tables in which a hit must equal its query. A query with null accepts any value.
+        different: Columns of both tables in which a hit must differ from its query.
+    """
+
+    k: int | None = 10
+    metric: Metric = Metric.COSINE
+    dim: int = DIMENSION
+    query_key: tuple[str, ...] = ("query_id",)
+    key: tuple[str, ...] = ("id",)
+    carry: tuple[str, ...] = ()
+    same: str | None = None
+    different: tuple[str, ...] = ()
+
+    def valid_queries(self, queries: DataFrame) -> DataFrame:
+        """The queries that can be answered, with their depth ``k`` and only the columns the search needs."""
+        with_depth = queries.withColumn("k", (F.col("k") if self.k is None else F.lit(self.k)).cast("int"))
+        answerable = with_depth.filter(self.metric.admits("vector", self.dim) & (F.col("k") >= 1))
+        return answerable.select(*dict.fromkeys([*self.query_key, *self._compared, "k", "vector"]))
+
+    def fitting_corpus(self, corpus: DataFrame, *extra: str) -> DataFrame:
+        """The needed columns of the rows whose vector has the right size; its values are checked when it is scored."""
+        fitting = corpus.filter(F.array_size("vector") == self.dim)
+        return fitting.select(*dict.fromkeys([*self.key, *self.carry, *self._compared, *extra, "vector"]))
+
+    def candidate_schema(self, queries: DataFrame, corpus: DataFrame) -> StructType:
+        """The columns of the scored pairs that tasks hand to ``rank``."""
+        asked = schema_of(queries, [*self.query_key, "k"])
+        return StructType([*asked, *schema_of(corpus, [*self.key, *self.carry], score=DoubleType())])
+
+    def best_first(self) -> list[Column]:
+        """The order of a query's hits."""
+        level = tie_level("score")
+        return [level.desc() if self.metric is Metric.COSINE else level.asc(), *map(F.col, self.key)]
+
+    def rank(self, candidates: DataFrame) -> DataFrame:
+        """Merge the best candidates of all blocks into each query's hits."""
+        place = F.row_number().over(Window.partitionBy(*self.query_key).orderBy(*self.best_first()))
+        hits = candidates.withColumn("rank", place).filter(F.col("rank") <= (self.k or F.col("k")))
+        return hits.select(*self.query_key, "rank", *self.key, *self.carry, "score")
+
+    @property
+    def _compared(self) -> tuple[str, ...]:
+        return (self.same, *self.different) if self.same else self.different

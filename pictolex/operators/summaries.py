@@ -15,7 +15,7 @@ from pictolex.operators.bm25 import idf
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.ranking import top_k
-from pictolex.runtime import materialize, materialize_measured, spread_by
+from pictolex.runtime import materialize_measured, spread_by
 
 Summarizer = Callable[[DataFrame], DataFrame]
 
@@ -30,21 +30,12 @@ def extract_summaries(articles: DataFrame, length: int = SUMMARY_SENTENCES) -> D
     use. Identical sentences count once, and ``n_sentences`` is the number that were scored.
     """
     articles, measured = materialize_measured(articles.select("article_id", "text").filter(has_token("text")))
-    usage = materialize(
-        spread_by(articles, "article_id")
-        .select("article_id", F.posexplode(sentences("text")).alias("place", "sentence"))
-        .groupBy("article_id", "sentence")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-        .select("article_id", "place", "copies", F.explode(tokens("sentence")).alias("token"))
-        .groupBy("article_id", "token")
-        .agg(F.sum("copies").alias("tf"), F.collect_set("place").alias("places"))
-    )
-    rarity = usage.groupBy("token").agg(idf(measured["n"], F.count("*")).alias("idf"))
+    vocabulary = articles.select(F.explode(F.array_distinct(tokens("text"))).alias("token"))
+    rarity = vocabulary.groupBy("token").agg(idf(measured["n"], F.count("*")).alias("idf"))
     scores = (
-        lookup_join(usage, rarity, ["token"], "inner")
-        .select("article_id", F.explode("places").alias("place"), (F.col("tf") * F.col("idf")).alias("weight"))
+        lookup_join(_sentence_tokens(articles), rarity, ["token"], "inner")
         .groupBy("article_id", "place")
-        .agg(F.avg("weight").alias("score"))
+        .agg(F.avg(F.col("tf") * F.col("idf")).alias("score"))
         .withColumn("n_sentences", F.count("*").over(Window.partitionBy("article_id")).cast("int"))
     )
     best = top_k(scores, length, ["article_id"], ties=["place"])
@@ -63,3 +54,19 @@ def model_summarizer(language_model: Model, template: str = SUMMARY_TEMPLATE) ->
         return apply_model(counted, ["article_id", "n_sentences"], prompt, language_model, "summary", StringType())
 
     return summarize
+
+
+def _sentence_tokens(articles: DataFrame) -> DataFrame:
+    """``(article_id, place, token, tf)`` for the distinct tokens of each distinct sentence at its first place."""
+    occurrences = (
+        spread_by(articles, "article_id")
+        .select("article_id", F.posexplode(sentences("text")).alias("place", "sentence"))
+        .groupBy("article_id", "sentence")
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        .select("article_id", "place", "copies", F.explode(tokens("sentence")).alias("token"))
+    )
+    same_token = Window.partitionBy("article_id", "token").orderBy("place")
+    tf = F.sum("copies").over(same_token.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_repeat = F.lag("place").over(same_token).eqNullSafe(F.col("place"))
+    counted = occurrences.withColumns({"tf": tf, "is_repeat": is_repeat})
+    return counted.filter(~F.col("is_repeat")).select("article_id", "place", "token", "tf")

@@ -17,7 +17,7 @@ from pictolex.operators.approximate import approximate_search
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.pages import page_images, page_titles
-from pictolex.operators.scoring import Search
+from pictolex.operators.search import Search
 from pictolex.runtime import materialize
 
 # Each split with the bucket, out of 100, below which it ends.
@@ -30,9 +30,9 @@ QUESTION_PROMPT = "Article: {title}\nPassage: {text}\nA question that this passa
 QuestionWriter = Callable[[DataFrame], DataFrame]
 
 
-def article_split() -> Column:
-    """The split of a row's article. It depends on ``article_id`` alone, so no other row and no rerun can move it."""
-    bucket = md5_bucket(F.col("article_id"), 100)
+def split_by(key: str) -> Column:
+    """A row's ``split``. It depends on the column ``key`` alone, so no other row and no rerun can move it."""
+    bucket = md5_bucket(F.col(key), 100)
     return F.coalesce(*[F.when(bucket < end, split) for split, end in SPLITS.items()]).alias("split")
 
 
@@ -85,7 +85,7 @@ def training_triples(pairs: DataFrame) -> DataFrame:
     The negative is the most similar passage of the same split with another article and another text.
     """
     pool = pairs.filter(is_usable("vector")).select(
-        "id", "query", "text", "vector", "article_id", article_split(), F.xxhash64("text").alias("text_hash")
+        "id", "query", "text", "vector", "article_id", split_by("article_id"), F.xxhash64("text").alias("text_hash")
     )
     pool = materialize(pool)
     positives = pool.withColumnRenamed("id", "positive_id")

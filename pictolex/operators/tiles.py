@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.operators.scoring import QueryBlock, Search
+from pictolex.operators.scoring import QueryBlock
+from pictolex.operators.search import Search
 from pictolex.runtime import ship_package
 
 # Vector values per side of a tile. The largest tile takes about ten times longer to score than to shuffle.
@@ -40,7 +41,7 @@ def search_tiles(
     n_scores = float(queries_per_cell.astype(float) @ rows_per_cell)
     side = min(largest, max(MIN_TILE_ROWS, math.sqrt(n_scores / (2 * cores))))
 
-    query_blocks, corpus_blocks = (np.ceil(count / side).astype(np.int64) for count in (queries_per_cell, rows_per_cell))
+    query_blocks, corpus_blocks = (np.ceil(n / side).astype(np.int64) for n in (queries_per_cell, rows_per_cell))
     tiles = query_blocks * corpus_blocks
     grid = pa.table(
         {
@@ -57,9 +58,10 @@ def search_tiles(
     def dealt(rows: DataFrame, query_block: Column, corpus_block: Column) -> DataFrame:
         placed = rows.join(grid, "cell").select("*", query_block.alias("_row"), corpus_block.alias("_column"))
         tile = F.col("_first_tile") + F.col("_row") * F.col("_corpus_blocks") + F.col("_column")
-        # Naming the columns anew keeps the two sides apart when a table is searched with itself.
-        numbered = placed.select(*rows.columns, tile, (tile % n_tasks).cast("int")).toDF(*rows.columns, "_tile", "_task")
         # Tiles go to the tasks in turn; hashing so few keys would leave some tasks idle and give others three.
+        task = (tile % n_tasks).cast("int")
+        # Naming the columns anew keeps the two sides apart when a table is searched with itself.
+        numbered = placed.select(*rows.columns, tile, task).toDF(*rows.columns, "_tile", "_task")
         return numbered.repartitionById(n_tasks, F.col("_task"))
 
     def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:

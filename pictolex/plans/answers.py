@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.jobs.answering import write_answers, write_summaries
+from pictolex.learning.language_model import bigram_answerer, train_bigrams
 from pictolex.models.base import Model
 from pictolex.models.generators import ExtractiveGenerator
+from pictolex.operators.answers import Answerer, extractive_answerer, model_answerer
+from pictolex.operators.bm25 import TextIndex
 from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts, retrieve_contexts
 from pictolex.operators.retrieval import QUESTION
 from pictolex.operators.summaries import Summarizer, extract_summaries
@@ -30,10 +33,16 @@ def rag_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEMPL
 
 def answer_questions(spark: SparkSession, data_dir: str, generator: Model = ExtractiveGenerator()) -> DataFrame:
     """A short answer with its sources for every question, whether asked by text, picture or both."""
-    warehouse = Warehouse.scratch(spark)
-    inputs = read_tables(spark, data_dir, "questions", "passages", "image_vectors", "stop_words")
-    report("answering", write_answers(warehouse, "answers", *inputs, generator))
-    return warehouse.read("answers").select(QUESTION, "answer", "source_id", "n_passages", "image_path")
+    passages, stop_words = read_tables(spark, data_dir, "passages", "stop_words")
+    answerer = extractive_answerer(TextIndex.build(passages, stop_words), stop_words, generator)
+    return _written_answers(spark, data_dir, answerer)
+
+
+def generate_with_language_model(spark: SparkSession, data_dir: str, language_model: Model | None = None) -> DataFrame:
+    """A generated answer for every question. Unless a pretrained model is given, a bigram model is trained for it."""
+    if language_model is not None:
+        return _written_answers(spark, data_dir, model_answerer(language_model))
+    return _written_answers(spark, data_dir, bigram_answerer(train_bigrams(read_table(spark, data_dir, "passages"))))
 
 
 def article_summaries(spark: SparkSession, data_dir: str, summarizer: Summarizer = extract_summaries) -> DataFrame:
@@ -41,3 +50,10 @@ def article_summaries(spark: SparkSession, data_dir: str, summarizer: Summarizer
     warehouse = Warehouse.scratch(spark)
     report("summarising", write_summaries(warehouse, "summaries", read_table(spark, data_dir, "articles"), summarizer))
     return warehouse.read("summaries").select("article_id", "n_sentences", "summary")
+
+
+def _written_answers(spark: SparkSession, data_dir: str, answerer: Answerer) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    inputs = read_tables(spark, data_dir, "questions", "passages", "image_vectors")
+    report("answering", write_answers(warehouse, "answers", *inputs, answerer))
+    return warehouse.read("answers").select(QUESTION, "answer", "source_id", "n_passages", "image_path")

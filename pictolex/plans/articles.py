@@ -14,7 +14,7 @@ from pictolex.operators.chunks import chunk_texts, clean_documents
 from pictolex.operators.inference import embed_texts
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.pages import latest_pages, page_images, page_links, page_texts
-from pictolex.plans.common import RUN_TIME, read_tables, report
+from pictolex.plans.common import RUN_TIME, ingested_articles, read_tables, report
 from pictolex.runtime import spread
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
@@ -78,14 +78,6 @@ def text_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_embed(spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()) -> DataFrame:
-    """The non-zero values of every document's vector."""
-    embedded = embed_texts(spread(read_table(spark, data_dir, "documents")), ["doc_id"], encoder)
-    values = embedded.select("doc_id", F.posexplode("vector").alias("slot", "weight"))
-    return values.filter(F.col("weight") != 0).withColumn("weight", F.col("weight").cast("double"))
-
-
-def ingested_articles(spark: SparkSession, data_dir: str) -> ArticleIngest:
-    """A text job that has ingested all of the dataset's articles into a new warehouse."""
-    job = ArticleIngest(Warehouse.scratch(spark))
-    report("article ingest", job.rebuild(read_table(spark, data_dir, "articles"), RUN_TIME))
-    return job
+    """The non-zero values of every document's vector, before they are rounded for storage."""
+    embedded = embed_texts(spread(read_table(spark, data_dir, "documents")), ["doc_id"], encoder, rounded=False)
+    return embedded.select("doc_id", F.posexplode("vector").alias("slot", "weight")).filter(F.col("weight") != 0)

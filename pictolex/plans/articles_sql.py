@@ -68,7 +68,7 @@ def _stored_chunks(revisions: str) -> str:
 def hashed_weights(texts: str, key: str) -> str:
     """The non-zero values of the hashing encoder's vectors, as ``(key, slot, weight)``."""
     return f"""
-        SELECT {key}, slot, (count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY {key})))::FLOAT::DOUBLE AS weight
+        SELECT {key}, slot, count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY {key})) AS weight
         FROM (SELECT {key}, ({md5_number("token")} % 512)::INT AS slot
             FROM (SELECT {key}, unnest({tokens("text")}) AS token FROM {texts}))
         GROUP BY {key}, slot"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.collection import clustering, upkeep, writes
@@ -18,8 +18,15 @@ from pictolex.models.encoders import HashingEncoder
 from pictolex.operators.fusion import stack
 from pictolex.operators.pages import REVISION_ORDER
 from pictolex.operators.ranking import latest
-from pictolex.plans.common import RUN_TIME, logger, partitioned_passage_warehouse, passage_warehouse, report
-from pictolex.plans.images import job_on_existing_sinks
+from pictolex.plans.common import (
+    RUN_TIME,
+    job_on_existing_sinks,
+    logger,
+    partitioned_passage_warehouse,
+    passage_warehouse,
+    report,
+    stored_passages,
+)
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import PARTITION, Warehouse
 
@@ -174,19 +181,10 @@ def dynamic_field_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Vietnamese passages processed since February, read from their partition alone."""
     collection = _passages(partitioned_passage_warehouse(spark, data_dir))
-    fields = ["id", "article_id", "text", "processed_at", _norm()]
+    fields = ["id", "article_id", "text", "processed_at", norm("vector").alias("norm")]
     return collection.query(F.col("processed_at") >= FEBRUARY, fields, partitions=["vi"])
 
 
-def stored_passages(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """Columns of the stored text collection; 'norm' is the vector's length, which shows that it is intact."""
-    return warehouse.read("passages").select(*[_norm() if name == "norm" else name for name in columns])
-
-
-def _norm() -> Column:
-    return norm("vector").alias("norm")
-
-
 def _passages(warehouse: Warehouse) -> Collection:
     return Collection(warehouse.snapshot(), "passages")
 

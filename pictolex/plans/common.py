@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pictolex.collection.spec import PASSAGES
 from pictolex.collection.store import add_rows, adopt_collection, create_collection
+from pictolex.functions.vectors import norm
+from pictolex.jobs.articles import ArticleIngest
+from pictolex.jobs.images import ImageIngest
+from pictolex.jobs.text_index import build_text_index
+from pictolex.operators.image_audit import path_states
 from pictolex.sources.tables import read_table, table_address
-from pictolex.sources.warehouse import Counts, Warehouse
+from pictolex.sources.warehouse import Counts, Snapshot, Warehouse
 
 logger = logging.getLogger("pictolex.plans")
 
 # Jobs take the time as an argument, never from the clock, so that running one again gives the same result.
 RUN_TIME = datetime(2026, 4, 2, tzinfo=UTC)
 
+TEXT_INDEX = "passage_terms"
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
@@ -40,5 +47,39 @@ def partitioned_passage_warehouse(spark: SparkSession, data_dir: str) -> Warehou
     return warehouse
 
 
+def stored_passages(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """Columns of the stored text collection; 'norm' is the vector's length, which shows that it is intact."""
+    selected = [norm("vector").alias(name) if name == "norm" else name for name in columns]
+    return warehouse.read("passages").select(*selected)
+
+
+def indexed_passages(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the full-text index of the dataset's passages."""
+    warehouse = Warehouse.scratch(spark)
+    passages, stop_words = read_tables(spark, data_dir, "passages", "stop_words")
+    with warehouse.transaction() as transaction:
+        report("text index", build_text_index(transaction, TEXT_INDEX, passages, stop_words))
+    return warehouse
+
+
+def ingested_articles(spark: SparkSession, data_dir: str) -> ArticleIngest:
+    """A text job that has ingested all of the dataset's articles into a new warehouse."""
+    job = ArticleIngest(Warehouse.scratch(spark))
+    report("article ingest", job.rebuild(read_table(spark, data_dir, "articles"), RUN_TIME))
+    return job
+
+
+def job_on_existing_sinks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> ImageIngest:
+    """An image job whose sinks start as the dataset's ``image_metadata`` and ``image_vectors``."""
+    job = ImageIngest(warehouse or Warehouse.scratch(spark))
+    job.adopt(table_address(data_dir, "image_metadata"), table_address(data_dir, "image_vectors"))
+    return job
+
+
+def sink_states(job: ImageIngest, snapshot: Snapshot) -> DataFrame:
+    """Each path's rows in the two sinks, as one version of the warehouse has them."""
+    return path_states(None, snapshot.read(job.metadata), snapshot.read(job.collection))
+
+
 def report(step: str, counts: Counts) -> None:
     logger.info("%s: %s", step, ", ".join(f"{name} {count}" for name, count in counts.items()))

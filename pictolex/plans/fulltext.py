@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pictolex.jobs.text_index import build_text_index, load_text_index
+from pictolex.jobs.text_index import load_text_index
 from pictolex.operators.bm25 import TextIndex, analyze
 from pictolex.operators.fusion import fuse_by_rank, fuse_by_score
 from pictolex.operators.rerank import Reranker, cosine_plus_term_share, rerank
 from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, hybrid_lists, lexical_hits
-from pictolex.plans.common import read_tables, report
-from pictolex.sources.warehouse import Warehouse
-
-TEXT_INDEX = "passage_terms"
+from pictolex.plans.common import TEXT_INDEX, indexed_passages, read_tables
 
 
 def analyzer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +44,5 @@ def rerank_candidates(spark: SparkSession, data_dir: str, reranker: Reranker = c
     return rerank(*_inputs(spark, data_dir), reranker)
 
 
-def indexed_passages(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with the full-text index of the dataset's passages."""
-    warehouse = Warehouse.scratch(spark)
-    passages, stop_words = read_tables(spark, data_dir, "passages", "stop_words")
-    with warehouse.transaction() as transaction:
-        report("text index", build_text_index(transaction, TEXT_INDEX, passages, stop_words))
-    return warehouse
-
-
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "questions", "passages", "stop_words")

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from pictolex.collection.spec import Index
 from pictolex.functions.vectors import Metric
+from pictolex.jobs.corpus import SOURCE_KEY, embed_corpus
 from pictolex.jobs.images import ImageIngest
-from pictolex.models.encoders import CropEncoder
+from pictolex.models.base import Encoder
+from pictolex.models.encoders import CropEncoder, StandInEncoder
+from pictolex.models.pretrained import MultimodalEncoder
 from pictolex.operators import image_audit, pictures
 from pictolex.operators.fusion import stack
 from pictolex.operators.ivf import DEFAULT_CELLS
-from pictolex.plans.common import RUN_TIME, read_tables
+from pictolex.plans.common import RUN_TIME, job_on_existing_sinks, logger, read_tables, report, sink_states
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.tables import read_table, table_address
-from pictolex.sources.warehouse import Snapshot, Warehouse
+from pictolex.sources.warehouse import Warehouse
 
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,21 @@ def image_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.toDF("path", "action", "n_vectors", "n_logged")
 
 
+def embed_with_pretrained_model(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """Every picture and passage text as a vector of one multimodal model, which the column ``encoder`` names.
+
+    The default is the pretrained model. Where its package is not installed, a stand-in takes its place, and then
+    texts and pictures do not share a space.
+    """
+    if encoder is None and not MultimodalEncoder.is_installed():
+        logger.warning("sentence-transformers is not installed: embedding with a stand-in, not the pretrained model")
+        encoder = StandInEncoder()
+    warehouse, encoder = Warehouse.scratch(spark), encoder or MultimodalEncoder()
+    files, passages = read_tables(spark, data_dir, "image_files", "passages")
+    report("embedding", embed_corpus(warehouse, "corpus", files, passages, encoder))
+    return warehouse.read("corpus").select(*SOURCE_KEY, "vector", F.lit(encoder.name).alias("encoder"))
+
+
 def image_sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the folder, the metadata log and the collection disagree about a picture."""
     return image_audit.reconcile(*read_tables(spark, data_dir, "image_files", "image_metadata", "image_vectors"))
@@ -112,18 +130,6 @@ def image_metadata_runs(spark: SparkSession, data_dir: str, table: CatalogTable
     return image_audit.summarize_runs(table.read(spark))
 
 
-def job_on_existing_sinks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> ImageIngest:
-    """An image job whose sinks start as the dataset's ``image_metadata`` and ``image_vectors``."""
-    job = ImageIngest(warehouse or Warehouse.scratch(spark))
-    job.adopt(table_address(data_dir, "image_metadata"), table_address(data_dir, "image_vectors"))
-    return job
-
-
-def sink_states(job: ImageIngest, snapshot: Snapshot) -> DataFrame:
-    """Each path's rows in the two sinks, as one version of the warehouse has them."""
-    return image_audit.path_states(None, snapshot.read(job.metadata), snapshot.read(job.collection))
-
-
 def _stored_pictures(job: ImageIngest) -> DataFrame:
     logged = job.catalog_table.read(job.warehouse.spark)
     stored = job.warehouse.read(job.collection).join(logged, "path")

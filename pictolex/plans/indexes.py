@@ -17,10 +17,9 @@ from pictolex.operators.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile,
 from pictolex.operators.quantize import Quantizer, refined_search
 from pictolex.operators.requests import LOGGED_SEARCH, distinct_queries
 from pictolex.operators.retrieval import QUESTION, by_image, by_text, question_search
-from pictolex.operators.scoring import Search
+from pictolex.operators.search import Search
 from pictolex.operators.sums import mean_directions
-from pictolex.plans.common import read_tables, report
-from pictolex.plans.images import job_on_existing_sinks
+from pictolex.plans.common import job_on_existing_sinks, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -39,16 +38,17 @@ def ivf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ivf_index_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of an index trained on the older passages, after the newer ones were added without training."""
-    passages = read_table(spark, data_dir, "passages").filter(is_usable("vector")).select("id", "vector", "processed_at")
+    passages = read_table(spark, data_dir, "passages").select("id", "vector", "processed_at")
     is_old = (F.col("processed_at") < INDEX_TRAINED_AT).eqNullSafe(True)
+    old, new = passages.filter(is_old), passages.filter(~is_old)
     spec = CollectionSpec((Field.vector(DIMENSION), Field("processed_at", "timestamp")), COSINE_CELLS, dynamic=False)
     warehouse = Warehouse.scratch(spark)
     with warehouse.transaction() as transaction:
         create_collection(transaction, "passage_index", spec)
-        n_old = add_rows(transaction, "passage_index", passages.filter(is_old)).result()
+        n_old = add_rows(transaction, "passage_index", old.filter(is_usable("vector")), old.count()).result()
     if n_old:
         with warehouse.transaction() as transaction:
-            report("extend", extend_index(transaction, "passage_index", passages.filter(~is_old)))
+            report("extend", extend_index(transaction, "passage_index", new.filter(is_usable("vector"))))
     return _cells_with(Collection(warehouse.snapshot(), "passage_index"), n_old=is_old, n_new=~is_old)
 
 

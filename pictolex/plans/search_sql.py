@@ -8,6 +8,7 @@ _IMAGE_QUERIES = f"(SELECT question_id, image_vector AS vector FROM questions WH
 _PASSAGES = f"(SELECT * FROM passages WHERE {usable('vector')})"
 _IMAGES = f"(SELECT * FROM image_vectors WHERE {usable('vector')})"
 _SCORE = f"{cosine('q.vector', 'c.vector')} AS score"
+_ROUNDED = "weight::FLOAT::DOUBLE AS weight"
 
 
 def _direction(vector: str) -> str:
@@ -101,10 +102,10 @@ _CHUNK_SCORES = f"""
     offered AS (
         SELECT article_id, chunk_no, slot,
             weight / sqrt(sum(weight * weight) OVER (PARTITION BY article_id, chunk_no)) AS unit
-        FROM ({hashed_weights("chunks", "article_id, chunk_no")})),
+        FROM (SELECT * REPLACE ({_ROUNDED}) FROM ({hashed_weights("chunks", "article_id, chunk_no")}))),
     asked AS (
         SELECT question_id, slot, weight / sqrt(sum(weight * weight) OVER (PARTITION BY question_id)) AS unit
-        FROM ({hashed_weights("questions", "question_id")}))
+        FROM (SELECT * REPLACE ({_ROUNDED}) FROM ({hashed_weights("questions", "question_id")})))
     SELECT question_id, article_id, chunk_no, title, sum(asked.unit * offered.unit) AS score
     FROM asked JOIN offered USING (slot) JOIN chunks USING (article_id, chunk_no) GROUP BY ALL"""
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictolex.jobs.training_data import export_training_set
+from pictolex.jobs.finetuning import export_training_set, passage_examples, picture_examples, tune_encoder
 from pictolex.learning.cross_modal import illustrated_pairs, train_cross_modal_adapter
 from pictolex.learning.pairs import labelled_pairs
 from pictolex.learning.query_adapter import train_query_adapter
 from pictolex.learning.reranker import train_reranker
+from pictolex.models.base import Encoder
+from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
 from pictolex.operators import evaluation, synthetic
-from pictolex.operators.fusion import fuse_by_rank, fuse_by_score
+from pictolex.operators.fusion import stack
 from pictolex.operators.pages import latest_pages
-from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, dense_hits, hybrid_lists
+from pictolex.operators.retrieval import QUESTION, dense_hits, hybrid_lists
 from pictolex.plans.common import read_tables, report
-from pictolex.runtime import materialize
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -31,15 +32,8 @@ def retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def retriever_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean quality of vector, full-text and both hybrid searches on the same labelled questions."""
     judgments, questions, passages = _labelled(spark, data_dir)
-    lists = hybrid_lists(questions, passages, read_table(spark, data_dir, "stop_words"))
-    lists = {name: materialize(hits) for name, hits in lists.items()}
-    results = {
-        "dense": lists["dense"],
-        "bm25": lists["lexical"],
-        "rrf": fuse_by_rank(lists, QUESTION, TOP_K),
-        "weighted": fuse_by_score(lists, HYBRID_WEIGHTS, QUESTION, TOP_K),
-    }
-    return evaluation.compare_methods(results, evaluation.known_grades(judgments, passages), questions)
+    shortlists = hybrid_lists(questions, passages, read_table(spark, data_dir, "stop_words"))
+    return evaluation.compare_retrievers(shortlists, evaluation.known_grades(judgments, passages), questions)
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +60,7 @@ def synthetic_caption_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passage's split, which is that of its article."""
     passages = read_table(spark, data_dir, "passages").filter(F.col("article_id").isNotNull())
-    return passages.select("id", "article_id", synthetic.article_split())
+    return passages.select("id", "article_id", synthetic.split_by("article_id"))
 
 
 def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +70,26 @@ def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("triples").select("positive_id", "query", "split", "negative_id", "negative_score")
 
 
+def finetune_on_synthetic_data(
+    spark: SparkSession,
+    data_dir: str,
+    text_encoder: Encoder = HashingEncoder(),
+    image_encoder: Encoder = ThumbnailEncoder(),
+    writer: synthetic.QuestionWriter = synthetic.template_writer,
+) -> DataFrame:
+    """How well written questions find their passages, and captions their pictures, before and after tuning."""
+    revisions, passages, files = read_tables(spark, data_dir, "articles", "passages", "image_files")
+    warehouse, pages = Warehouse.scratch(spark), latest_pages(revisions)
+    tasks = {
+        "passages": (passage_examples(passages, pages, text_encoder, writer), text_encoder),
+        "pictures": (picture_examples(files, pages, image_encoder), image_encoder),
+    }
+    for name, (examples, space) in tasks.items():
+        report(f"tuning for {name}", tune_encoder(warehouse, name, examples, text_encoder, space))
+    qualities = stack({name: warehouse.read(f"{name}.quality") for name in tasks}, "target")
+    return qualities.select("target", *qualities.columns[:-1])
+
+
 def reranker_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned reranker's probability of relevance for the judged pairs of the questions it has not seen."""
     scored = train_reranker(Warehouse.scratch(spark), "reranker", labelled_pairs(*_labelled(spark, data_dir)))

@@ -57,5 +57,6 @@ CAPTION_PAIRS = f"""
     WHERE query <> '' AND {usable("vector")} GROUP BY path, query"""
 
 PASSAGE_SPLITS = f"""
-    SELECT id, article_id, CASE WHEN bucket < 80 THEN 'train' WHEN bucket < 90 THEN 'validation' ELSE 'test' END AS split
+    SELECT id, article_id,
+        CASE WHEN bucket < 80 THEN 'train' WHEN bucket < 90 THEN 'validation' ELSE 'test' END AS split
     FROM (SELECT *, {md5_number("article_id::VARCHAR")} % 100 AS bucket FROM passages WHERE article_id IS NOT NULL)"""

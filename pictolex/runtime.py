@@ -20,19 +20,34 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from pictolex.sources.storage import Location
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many small plans, and a stream repeats them: keep their generated code, in one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These give way to the cluster's own configuration.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A row with a vector is kilobytes wide, so batches of Spark's usual size would far outgrow the caches.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Cluster size, catalogs and storage credentials come from the Spark configuration."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for setting, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def once_per_application(setup: Callable[[SparkSession], Any]) -> Callable[[SparkSession], Any]:
@@ -136,10 +151,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input too small to be split that far; larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _underfills(rows, cores) else rows
+    return rows.repartition(cores, *keys) if _underfills(rows, cores) else rows
 
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from pathlib import Path
 from typing import Any
 
 import duckdb
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,16 +20,16 @@ from pyspark.sql.types import StructType
 
 from pictolex.sources.tables import SCHEMAS, table_address
 
+Rows = Sequence[Sequence[Any] | Mapping[str, Any]]
+
 
 def day(number: float) -> datetime:
     return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
-def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any] | Mapping[str, Any]]) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A DataFrame from tuples, or from dicts that may leave columns out. ``schema`` is DDL or a table's name."""
-    columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+    return spark.createDataFrame(_arrow_table(schema, rows))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -56,7 +57,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -91,13 +95,17 @@ def vector(*leading: float, dim: int = 512) -> list[float]:
     return [*leading, *[0.0] * (dim - len(leading))]
 
 
-def unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=-1, keepdims=True)
+def load_table(data_dir: str, table: str) -> pd.DataFrame:
+    return pq.read_table(table_address(data_dir, table)).to_pandas()
+
 
+def write_table(file: Path, table: str, rows: Rows) -> None:
+    """One Parquet file with the columns of a dataset table."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(table, rows), file)
 
-def load_vectors(data_dir: str, table: str, column: str = "vector", zeros: bool = False) -> tuple[pd.DataFrame, np.ndarray]:
-    """The rows of a table that have 512 finite values, not all zero unless ``zeros``, and those as a matrix."""
-    rows = pq.read_table(table_address(data_dir, table)).to_pandas()
-    fit = rows[column].map(lambda v: v is not None and len(v) == 512 and np.isfinite(v).all() and (zeros or v.any()))
-    rows = rows[fit.astype(bool)].reset_index(drop=True)
-    return rows, np.stack(rows[column]).astype(float)
+
+def _arrow_table(schema: str, rows: Rows) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)

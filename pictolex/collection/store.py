@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.collection.spec import DEFAULT_PARTITION, MAX_NAME_LENGTH, MAX_PARTITIONS, CollectionSpec, check_name
-from pictolex.operators.kmeans import Cells, train_cells
+from pictolex.operators.cells import Cells
+from pictolex.operators.kmeans import train_cells
 from pictolex.runtime import materialize_measured
 from pictolex.sources.warehouse import PARTITION, Snapshot, Transaction
 
@@ -105,5 +106,5 @@ def _with_cells(
     cells, _ = train_cells(rows.select("id", "vector"), n_rows, spec.index.n_cells, metric, spec.dim)
     if len(cells):
         settings = {"metric": metric.value, "n_cells": len(cells)}
-        transaction.replace(cell_table, cells.to_frame(transaction.spark).coalesce(1), properties=settings)
+        transaction.replace(cell_table, cells.to_frame(transaction.spark), properties=settings)
     return rows.withColumn("cell", cells.cell_of("vector"))

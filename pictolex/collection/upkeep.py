@@ -19,6 +19,8 @@ from pictolex.sources.storage import Location
 from pictolex.sources.warehouse import PARTITION, Counts, Table, Transaction
 
 TARGET_FILE_BYTES = 1024 << 20
+# The columns by which tables that have them are grouped in their files.
+LAYOUT_COLUMNS = (PARTITION, "cell", "cluster", "term")
 
 
 def add_field(transaction: Transaction, name: str, field: Field) -> None:
@@ -78,7 +80,7 @@ def compact(transaction: Transaction, name: str, target_bytes: int = TARGET_FILE
     rows, key = transaction.read(name), transaction.table(name).key
     files_before, bytes_before = _footprint(transaction, name)
     n_files = max(1, math.ceil(bytes_before / target_bytes))
-    layout = [column for column in (PARTITION, "cell", "cluster") if column in rows.columns]
+    layout = [column for column in LAYOUT_COLUMNS if column in rows.columns]
     if layout and key:
         # With the key as the last column, a partition or cell with many rows spans several ranges.
         packed = rows.repartitionByRange(n_files, *layout, key).sortWithinPartitions(*layout)

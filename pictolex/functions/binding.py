@@ -1,4 +1,4 @@
-"""Ways to name a costly expression so that it is evaluated once per row.
+"""Expressions written so that Catalyst treats them well: evaluated once per row, or pushed into the scan.
 
 Catalyst copies a column's expression into every filter that mentions the column, which for a regular
 expression over a page or a JSON parse multiplies the work.
@@ -6,7 +6,7 @@ expression over a page or a JSON parse multiplies the work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,9 @@ def select_once(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     """Select ``kept`` and ``computed`` columns; later filters read the computed values instead of redoing them."""
     values = F.struct(*[column.alias(name) for name, column in computed.items()])
     return rows.select(*kept, F.inline(F.array(values)))
+
+
+def is_among(column: str, values: Collection[int] | Collection[str]) -> Column:
+    """``isin`` for thousands of integers or strings, which would take a call into the JVM for each."""
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}" for value in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)

@@ -64,7 +64,8 @@ def load_text_index(snapshot: Snapshot, name: str) -> TextIndex:
 
 
 def _append(transaction: Transaction, name: str, index: TextIndex, term_differences: DataFrame) -> None:
-    transaction.append(name, index.postings)
+    # Files hold runs of terms, so a search skips most of them; rebalancing spreads a frequent term over several.
+    transaction.append(name, index.postings.hint("rebalance", "term").sortWithinPartitions("term"))
     transaction.log(f"{name}.lengths", index.lengths)
     transaction.append(f"{name}.terms", term_differences)
 

@@ -1,0 +1,93 @@
+"""A division of the vector space into cells, each holding the vectors nearest to its centroid."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from pictolex.functions.matrices import row_dots, row_slices, to_matrix, to_vectors
+from pictolex.functions.vectors import Metric, fitted_matrix
+from pictolex.runtime import batch_udf
+
+# The centroids go to every executor, so their number is bounded: 64 MB at 512 dimensions.
+MAX_CELLS = 16384
+# Two points whose squared distance is below this share of their squared length count as one.
+SAME_POINT = 1e-12
+
+
+@dataclass(frozen=True)
+class Cells:
+    """One row of ``centroids`` per cell, in the form that the metric prepares points in."""
+
+    centroids: np.ndarray
+    metric: Metric
+
+    def __len__(self) -> int:
+        return len(self.centroids)
+
+    @property
+    def dim(self) -> int:
+        return self.centroids.shape[1]
+
+    def points(self, vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of the vectors that the metric can compare, and those prepared, a slice at a time."""
+        matrix = fitted_matrix(vectors, self.dim)
+        rows = np.flatnonzero(self.metric.admits_rows(matrix))
+        for part in row_slices(len(rows), self.dim):
+            yield rows[part], self.metric.prepare(matrix[rows[part]])
+
+    def affinity(self, points: np.ndarray) -> np.ndarray:
+        """For prepared points, a value per centroid that is higher the nearer the centroid is."""
+        return points @ self.centroids.T - 0.5 * row_dots(self.centroids, self.centroids)
+
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each prepared point's cell and its squared distance from that centroid."""
+        cells = np.empty(len(points), dtype=np.int32)
+        affinities = np.empty(len(points))
+        for part in row_slices(len(points), len(self)):
+            affinity = self.affinity(points[part])
+            cells[part], affinities[part] = affinity.argmax(axis=1), affinity.max(axis=1)
+        squares = row_dots(points, points)
+        gaps = squares - 2 * affinities
+        return cells, np.where(gaps > SAME_POINT * squares, gaps, 0.0)
+
+    def locate(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest`` for any vectors; the distance is NaN for those that the metric cannot compare."""
+        cells, gaps = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.nan)
+        for rows, points in self.points(vectors):
+            cells[rows], gaps[rows] = self.nearest(points) if len(self) else (0, np.inf)
+        return cells, gaps
+
+    def cell_of(self, vector: Column | str) -> Column:
+        """The vector's cell; null if there are no cells or the metric cannot compare the vector."""
+        if not len(self):
+            return F.lit(None).cast("int")
+        shared = SparkSession.active().sparkContext.broadcast(self)
+
+        def assign(vectors: pa.Array) -> pa.Array:
+            cells, gaps = shared.value.locate(vectors)
+            return pa.array(cells, mask=np.isnan(gaps))
+
+        return batch_udf(assign, IntegerType())(vector)
+
+    def count(self, rows: DataFrame) -> np.ndarray:
+        """How many of ``rows`` name each cell in their column ``cell``."""
+        counted = rows.filter(F.col("cell").isNotNull()).groupBy("cell").count().toArrow()
+        counts = np.zeros(len(self), dtype=np.int64)
+        counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return counts
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """``(cell, centroid)``, for storing."""
+        numbers = np.arange(len(self), dtype=np.int32)
+        return spark.createDataFrame(pa.table({"cell": numbers, "centroid": to_vectors(self.centroids)})).coalesce(1)
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame, metric: Metric) -> Cells:
+        return cls(to_matrix(frame.select("cell", "centroid").toArrow().sort_by("cell")["centroid"]), metric)

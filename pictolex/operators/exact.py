@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
@@ -71,7 +71,6 @@ def scan_corpus(
     queries: pa.Table,
     corpus: DataFrame,
     search: Search,
-    schema: StructType,
     one_per: str | None = None,
     read_vectors: Callable[[pa.RecordBatch], np.ndarray] | None = None,
 ) -> DataFrame:
@@ -84,7 +83,7 @@ def scan_corpus(
             vectors = read_vectors(batch) if read_vectors else None
             yield from block.best_in(pa.table(batch), vectors, one_per).to_batches()
 
-    return map_batches(corpus, score, schema)
+    return map_batches(corpus, score, search.candidate_schema(from_arrow_schema(queries.schema), corpus.schema))
 
 
 def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
@@ -95,7 +94,7 @@ def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per:
         wanted = collected[search.same].unique().to_pylist()
         if len(wanted) <= _MAX_PUSHED_VALUES:
             corpus = corpus.filter(F.col(search.same).isin(wanted))
-    return scan_corpus(collected, corpus, search, search.candidate_schema(queries, corpus), one_per)
+    return scan_corpus(collected, corpus, search, one_per)
 
 
 def _tiled_candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from pictolex.functions.binding import is_among
 from pictolex.functions.matrices import row_slices, to_matrix
+from pictolex.operators.cells import MAX_CELLS, Cells
 from pictolex.operators.exact import collect_if_few, exact_search, scan_corpus
-from pictolex.operators.kmeans import MAX_CELLS, Cells, train_cells
+from pictolex.operators.kmeans import seed_cells, train_cells
 from pictolex.operators.search import Search
 from pictolex.operators.tiles import search_tiles
 from pictolex.runtime import batch_udf, materialize
@@ -32,12 +34,23 @@ class InvertedFile:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, corpus: DataFrame, search: Search, n_cells: int | None = DEFAULT_CELLS) -> InvertedFile:
-        """Index a corpus, which should be cheap to read again. With ``n_cells`` None, its size decides."""
-        rows, n_rows = search.fitting_corpus(corpus), corpus.count()
-        points = rows.select(*search.key, "vector")
-        cells, sizes = train_cells(points, n_rows, n_cells or cells_for(n_rows), search.metric, search.dim)
-        return cls(materialize(rows.withColumn("cell", cells.cell_of("vector"))), cells, sizes)
+    def build(cls, corpus: DataFrame, search: Search, n_cells: int = DEFAULT_CELLS) -> InvertedFile:
+        """Index a corpus, which should be cheap to read again, in ``n_cells`` fully trained cells."""
+        points = corpus.select(*search.key, "vector")
+        cells, sizes = train_cells(points, corpus.count(), n_cells, search.metric, search.dim)
+        return cls(_placed(corpus, search, cells), cells, sizes)
+
+    @classmethod
+    def sketch(cls, corpus: DataFrame, search: Search) -> InvertedFile:
+        """Like ``build``, for a single large search: the size decides the cells, and a sample is enough to fit them."""
+        points, n_rows = corpus.select(*search.key, "vector"), corpus.count()
+        cells = seed_cells(points, n_rows, cells_for(n_rows), search.metric, search.dim)
+        return cls.of(_placed(corpus, search, cells), cells)
+
+    @classmethod
+    def of(cls, rows: DataFrame, cells: Cells) -> InvertedFile:
+        """The index of rows that already have their ``cell``, or null in it if they are left out."""
+        return cls(rows.filter(F.col("cell").isNotNull()), cells, cells.count(rows))
 
     def route(self, queries: DataFrame, probes: int, reach: Column | str = "k") -> DataFrame:
         """Add ``cells``: a query's ``probes`` nearest cells, and further ones until they hold ``reach`` rows."""
@@ -64,16 +77,19 @@ class InvertedFile:
         """Each query's best rows within its ``probes`` nearest cells; with all cells, the exact result."""
         return self.search_routed(self.route(search.valid_queries(queries), probes), search)
 
-    def search_routed(self, routed: DataFrame, search: Search, bulk: bool = False) -> DataFrame:
-        """Search the cells that ``route`` chose: in place for few queries, by tiles for many or if ``bulk``."""
-        corpus = search.fitting_corpus(self.rows.filter(F.col("cell").isNotNull()), "cell")
-        collected = None if bulk else collect_if_few(routed, search)
-        if collected is not None:
-            probed = np.unique(collected["cells"].combine_chunks().flatten().to_numpy())
-            if 0 < len(probed) < len(self.cells):
-                corpus = corpus.filter(f"cell IN ({', '.join(map(str, probed))})")
-            return search.rank(scan_corpus(collected, corpus, search, search.candidate_schema(routed, corpus)))
-        visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
+    def search_routed(self, routed: DataFrame, search: Search) -> DataFrame:
+        """Search the cells that ``route`` chose. Few queries are broadcast, and only their cells are read."""
+        collected = collect_if_few(routed, search)
+        if collected is None:
+            return self.search_by_tiles(materialize(routed), search)
+        probed = np.unique(collected["cells"].combine_chunks().flatten().to_numpy())
+        corpus = search.fitting_corpus(self.rows.filter(is_among("cell", probed.tolist())), "cell")
+        return search.rank(scan_corpus(collected, corpus, search))
+
+    def search_by_tiles(self, routed: DataFrame, search: Search) -> DataFrame:
+        """``search_routed`` for any number of queries, which should be cheap to read twice."""
+        visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
+        corpus = search.fitting_corpus(self.rows, "cell")
         return search.rank(search_tiles(visits, corpus, search, self.cells.count(visits), self.sizes))
 
 
@@ -128,3 +144,8 @@ def recall_curve(index: InvertedFile, queries: DataFrame, search: Search, settin
         F.try_divide("n_found", "n_exact").alias("recall"),
         F.try_divide("n_scanned", F.col("n_queries") * float(index.sizes.sum())).alias("scanned_share"),
     )
+
+
+def _placed(corpus: DataFrame, search: Search, cells: Cells) -> DataFrame:
+    rows = search.fitting_corpus(corpus).withColumn("cell", cells.cell_of("vector"))
+    return materialize(rows.filter(F.col("cell").isNotNull()))

@@ -6,25 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, NumericType, StringType, StructField, StructType
 
+from pictolex.functions.binding import is_among
 from pictolex.runtime import broadcast_limit, estimated_bytes, materialize_measured
 
 # A key is hot if it has more than one in this many rows; hence there are fewer hot keys than this.
 HOT_KEY_SHARE = 4096
 # No key is split into pieces smaller than this.
 MIN_ROWS_PER_SALT = 16384
+# Up to this many keys are pushed into the scan of a table of at least this size.
+MAX_PUSHED_KEYS = 10_000
+MIN_PRUNED_BYTES = 16 << 30
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in ``wanted``.
 
     Catalyst cannot know that, say, the hits of a search are few, and would shuffle the table. Here the keys are
-    measured: within the broadcast limit they are sent to the table, and only beyond it are both shuffled.
+    measured. A handful become a filter in the table's scan, more are broadcast, and only beyond the broadcast limit
+    are both sides shuffled, with adaptive execution splitting the table's hot keys.
     """
     keys = wanted.select(*on)
     if estimated_bytes(keys) > broadcast_limit(keys.sparkSession):
         keys, _ = _sized(keys.distinct())
+    if (listed := _worth_pushing(table, keys)) is not None:
+        return table.filter(is_among(on[0], listed))
     return table.join(keys, list(on), "left_semi")
 
 
@@ -61,6 +68,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _worth_pushing(table: DataFrame, keys: DataFrame) -> list | None:
+    """The keys, if they are few and the table so large that Parquet may skip most of its row groups for them."""
+    is_plain = len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (IntegralType, StringType))
+    if not is_plain or estimated_bytes(table) < MIN_PRUNED_BYTES:
+        return None
+    listed = keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).toArrow().column(0).to_pylist()
+    return listed if len(listed) <= MAX_PUSHED_KEYS else None
+
+
 def _hot_keys(hashes: DataFrame, n_rows: int) -> DataFrame | None:
     """The fewer than ``HOT_KEY_SHARE`` keys that need several ``_salts``, or None if none does."""
     per_salt = max(n_rows // HOT_KEY_SHARE, MIN_ROWS_PER_SALT)

@@ -1,4 +1,4 @@
-"""K-means under either metric: seeded from a bounded sample, then refined by passes over all rows.
+"""K-means under either metric: seeded from bounded samples, then refined by passes over all rows.
 
 MLlib's ``KMeans`` compares a row with one centre at a time and needs about ten passes to seed; here a pass is
 one matrix product per batch, and good seeds leave one or two passes to do.
@@ -7,23 +7,23 @@ one matrix product per batch, and good seeds leave one or two passes to do.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import BooleanType
 
-from pictolex.functions.matrices import row_dots, row_slices, sum_by_label, to_matrix, to_vectors, unit_rows
-from pictolex.functions.vectors import DIMENSION, Metric, fitted_matrix
+from pictolex.functions.matrices import row_dots, sum_by_label, to_matrix, to_vectors, unit_rows
+from pictolex.functions.vectors import DIMENSION, Metric
+from pictolex.operators.cells import MAX_CELLS, SAME_POINT, Cells
+from pictolex.operators.sampling import DRAW, draw_sample, sample_rows
 from pictolex.operators.sums import fold
 from pictolex.runtime import batch_udf
 
-# The centroids go to every executor and the sample to one process; these two limits bound both.
-MAX_CELLS = 16384
-MAX_SAMPLE_VALUES = 65536 * 512
+# No process seeds more than this many cells, so none holds more than about 6000 sampled rows.
+CELLS_PER_PROCESS = 128
 SAMPLE_ROWS_PER_CELL = 48
 
 # Training ends when moving the centroids once more would lower the cost by less than this share.
@@ -31,85 +31,32 @@ TOLERANCE = 0.03
 MAX_PASSES = 25
 
 _SEEDING_STEPS = 16
-_SAME_POINT = 1e-12
 
 
-@dataclass(frozen=True)
-class Cells:
-    """A division of the vector space: a vector belongs to the cell with the nearest centroid."""
-
-    centroids: np.ndarray
-    metric: Metric
-
-    def __len__(self) -> int:
-        return len(self.centroids)
-
-    @property
-    def dim(self) -> int:
-        return self.centroids.shape[1]
-
-    def affinity(self, points: np.ndarray) -> np.ndarray:
-        """For prepared points, a value per centroid that is higher the nearer the centroid is."""
-        return points @ self.centroids.T - 0.5 * row_dots(self.centroids, self.centroids)
-
-    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each prepared point's cell and its squared distance from that centroid."""
-        cells = np.empty(len(points), dtype=np.int32)
-        affinities = np.empty(len(points))
-        for part in row_slices(len(points), len(self)):
-            affinity = self.affinity(points[part])
-            cells[part], affinities[part] = affinity.argmax(axis=1), affinity.max(axis=1)
-        squares = row_dots(points, points)
-        gaps = squares - 2 * affinities
-        return cells, np.where(gaps > _SAME_POINT * squares, gaps, 0.0)
-
-    def locate(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``nearest`` for any vectors; the distance is NaN for those that the metric cannot compare."""
-        cells, gaps = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.nan)
-        for rows, points in _admitted(vectors, self):
-            cells[rows], gaps[rows] = self.nearest(points) if len(self) else (0, np.inf)
-        return cells, gaps
-
-    def cell_of(self, vector: Column | str) -> Column:
-        """The vector's cell; null if there are no cells or the metric cannot compare the vector."""
-        if not len(self):
-            return F.lit(None).cast("int")
-        shared = SparkSession.active().sparkContext.broadcast(self)
-
-        def assign(vectors: pa.Array) -> pa.Array:
-            cells, gaps = shared.value.locate(vectors)
-            return pa.array(cells, mask=np.isnan(gaps))
-
-        return batch_udf(assign, IntegerType())(vector)
-
-    def count(self, rows: DataFrame) -> np.ndarray:
-        """How many of ``rows`` name each cell in their column ``cell``."""
-        counted = rows.filter(F.col("cell").isNotNull()).groupBy("cell").count().toArrow()
-        counts = np.zeros(len(self), dtype=np.int64)
-        counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return counts
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        numbers = np.arange(len(self), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"cell": numbers, "centroid": to_vectors(self.centroids)}))
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame, metric: Metric) -> Cells:
-        return cls(to_matrix(frame.select("cell", "centroid").toArrow().sort_by("cell")["centroid"]), metric)
-
-
-def train_cells(
-    rows: DataFrame, n_rows: int, n_cells: int, metric: Metric, dim: int = DIMENSION
-) -> tuple[Cells, np.ndarray]:
-    """``n_cells`` trained cells, fewer only if there are fewer distinct points, and the number of rows in each.
+def seed_cells(rows: DataFrame, n_rows: int, n_cells: int, metric: Metric, dim: int = DIMENSION) -> Cells:
+    """Up to ``n_cells`` cells, fitted to a sample; as many as ``CELLS_PER_PROCESS`` if the distinct points suffice.
 
     ``rows`` are about ``n_rows`` rows that are cheap to read again. Those whose ``vector`` the metric cannot
     compare are ignored. The other columns, which should tell the rows apart, decide which are sampled.
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must be between 1 and {MAX_CELLS}, not {n_cells}")
-    rows = rows.filter(F.array_size("vector") == dim)
-    cells = _seed(Cells(np.empty((0, dim)), metric), rows, n_rows, n_cells)
+    no_cells = Cells(np.empty((0, dim)), metric)
+    if n_cells <= CELLS_PER_PROCESS:
+        return _seed(no_cells, rows, n_rows, n_cells)[0]
+    coarse, sample = _seed(no_cells, rows, n_rows, math.isqrt(n_cells))
+    if len(coarse) < math.isqrt(n_cells) or not len(sample):
+        return coarse
+    shares = np.bincount(coarse.nearest(sample)[0], minlength=len(coarse)) / len(sample)
+    quotas = 1 + (shares * (n_cells - len(coarse))).astype(int)
+    return _subdivide(coarse, quotas, sample_rows(rows, n_rows, SAMPLE_ROWS_PER_CELL * n_cells))
+
+
+def train_cells(
+    rows: DataFrame, n_rows: int, n_cells: int, metric: Metric, dim: int = DIMENSION
+) -> tuple[Cells, np.ndarray]:
+    """``seed_cells`` refined on all rows until they have settled, and the number of rows in each."""
+    cells = seed_cells(rows, n_rows, n_cells, metric, dim)
     if not len(cells):
         return cells, np.zeros(0, dtype=np.int64)
     for passes_left in reversed(range(MAX_PASSES)):
@@ -121,37 +68,42 @@ def train_cells(
     return cells, totals[:, -2].astype(np.int64)
 
 
-def draw_sample(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> pa.Table:
-    """About ``size`` of about ``n_rows`` rows, and never more than twice that; the same ones in every run."""
-    draw = F.xxhash64(*[name for name in rows.columns if name != "vector"], F.lit(seed))
-    drawn = rows.withColumn("_draw", draw)
-    if n_rows > size:
-        drawn = drawn.filter(F.col("_draw") < int((2 * size / n_rows - 1) * 2**63))
-    return drawn.limit(2 * size).toArrow().sort_by("_draw").drop_columns("_draw")
+def _seed(cells: Cells, rows: DataFrame, n_rows: int, n_cells: int) -> tuple[Cells, np.ndarray]:
+    """A few cells, and the sample that they were fitted to."""
+    size = SAMPLE_ROWS_PER_CELL * n_cells
+    sample = _all_points(cells, draw_sample(rows, n_rows, size))
+    cells = _spread_out(cells, sample, n_cells)
+    if len(cells) == n_cells:
+        return _settled(cells, sample), sample
+    # The sample was nothing but copies of a few points. Look again among the rows unlike any found so far.
+    attempts = itertools.count(1)
+    while len(cells) < n_cells and n_rows > size:
+        others = rows.filter(_is_new_point(cells))
+        n_rows = others.count()
+        cells = _spread_out(cells, _all_points(cells, draw_sample(others, n_rows, size, next(attempts))), n_cells)
+    return cells, sample
+
+
+def _subdivide(coarse: Cells, quotas: np.ndarray, sample: DataFrame) -> Cells:
+    """Split each coarse cell into its quota of cells, in tasks; a crowded one is shared by several tasks."""
+    n_parts = np.ceil(quotas / CELLS_PER_PROCESS).astype(int)
+    no_cells = Cells(coarse.centroids[:0], coarse.metric)
 
+    def split(part: pa.Table) -> pa.Table:
+        cell, points = part["cell"][0].as_py(), _all_points(no_cells, part.sort_by(DRAW))
+        fine = _settled(_spread_out(no_cells, points, quotas[cell] // n_parts[cell]), points)
+        return pa.table({"centroid": to_vectors(fine.centroids)})
 
-def _admitted(vectors: pa.Array, cells: Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the vectors that the metric can compare, and those as prepared points, a slice at a time."""
-    matrix = fitted_matrix(vectors, cells.dim)
-    rows = np.flatnonzero(cells.metric.admits_rows(matrix))
-    for part in row_slices(len(rows), cells.dim):
-        yield rows[part], cells.metric.prepare(matrix[rows[part]])
+    placed = sample.select("vector", DRAW, coarse.cell_of("vector").alias("cell")).filter(F.col("cell").isNotNull())
+    parts = placed.withColumn("part", F.pmod(DRAW, F.lit(n_parts)[F.col("cell")])).groupBy("cell", "part")
+    centroids = to_matrix(parts.applyInArrow(split, "centroid array<double>").toArrow()["centroid"])
+    # Tasks that share a cell full of copies all find their centroid.
+    _, firsts = np.unique(centroids.astype(np.float32), axis=0, return_index=True)
+    return Cells(centroids[firsts], coarse.metric)
 
 
-def _seed(cells: Cells, rows: DataFrame, n_rows: int, n_cells: int) -> Cells:
-    size = min(MAX_SAMPLE_VALUES // cells.dim, SAMPLE_ROWS_PER_CELL * n_cells)
-    candidates = rows
-    for attempt in itertools.count():
-        drawn = fitted_matrix(draw_sample(candidates, n_rows, size, attempt)["vector"], cells.dim)
-        sample = cells.metric.prepare(drawn[cells.metric.admits_rows(drawn)])
-        cells = _spread_out(cells, sample, n_cells)
-        if len(cells) == n_cells and attempt == 0:
-            return _settled(cells, sample)
-        if len(cells) == n_cells or n_rows <= size:
-            return cells
-        # The sample was mostly copies of a few points. Look again among the rows unlike any found so far.
-        candidates = rows.filter(_is_new_point(cells))
-        n_rows = candidates.count()
+def _all_points(cells: Cells, sample: pa.Table) -> np.ndarray:
+    return np.concatenate([cells.centroids[:0], *(points for _, points in cells.points(sample["vector"]))])
 
 
 def _spread_out(cells: Cells, points: np.ndarray, n_cells: int) -> Cells:
@@ -166,7 +118,7 @@ def _spread_out(cells: Cells, points: np.ndarray, n_cells: int) -> Cells:
         n_drawn = min(missing, np.count_nonzero(gaps), max(1, n_cells // _SEEDING_STEPS))
         drawn = points[random.choice(len(points), n_drawn, replace=False, p=gaps / gaps.sum())]
         squares = row_dots(drawn, drawn)
-        repeats = np.tril(squares[:, None] + squares - 2 * drawn @ drawn.T <= _SAME_POINT * squares, -1)
+        repeats = np.tril(squares[:, None] + squares - 2 * drawn @ drawn.T <= SAME_POINT * squares, -1)
         chosen.append(drawn[~repeats.any(axis=1)])
         gaps = np.minimum(gaps, Cells(chosen[-1], cells.metric).nearest(points)[1])
         missing -= len(chosen[-1])
@@ -197,7 +149,7 @@ def _totals_of_all(rows: DataFrame, cells: Cells) -> np.ndarray:
     shape = (len(cells), cells.dim + 2)
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        slices = _admitted(batch["vector"], shared.value)
+        slices = shared.value.points(batch["vector"])
         return sum((_totals(shared.value, points) for _, points in slices), np.zeros(shape))
 
     return fold(rows.select("vector"), summarize, shape)

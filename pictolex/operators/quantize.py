@@ -88,8 +88,7 @@ def refined_search(
     if collected is None:
         shortlist = bulk_exact_search(queries, codes.withColumn("vector", quantizer.decode("codes")), coarse)
     else:
-        schema = coarse.candidate_schema(queries, codes)
-        scanned = scan_corpus(collected, codes, coarse, schema, read_vectors=lambda b: quantizer.to_matrix(b["codes"]))
+        scanned = scan_corpus(collected, codes, coarse, read_vectors=lambda batch: quantizer.to_matrix(batch["codes"]))
         shortlist = coarse.rank(scanned)
 
     key = list(search.key)

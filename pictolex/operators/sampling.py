@@ -1,0 +1,20 @@
+"""Samples for fitting and tuning an index. They are drawn by a hash of the rows' keys, so every run draws the same."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DRAW = "_draw"
+
+
+def sample_rows(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> DataFrame:
+    """About ``size`` of about ``n_rows`` rows, with the hash ``DRAW`` of all their columns but ``vector``."""
+    drawn = rows.withColumn(DRAW, F.xxhash64(*[name for name in rows.columns if name != "vector"], F.lit(seed)))
+    return drawn.filter(F.col(DRAW) < int((2 * size / n_rows - 1) * 2**63)) if n_rows > size else drawn
+
+
+def draw_sample(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> pa.Table:
+    """``sample_rows`` fetched in random order; never more than twice ``size`` of them."""
+    return sample_rows(rows, n_rows, size, seed).limit(2 * size).toArrow().sort_by(DRAW).drop_columns(DRAW)

@@ -10,7 +10,6 @@ from pyspark.sql.types import DoubleType, StructType
 
 from pictolex.functions.vectors import DIMENSION, Metric
 from pictolex.operators.ranking import tie_level
-from pictolex.runtime import schema_of
 
 
 @dataclass(frozen=True)
@@ -49,10 +48,11 @@ class Search:
         fitting = corpus.filter(F.array_size("vector") == self.dim)
         return fitting.select(*dict.fromkeys([*self.key, *self.carry, *self._compared, *extra, "vector"]))
 
-    def candidate_schema(self, queries: DataFrame, corpus: DataFrame) -> StructType:
+    def candidate_schema(self, queries: StructType, corpus: StructType) -> StructType:
         """The columns of the scored pairs that tasks hand to ``rank``."""
-        asked = schema_of(queries, [*self.query_key, "k"])
-        return StructType([*asked, *schema_of(corpus, [*self.key, *self.carry], score=DoubleType())])
+        asked = [queries[name] for name in (*self.query_key, "k")]
+        hit = [corpus[name] for name in (*self.key, *self.carry)]
+        return StructType([*asked, *hit]).add("score", DoubleType()).toNullable()
 
     def best_first(self) -> list[Column]:
         """The order of a query's hits."""

@@ -41,7 +41,8 @@ def search_tiles(
     n_scores = float(queries_per_cell.astype(float) @ rows_per_cell)
     side = min(largest, max(MIN_TILE_ROWS, math.sqrt(n_scores / (2 * cores))))
 
-    query_blocks, corpus_blocks = (np.ceil(n / side).astype(np.int64) for n in (queries_per_cell, rows_per_cell))
+    query_blocks = np.ceil(queries_per_cell / side).astype(np.int64)
+    corpus_blocks = np.ceil(rows_per_cell / side).astype(np.int64).clip(min=1)
     tiles = query_blocks * corpus_blocks
     grid = pa.table(
         {
@@ -51,7 +52,8 @@ def search_tiles(
             "_corpus_blocks": corpus_blocks,
         }
     )
-    grid = F.broadcast(spark.createDataFrame(grid).filter(F.col("_query_blocks") * F.col("_corpus_blocks") > 0))
+    # The grid has one row per cell, and the number of cells is bounded.
+    grid = F.broadcast(spark.createDataFrame(grid).filter(F.col("_query_blocks") > 0))
     n_shuffled = queries_per_cell.astype(float) @ corpus_blocks + rows_per_cell.astype(float) @ query_blocks
     n_tasks = int(max(1, min(tiles.sum(), MAX_TASKS, max(cores, math.ceil(n_shuffled / (2 * largest))))))
 
@@ -71,7 +73,7 @@ def search_tiles(
     asking = dealt(queries, _own_block(search.query_key, "_query_blocks"), _every_block("_corpus_blocks"))
     offered = dealt(corpus, _every_block("_query_blocks"), _own_block(search.key, "_corpus_blocks"))
     pairs = asking.groupBy("_task", "_tile").cogroup(offered.groupBy("_task", "_tile"))
-    return pairs.applyInArrow(score_tile, search.candidate_schema(queries, corpus))
+    return pairs.applyInArrow(score_tile, search.candidate_schema(queries.schema, corpus.schema))
 
 
 def _own_block(key: Sequence[str], n_blocks: str) -> Column:

@@ -13,10 +13,10 @@ from pictolex.learning.reranker import train_reranker
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
 from pictolex.operators import evaluation, synthetic
-from pictolex.operators.fusion import stack
 from pictolex.operators.pages import latest_pages
 from pictolex.operators.retrieval import QUESTION, dense_hits, hybrid_lists
 from pictolex.plans.common import read_tables, report
+from pictolex.runtime import concurrently
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -79,15 +79,19 @@ def finetune_on_synthetic_data(
 ) -> DataFrame:
     """How well written questions find their passages, and captions their pictures, before and after tuning."""
     revisions, passages, files = read_tables(spark, data_dir, "articles", "passages", "image_files")
-    warehouse, pages = Warehouse.scratch(spark), latest_pages(revisions)
-    tasks = {
-        "passages": (passage_examples(passages, pages, text_encoder, writer), text_encoder),
-        "pictures": (picture_examples(files, pages, image_encoder), image_encoder),
-    }
-    for name, (examples, space) in tasks.items():
-        report(f"tuning for {name}", tune_encoder(warehouse, name, examples, text_encoder, space))
-    qualities = stack({name: warehouse.read(f"{name}.quality") for name in tasks}, "target")
-    return qualities.select("target", *qualities.columns[:-1])
+    pages = latest_pages(revisions)
+
+    def tuned(target: str, examples: DataFrame, space: Encoder) -> DataFrame:
+        warehouse = Warehouse.scratch(spark)
+        report(f"tuning for {target}", tune_encoder(warehouse, target, examples, text_encoder, space))
+        return warehouse.read(f"{target}.quality").select(F.lit(target).alias("target"), "*")
+
+    for_passages, for_pictures = concurrently(
+        spark,
+        lambda: tuned("passages", passage_examples(passages, pages, text_encoder, writer), text_encoder),
+        lambda: tuned("pictures", picture_examples(files, pages, image_encoder), image_encoder),
+    )
+    return for_passages.union(for_pictures)
 
 
 def reranker_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -141,6 +143,13 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's estimate of the size of ``rows``; it starts from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -151,10 +160,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to be split that far; larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _underfills(rows, cores) else rows
+    return rows.repartition(cores) if _underfills(rows, cores) else rows
 
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:

@@ -50,7 +50,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a name that is still free."""
         if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.address)
+            raise (FileExistsError if target.exists() else OSError)(f"cannot move {self.address} to {target.address}")
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -9,7 +9,7 @@ from pictolex.collection.spec import CollectionSpec, Field, Index
 from pictolex.collection.store import add_rows, create_collection
 from pictolex.collection.upkeep import extend_index, rebuild_index
 from pictolex.functions.vectors import Metric
-from pictolex.operators.kmeans import train_cells
+from pictolex.operators.kmeans import seed_cells, train_cells
 from pictolex.operators.search import Search
 from pictolex.plans import collections, indexes
 from tests.brute_force import Truth, clustered_points, cosines, load_vectors, unit
@@ -86,6 +86,16 @@ def test_training_finds_rare_directions_among_copies_and_zero_vectors(spark, n_r
     assert_trained(cells.centroids, sizes, vectors, n_cells=8)
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.001])
+def test_many_cells_are_seeded_in_tasks_and_split_a_crowd_of_near_copies(spark, spread):
+    crowd = 1 + spread * np.random.default_rng(0).normal(size=(12_000, DIM))
+    vectors = np.concatenate([crowd, clustered_points(12_000, DIM)])
+    cells = seed_cells(as_rows(spark, [*vectors.tolist(), None]), len(vectors), 400, Metric.COSINE, DIM)
+    sizes = np.sort(sizes_by_nearest(cells.centroids, vectors))
+    assert 180 <= len(cells) <= 400 and sizes[0] > 0
+    assert sizes[-1 if spread else -2] < 300
+
+
 def test_a_stored_index_is_extended_once_and_searched_in_the_probed_cells(spark, warehouse):
     vectors = clustered_points(400, DIM)
     store(warehouse, vectors[:300].tolist(), Index(Metric.COSINE, 16))

@@ -40,6 +40,19 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, skewed):
         assert "BroadcastHashJoin" not in physical_plan(joins.lookup_join(skewed, lookup(10_000), ["key"]))
 
 
+@pytest.mark.parametrize(("column", "pushed"), [("id", "In(id, [1,2])"), ("term", "In(term, [")])
+def test_a_few_keys_are_pushed_into_the_scan_of_a_large_table(spark, warehouse, monkeypatch, column, pushed):
+    rows = [(1, "it's \\ ${x}"), (2, "Việt"), (3, "other"), (None, None)]
+    warehouse.replace("table", frame(spark, "id bigint, term string", rows))
+    wanted = frame(spark, "id bigint, term string", [*rows[:2], rows[0], rows[3]])
+    monkeypatch.setattr(joins, "MIN_PRUNED_BYTES", 0)
+    for most_keys in (2, 1):
+        monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", most_keys)
+        found = joins.matching(warehouse.read("table"), wanted, [column])
+        assert (pushed in physical_plan(found)) == (most_keys == 2)
+        assert tuples(found, "id", "term") == rows[:2]
+
+
 @pytest.mark.parametrize("k", [2, 1500])
 def test_first_rows_of_a_huge_group(skewed, k):
     firsts = first_rows(skewed, k, ["key"], [F.desc("id")]).filter("key = 0")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pictolex.sources.warehouse import PARTITION, Warehouse
+from pictolex.sources.warehouse import PARTITION, ConflictError, Warehouse
 from tests.support import frame, tuples
 
 
@@ -35,13 +35,23 @@ def test_every_version_stays_readable_and_the_latest_is_found_again(spark, wareh
     assert tuples(reader) == tuples(reopened.snapshot(1).read("table")) == [(1, "old")]
 
 
-def test_of_two_writers_the_second_to_finish_fails(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
+def test_of_two_writers_of_one_table_the_second_to_finish_fails(spark, warehouse):
+    with pytest.raises(ConflictError), warehouse.transaction() as slow:
         slow.replace("table", keyed(spark, (1, "slow")))
         Warehouse(spark, warehouse.root).replace("table", keyed(spark, (1, "quick")))
     assert tuples(warehouse.read("table")) == [(1, "quick")]
 
 
+def test_writers_of_different_tables_do_not_get_in_each_others_way(spark, warehouse):
+    warehouse.replace("other", keyed(spark, (1, "old")))
+    with warehouse.transaction() as slow:
+        slow.replace("table", keyed(spark, (1, "slow")))
+        Warehouse(spark, warehouse.root).replace("other", keyed(spark, (1, "quick")))
+    assert tuples(warehouse.read("table")) + tuples(warehouse.read("other")) == [(1, "slow"), (1, "quick")]
+    assert warehouse.unused_folders(oldest_version=1) == []
+    assert warehouse.unused_folders(oldest_version=2) == list(warehouse.snapshot(1).table("other").folders)
+
+
 def test_a_removal_hides_only_rows_written_before_it(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.create("table", keyed(spark).schema, key="id")

@@ -76,6 +76,14 @@ def delete(warehouse: Warehouse, options: Namespace) -> Report:
         return writes.delete_where(transaction, options.collection, options.where)
 
 
+@command(COLLECTION, Option("--partition", "the partition's name"))
+def drop_partition(warehouse: Warehouse, options: Namespace) -> Report:
+    """Drop one partition with its rows."""
+    with warehouse.transaction() as transaction:
+        upkeep.drop_partition(transaction, options.collection, options.partition)
+        return {"partitions": transaction.table(options.collection).partitions}
+
+
 @command(COLLECTION, RUN_TIME, Option("--days", "the time to live", type=float))
 def expire(warehouse: Warehouse, options: Namespace) -> Report:
     """Remove the rows that have outlived their time to live."""

@@ -14,20 +14,25 @@ from pictolex.cli.command import (
     command,
     encoder_option,
     output_option,
+    parse_encoder,
     progress,
     read_source,
     run_stream,
     source_option,
 )
 from pictolex.collection.reader import Collection
+from pictolex.functions.vectors import is_usable
 from pictolex.jobs import answering
 from pictolex.jobs.finetuning import load_tuned_encoder
 from pictolex.jobs.text_index import load_text_index
+from pictolex.learning.linear_map import LinearMap
+from pictolex.learning.reranker import LearnedReranker
 from pictolex.operators import retrieval
 from pictolex.operators.answers import extractive_answerer, model_answerer
 from pictolex.operators.fusion import fuse_by_rank, fuse_by_score
 from pictolex.operators.ivf import DEFAULT_PROBES
 from pictolex.operators.prompts import PROMPT_TEMPLATE
+from pictolex.operators.rerank import cosine_plus_term_share, rerank
 from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, question_search
 from pictolex.operators.summaries import extract_summaries, model_summarizer
 from pictolex.sources.tables import stream_files
@@ -47,6 +52,7 @@ HITS = output_option("hits")
     collection_option("passages"),
     Option("--by", "which of a question's vectors to search with", choices=QUERY_VECTORS, default="text"),
     Option("--where", "an SQL condition that hits must meet", default=None),
+    Option("--adapter", "the table of a learned linear map to apply to those vectors first", default=None),
     DEPTH,
     PROBES,
     HITS,
@@ -54,6 +60,9 @@ HITS = output_option("hits")
 def search(warehouse: Warehouse, options: Namespace) -> Report:
     """Search a collection with the vectors that the questions bring along."""
     queries = QUERY_VECTORS[options.by](read_source(warehouse, options, "questions"))
+    if options.adapter:
+        adapter = LinearMap.from_frame(warehouse.read(options.adapter))
+        queries = queries.filter(is_usable("vector")).withColumn("vector", adapter.apply("vector"))
     collection = Collection(warehouse.snapshot(), options.collection)
     hits = collection.search(queries, question_search(options.top_k), options.probes or None, options.where)
     return {"hits": warehouse.replace(options.output, hits)}
@@ -111,6 +120,25 @@ def search_hybrid(warehouse: Warehouse, options: Namespace) -> Report:
     return {"hits": warehouse.replace(options.output, hits)}
 
 
+@command(
+    QUESTIONS,
+    collection_option("passages"),
+    source_option("stop_words"),
+    TEXT_INDEX,
+    Option("--reranker", "the table of a model from train-reranker; without it, a fixed formula", default=None),
+    DEPTH,
+    HITS,
+)
+def search_reranked(warehouse: Warehouse, options: Namespace) -> Report:
+    """Make a shortlist by BM25 and put it in order with a reranker."""
+    snapshot = warehouse.snapshot()
+    questions, stop_words = (read_source(warehouse, options, table) for table in ("questions", "stop_words"))
+    reranker = LearnedReranker.load(snapshot, options.reranker) if options.reranker else cosine_plus_term_share
+    index = load_text_index(snapshot, options.text_index)
+    hits = rerank(questions, snapshot.read(options.collection), stop_words, reranker, options.top_k, index)
+    return {"hits": warehouse.replace(options.output, hits)}
+
+
 @command(*STREAM, collection_option("passages"), output_option("query_hits"))
 def stream_queries(warehouse: Warehouse, options: Namespace) -> Report:
     """Answer each search query once, as files of them land in a folder."""
@@ -125,6 +153,7 @@ def stream_queries(warehouse: Warehouse, options: Namespace) -> Report:
     Option("--images", "the picture collection", default="image_vectors"),
     source_option("stop_words"),
     TEXT_INDEX,
+    Option("--encoder", "embed the questions anew with this multimodal encoder", type=parse_encoder, default=None),
     LANGUAGE_MODEL,
     Option("--template", "the prompt, with {context}, {image} and {question}", default=PROMPT_TEMPLATE),
     output_option("answers"),
@@ -133,6 +162,9 @@ def answer(warehouse: Warehouse, options: Namespace) -> Report:
     """Answer questions from retrieved content: with a language model, or else with the best sentences found."""
     snapshot = warehouse.snapshot()
     questions, stop_words = (read_source(warehouse, options, table) for table in ("questions", "stop_words"))
+    if options.encoder:
+        collections = [Collection(snapshot, name) for name in (options.collection, options.images)]
+        questions = answering.embed_questions(questions, options.encoder, *collections)
     if options.language_model:
         answerer = model_answerer(options.language_model)
     else:

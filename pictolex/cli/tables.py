@@ -52,5 +52,12 @@ def export(warehouse: Warehouse, options: Namespace) -> Report:
     return {"folder": options.folder}
 
 
+@command(Option("--keep-versions", "how many of the latest versions must stay readable", type=int, default=10))
+def list_unused(warehouse: Warehouse, options: Namespace) -> Report:
+    """List the folders that only older versions use. Nothing is ever deleted; that is left to you."""
+    oldest_version = max(1, warehouse.snapshot().version - max(options.keep_versions, 1) + 1)
+    return {"oldest_version": oldest_version, "unused": warehouse.unused_folders(oldest_version)}
+
+
 def _selection(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.snapshot(options.version).read(options.table).filter(options.where).selectExpr(*options.fields)

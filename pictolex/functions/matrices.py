@@ -53,6 +53,15 @@ def sum_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np
     return distinct, sums
 
 
+def solve_symmetric(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The X with ``matrix @ X == right``, for a symmetric positive definite matrix.
+
+    ``np.linalg.solve`` will not do: some OpenBLAS builds deadlock in it after a fork, and starting Spark forks.
+    """
+    values, axes = np.linalg.eigh(matrix)
+    return (axes / values) @ (axes.T @ right)
+
+
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Ranges of rows that keep a matrix with ``n_columns`` columns within ``ENTRIES_AT_ONCE``."""
     step = max(1, ENTRIES_AT_ONCE // max(n_columns, 1))

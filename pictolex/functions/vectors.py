@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from pictolex.functions.matrices import row_dots, row_slices, to_matrix, to_vectors, unit_rows
 from pictolex.runtime import batch_udf
@@ -43,8 +43,8 @@ def is_usable(vector: Column | str, dim: int = DIMENSION) -> Column:
 
 
 def count_nonzero(vector: Column | str) -> Column:
-    """How many values are neither null nor zero."""
-    return F.array_size(F.array_compact(F.array_remove(vector, F.lit(0).cast("float"))))
+    """How many values are neither null nor zero; null for a null vector."""
+    return batch_udf(_nonzero_counts, IntegerType())(vector)
 
 
 def norm(vector: Column | str) -> Column:
@@ -127,6 +127,13 @@ def _sizes(vectors: pa.Array) -> np.ndarray:
     return pc.list_value_length(vectors).fill_null(-1).to_numpy()
 
 
+def _nonzero_counts(vectors: pa.Array) -> pa.Array:
+    sizes = _sizes(vectors)
+    nonzero = pc.indices_nonzero(vectors.flatten()).to_numpy().view(np.int64)
+    counts = np.diff(np.searchsorted(nonzero, np.cumsum(sizes.clip(min=0))), prepend=0)
+    return pa.array(counts.astype(np.int32), mask=sizes < 0)
+
+
 def _norms(vectors: pa.Array) -> pa.Array:
     sizes = _sizes(vectors)
     lengths = np.full(len(vectors), np.nan)

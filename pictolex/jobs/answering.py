@@ -13,6 +13,7 @@ from pictolex.operators.answers import Answerer
 from pictolex.operators.inference import embed_images, embed_texts
 from pictolex.operators.pages import latest_pages, page_texts
 from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts
+from pictolex.operators.retrieval import QUESTION
 from pictolex.operators.search import Search
 from pictolex.operators.summaries import Summarizer, extract_summaries
 from pictolex.runtime import materialize
@@ -45,6 +46,16 @@ def search_uploads(
     return UploadSearch(collection.search(embedded, search, probes), failed)
 
 
+def embed_questions(questions: DataFrame, encoder: Encoder, *collections: Collection) -> DataFrame:
+    """The questions with the vectors that the collections' multimodal encoder gives their texts and pictures."""
+    for collection in collections:
+        collection.spec.require_encoder(encoder)
+    kept = [QUESTION, "text", "lang"]
+    with_image = embed_images(questions, kept, encoder, F.col("image")).withColumnRenamed("vector", "image_vector")
+    with_both = embed_texts(with_image, [*kept, "image_vector"], encoder).withColumnRenamed("vector", "text_vector")
+    return materialize(with_both.drop("error"))
+
+
 def write_answers(
     warehouse: Warehouse,
     name: str,

@@ -96,15 +96,17 @@ def tune_projection(pairs: DataFrame, query_dim: int, target_dim: int, epochs: i
 
 def _one_pass(pairs: DataFrame, projection: LinearMap) -> tuple[dict[str, Quality], LinearMap]:
     """The quality of ``projection``, and what one more epoch of training makes of it."""
-    start = projection.matrix
+    start = matrix = projection.matrix
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        totals, matrix, n_trained = np.zeros((len(SPLITS), 3)), start.copy(), 0
+        # Each task gets its own copy of this function, and so carries its own matrix from batch to batch.
+        nonlocal matrix
+        totals, n_trained = np.zeros((len(SPLITS), 3)), 0
         for row, split in enumerate(SPLITS):
             for group in _groups(batch.filter(pc.equal(batch["split"], split))):
                 totals[row] += group.totals(projection)
                 if split == "train":
-                    matrix -= LEARNING_RATE / GROUP_SIZE * group.gradient(matrix)
+                    matrix = matrix - LEARNING_RATE / GROUP_SIZE * group.gradient(matrix)
                     n_trained += len(group.queries)
         return np.append(n_trained * matrix, totals)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pictolex.functions.matrices import to_matrix, to_vectors, unit_rows
+from pictolex.functions.matrices import solve_symmetric, to_matrix, to_vectors, unit_rows
 from pictolex.functions.vectors import DIMENSION
 from pictolex.operators.sums import fold
 from pictolex.runtime import batch_udf
@@ -51,4 +51,4 @@ def fit_alignment(pairs: DataFrame, source: str, target: str, dim: int = DIMENSI
         return np.stack([sources.T @ sources, sources.T @ targets])
 
     spread, agreement = fold(pairs.select(source, target), moments, (2, dim, dim)) + penalty * np.eye(dim)
-    return LinearMap(np.linalg.solve(spread, agreement).T)
+    return LinearMap(solve_symmetric(spread, agreement).T)

@@ -31,11 +31,12 @@ logger = logging.getLogger(__name__)
 
 # Similarities are multiplied by this before the softmax.
 SHARPNESS = 20.0
-STEPS = 4
-# How far the first step turns a typical question vector, in radians.
-FIRST_STEP = 0.15
+STEPS = 3
+# By how much the first step sets out to lower the loss.
+FIRST_STEP = 0.25
 
 _PAIRS_PER_BLOCK = 512
+_FLAT = 1e-18
 
 
 class _Sums(NamedTuple):
@@ -142,22 +143,19 @@ def _question_sums(blocks: DataFrame, adapter: LinearMap) -> DataFrame:
 
 
 def _descent(blocks: DataFrame, adapter: LinearMap) -> tuple[float | None, np.ndarray | None]:
-    """The mean loss, and the way down, scaled so that it moves the question vectors by 1 on average."""
-    dim = len(adapter.matrix)
+    """The mean loss, and the step down that would lower it by 1 if its slope stayed the same."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         sums = _Sums.unpack(batch["vector"])
         mapped = sums.question @ adapter.matrix.T
         adapted = unit_rows(mapped)
-        pull = sums.mean_relevant - sums.weighted_passages / sums.total_weight[:, None]
+        pull = SHARPNESS * (sums.mean_relevant - sums.weighted_passages / sums.total_weight[:, None])
         sideways = (pull - adapted * row_dots(pull, adapted)[:, None]) / row_dots(mapped, adapted)[:, None]
-        matrices = [sideways.T @ sums.question, sums.question.T @ sums.question]
-        return np.concatenate([np.ravel(matrices), [sums.losses(adapted).sum(), len(adapted)]])
+        return np.append(sideways.T @ sums.question, [sums.losses(adapted).sum(), len(adapted)])
 
-    totals = fold(_question_sums(blocks, adapter), summarize, (2 * dim * dim + 2,))
+    totals = fold(_question_sums(blocks, adapter), summarize, (adapter.matrix.size + 2,))
     if not totals[-1]:
         return None, None
-    means = totals[:-1] / totals[-1]
-    downhill, question_spread = means[:-1].reshape(2, dim, dim)
-    movement = np.sqrt(np.sum((downhill @ question_spread) * downhill))
-    return float(means[-1]), downhill / movement if movement > 1e-12 else None
+    downhill, loss = totals[:-2].reshape(adapter.matrix.shape) / totals[-1], float(totals[-2] / totals[-1])
+    steepness = np.sum(downhill * downhill)
+    return loss, downhill / steepness if steepness > _FLAT else None

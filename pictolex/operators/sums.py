@@ -16,7 +16,7 @@ from pictolex.functions.vectors import DIMENSION, is_usable
 from pictolex.runtime import map_batches, schema_of
 
 # Partial results are merged on the executors until no more than this is left to collect.
-MAX_COLLECTED_BYTES = 64 << 20
+MAX_COLLECTED_BYTES = 8 << 20
 _FAN_IN = 32
 
 Summary = Callable[[pa.RecordBatch], np.ndarray]

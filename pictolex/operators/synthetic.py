@@ -23,6 +23,9 @@ from pictolex.runtime import materialize
 # Each split with the bucket, out of 100, below which it ends.
 SPLITS = {"train": 80, "validation": 90, "test": 100}
 
+# The share of negatives that are the very nearest candidate; the next nearest teaches a model just as much.
+NEGATIVE_RECALL = 0.9
+
 QUESTION_TEMPLATE = "What does {title} say about {lead}?"
 QUESTION_PROMPT = "Article: {title}\nPassage: {text}\nA question that this passage answers:"
 
@@ -90,7 +93,7 @@ def training_triples(pairs: DataFrame) -> DataFrame:
     pool = materialize(pool)
     positives = pool.withColumnRenamed("id", "positive_id")
     search = Search(1, query_key=("positive_id",), carry=("text",), same="split", different=("article_id", "text_hash"))
-    negatives = approximate_search(positives, pool, search).select("positive_id", "id", "text", "score")
-    return positives.select("positive_id", "query", F.col("text").alias("positive_text"), "split").join(
-        negatives.toDF("positive_id", "negative_id", "negative_text", "negative_score"), "positive_id", "left"
-    )
+    hits = approximate_search(positives, pool, search, NEGATIVE_RECALL)
+    negatives = hits.select("positive_id", *[F.col(name).alias(f"negative_{name}") for name in ("id", "text", "score")])
+    asked = positives.select("positive_id", "query", F.col("text").alias("positive_text"), "split")
+    return asked.join(negatives, "positive_id", "left")

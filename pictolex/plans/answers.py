@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictolex.jobs.answering import write_answers, write_summaries
+from pictolex.collection.reader import Collection
+from pictolex.collection.spec import Index
+from pictolex.jobs.answering import embed_questions, write_answers, write_summaries
+from pictolex.jobs.articles import ArticleIngest
+from pictolex.jobs.images import ImageIngest
 from pictolex.learning.language_model import bigram_answerer, train_bigrams
-from pictolex.models.base import Model
+from pictolex.models.base import Encoder, Model
+from pictolex.models.encoders import StandInEncoder
 from pictolex.models.generators import ExtractiveGenerator
 from pictolex.operators.answers import Answerer, extractive_answerer, model_answerer
 from pictolex.operators.bm25 import TextIndex
+from pictolex.operators.joins import lookup_join, matching
 from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts, retrieve_contexts
 from pictolex.operators.retrieval import QUESTION
 from pictolex.operators.summaries import Summarizer, extract_summaries
-from pictolex.plans.common import read_tables, report
+from pictolex.plans.common import RUN_TIME, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -45,6 +51,26 @@ def generate_with_language_model(spark: SparkSession, data_dir: str, language_mo
     return _written_answers(spark, data_dir, bigram_answerer(train_bigrams(read_table(spark, data_dir, "passages"))))
 
 
+def answer_from_raw_sources(spark: SparkSession, data_dir: str, encoder: Encoder = StandInEncoder()) -> DataFrame:
+    """The whole system under one encoder: ingest pages and pictures, embed the questions, retrieve and answer.
+
+    Each answer cites the article that it comes from.
+    """
+    revisions, files, stop_words = read_tables(spark, data_dir, "articles", "image_files", "stop_words")
+    warehouse = Warehouse.scratch(spark)
+    text_job, image_job = ArticleIngest(warehouse, encoder), ImageIngest(warehouse, encoder, Index())
+    report("article ingest", text_job.rebuild(revisions, RUN_TIME))
+    report("image ingest", image_job.rebuild(files, RUN_TIME))
+    chunks, pictures = (Collection(warehouse.snapshot(), job.collection) for job in (text_job, image_job))
+
+    questions = embed_questions(read_table(spark, data_dir, "questions"), encoder, chunks, pictures)
+    answerer = extractive_answerer(TextIndex.build(chunks.rows, stop_words), stop_words)
+    report("answering", write_answers(warehouse, "answers", questions, chunks.rows, pictures.rows, answerer))
+    answers = warehouse.read("answers").withColumnRenamed("source_id", "id")
+    cited = lookup_join(answers, matching(chunks.rows.select("id", "article_id", "title"), answers, ["id"]), ["id"])
+    return cited.select(QUESTION, "answer", "article_id", "title", "image_path")
+
+
 def article_summaries(spark: SparkSession, data_dir: str, summarizer: Summarizer = extract_summaries) -> DataFrame:
     """A summary of every article; by default its three most telling sentences."""
     warehouse = Warehouse.scratch(spark)

@@ -11,6 +11,7 @@ from pictolex.collection.reader import Collection
 from pictolex.collection.spec import CollectionSpec, Field, Index
 from pictolex.collection.store import add_rows, create_collection
 from pictolex.collection.upkeep import extend_index, rebuild_index
+from pictolex.functions.dynamic import string_field
 from pictolex.functions.vectors import DIMENSION, Metric, is_usable
 from pictolex.operators.approximate import approximate_search
 from pictolex.operators.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile, recall_curve
@@ -19,7 +20,7 @@ from pictolex.operators.requests import LOGGED_SEARCH, distinct_queries
 from pictolex.operators.retrieval import QUESTION, by_image, by_text, question_search
 from pictolex.operators.search import Search
 from pictolex.operators.sums import mean_directions
-from pictolex.plans.common import job_on_existing_sinks, read_tables, report
+from pictolex.plans.common import job_on_existing_sinks, passage_warehouse, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -67,6 +68,16 @@ def ivf_search_l2(spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROB
     return hits.select(QUESTION, "rank", "id", F.col("score").alias("distance"))
 
 
+def ivf_search_filtered(spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES) -> DataFrame:
+    """Ten passages of good quality for each question, from the probed cells of the text collection's stored index."""
+    warehouse = passage_warehouse(spark, data_dir)
+    with warehouse.transaction() as transaction:
+        report("index", rebuild_index(transaction, "passages", COSINE_CELLS))
+    questions = by_text(read_table(spark, data_dir, "questions"))
+    is_good = string_field("meta", "quality").isin("good", "featured")
+    return Collection(warehouse.snapshot(), "passages").search(questions, question_search(), probes, where=is_good)
+
+
 def ivf_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each probe count finds and scans when the questions search the passages, for choosing one."""
     questions, passages = read_tables(spark, data_dir, "questions", "passages")

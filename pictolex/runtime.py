@@ -22,8 +22,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from pictolex.sources.storage import Location
 
-STARTUP_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,22 +33,23 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# These give way to the cluster's own configuration.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A row with a vector is kilobytes wide, so batches of Spark's usual size would far outgrow the caches.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+# A row with a vector is kilobytes wide. In batches of Spark's usual size, reading such rows takes twice as long.
+BATCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Cluster size, catalogs and storage credentials come from the Spark configuration."""
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for setting, value in DEFAULT_SETTINGS.items():
-        if not configured.contains(setting):
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
+    return with_small_batches((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """The session with each of the ``BATCH_SETTINGS`` that its owner has not set; they change no result."""
+    for setting, value in BATCH_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pictolex.runtime import with_small_batches
+
 SCHEMAS = {
     "image_files": "path string, modification_time timestamp, length bigint, content binary",
     "image_metadata": "path string, processed_at timestamp",
@@ -46,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_files(spark: SparkSession, address: str, name: str) -> DataFrame:
     """Parquet files at any address that have the columns of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(address)
+    return with_small_batches(spark).read.schema(SCHEMAS[name]).parquet(address)
 
 
 def stream_files(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Contexts, prompts, answers, summaries and reranking with replaceable models. All texts are made up."""
 
 import itertools
+import unicodedata
 
 import pytest
 
@@ -12,9 +13,9 @@ from pictolex.operators.prompts import assemble_contexts
 from pictolex.operators.rerank import model_reranker, rerank
 from pictolex.operators.summaries import extract_summaries, model_summarizer
 from pictolex.operators.synthetic import model_writer
-from pictolex.plans import answers
+from pictolex.plans import answers, articles_sql
 from tests.fakes import FunctionModel, shorter_is_better, shout
-from tests.support import frame, tuples, vector
+from tests.support import frame, load_table, run_sql, tuples, vector
 
 
 def test_the_first_passage_over_the_budget_ends_the_context(spark):
@@ -53,6 +54,18 @@ def test_generated_answers_are_short_and_grounded_in_their_context(spark, data_d
         assert set(itertools.pairwise(tokenize(answer))) <= set(itertools.pairwise(tokenize(context)))
 
 
+def test_answers_from_raw_sources_quote_the_article_they_cite(spark, small_data_dir):
+    pages = run_sql(articles_sql.PAGE_TEXTS, small_data_dir).to_pandas().set_index("article_id")
+    result = answers.answer_from_raw_sources(spark, small_data_dir).toArrow().to_pandas()
+    assert sorted(result["question_id"]) == sorted(load_table(small_data_dir, "questions")["question_id"])
+    answered = result.dropna(subset="answer")
+    assert len(answered) > len(result) / 2 and answered["image_path"].notna().all()
+    for row in answered.itertuples():
+        page = pages.loc[row.article_id]
+        assert row.title == page["title"]
+        assert row.answer.split(" ")[0] in unicodedata.normalize("NFC", page["text"]).split(" ")
+
+
 def test_summaries_count_repeated_sentences_once_and_can_come_from_a_model(spark):
     texts = [(1, "Dull. Owl owl owl. ?! Fox. Dull. Fox. Fox."), (2, "Dull boom."), (3, "...")]
     articles = frame(spark, "article_id int, text string", texts)

@@ -1,5 +1,7 @@
 """Approximate searches give true scores, full lists and nearly all of the exact hits."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,19 @@ def test_probing_all_cells_is_exact(spark, small_data_dir, either_strategy):
     assert_same_rows(probed.toArrow(), search.search_images_cosine(spark, small_data_dir).toArrow())
 
 
+def test_a_filtered_search_through_the_stored_index(spark, data_dir):
+    def is_good(meta):
+        try:
+            return json.loads(meta)["quality"] in ("good", "featured")
+        except (KeyError, TypeError, ValueError):
+            return False
+
+    hits = indexes.ivf_search_filtered(spark, data_dir)
+    truth = question_truth(data_dir, "passages", "text_vector")
+    truth.closeness[:, ~load_vectors(data_dir, "passages")[0]["meta"].map(is_good)] = -np.inf
+    assert truth.recall(hits) >= 0.9
+
+
 def test_probing_by_distance(spark, data_dir):
     questions, asked = load_vectors(data_dir, "questions", "image_vector", zeros=True)
     pictures, offered = load_vectors(data_dir, "image_vectors", zeros=True)

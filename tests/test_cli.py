@@ -78,6 +78,9 @@ def test_collection_commands(run, landed, warehouse, tmp_path):
     assert run("reembed --target hashed --alias live")["written"] == warehouse.read("live").count()
     run(f"stream-queries {landed('search_queries')}")
     assert not warehouse.read("query_hits").isEmpty()
+    assert "en" not in run("drop-partition --partition en")["partitions"]
+    unused, files = run("list-unused --keep-versions 1")["unused"], warehouse.read("passages").inputFiles()
+    assert unused and not any(folder.removeprefix("file:") in file for folder in unused for file in files)
 
 
 def test_search_and_answer_commands(run, landed, spark, warehouse, small_data_dir, tmp_path):
@@ -109,6 +112,8 @@ def test_training_commands(run, small_data_dir, tmp_path):
     assert list(Path(exported["folders"]["train"].removeprefix("file:")).glob("*.parquet"))
     assert {row["scorer"] for row in run("train-reranker", "judgments", "questions")["reranker"]} == {"model", "cosine"}
     assert run("train-query-adapter", "judgments", "questions")["query_adapter.progress"]
+    assert run("search --adapter query_adapter", "questions")["hits"] > 0
+    assert run("search-reranked --reranker reranker", "questions", "stop_words")["hits"] > 0
     assert run("tune-encoder", "articles")["question_projection.quality"]
 
     sound = load_files(small_data_dir).query("outcome == 'written'")["content"]

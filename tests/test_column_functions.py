@@ -31,6 +31,7 @@ def test_vector_checks(spark, kind):
     assert evaluate(spark, vectors.is_well_formed("value", 2), values, kind) == well_formed
     assert evaluate(spark, vectors.is_usable("value", 2), values, kind) == usable
     assert evaluate(spark, vectors.norm("value"), values, kind) == norms
+    assert evaluate(spark, vectors.count_nonzero("value"), values, kind) == [2, 1, 0, 1, 0, None, 1, 0, 2, 2, 2]
     assert evaluate(spark, vectors.cosine("value", "value", 2), values, kind) == [1.0 if ok else None for ok in usable]
 
 

@@ -1,5 +1,9 @@
 """Fine-tuning data and the models learned from it, against plain numpy and on held-out pairs."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -126,6 +130,15 @@ def test_the_cross_modal_adapter_is_the_ridge_solution(spark, data_dir):
     np.testing.assert_allclose(result["score_after"], (unit(text @ weights) * image).sum(axis=1), atol=1e-9)
 
 
+def test_solving_does_not_hang_as_the_first_arithmetic_after_a_fork():
+    script = (
+        "import os, numpy; from pictolex.functions.matrices import solve_symmetric\n"
+        "os.wait() if os.fork() else os._exit(0)\n"
+        "solve_symmetric(numpy.eye(512) + 0.001, numpy.eye(512))"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_exported_negatives_are_hard_and_stay_in_their_split(spark, data_dir):
     passages, _ = load_vectors(data_dir, "passages")
     questions = run_sql(training_sql.TEMPLATE_QUESTIONS, data_dir).to_pandas().rename(columns={"positive_id": "id"})

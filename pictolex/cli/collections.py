@@ -25,7 +25,7 @@ from pictolex.collection import clustering, upkeep, writes
 from pictolex.collection.reader import list_collections
 from pictolex.collection.spec import PASSAGES, Index
 from pictolex.jobs import imports
-from pictolex.operators.ivf import DEFAULT_CELLS
+from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.sources.folders import read_numbered_lines
 from pictolex.sources.tables import stream_files
 from pictolex.sources.warehouse import Warehouse

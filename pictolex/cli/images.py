@@ -28,7 +28,7 @@ from pictolex.jobs import corpus
 from pictolex.jobs.images import ImageIngest
 from pictolex.jobs.retry import RETRIES, RETRY_DELAY, with_retries
 from pictolex.operators import image_audit
-from pictolex.operators.ivf import DEFAULT_CELLS
+from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.folders import read_image_folder, stream_image_folder
 from pictolex.sources.warehouse import Counts, Warehouse

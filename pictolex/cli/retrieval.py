@@ -27,14 +27,14 @@ from pictolex.jobs.finetuning import load_tuned_encoder
 from pictolex.jobs.text_index import load_text_index
 from pictolex.learning.linear_map import LinearMap
 from pictolex.learning.reranker import LearnedReranker
-from pictolex.operators import retrieval
-from pictolex.operators.answers import extractive_answerer, model_answerer
-from pictolex.operators.fusion import fuse_by_rank, fuse_by_score
-from pictolex.operators.ivf import DEFAULT_PROBES
-from pictolex.operators.prompts import PROMPT_TEMPLATE
-from pictolex.operators.rerank import cosine_plus_term_share, rerank
-from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, question_search
-from pictolex.operators.summaries import extract_summaries, model_summarizer
+from pictolex.operators.rag import retrieval
+from pictolex.operators.rag.answers import extractive_answerer, model_answerer
+from pictolex.operators.rag.fusion import fuse_by_rank, fuse_by_score
+from pictolex.operators.rag.prompts import PROMPT_TEMPLATE
+from pictolex.operators.rag.rerank import cosine_plus_term_share, rerank
+from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, question_search
+from pictolex.operators.text.summaries import extract_summaries, model_summarizer
+from pictolex.operators.vector.ivf import DEFAULT_PROBES
 from pictolex.sources.tables import stream_files
 from pictolex.sources.warehouse import Warehouse
 from pictolex.streaming.search import answer_queries

@@ -23,10 +23,10 @@ from pictolex.jobs import finetuning
 from pictolex.jobs.text_index import load_text_index
 from pictolex.learning import cross_modal, query_adapter, reranker
 from pictolex.learning.pairs import labelled_pairs
-from pictolex.operators.evaluation import compare_retrievers, known_grades
-from pictolex.operators.pages import latest_pages
-from pictolex.operators.retrieval import hybrid_lists
-from pictolex.operators.synthetic import QuestionWriter, model_writer, template_writer
+from pictolex.operators.rag.evaluation import compare_retrievers, known_grades
+from pictolex.operators.rag.retrieval import hybrid_lists
+from pictolex.operators.rag.synthetic import QuestionWriter, model_writer, template_writer
+from pictolex.operators.text.pages import latest_pages
 from pictolex.sources.folders import read_image_folder
 from pictolex.sources.warehouse import Warehouse
 

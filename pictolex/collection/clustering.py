@@ -14,9 +14,9 @@ from pictolex.collection.store import rewrite, spec_of
 from pictolex.collection.upkeep import add_field
 from pictolex.functions.matrices import to_vectors
 from pictolex.functions.vectors import Metric
-from pictolex.operators.cells import Cells
 from pictolex.operators.joins import lookup_join
-from pictolex.operators.kmeans import train_cells
+from pictolex.operators.vector.cells import Cells
+from pictolex.operators.vector.kmeans import train_cells
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Counts, Transaction
 

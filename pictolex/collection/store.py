@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.collection.spec import DEFAULT_PARTITION, MAX_NAME_LENGTH, MAX_PARTITIONS, CollectionSpec, check_name
-from pictolex.operators.cells import Cells
-from pictolex.operators.kmeans import train_cells
+from pictolex.operators.vector.cells import Cells
+from pictolex.operators.vector.kmeans import train_cells
 from pictolex.runtime import materialize_measured
 from pictolex.sources.warehouse import PARTITION, Snapshot, Transaction
 

@@ -19,7 +19,7 @@ _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav){_NAME_END}.*?(?:</\1\s
 _FIRST_TITLE = rf"(?is)\A(?>(.*?)<title{_NAME_END})[^>]*+>(.*?)</title\s*>"
 _TAG = r"<[^>]*+>?"
 _QUOTED = "\"[^\"]*+\"|'[^']*+'"
-_ENTITY = rf"\A&({'|'.join(NAMED_ENTITIES)}|#0*[0-9]{{1,7}}|#[xX]0*[0-9a-fA-F]{{1,6}});"
+_NUMERIC_ENTITY = r"\A&#(0*[0-9]{1,7}|[xX]0*[0-9a-fA-F]{1,6});"
 
 
 def visible_markup(html: Column | str) -> Column:
@@ -44,7 +44,9 @@ def plain_text(markup: Column | str) -> Column:
 
 def decode_entities(text: Column | str) -> Column:
     """Decode ``NAMED_ENTITIES`` and valid numeric entities once: ``&amp;lt;`` becomes ``&lt;``."""
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    for name, code_point in NAMED_ENTITIES.items():
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(f"&#{code_point};"))
+    return F.array_join(F.transform(F.split(text, "(?=&#)"), _decode_leading_entity), "")
 
 
 def opening_tags(markup: Column | str, name: str) -> Column:
@@ -68,12 +70,8 @@ def _decode_leading_entity(piece: Column) -> Column:
         rest = F.substr(piece, F.instr(piece, ";") + 1)
         return F.when(is_character, F.concat(F.decode(utf32, "UTF-32"), rest)).otherwise(piece)
 
-    return let(let(F.regexp_extract(piece, _ENTITY, 1), _code_point), decoded)
+    return let(let(F.regexp_extract(piece, _NUMERIC_ENTITY, 1), _code_point), decoded)
 
 
-def _code_point(entity: Column) -> Column:
-    code = F.when(entity.rlike("^#[xX]"), F.conv(F.substr(entity, F.lit(3)), 16, 10).cast("int"))
-    code = code.when(entity.startswith("#"), F.substr(entity, F.lit(2)).try_cast("int"))
-    for name, point in NAMED_ENTITIES.items():
-        code = code.when(entity == name, point)
-    return code
+def _code_point(number: Column) -> Column:
+    return F.coalesce(number.try_cast("int"), F.conv(F.substr(number, F.lit(2)), 16, 10).cast("int"))

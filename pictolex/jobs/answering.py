@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pictolex.collection.reader import Collection
 from pictolex.models.base import Encoder
-from pictolex.operators.answers import Answerer
 from pictolex.operators.inference import embed_images, embed_texts
-from pictolex.operators.pages import latest_pages, page_texts
-from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts
-from pictolex.operators.retrieval import QUESTION
-from pictolex.operators.search import Search
-from pictolex.operators.summaries import Summarizer, extract_summaries
+from pictolex.operators.rag.answers import Answerer
+from pictolex.operators.rag.prompts import PROMPT_TEMPLATE, render_prompts
+from pictolex.operators.rag.retrieval import QUESTION
+from pictolex.operators.text.pages import latest_pages, page_texts
+from pictolex.operators.text.summaries import Summarizer, extract_summaries
+from pictolex.operators.vector.search import Search
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Counts, Warehouse
 

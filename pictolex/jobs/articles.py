@@ -13,11 +13,11 @@ from pictolex.collection.store import add_rows, create_collection, quarantine, s
 from pictolex.functions.text import has_token, to_nfc
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder
-from pictolex.operators.chunks import chunk_texts
 from pictolex.operators.inference import embed_texts
 from pictolex.operators.joins import matching
 from pictolex.operators.keys import with_generated_ids
-from pictolex.operators.pages import REVISION_ORDER, latest_pages, page_texts
+from pictolex.operators.text.chunks import chunk_texts
+from pictolex.operators.text.pages import REVISION_ORDER, latest_pages, page_texts
 from pictolex.runtime import materialize_measured
 from pictolex.sources.warehouse import Counts, Transaction, Warehouse
 

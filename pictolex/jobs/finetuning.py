@@ -10,12 +10,12 @@ from pictolex.learning.contrastive import EPOCHS, Tuning, tune_projection
 from pictolex.learning.linear_map import LinearMap
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import ProjectedEncoder
-from pictolex.operators import synthetic
 from pictolex.operators.inference import embed_texts
 from pictolex.operators.joins import lookup_join, matching
-from pictolex.operators.pages import latest_pages
 from pictolex.operators.pictures import embed_files
-from pictolex.operators.synthetic import SPLITS, QuestionWriter, template_writer
+from pictolex.operators.rag import synthetic
+from pictolex.operators.rag.synthetic import SPLITS, QuestionWriter, template_writer
+from pictolex.operators.text.pages import latest_pages
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import PARTITION, Counts, Snapshot, Warehouse
 

@@ -20,10 +20,10 @@ from pictolex.functions.vectors import Metric
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import ThumbnailEncoder
 from pictolex.operators.image_audit import path_states
-from pictolex.operators.ivf import DEFAULT_CELLS
 from pictolex.operators.joins import matching
 from pictolex.operators.keys import with_generated_ids
 from pictolex.operators.pictures import MAX_PATH_LENGTH, embed_files
+from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.runtime import materialize_measured
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.tables import SCHEMAS
@@ -59,6 +59,10 @@ class ImageIngest:
         fields = (Field.vector(self.encoder.dim), Field.string("path", MAX_PATH_LENGTH))
         return CollectionSpec(fields, self.index, natural_key=("path",), encoder=self.encoder.name)
 
+    @property
+    def _rejects(self) -> str:
+        return f"{self.collection}.rejected_files"
+
     def adopt(self, metadata_address: str, vectors_address: str) -> None:
         """Take over sinks that earlier runs left as Parquet files, without copying them."""
         inherited = replace(self.spec, index=Index(self.index.metric), encoder=None)
@@ -97,7 +101,8 @@ class ImageIngest:
             is_due = is_picture_path() & (modified <= run_time) & ~is_current.eqNullSafe(True)
             states = path_states(files, transaction.read(self.metadata), vectors)
             outdated, measured = materialize_measured(
-                states.filter(is_due | modified.isNull()), oldest=F.min(F.unix_micros(modified))
+                self._without_known_rejects(transaction, states.filter(is_due | modified.isNull())),
+                oldest=F.min(F.unix_micros(modified)),
             )
             removed = transaction.remove(self.collection, matching(vectors, outdated, ["path"]))
             # The time condition reaches the scan, which then does not open older files at all.
@@ -129,6 +134,14 @@ class ImageIngest:
         else:
             self.catalog_table.append_missing(log, F.col("processed_at") >= F.least(_instant(copied), F.lit(run_time)))
 
+    def _without_known_rejects(self, transaction: Transaction, states: DataFrame) -> DataFrame:
+        """Leave out the unchanged files that are no pictures; they would be due, and be read, in every run."""
+        if self._rejects not in transaction:
+            return states
+        hopeless = transaction.read(self._rejects).filter(F.col("reason") != "no_vector")
+        unstored = hopeless.select("path", "modification_time", F.lit(0).alias("n_vectors"))
+        return states.join(unstored, unstored.columns, "left_anti")
+
     def _store(self, transaction: Transaction, files: DataFrame, run_time: datetime, taken: DataFrame | None) -> Counts:
         spec = spec_of(transaction, self.collection)
         spec.require_encoder(self.encoder)
@@ -143,7 +156,7 @@ class ImageIngest:
         rejected = examined.filter(~outcome.isin("written", "skipped")).drop("vector")
 
         transaction.log(self.metadata, accepted.select("path", "processed_at"))
-        quarantine(transaction, f"{self.collection}.rejected_files", rejected, ["path", "modification_time", "reason"])
+        quarantine(transaction, self._rejects, rejected, ["path", "modification_time", "reason"])
         lines = [
             {"outcome": name, "n_files": measured[name][0], "n_bytes": measured[name][1] or 0}
             for name in tallies

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pictolex.collection.spec import PASSAGES
 from pictolex.collection.upkeep import compact
 from pictolex.collection.writes import winning_changes
-from pictolex.operators.bm25 import TextIndex, count_terms
 from pictolex.operators.joins import matching
+from pictolex.operators.text.bm25 import TextIndex, count_terms
 from pictolex.sources.warehouse import Counts, Snapshot, Transaction
 
 

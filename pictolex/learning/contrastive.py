@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from pictolex.functions.matrices import row_dots, to_matrix, unit_rows
 from pictolex.learning.linear_map import LinearMap
-from pictolex.operators.sums import fold
-from pictolex.operators.synthetic import SPLITS
+from pictolex.operators.rag.synthetic import SPLITS
+from pictolex.operators.vector.sums import fold
 
 logger = logging.getLogger(__name__)
 

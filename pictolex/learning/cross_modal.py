@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pictolex.functions.vectors import cosine, is_usable
 from pictolex.learning.linear_map import fit_alignment
 from pictolex.operators.joins import lookup_join
-from pictolex.operators.pages import page_images
+from pictolex.operators.rag.synthetic import split_by
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.sums import mean_directions
-from pictolex.operators.synthetic import split_by
+from pictolex.operators.text.pages import page_images
+from pictolex.operators.vector.sums import mean_directions
 from pictolex.runtime import materialize, spread
 from pictolex.sources.warehouse import Warehouse
 

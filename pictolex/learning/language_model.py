@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pictolex.functions.text import collapse_space, has_token, sentences, tokens
 from pictolex.models.generators import BOUNDARY, BigramGenerator
-from pictolex.operators.answers import Answerer, generate
 from pictolex.operators.joins import fetch, lookup_join
-from pictolex.operators.retrieval import QUESTION
+from pictolex.operators.rag.answers import Answerer, generate
+from pictolex.operators.rag.retrieval import QUESTION
 from pictolex.runtime import materialize, spread
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from pictolex.functions.matrices import solve_symmetric, to_matrix, to_vectors, unit_rows
 from pictolex.functions.vectors import DIMENSION
-from pictolex.operators.sums import fold
+from pictolex.operators.vector.sums import fold
 from pictolex.runtime import batch_udf
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.functions.vectors import is_usable
-from pictolex.operators.evaluation import is_relevant, pair_grades
-from pictolex.operators.rerank import pair_up
-from pictolex.operators.retrieval import QUESTION
+from pictolex.operators.rag.evaluation import is_relevant, pair_grades
+from pictolex.operators.rag.rerank import pair_up
+from pictolex.operators.rag.retrieval import QUESTION
 from pictolex.runtime import spread
 
 # One question in this many is kept out of training, so that models are measured on questions they have not seen.

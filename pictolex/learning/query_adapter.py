@@ -22,8 +22,8 @@ from pictolex.functions.vectors import DIMENSION
 from pictolex.learning.linear_map import LinearMap
 from pictolex.learning.pairs import is_held_out
 from pictolex.operators.inference import derive_columns
-from pictolex.operators.retrieval import QUESTION
-from pictolex.operators.sums import fold, sum_vectors
+from pictolex.operators.rag.retrieval import QUESTION
+from pictolex.operators.vector.sums import fold, sum_vectors
 from pictolex.runtime import map_batches, materialize, schema_of
 from pictolex.sources.warehouse import Warehouse
 

@@ -14,7 +14,7 @@ from pictolex.functions.binding import select_once
 from pictolex.functions.text import tokens
 from pictolex.functions.vectors import cosine
 from pictolex.learning.pairs import is_held_out
-from pictolex.operators.retrieval import QUESTION
+from pictolex.operators.rag.retrieval import QUESTION
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Snapshot, Warehouse
 

@@ -11,9 +11,9 @@ from pyspark.sql.types import LongType, StringType
 
 from pictolex.models.base import Model, predict
 from pictolex.models.generators import Answer, AnswerRequest, ExtractiveGenerator, PromptedGenerator
-from pictolex.operators.bm25 import TextIndex, analyze
 from pictolex.operators.inference import derive_columns
-from pictolex.operators.retrieval import QUESTION
+from pictolex.operators.rag.retrieval import QUESTION
+from pictolex.operators.text.bm25 import TextIndex, analyze
 
 Answerer = Callable[[DataFrame, DataFrame], DataFrame]
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.operators.fusion import fuse_by_rank, fuse_by_score, stack
 from pictolex.operators.joins import matching
+from pictolex.operators.rag.fusion import fuse_by_rank, fuse_by_score
+from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, dense_hits
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, dense_hits
-from pictolex.runtime import materialize
+from pictolex.operators.unions import stack
+from pictolex.runtime import concurrently, materialize
 
 RELEVANT_GRADE = 2
 
@@ -87,7 +89,8 @@ def compare_methods(results: Mapping[str, DataFrame], grades: DataFrame, questio
 
 def compare_retrievers(shortlists: Mapping[str, DataFrame], grades: DataFrame, questions: DataFrame) -> DataFrame:
     """``compare_methods`` for a 'dense' and a 'lexical' shortlist and for both ways of fusing them."""
-    lists = {name: materialize(hits) for name, hits in shortlists.items()}
+    searches = [functools.partial(materialize, hits) for hits in shortlists.values()]
+    lists = dict(zip(shortlists, concurrently(questions.sparkSession, *searches)))
     results = {
         "dense": lists["dense"],
         "bm25": lists["lexical"],

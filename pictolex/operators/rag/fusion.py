@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictolex.operators.ranking import tie_level, top_k
+from pictolex.operators.unions import stack
 
 # Damps the lead of the very first ranks in reciprocal rank fusion.
 RANK_OFFSET = 60
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Tables with the same columns below one another, each row marked with its table's name in ``label``."""
-    marked = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
-    return functools.reduce(lambda upper, lower: upper.unionByName(lower), marked)
-
-
 def fuse_by_rank(lists: Mapping[str, DataFrame], query_key: str, k: int, key: str = "id") -> DataFrame:
     """The ``k`` best items per query by the sum of 1 / (60 + rank) over the lists they are in.
 

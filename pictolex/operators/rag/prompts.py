@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictolex.functions.text import collapse_space, fill_template, words
-from pictolex.operators.exact import exact_search
-from pictolex.operators.retrieval import QUESTION, by_text_and_image, question_search
+from pictolex.operators.rag.retrieval import QUESTION, by_text_and_image, question_search
+from pictolex.operators.vector.exact import exact_search
 
 WORD_BUDGET = 200
 PROMPT_TEMPLATE = "Context:\n{context}\nImage: {image}\nQuestion: {question}\nAnswer:"

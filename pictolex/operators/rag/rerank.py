@@ -10,11 +10,11 @@ from pyspark.sql.types import DoubleType
 
 from pictolex.functions.vectors import cosine
 from pictolex.models.base import Model
-from pictolex.operators.bm25 import TextIndex, analyze
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import fetch, lookup_join
+from pictolex.operators.rag.retrieval import QUESTION, SHORTLIST
 from pictolex.operators.ranking import top_k
-from pictolex.operators.retrieval import QUESTION, SHORTLIST
+from pictolex.operators.text.bm25 import TextIndex, analyze
 from pictolex.runtime import materialize
 
 # Adds a ``score`` to ``pair_up`` rows that also have ``first_rank`` and ``term_share``.
@@ -49,7 +49,7 @@ def rerank(
     index: TextIndex | None = None,
 ) -> DataFrame:
     """``(question_id, rank, id, score, first_rank)``: the ``k`` best of each question's full-text shortlist."""
-    terms = materialize(analyze(questions, QUESTION, stop_words))
+    terms = analyze(questions, QUESTION, stop_words)
     hits = (index or TextIndex.build(passages, stop_words)).search(terms, QUESTION, SHORTLIST)
     shortlist = hits.join(terms.groupBy(QUESTION).count(), QUESTION).select(
         QUESTION, "id", F.col("rank").alias("first_rank"), (F.col("n_shared") / F.col("count")).alias("term_share")

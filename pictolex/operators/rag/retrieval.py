@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.functions.vectors import Metric, is_usable, sum_of_directions
-from pictolex.operators.bm25 import TextIndex, analyze
-from pictolex.operators.exact import exact_search
-from pictolex.operators.fusion import fuse_by_rank
 from pictolex.operators.joins import lookup_join, matching
+from pictolex.operators.rag.fusion import fuse_by_rank
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.search import Search
-from pictolex.runtime import materialize
+from pictolex.operators.text.bm25 import TextIndex, analyze
+from pictolex.operators.vector.exact import exact_search
+from pictolex.operators.vector.search import Search
+from pictolex.runtime import concurrently, materialize
 
 QUESTION = "question_id"
 # Hits per question, and hits per list that goes into a fusion or a reranking.
@@ -80,9 +80,12 @@ def article_hits(
 
     ``shown`` has the ``(article_id, path)`` of the pictures on each page.
     """
-    by_passage = dense_hits(questions, passages, SHORTLIST, ["article_id"]).filter(F.col("article_id").isNotNull())
-    by_passage = materialize(by_passage.groupBy(QUESTION, "article_id").agg(F.min("rank").alias("rank")))
-    pictures = materialize(image_hits(questions, images, SHORTLIST).select(QUESTION, "path", "rank"))
+    passage_hits = dense_hits(questions, passages, SHORTLIST, ["article_id"]).filter(F.col("article_id").isNotNull())
+    by_passage, pictures = concurrently(
+        questions.sparkSession,
+        lambda: materialize(passage_hits.groupBy(QUESTION, "article_id").agg(F.min("rank").alias("rank"))),
+        lambda: materialize(image_hits(questions, images, SHORTLIST).select(QUESTION, "path", "rank")),
+    )
     shown = materialize(matching(shown.select("article_id", "path"), pictures, ["path"]).distinct())
 
     # An icon may be on a third of all pages. Of those that have nothing else in their favour only the k lowest

@@ -13,11 +13,11 @@ from pictolex.functions.binding import select_once
 from pictolex.functions.text import fill_template, has_token, lead_sentence, md5_bucket
 from pictolex.functions.vectors import is_usable
 from pictolex.models.base import Model
-from pictolex.operators.approximate import approximate_search
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import lookup_join
-from pictolex.operators.pages import page_images, page_titles
-from pictolex.operators.search import Search
+from pictolex.operators.text.pages import page_images, page_titles
+from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.search import Search
 from pictolex.runtime import materialize
 
 # Each split with the bucket, out of 100, below which it ends.

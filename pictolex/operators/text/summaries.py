@@ -11,10 +11,10 @@ from pyspark.sql.types import StringType
 from pictolex.functions.binding import let
 from pictolex.functions.text import fill_template, has_token, sentences, tokens
 from pictolex.models.base import Model
-from pictolex.operators.bm25 import idf
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.ranking import top_k
+from pictolex.operators.text.bm25 import idf
 from pictolex.runtime import materialize_measured, spread_by
 
 Summarizer = Callable[[DataFrame], DataFrame]

@@ -13,9 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
-from pictolex.operators.scoring import QueryBlock
-from pictolex.operators.search import Search
-from pictolex.operators.tiles import search_tiles
+from pictolex.operators.vector.scoring import QueryBlock
+from pictolex.operators.vector.search import Search
+from pictolex.operators.vector.tiles import search_tiles
 from pictolex.runtime import broadcast_limit, map_batches, materialize, materialize_measured
 
 # Up to this many distinct ``same`` values of the queries are pushed to the corpus scan as a filter.

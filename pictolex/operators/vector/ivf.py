@@ -14,11 +14,11 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from pictolex.functions.binding import is_among
 from pictolex.functions.matrices import row_slices, to_matrix
-from pictolex.operators.cells import MAX_CELLS, Cells
-from pictolex.operators.exact import collect_if_few, exact_search, scan_corpus
-from pictolex.operators.kmeans import seed_cells, train_cells
-from pictolex.operators.search import Search
-from pictolex.operators.tiles import search_tiles
+from pictolex.operators.vector.cells import MAX_CELLS, Cells
+from pictolex.operators.vector.exact import collect_if_few, exact_search, scan_corpus
+from pictolex.operators.vector.kmeans import seed_cells, train_cells
+from pictolex.operators.vector.search import Search
+from pictolex.operators.vector.tiles import search_tiles
 from pictolex.runtime import batch_udf, materialize
 
 DEFAULT_CELLS = 128

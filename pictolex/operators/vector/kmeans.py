@@ -17,9 +17,9 @@ from pyspark.sql.types import BooleanType
 
 from pictolex.functions.matrices import row_dots, sum_by_label, to_matrix, to_vectors, unit_rows
 from pictolex.functions.vectors import DIMENSION, Metric
-from pictolex.operators.cells import MAX_CELLS, SAME_POINT, Cells
-from pictolex.operators.sampling import DRAW, draw_sample, sample_rows
-from pictolex.operators.sums import fold
+from pictolex.operators.vector.cells import MAX_CELLS, SAME_POINT, Cells
+from pictolex.operators.vector.sampling import DRAW, draw_sample, sample_rows
+from pictolex.operators.vector.sums import fold
 from pictolex.runtime import batch_udf
 
 # No process seeds more than this many cells, so none holds more than about 6000 sampled rows.

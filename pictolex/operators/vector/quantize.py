@@ -13,10 +13,10 @@ from pyspark.sql.types import ArrayType, BinaryType, FloatType
 
 from pictolex.functions.matrices import to_matrix, to_vectors
 from pictolex.functions.vectors import DIMENSION, Metric, cosine
-from pictolex.operators.exact import bulk_exact_search, collect_if_few, scan_corpus
 from pictolex.operators.joins import fetch
-from pictolex.operators.search import Search
-from pictolex.operators.sums import fold
+from pictolex.operators.vector.exact import bulk_exact_search, collect_if_few, scan_corpus
+from pictolex.operators.vector.search import Search
+from pictolex.operators.vector.sums import fold
 from pictolex.runtime import batch_udf, materialize
 
 REFINE_RATIO = 4.5

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from pictolex.functions.matrices import row_slices, to_matrix
 from pictolex.operators.ranking import TIE_SCALE
-from pictolex.operators.search import Search
+from pictolex.operators.vector.search import Search
 
 # Below every real closeness, but above the minus infinity that marks a pair as ruled out.
 _LOWEST = np.finfo(float).min

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.operators.scoring import QueryBlock
-from pictolex.operators.search import Search
+from pictolex.operators.vector.scoring import QueryBlock
+from pictolex.operators.vector.search import Search
 from pictolex.runtime import ship_package
 
 # Vector values per side of a tile. The largest tile takes about ten times longer to score than to shuffle.

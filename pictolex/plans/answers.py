@@ -14,12 +14,12 @@ from pictolex.learning.language_model import bigram_answerer, train_bigrams
 from pictolex.models.base import Encoder, Model
 from pictolex.models.encoders import StandInEncoder
 from pictolex.models.generators import ExtractiveGenerator
-from pictolex.operators.answers import Answerer, extractive_answerer, model_answerer
-from pictolex.operators.bm25 import TextIndex
 from pictolex.operators.joins import lookup_join, matching
-from pictolex.operators.prompts import PROMPT_TEMPLATE, render_prompts, retrieve_contexts
-from pictolex.operators.retrieval import QUESTION
-from pictolex.operators.summaries import Summarizer, extract_summaries
+from pictolex.operators.rag.answers import Answerer, extractive_answerer, model_answerer
+from pictolex.operators.rag.prompts import PROMPT_TEMPLATE, render_prompts, retrieve_contexts
+from pictolex.operators.rag.retrieval import QUESTION
+from pictolex.operators.text.bm25 import TextIndex
+from pictolex.operators.text.summaries import Summarizer, extract_summaries
 from pictolex.plans.common import RUN_TIME, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pictolex.jobs.articles import CHUNK_KEY, ArticleIngest
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder
-from pictolex.operators.chunks import chunk_texts, clean_documents
 from pictolex.operators.inference import embed_texts
 from pictolex.operators.joins import lookup_join
-from pictolex.operators.pages import latest_pages, page_images, page_links, page_texts
+from pictolex.operators.text.chunks import chunk_texts, clean_documents
+from pictolex.operators.text.pages import latest_pages, page_images, page_links, page_texts
 from pictolex.plans.common import RUN_TIME, ingested_articles, read_tables, report
 from pictolex.runtime import spread
 from pictolex.sources.tables import read_table

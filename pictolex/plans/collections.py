@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from pictolex.functions import dynamic
 from pictolex.functions.binding import select_once
 from pictolex.functions.vectors import count_nonzero, is_usable, norm
 from pictolex.models.encoders import HashingEncoder
-from pictolex.operators.fusion import stack
-from pictolex.operators.pages import REVISION_ORDER
 from pictolex.operators.ranking import latest
+from pictolex.operators.text.pages import REVISION_ORDER
+from pictolex.operators.unions import stack, union_all
 from pictolex.plans.common import (
     RUN_TIME,
     job_on_existing_sinks,
@@ -140,7 +139,7 @@ def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     collections = list_collections(warehouse.snapshot())
     for collection in collections:
         logger.info("collection: %s", collection.describe())
-    return functools.reduce(lambda upper, lower: upper.union(lower), map(Collection.vector_health, collections))
+    return union_all(collection.vector_health() for collection in collections)
 
 
 def collection_group_by(spark: SparkSession, data_dir: str, max_groups: int = MAX_GROUPS) -> DataFrame:

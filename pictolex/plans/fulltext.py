@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pictolex.jobs.text_index import load_text_index
-from pictolex.operators.bm25 import TextIndex, analyze
-from pictolex.operators.fusion import fuse_by_rank, fuse_by_score
-from pictolex.operators.rerank import Reranker, cosine_plus_term_share, rerank
-from pictolex.operators.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, hybrid_lists, lexical_hits
+from pictolex.operators.rag.fusion import fuse_by_rank, fuse_by_score
+from pictolex.operators.rag.rerank import Reranker, cosine_plus_term_share, rerank
+from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, hybrid_lists, lexical_hits
+from pictolex.operators.text.bm25 import TextIndex, analyze
 from pictolex.plans.common import TEXT_INDEX, indexed_passages, read_tables
 
 

@@ -15,8 +15,8 @@ from pictolex.models.base import Encoder
 from pictolex.models.encoders import CropEncoder, StandInEncoder
 from pictolex.models.pretrained import MultimodalEncoder
 from pictolex.operators import image_audit, pictures
-from pictolex.operators.fusion import stack
-from pictolex.operators.ivf import DEFAULT_CELLS
+from pictolex.operators.unions import stack
+from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.plans.common import RUN_TIME, job_on_existing_sinks, logger, read_tables, report, sink_states
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.tables import read_table, table_address

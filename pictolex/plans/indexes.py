@@ -13,13 +13,13 @@ from pictolex.collection.store import add_rows, create_collection
 from pictolex.collection.upkeep import extend_index, rebuild_index
 from pictolex.functions.dynamic import string_field
 from pictolex.functions.vectors import DIMENSION, Metric, is_usable
-from pictolex.operators.approximate import approximate_search
-from pictolex.operators.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile, recall_curve
-from pictolex.operators.quantize import Quantizer, refined_search
-from pictolex.operators.requests import LOGGED_SEARCH, distinct_queries
-from pictolex.operators.retrieval import QUESTION, by_image, by_text, question_search
-from pictolex.operators.search import Search
-from pictolex.operators.sums import mean_directions
+from pictolex.operators.rag.retrieval import QUESTION, by_image, by_text, question_search
+from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile, recall_curve
+from pictolex.operators.vector.quantize import Quantizer, refined_search
+from pictolex.operators.vector.requests import LOGGED_SEARCH, distinct_queries
+from pictolex.operators.vector.search import Search
+from pictolex.operators.vector.sums import mean_directions
 from pictolex.plans.common import job_on_existing_sinks, passage_warehouse, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse

@@ -12,9 +12,9 @@ from pictolex.learning.query_adapter import train_query_adapter
 from pictolex.learning.reranker import train_reranker
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
-from pictolex.operators import evaluation, synthetic
-from pictolex.operators.pages import latest_pages
-from pictolex.operators.retrieval import QUESTION, dense_hits, hybrid_lists
+from pictolex.operators.rag import evaluation, synthetic
+from pictolex.operators.rag.retrieval import QUESTION, dense_hits, hybrid_lists
+from pictolex.operators.text.pages import latest_pages
 from pictolex.plans.common import read_tables, report
 from pictolex.runtime import concurrently
 from pictolex.sources.tables import read_table

@@ -8,11 +8,11 @@ import pytest
 from pictolex.functions.text import tokenize
 from pictolex.jobs.answering import write_answers
 from pictolex.learning.language_model import train_bigrams
-from pictolex.operators.answers import model_answerer
-from pictolex.operators.prompts import assemble_contexts
-from pictolex.operators.rerank import model_reranker, rerank
-from pictolex.operators.summaries import extract_summaries, model_summarizer
-from pictolex.operators.synthetic import model_writer
+from pictolex.operators.rag.answers import model_answerer
+from pictolex.operators.rag.prompts import assemble_contexts
+from pictolex.operators.rag.rerank import model_reranker, rerank
+from pictolex.operators.rag.synthetic import model_writer
+from pictolex.operators.text.summaries import extract_summaries, model_summarizer
 from pictolex.plans import answers, articles_sql
 from tests.fakes import FunctionModel, shorter_is_better, shout
 from tests.support import frame, load_table, run_sql, tuples, vector

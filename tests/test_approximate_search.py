@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pictolex.operators import approximate
-from pictolex.operators.approximate import approximate_search
-from pictolex.operators.quantize import Quantizer
-from pictolex.operators.search import Search
+from pictolex.operators.vector import approximate
+from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.quantize import Quantizer
+from pictolex.operators.vector.search import Search
 from pictolex.plans import indexes, search
 from tests.brute_force import Truth, clustered_points, cosines, distances, load_vectors, logged_query_truth, unit
 from tests.support import assert_same_rows, frame, tuples

@@ -11,7 +11,7 @@ from pictolex.collection.reader import Collection
 from pictolex.jobs.answering import search_texts
 from pictolex.jobs.articles import CHUNK_KEY, WHOLE_PAGE, ArticleIngest
 from pictolex.models.encoders import HashingEncoder, StandInEncoder
-from pictolex.operators.retrieval import question_search
+from pictolex.operators.rag.retrieval import question_search
 from pictolex.plans import articles, articles_sql, images
 from tests.brute_force import unit
 from tests.fakes import NegatedEncoder

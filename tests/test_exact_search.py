@@ -12,12 +12,12 @@ from hypothesis import strategies as st
 from pictolex.functions import matrices
 from pictolex.functions.vectors import Metric
 from pictolex.models.encoders import ThumbnailEncoder
-from pictolex.operators import tiles
-from pictolex.operators.exact import exact_search, grouped_search
 from pictolex.operators.inference import embed_images
-from pictolex.operators.requests import check_requests
-from pictolex.operators.scoring import QueryBlock
-from pictolex.operators.search import Search
+from pictolex.operators.vector import tiles
+from pictolex.operators.vector.exact import exact_search, grouped_search
+from pictolex.operators.vector.requests import check_requests
+from pictolex.operators.vector.scoring import QueryBlock
+from pictolex.operators.vector.search import Search
 from pictolex.plans import images, search
 from pictolex.sources.tables import read_table
 from tests.brute_force import Truth, clustered_points, cosines, distances

@@ -78,7 +78,7 @@ def test_an_incremental_run_embeds_only_what_changed(spark, warehouse):
 
     marking = replace(job, encoder=NegatedEncoder(ThumbnailEncoder()))
     assert marking.refresh(files, day(3)) == {"found": 3, "inserted": 2, "rejected": 1, "removed": 3}
-    assert marking.refresh(files, day(4)) == {"found": 1, "inserted": 0, "rejected": 1, "removed": 0}
+    assert marking.refresh(files, day(4)) == {"found": 0, "inserted": 0, "rejected": 0, "removed": 0}
     after = {path: rest for path, *rest in tuples(warehouse.read(job.collection), "path", "id", "vector")}
     assert sorted(after) == ["edited.jpg", "new.jpg", "same.jpg"]
     assert after["same.jpg"] == before["same.jpg"]

@@ -9,8 +9,8 @@ from pictolex.collection.spec import CollectionSpec, Field, Index
 from pictolex.collection.store import add_rows, create_collection
 from pictolex.collection.upkeep import extend_index, rebuild_index
 from pictolex.functions.vectors import Metric
-from pictolex.operators.kmeans import seed_cells, train_cells
-from pictolex.operators.search import Search
+from pictolex.operators.vector.kmeans import seed_cells, train_cells
+from pictolex.operators.vector.search import Search
 from pictolex.plans import collections, indexes
 from tests.brute_force import Truth, clustered_points, cosines, load_vectors, unit
 from tests.support import frame, load_table, physical_plan, tuples

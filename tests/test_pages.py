@@ -1,7 +1,7 @@
 """Text, links and pictures of raw pages. All markup here is made up, and much of it broken on purpose."""
 
 from pictolex.functions import html
-from pictolex.operators.pages import latest_pages, page_images, page_links, page_texts
+from pictolex.operators.text.pages import latest_pages, page_images, page_links, page_texts
 from tests.support import day, evaluate, frame, tuples
 
 

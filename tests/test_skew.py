@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pictolex.functions.matrices import to_matrix
-from pictolex.operators import joins, sums
+from pictolex.operators import joins
 from pictolex.operators.keys import with_generated_ids
 from pictolex.operators.ranking import first_rows, top_k
+from pictolex.operators.vector import sums
 from tests.support import frame, physical_plan, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

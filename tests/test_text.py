@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pictolex.functions import text
-from pictolex.operators.chunks import chunk_texts, clean_documents
+from pictolex.operators.text.chunks import chunk_texts, clean_documents
 from tests.support import evaluate, frame, tuples
 
 # Made up for the test: unusual white space, case, marks and scripts.

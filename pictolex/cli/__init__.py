@@ -19,6 +19,7 @@ logger = logging.getLogger("pictolex")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with every command that the modules of this package declare."""
     parser = argparse.ArgumentParser(prog="pictolex", description="Multimodal retrieval jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for module in (images, texts, collections, retrieval, training, tables):

@@ -53,10 +53,12 @@ class Field:
 
     @classmethod
     def vector(cls, dim: int, name: str = "vector") -> Field:
+        """A required field of ``dim`` 32-bit floats."""
         return cls(name, _VECTOR_TYPE, nullable=False, dim=dim)
 
     @classmethod
     def string(cls, name: str, max_length: int) -> Field:
+        """A required text of limited length."""
         return cls(name, "string", nullable=False, max_length=max_length)
 
     def defect(self) -> Column:
@@ -119,6 +121,7 @@ class CollectionSpec:
 
     @property
     def all_fields(self) -> tuple[Field, ...]:
+        """The key, the declared fields and, if allowed, the column of dynamic ones."""
         dynamic = (Field(DYNAMIC_FIELDS, "string"),) if self.dynamic else ()
         return (Field("id", "bigint", nullable=False), *self.fields, *dynamic)
 
@@ -127,6 +130,7 @@ class CollectionSpec:
         return next(field.dim for field in self.fields if field.name == "vector")
 
     def stored_schema(self) -> StructType:
+        """The columns of the collection's files: all fields, and the row's ``cell`` under an inverted file."""
         columns = [f"`{field.name}` {field.type}" for field in self.all_fields]
         return StructType.fromDDL(", ".join([*columns, "cell int"] if self.index.n_cells else columns))
 
@@ -134,6 +138,7 @@ class CollectionSpec:
         return replace(self, fields=(*self.fields, field))
 
     def partition_name(self) -> Column:
+        """The partition that a row belongs in; the default one if its partition key is null."""
         return F.coalesce(F.col(self.partition_key).cast("string"), F.lit(DEFAULT_PARTITION))
 
     def refusal(self) -> Column:

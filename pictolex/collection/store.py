@@ -18,6 +18,7 @@ SPEC_PROPERTY = "collection"
 
 
 def spec_of(snapshot: Snapshot, name: str) -> CollectionSpec:
+    """The definition that a collection was stored with."""
     return CollectionSpec.from_json(snapshot.table(name).properties[SPEC_PROPERTY])
 
 
@@ -87,6 +88,7 @@ def quarantine(transaction: Transaction, name: str, rejected: DataFrame, identit
 
 
 def check_partitions(names: Iterable[str]) -> None:
+    """Refuse a set of partitions with too many names or too long a one."""
     distinct = set(names)
     if len(distinct) > MAX_PARTITIONS:
         raise ValueError(f"a collection may have at most {MAX_PARTITIONS} partitions")

@@ -29,6 +29,7 @@ def json_entries(text: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON object; never null."""
     return json_fields(text).isNotNull()
 
 
@@ -59,10 +60,12 @@ def member(value: Column, path: str) -> Column:
 
 
 def as_string(value: Column) -> Column:
+    """The value if it is a JSON string, else null."""
     return _if_of_kind(value, "STRING", "string")
 
 
 def as_boolean(value: Column) -> Column:
+    """The value if it is true or false, else null."""
     return _if_of_kind(value, "BOOLEAN", "boolean")
 
 
@@ -72,6 +75,7 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
+    """The value if it is a JSON number, else null; digits in a string are none."""
     return _if_of_kind(value, "BIGINT|DECIMAL|DOUBLE", "double")
 
 

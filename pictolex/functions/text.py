@@ -28,6 +28,7 @@ def collapse_space(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether the text is empty or nothing but white space."""
     return ~F.rlike(text, F.lit(_NOT_SPACE))
 
 
@@ -57,6 +58,7 @@ def tokenize(text: str) -> list[str]:
 
 
 def has_token(text: Column | str) -> Column:
+    """Whether the text holds a letter or a number."""
     return F.rlike(text, F.lit(_TOKEN_CHARACTER))
 
 

@@ -5,11 +5,13 @@ Each picture is decoded and embedded once, and both sinks are filled from that o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,11 @@ class NoPicturesError(RuntimeError):
     """The folder holds no picture files, which more likely means a wrong address than an empty encyclopedia."""
 
 
+class _Tally(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class ImageIngest:
     """Where the image job writes, and how it embeds and indexes.
@@ -83,35 +90,19 @@ class ImageIngest:
             transaction.drop(self.collection)
             return self.add(transaction, files, run_time)
 
-        counts = self.warehouse.run_once(f"{self.collection} rebuild {run_time.isoformat()}", work)
-        self.update_catalog(run_time)
-        return counts
+        return self._publish("rebuild", work, run_time)
 
     def refresh(self, files: DataFrame, run_time: datetime, require_pictures: bool = False) -> Counts:
         """The incremental run: embed only new and changed pictures, and remove the vectors of vanished ones."""
         if require_pictures:
             _require_pictures(files)
-        modified = F.col("modification_time")
 
         def work(transaction: Transaction) -> Counts:
-            if self.collection not in transaction:
-                return self.add(transaction, files.filter(modified <= run_time), run_time)
-            vectors = transaction.read(self.collection)
-            is_current = (F.col("n_vectors") > 0) & (F.col("last_processed_at") >= modified)
-            is_due = is_picture_path() & (modified <= run_time) & ~is_current.eqNullSafe(True)
-            states = path_states(files, transaction.read(self.metadata), vectors)
-            outdated, measured = materialize_measured(
-                self._without_known_rejects(transaction, states.filter(is_due | modified.isNull())),
-                oldest=F.min(F.unix_micros(modified)),
-            )
-            removed = transaction.remove(self.collection, matching(vectors, outdated, ["path"]))
-            # The time condition reaches the scan, which then does not open older files at all.
-            due = matching(files.filter(modified >= _instant(measured["oldest"])), outdated, ["path"])
-            return self._store(transaction, due, run_time, taken=vectors) | {"removed": removed.result()}
-
-        counts = self.warehouse.run_once(f"{self.collection} refresh {run_time.isoformat()}", work)
-        self.update_catalog(run_time)
-        return counts
+            if self.collection in transaction:
+                return self._catch_up(transaction, files, run_time)
+            return self.add(transaction, files.filter(F.col("modification_time") <= run_time), run_time)
+
+        return self._publish("refresh", work, run_time)
 
     def add(self, transaction: Transaction, files: DataFrame, run_time: datetime) -> Counts:
         """Add pictures to both sinks, which are created if absent. A path's earlier vectors give way."""
@@ -134,6 +125,26 @@ class ImageIngest:
         else:
             self.catalog_table.append_missing(log, F.col("processed_at") >= F.least(_instant(copied), F.lit(run_time)))
 
+    def _publish(self, kind: str, work: Callable[[Transaction], Counts], run_time: datetime) -> Counts:
+        counts = self.warehouse.run_once(f"{self.collection} {kind} {run_time.isoformat()}", work)
+        self.update_catalog(run_time)
+        return counts
+
+    def _catch_up(self, transaction: Transaction, files: DataFrame, run_time: datetime) -> Counts:
+        vectors, modified = transaction.read(self.collection), F.col("modification_time")
+        is_stored = F.col("n_vectors") > 0
+        is_current = is_stored & (F.col("last_processed_at") >= modified).eqNullSafe(True)
+        is_due = is_picture_path() & (modified <= run_time) & ~is_current
+        states = path_states(files, transaction.read(self.metadata), vectors)
+        outdated, measured = materialize_measured(
+            self._without_known_rejects(transaction, states.filter(is_due | (is_stored & modified.isNull()))),
+            oldest=F.min(F.unix_micros(modified)),
+        )
+        removed = transaction.remove(self.collection, matching(vectors, outdated, ["path"]))
+        # The time condition reaches the scan, which then does not open older files at all.
+        due = matching(files.filter(modified >= _instant(measured["oldest"])), outdated, ["path"])
+        return self._store(transaction, due, run_time, taken=vectors) | {"removed": removed.result()}
+
     def _without_known_rejects(self, transaction: Transaction, states: DataFrame) -> DataFrame:
         """Leave out the unchanged files that are no pictures; they would be due, and be read, in every run."""
         if self._rejects not in transaction:
@@ -145,34 +156,39 @@ class ImageIngest:
     def _store(self, transaction: Transaction, files: DataFrame, run_time: datetime, taken: DataFrame | None) -> Counts:
         spec = spec_of(transaction, self.collection)
         spec.require_encoder(self.encoder)
-        outcome = F.coalesce("reason", F.lit("written"))
-        tallies = {
-            name: F.array(F.count_if(outcome == name), F.sum(F.when(outcome == name, F.col("n_bytes"))))
-            for name in (*OUTCOMES, "no_vector")
-        }
-        examined = embed_files(files, self.encoder).withColumn("processed_at", F.lit(run_time))
-        examined, measured = materialize_measured(examined, **tallies)
-        accepted = examined.filter(outcome == "written")
-        rejected = examined.filter(~outcome.isin("written", "skipped")).drop("vector")
+        examined, tallies = _examine(embed_files(files, self.encoder).withColumn("processed_at", F.lit(run_time)))
+        accepted, n_accepted = examined.filter(F.col("reason").isNull()), tallies["written"].n_files
+        rejected = examined.filter(F.col("reason") != "skipped").drop("vector")
 
         transaction.log(self.metadata, accepted.select("path", "processed_at"))
+        transaction.append(f"{self.metadata}.reports", _report(transaction.spark, tallies, run_time))
         quarantine(transaction, self._rejects, rejected, ["path", "modification_time", "reason"])
-        lines = [
-            {"outcome": name, "n_files": measured[name][0], "n_bytes": measured[name][1] or 0}
-            for name in tallies
-            if name in OUTCOMES or measured[name][0]
-        ]
-        report = transaction.spark.createDataFrame(pa.Table.from_pylist(lines))
-        transaction.append(f"{self.metadata}.reports", report.withColumn("run_time", F.lit(run_time)).coalesce(1))
-
         keyed = with_generated_ids(accepted, spec.natural_key, taken)
-        inserted = add_rows(transaction, self.collection, keyed, n_rows=measured["written"][0]).result()
-        if inserted != measured["written"][0]:
-            raise RuntimeError(f"{inserted} vectors were stored for {measured['written'][0]} pictures")
-        found = measured["n"] - measured["skipped"][0]
+        inserted = add_rows(transaction, self.collection, keyed, n_accepted).result()
+        if inserted != n_accepted:
+            raise RuntimeError(f"{inserted} vectors were stored for {n_accepted} pictures")
+        found = sum(tally.n_files for outcome, tally in tallies.items() if outcome != "skipped")
         return {"found": found, "inserted": inserted, "rejected": found - inserted}
 
 
+def _examine(embedded: DataFrame) -> tuple[DataFrame, dict[str, _Tally]]:
+    """Run the embedding, and in the same pass tally the files and bytes of each outcome."""
+
+    def tally(outcome: str) -> Column:
+        applies = F.coalesce("reason", F.lit("written")) == outcome
+        return F.array(F.count_if(applies), F.zeroifnull(F.sum(F.when(applies, F.col("n_bytes")))))
+
+    aggregates = {outcome: tally(outcome) for outcome in (*OUTCOMES, "no_vector")}
+    examined, measured = materialize_measured(embedded, **aggregates)
+    return examined, {outcome: _Tally(*measured[outcome]) for outcome in aggregates}
+
+
+def _report(spark: SparkSession, tallies: dict[str, _Tally], run_time: datetime) -> DataFrame:
+    listed = {outcome: tally for outcome, tally in tallies.items() if outcome in OUTCOMES or tally.n_files}
+    lines = pa.Table.from_pylist([{"outcome": outcome, **tally._asdict()} for outcome, tally in listed.items()])
+    return spark.createDataFrame(lines).withColumn("run_time", F.lit(run_time)).coalesce(1)
+
+
 def _require_pictures(files: DataFrame) -> None:
     if files.filter(is_picture_path()).isEmpty():
         raise NoPicturesError(f"found no *{PICTURE_SUFFIX} file to ingest")

@@ -51,6 +51,7 @@ def compact_text_index(transaction: Transaction, name: str) -> Counts:
 
 
 def load_text_index(snapshot: Snapshot, name: str) -> TextIndex:
+    """The stored index as it is in this snapshot, ready for searching."""
     differences = snapshot.read(f"{name}.terms")
     summed = differences.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
     totals = snapshot.table(name).properties

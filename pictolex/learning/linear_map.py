@@ -17,6 +17,8 @@ from pictolex.runtime import batch_udf
 
 @dataclass(frozen=True)
 class LinearMap:
+    """A ``matrix`` with one row per output value and one column per input value."""
+
     matrix: np.ndarray
 
     def adapt(self, vectors: np.ndarray) -> np.ndarray:
@@ -32,6 +34,7 @@ class LinearMap:
         return batch_udf(adapt_all, ArrayType(DoubleType()))(vector)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """``(row, values)``, for storing."""
         rows = pa.table({"row": np.arange(len(self.matrix), dtype=np.int32), "values": to_vectors(self.matrix)})
         return spark.createDataFrame(rows).coalesce(1)
 

@@ -22,4 +22,5 @@ def labelled_pairs(judgments: DataFrame, questions: DataFrame, passages: DataFra
 
 
 def is_held_out() -> Column:
+    """Whether a row's question is kept out of training."""
     return F.col(QUESTION) % HOLD_OUT_EVERY == 0

@@ -40,6 +40,7 @@ class LearnedReranker:
         return self.score_features(with_features(pairs))
 
     def score_features(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``score``, strictly between 0 and 1, to rows from ``with_features``."""
         relevant = vector_to_array(F.col("probability"))[1]
         bounded = F.least(F.greatest(relevant, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
         return self.model.transform(pairs).select(*pairs.columns, bounded.alias("score"))

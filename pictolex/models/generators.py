@@ -33,6 +33,8 @@ class AnswerRequest(NamedTuple):
 
 
 class Answer(NamedTuple):
+    """An answer and the passage it rests on; neither if the context gave nothing to answer with."""
+
     text: str | None = None
     source_id: int | None = None
 

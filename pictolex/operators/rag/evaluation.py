@@ -31,6 +31,7 @@ def known_grades(judgments: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def is_relevant() -> Column:
+    """Whether a row's ``grade`` says that the passage answers the question; null if it is unjudged."""
     return F.col("grade") >= RELEVANT_GRADE
 
 

@@ -33,10 +33,12 @@ def question_search(k: int = TOP_K, carry: Sequence[str] = (), **settings: Any)
 
 
 def by_text(questions: DataFrame) -> DataFrame:
+    """The questions as queries whose ``vector`` is that of their text."""
     return questions.withColumnRenamed("text_vector", "vector")
 
 
 def by_image(questions: DataFrame) -> DataFrame:
+    """The questions as queries whose ``vector`` is that of their picture."""
     return questions.withColumnRenamed("image_vector", "vector")
 
 

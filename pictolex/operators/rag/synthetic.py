@@ -40,6 +40,7 @@ def split_by(key: str) -> Column:
 
 
 def template_writer(passages: DataFrame) -> DataFrame:
+    """Ask what the article says about the passage's first sentence."""
     return passages.withColumn("query", fill_template(QUESTION_TEMPLATE, title=F.col("title"), lead=F.col("lead")))
 
 

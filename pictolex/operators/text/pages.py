@@ -33,6 +33,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 
 def page_titles(pages: DataFrame) -> DataFrame:
+    """``(article_id, title)`` of ``latest_pages``, without the cost of extracting their text."""
     return select_once(pages, "article_id", title=html.title("markup"))
 
 

@@ -15,7 +15,7 @@ from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
 from pictolex.operators.vector.scoring import QueryBlock
 from pictolex.operators.vector.search import Search
-from pictolex.operators.vector.tiles import search_tiles
+from pictolex.operators.vector.tiles import Tiling, search_tiles
 from pictolex.runtime import broadcast_limit, map_batches, materialize, materialize_measured
 
 # Up to this many distinct ``same`` values of the queries are pushed to the corpus scan as a filter.
@@ -28,12 +28,12 @@ def exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataF
     Queries within the session's broadcast limit are sent to the corpus, which is then scanned once and never
     shuffled. Beyond the limit both sides are shuffled into tiles.
     """
-    return search.rank(_candidates(search.valid_queries(queries), search.fitting_corpus(corpus), search))
+    return search.rank(_candidates(search.valid_queries(queries), corpus, search))
 
 
 def bulk_exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
     """``exact_search`` for a table of queries that is known to be large: always by tiles."""
-    return search.rank(_tiled_candidates(search.valid_queries(queries), search.fitting_corpus(corpus), search))
+    return search.rank(_tiled_candidates(search.valid_queries(queries), corpus, search))
 
 
 def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group: str, group_size: int) -> DataFrame:
@@ -49,7 +49,7 @@ def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group:
     queries = materialize(search.valid_queries(queries))
     corpus = corpus.filter(F.col(group).isNotNull())
 
-    leaders = _candidates(queries, leading.fitting_corpus(corpus), leading, one_per=group)
+    leaders = _candidates(queries, corpus, leading, one_per=group)
     leaders = first_rows(leaders, 1, [*search.query_key, group], search.best_first())
     chosen = materialize(leading.rank(leaders).select(*search.query_key, F.col("rank").alias("group_rank"), group))
 
@@ -94,10 +94,11 @@ def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per:
         wanted = collected[search.same].unique().to_pylist()
         if len(wanted) <= _MAX_PUSHED_VALUES:
             corpus = corpus.filter(F.col(search.same).isin(wanted))
-    return scan_corpus(collected, corpus, search, one_per)
+    return scan_corpus(collected, search.fitting_corpus(corpus), search, one_per)
 
 
 def _tiled_candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
     queries, asked = materialize_measured(queries.withColumn("cell", F.lit(0)))
-    corpus = corpus.withColumn("cell", F.lit(0))
-    return search_tiles(queries, corpus, search, np.array([asked["n"]]), np.array([corpus.count()]), one_per)
+    # Counting all rows reads no vectors, and the few that do not fit only make the tiles a little smaller.
+    tiling = Tiling.plan(corpus.sparkSession, np.array([asked["n"]]), np.array([corpus.count()]), search.dim)
+    return search_tiles(queries, search.fitting_corpus(corpus).withColumn("cell", F.lit(0)), search, tiling, one_per)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +14,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 from pictolex.functions.binding import is_among
 from pictolex.functions.matrices import row_slices, to_matrix
 from pictolex.operators.vector.cells import MAX_CELLS, Cells
-from pictolex.operators.vector.exact import collect_if_few, exact_search, scan_corpus
+from pictolex.operators.vector.exact import collect_if_few, scan_corpus
 from pictolex.operators.vector.kmeans import seed_cells, train_cells
 from pictolex.operators.vector.search import Search
-from pictolex.operators.vector.tiles import search_tiles
+from pictolex.operators.vector.tiles import Tiling, search_tiles
 from pictolex.runtime import batch_udf, materialize
 
 DEFAULT_CELLS = 128
@@ -89,8 +88,8 @@ class InvertedFile:
     def search_by_tiles(self, routed: DataFrame, search: Search) -> DataFrame:
         """``search_routed`` for any number of queries, which should be cheap to read twice."""
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        corpus = search.fitting_corpus(self.rows, "cell")
-        return search.rank(search_tiles(visits, corpus, search, self.cells.count(visits), self.sizes))
+        tiling = Tiling.plan(routed.sparkSession, self.cells.count(visits), self.sizes, search.dim)
+        return search.rank(search_tiles(visits, search.fitting_corpus(self.rows, "cell"), search, tiling))
 
 
 def cells_for(n_rows: int) -> int:
@@ -108,44 +107,6 @@ def cells_needed(order: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> n
     return 1 + np.count_nonzero(np.cumsum(sizes[order[:, :-1]], axis=1) < reaches[:, None], axis=1)
 
 
-def recall_curve(index: InvertedFile, queries: DataFrame, search: Search, settings: Sequence[int]) -> DataFrame:
-    """For each probe count, the share of the exact hits that it finds and of the corpus that it scans.
-
-    A restricted search returns an exact hit just when it probes the hit's cell, so a single exact search and
-    the place of each hit's cell in its query's visiting order settle all probe counts at once.
-    """
-    spark = queries.sparkSession
-    key = list(search.query_key)
-    routed = index.route(search.valid_queries(queries), max(settings), reach=F.lit(0))
-    visits = materialize(routed.select(*key, F.posexplode("cells").alias("place", "cell")))
-    by_home = index.rows.withColumnRenamed("cell", "home")
-    exact = exact_search(queries, by_home, replace(search, carry=("home",))).withColumnRenamed("home", "cell")
-    sizes = spark.createDataFrame(pa.table({"cell": np.arange(len(index.sizes)), "size": index.sizes}))
-
-    hits = exact.join(visits, [*key, "cell"], "left").select("place", F.lit(True).alias("is_hit"))
-    scans = visits.join(F.broadcast(sizes), "cell").select("place", "size")
-    # One row that counts for nothing keeps every setting in the report when there are no hits.
-    events = hits.unionByName(scans, True).unionByName(spark.range(1), True)
-    within = F.col("place") < F.col("nprobe")
-    totals = (
-        events.withColumn("nprobe", F.explode(F.array(*map(F.lit, settings))))
-        .groupBy("nprobe")
-        .agg(
-            F.count("is_hit").alias("n_exact"),
-            F.count_if(F.col("is_hit") & within).alias("n_found"),
-            F.sum(F.when(within, F.col("size").cast("double"))).alias("n_scanned"),
-            F.count(F.when(F.col("place") == 0, F.col("size"))).alias("n_queries"),
-        )
-    )
-    return totals.select(
-        "nprobe",
-        "n_exact",
-        "n_found",
-        F.try_divide("n_found", "n_exact").alias("recall"),
-        F.try_divide("n_scanned", F.col("n_queries") * float(index.sizes.sum())).alias("scanned_share"),
-    )
-
-
 def _placed(corpus: DataFrame, search: Search, cells: Cells) -> DataFrame:
     rows = search.fitting_corpus(corpus).withColumn("cell", cells.cell_of("vector"))
     return materialize(rows.filter(F.col("cell").isNotNull()))

@@ -52,16 +52,19 @@ class Quantizer:
         return batch_udf(to_codes, BinaryType())(vector)
 
     def decode(self, codes: Column | str) -> Column:
+        """The vector that codes stand for, within half a step of the original in each dimension."""
         def to_floats(values: pa.Array) -> pa.Array:
             return to_vectors(self.to_matrix(values).astype(np.float32))
 
         return batch_udf(to_floats, ArrayType(FloatType()))(codes)
 
     def to_matrix(self, codes: pa.Array) -> np.ndarray:
+        """``decode`` for a batch inside a task."""
         steps = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), len(self.low))
         return self.low + steps * (self.high - self.low) / _STEPS
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """``(dimension, low, high)``, for storing."""
         dimensions = np.arange(len(self.low), dtype=np.int32)
         return spark.createDataFrame(pa.table({"dimension": dimensions, "low": self.low, "high": self.high}))
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.operators.vector.scoring import QueryBlock
@@ -26,54 +27,59 @@ MIN_TILE_ROWS = 512
 MAX_TASKS = 200_000
 
 
-def search_tiles(
-    queries: DataFrame,
-    corpus: DataFrame,
-    search: Search,
-    queries_per_cell: np.ndarray,
-    rows_per_cell: np.ndarray,
-    one_per: str | None = None,
-) -> DataFrame:
-    """The unranked best candidates of every tile. Both tables have a ``cell`` that indexes the two counts."""
-    spark = queries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    largest = MAX_TILE_VALUES // search.dim
-    n_scores = float(queries_per_cell.astype(float) @ rows_per_cell)
-    side = min(largest, max(MIN_TILE_ROWS, math.sqrt(n_scores / (2 * cores))))
-
-    query_blocks = np.ceil(queries_per_cell / side).astype(np.int64)
-    corpus_blocks = np.ceil(rows_per_cell / side).astype(np.int64).clip(min=1)
-    tiles = query_blocks * corpus_blocks
-    grid = pa.table(
-        {
+@dataclass(frozen=True)
+class Tiling:
+    """Into how many blocks each cell's queries and corpus rows are cut, and over how many tasks the tiles go."""
+
+    query_blocks: np.ndarray
+    corpus_blocks: np.ndarray
+    n_tasks: int
+
+    @classmethod
+    def plan(cls, spark: SparkSession, queries_per_cell: np.ndarray, rows_per_cell: np.ndarray, dim: int) -> Tiling:
+        """Tiles as large as a task can hold, or smaller if that would leave cores without one."""
+        cores, largest = spark.sparkContext.defaultParallelism, MAX_TILE_VALUES // dim
+        queries, rows = queries_per_cell.astype(float), rows_per_cell.astype(float)
+        side = min(largest, max(MIN_TILE_ROWS, math.sqrt(queries @ rows / (2 * cores))))
+        query_blocks, corpus_blocks = np.ceil(queries / side), np.ceil(rows / side).clip(min=1)
+        n_shuffled = queries @ corpus_blocks + rows @ query_blocks
+        n_tasks = min(query_blocks @ corpus_blocks, MAX_TASKS, max(cores, math.ceil(n_shuffled / (2 * largest))))
+        return cls(query_blocks.astype(np.int64), corpus_blocks.astype(np.int64), max(1, int(n_tasks)))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row for each cell that has queries; the number of cells is bounded, so this may be broadcast."""
+        tiles = self.query_blocks * self.corpus_blocks
+        columns = {
             "cell": np.arange(len(tiles), dtype=np.int32),
             "_first_tile": np.cumsum(tiles) - tiles,
-            "_query_blocks": query_blocks,
-            "_corpus_blocks": corpus_blocks,
+            "_query_blocks": self.query_blocks,
+            "_corpus_blocks": self.corpus_blocks,
         }
-    )
-    # The grid has one row per cell, and the number of cells is bounded.
-    grid = F.broadcast(spark.createDataFrame(grid).filter(F.col("_query_blocks") > 0))
-    n_shuffled = queries_per_cell.astype(float) @ corpus_blocks + rows_per_cell.astype(float) @ query_blocks
-    n_tasks = int(max(1, min(tiles.sum(), MAX_TASKS, max(cores, math.ceil(n_shuffled / (2 * largest))))))
+        return spark.createDataFrame(pa.table(columns)).filter(F.col("_query_blocks") > 0)
+
+
+def search_tiles(
+    queries: DataFrame, corpus: DataFrame, search: Search, tiling: Tiling, one_per: str | None = None
+) -> DataFrame:
+    """The unranked best candidates of every tile. Both tables have a ``cell`` of the ``tiling``."""
+    grid = F.broadcast(tiling.to_frame(queries.sparkSession))
 
-    def dealt(rows: DataFrame, query_block: Column, corpus_block: Column) -> DataFrame:
+    def dealt(rows: DataFrame, query_block: Column, corpus_block: Column) -> GroupedData:
         placed = rows.join(grid, "cell").select("*", query_block.alias("_row"), corpus_block.alias("_column"))
         tile = F.col("_first_tile") + F.col("_row") * F.col("_corpus_blocks") + F.col("_column")
         # Tiles go to the tasks in turn; hashing so few keys would leave some tasks idle and give others three.
-        task = (tile % n_tasks).cast("int")
+        task = (tile % tiling.n_tasks).cast("int")
         # Naming the columns anew keeps the two sides apart when a table is searched with itself.
         numbered = placed.select(*rows.columns, tile, task).toDF(*rows.columns, "_tile", "_task")
-        return numbered.repartitionById(n_tasks, F.col("_task"))
+        return numbered.repartitionById(tiling.n_tasks, F.col("_task")).groupBy("_task", "_tile")
 
     def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return QueryBlock(search, asking).best_in(offered, one_per=one_per)
 
-    ship_package(spark)
+    ship_package(queries.sparkSession)
     asking = dealt(queries, _own_block(search.query_key, "_query_blocks"), _every_block("_corpus_blocks"))
     offered = dealt(corpus, _every_block("_query_blocks"), _own_block(search.key, "_corpus_blocks"))
-    pairs = asking.groupBy("_task", "_tile").cogroup(offered.groupBy("_task", "_tile"))
-    return pairs.applyInArrow(score_tile, search.candidate_schema(queries.schema, corpus.schema))
+    return asking.cogroup(offered).applyInArrow(score_tile, search.candidate_schema(queries.schema, corpus.schema))
 
 
 def _own_block(key: Sequence[str], n_blocks: str) -> Column:

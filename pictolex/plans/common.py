@@ -82,4 +82,5 @@ def sink_states(job: ImageIngest, snapshot: Snapshot) -> DataFrame:
 
 
 def report(step: str, counts: Counts) -> None:
+    """Log the counts that a job returned."""
     logger.info("%s: %s", step, ", ".join(f"{name} {count}" for name, count in counts.items()))

@@ -15,8 +15,9 @@ from pictolex.functions.dynamic import string_field
 from pictolex.functions.vectors import DIMENSION, Metric, is_usable
 from pictolex.operators.rag.retrieval import QUESTION, by_image, by_text, question_search
 from pictolex.operators.vector.approximate import approximate_search
-from pictolex.operators.vector.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile, recall_curve
+from pictolex.operators.vector.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile
 from pictolex.operators.vector.quantize import Quantizer, refined_search
+from pictolex.operators.vector.recall import recall_curve
 from pictolex.operators.vector.requests import LOGGED_SEARCH, distinct_queries
 from pictolex.operators.vector.search import Search
 from pictolex.operators.vector.sums import mean_directions

@@ -45,6 +45,7 @@ class CatalogTable:
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows as of now, including what other sessions have appended."""
         spark.catalog.refreshTable(self.identifier)
         return spark.table(self.identifier)
 

@@ -6,7 +6,7 @@ from tests.support import day, evaluate, frame, tuples
 
 
 def revisions(spark, *pages):
-    rows = [(n, n, f"https://wiki.example/page/{n}", "en", day(0), day(0), page) for n, page in enumerate(pages)]
+    rows = [(n, n, f"https://site.example/page/{n}", "en", day(0), day(0), page) for n, page in enumerate(pages)]
     return frame(spark, "articles", rows)
 
 
@@ -42,12 +42,12 @@ def test_latest_revision_with_html_wins(spark):
 
 def test_links_are_numbered_and_resolved(spark, either_strategy):
     page = """<A HREF='/page/1#x'><a name="href='no'"><a href=/bare><abbr href="/page/1"><a href="//page/1">
-        <a data-href="/page/1" href = "https://wiki.example/page/0"><a href="?a&amp;b"><a href="/page/1" cut"""
+        <a data-href="/page/1" href = "https://site.example/page/0"><a href="?a&amp;b"><a href="/page/1" cut"""
     fetched = revisions(spark, page, "no links")
     assert tuples(page_links(latest_pages(fetched), fetched), "link_no", "href", "target_article_id") == [
         (0, "/page/1#x", 1),
         (1, "//page/1", None),
-        (2, "https://wiki.example/page/0", 0),
+        (2, "https://site.example/page/0", 0),
         (3, "?a&b", None),
     ]
 

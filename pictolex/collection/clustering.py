@@ -101,7 +101,7 @@ def _cut_into_clusters(placed: DataFrame, sizes: np.ndarray, pieces: np.ndarray)
     offsets = sliced.groupBy("_cell", "_slice").count().select("_cell", "_slice", rows_before.alias("_offset"))
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_cell", "_slice").orderBy("id")) - 1
     number = F.col("_first") + F.floor(position * F.col("_pieces") / F.col("_size"))
-    numbered = lookup_join(sliced, offsets, ["_cell", "_slice"], "inner")
+    numbered = lookup_join(sliced, offsets, ["_cell", "_slice"], "inner", row_key=["id"])
     return numbered.select(*placed.columns, number.cast("int").alias("cluster"))
 
 

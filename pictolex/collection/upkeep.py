@@ -33,7 +33,7 @@ def add_field(transaction: Transaction, name: str, field: Field) -> None:
 def backfill(transaction: Transaction, name: str, values: DataFrame, on: str) -> Counts:
     """Set the other columns of ``values``, which has one row per ``on``, in all rows; null where it has none."""
     rows = transaction.read(name).drop(*[column for column in values.columns if column != on])
-    return {"rewritten": rewrite(transaction, name, lookup_join(rows, values, [on])).result()}
+    return {"rewritten": rewrite(transaction, name, lookup_join(rows, values, [on], row_key=["id"])).result()}
 
 
 def create_partition(transaction: Transaction, name: str, partition: str) -> None:

@@ -43,7 +43,7 @@ def passage_examples(
     passages: DataFrame, pages: DataFrame, encoder: Encoder, writer: QuestionWriter = template_writer
 ) -> DataFrame:
     """``(split, target, query, vector)``: a question written for each passage, and the passage's text embedded."""
-    pairs = synthetic.text_pairs(passages.select("article_id", "text"), pages, writer)
+    pairs = synthetic.text_pairs(passages.select("id", "article_id", "text"), pages, writer)
     keyed = pairs.select(synthetic.split_by("article_id"), F.xxhash64("text").alias("target"), "query", "text")
     return embed_texts(_shuffled(keyed), ["split", "target", "query"], encoder)
 

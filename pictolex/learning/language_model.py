@@ -22,7 +22,8 @@ def train_bigrams(passages: DataFrame) -> DataFrame:
     counts = materialize(_word_pairs(spread(passages.select("text"))).groupBy("word", "following").count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
     probability = (F.col("count") / F.col("total")).alias("probability")
-    return lookup_join(counts, totals, ["word"], "inner").select("word", "following", probability)
+    joined = lookup_join(counts, totals, ["word"], "inner", row_key=["word", "following"])
+    return joined.select("word", "following", probability)
 
 
 def bigram_answerer(bigrams: DataFrame, generator: BigramGenerator = BigramGenerator()) -> Answerer:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, NumericType, StringType, StructField, StructType
 
 from pictolex.functions.binding import is_among
-from pictolex.runtime import broadcast_limit, estimated_bytes, materialize_measured
+from pictolex.runtime import broadcast_limit, estimated_bytes, materialize, materialize_measured
 
 # A key is hot if it has more than one in this many rows; hence there are fewer hot keys than this.
 HOT_KEY_SHARE = 4096
@@ -36,34 +36,38 @@ def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def fetch(hits: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``hits``, which should be cheap to read twice, with the columns of the ``table`` rows that they point to."""
-    return lookup_join(hits, matching(table, hits, on), on, "inner")
+    """``hits``, which should be distinct and cheap to read again, with the columns of the rows that they point to."""
+    return lookup_join(hits, matching(table, hits, on), on, "inner", row_key=hits.columns)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", row_key: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` side with few rows per key.
 
     A lookup side within the broadcast limit is broadcast. Beyond it, the rows of each hot key are dealt over
-    as many salts as their number calls for, and only the lookup rows of those keys are repeated.
+    as many salts as their number calls for, and only the lookup rows of those keys are repeated. That takes a
+    copy of ``rows``, unless they are cheap to read again and ``row_key`` names columns that tell them apart.
     """
     on = list(on)
     lookup, is_small = _sized(lookup)
     if is_small:
         return rows.join(lookup, on, how)
 
-    rows, measured = materialize_measured(rows)
+    if not row_key:
+        # Once materialized, the positions are the same on every attempt, so a retried task deals the same salts.
+        rows, row_key = materialize(rows.withColumn("_position", F.monotonically_increasing_id())), ["_position"]
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot_keys = _hot_keys(rows.select(key_hash), measured["n"])
+    hot_keys = _hot_keys(rows.select(key_hash))
     if hot_keys is None:
-        return rows.join(lookup, on, how)
+        return rows.drop("_position").join(lookup, on, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts", "_position")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # Positions in materialized rows are the same on every attempt, so a retried task deals the same salts.
-    dealt = salted(rows.withColumn("_position", F.monotonically_increasing_id()), F.pmod(F.hash("_position"), salts))
+    dealt = salted(rows, F.pmod(F.xxhash64(*row_key), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -77,8 +81,9 @@ def _worth_pushing(table: DataFrame, keys: DataFrame) -> list | None:
     return listed if len(listed) <= MAX_PUSHED_KEYS else None
 
 
-def _hot_keys(hashes: DataFrame, n_rows: int) -> DataFrame | None:
+def _hot_keys(hashes: DataFrame) -> DataFrame | None:
     """The fewer than ``HOT_KEY_SHARE`` keys that need several ``_salts``, or None if none does."""
+    n_rows = hashes.count()
     per_salt = max(n_rows // HOT_KEY_SHARE, MIN_ROWS_PER_SALT)
     if n_rows <= per_salt:
         return None

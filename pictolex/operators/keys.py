@@ -45,13 +45,15 @@ def with_generated_ids(
 def flag_taken_keys(rows: DataFrame, key: str, order: Sequence[str], stored: DataFrame) -> DataFrame:
     """Set ``reason`` to 'duplicate_key' where it is null and the key is stored or claimed by an earlier row.
 
-    Only rows without a reason claim a key, and the ``order`` columns must tell them apart.
+    Only rows without a reason claim a key, and the ``order`` columns must tell them apart. ``rows`` should
+    be cheap to read again.
     """
     place = F.struct(*order)
     claims = rows.filter(F.col("reason").isNull()).groupBy(key).agg(F.min(place).alias("_first"))
     granted = claims.join(matching(stored.select(key), rows, [key]), key, "left_anti")
     refusal = F.when(~place.eqNullSafe(F.col("_first")), "duplicate_key")
-    return lookup_join(rows, granted, [key]).withColumn("reason", F.coalesce("reason", refusal)).drop("_first")
+    judged = lookup_join(rows, granted, [key], row_key=order)
+    return judged.withColumn("reason", F.coalesce("reason", refusal)).drop("_first")
 
 
 def latest_unseen(rows: DataFrame, key: str, order: Sequence[str], ledger: DataFrame | None) -> DataFrame:

@@ -16,7 +16,7 @@ from pictolex.models.base import Model
 from pictolex.operators.inference import apply_model
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.text.pages import page_images, page_titles
-from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.approximate import approximate_self_search
 from pictolex.operators.vector.search import Search
 from pictolex.runtime import materialize
 
@@ -59,7 +59,7 @@ def text_pairs(passages: DataFrame, pages: DataFrame, writer: QuestionWriter = t
     """The passages whose article has a title and whose first sentence has a word, each with a ``query``."""
     titles = page_titles(pages).filter(F.col("title") != "")
     led = select_once(passages, "*", lead=lead_sentence("text")).filter(has_token("lead"))
-    return writer(lookup_join(led, titles, ["article_id"], "inner"))
+    return writer(lookup_join(led, titles, ["article_id"], "inner", row_key=["id"]))
 
 
 def caption_pairs(pages: DataFrame, images: DataFrame) -> DataFrame:
@@ -92,9 +92,8 @@ def training_triples(pairs: DataFrame) -> DataFrame:
         "id", "query", "text", "vector", "article_id", split_by("article_id"), F.xxhash64("text").alias("text_hash")
     )
     pool = materialize(pool)
-    positives = pool.withColumnRenamed("id", "positive_id")
     search = Search(1, query_key=("positive_id",), carry=("text",), same="split", different=("article_id", "text_hash"))
-    hits = approximate_search(positives, pool, search, NEGATIVE_RECALL)
+    hits = approximate_self_search(pool, search, NEGATIVE_RECALL)
     negatives = hits.select("positive_id", *[F.col(name).alias(f"negative_{name}") for name in ("id", "text", "score")])
-    asked = positives.select("positive_id", "query", F.col("text").alias("positive_text"), "split")
+    asked = pool.select(F.col("id").alias("positive_id"), "query", F.col("text").alias("positive_text"), "split")
     return asked.join(negatives, "positive_id", "left")

@@ -14,7 +14,7 @@ from pictolex.collection.upkeep import extend_index, rebuild_index
 from pictolex.functions.dynamic import string_field
 from pictolex.functions.vectors import DIMENSION, Metric, is_usable
 from pictolex.operators.rag.retrieval import QUESTION, by_image, by_text, question_search
-from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.approximate import approximate_search, approximate_self_search
 from pictolex.operators.vector.ivf import DEFAULT_CELLS, DEFAULT_PROBES, InvertedFile
 from pictolex.operators.vector.quantize import Quantizer, refined_search
 from pictolex.operators.vector.recall import recall_curve
@@ -109,7 +109,7 @@ def related_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar pictures under other paths for every stored picture."""
     images = read_table(spark, data_dir, "image_vectors")
     search = Search(5, query_key=("id",), key=("neighbor_id",), different=("path",))
-    return approximate_search(images, images.withColumnRenamed("id", "neighbor_id"), search)
+    return approximate_self_search(images.withColumnRenamed("id", "neighbor_id"), search)
 
 
 def article_illustrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job is many small plans, and a stream repeats them: keep their generated code, in one class loader.
+    # A job is many small plans, and a stream repeats them: keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # A row with a vector is kilobytes wide. In batches of Spark's usual size, reading such rows takes twice as long.

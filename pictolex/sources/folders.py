@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from pictolex.runtime import materialize
 from pictolex.sources.storage import Location
 from pictolex.sources.tables import landing_options
 
+logger = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -52,7 +56,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
         .select("file_name", "split", (lines_so_far - F.col("last")).alias("offset"))
     )
-    numbered = lookup_join(lines, offsets, ["file_name", "split"], "inner")
+    numbered = lookup_join(lines, offsets, ["file_name", "split"], "inner", row_key=["position"])
     return numbered.select("file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line")
 
 
@@ -66,5 +70,8 @@ def _as_listing(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _relative(address: Column, spark: SparkSession, folder: str) -> Column:
-    root = Location(spark, folder).address.rstrip("/")
+    location = Location(spark, folder)
+    if location.hides_accented_names():
+        logger.warning("files with non-ASCII names in %s are left out; start Spark with LANG=C.UTF-8", folder)
+    root = location.address.rstrip("/")
     return F.substr(F.regexp_replace(address, "^file:/+", "file:/"), F.lit(len(root) + 2))

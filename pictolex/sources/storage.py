@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def hides_accented_names(self) -> bool:
+        """Whether listings silently skip non-ASCII names, as a JVM without a UTF-8 locale does on a mounted disk."""
+        return self.address.startswith("file:") and self._spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
     def folder_names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isDirectory()]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pictolex.operators.vector import approximate
-from pictolex.operators.vector.approximate import approximate_search
+from pictolex.operators.vector.approximate import approximate_search, approximate_self_search
 from pictolex.operators.vector.quantize import Quantizer
 from pictolex.operators.vector.search import Search
 from pictolex.plans import indexes, search
@@ -114,7 +114,6 @@ def test_a_self_search_in_which_a_third_of_the_rows_are_copies(spark, monkeypatc
     vectors[:500] = vectors[0]
     owners[: 500 if copies_share_an_owner else 0] = -1
     rows = frame(spark, "id int, owner int, vector array<float>", list(zip(range(1500), owners, vectors.tolist())))
-    wanted = Search(3, dim=DIM, different=("owner",))
-    hits = approximate_search(rows.withColumnRenamed("id", "query_id"), rows, wanted)
+    hits = approximate_self_search(rows, Search(3, dim=DIM, different=("owner",)))
     closeness = np.where(owners[:, None] != owners, cosines(vectors, vectors), -np.inf)
     assert Truth(range(1500), range(1500), closeness, 3).recall(hits) >= 0.9

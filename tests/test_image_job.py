@@ -17,6 +17,7 @@ from pictolex.plans import images
 from pictolex.plans.common import RUN_TIME
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.folders import read_image_folder
+from pictolex.sources.storage import Location
 from tests.fakes import NegatedEncoder
 from tests.pictures import listing, load_files, picture, write_files
 from tests.support import day, frame, load_table, tuples
@@ -131,6 +132,14 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     assert tuples(files) == sorted((path, day(5), len(content), content) for path, content in contents.items())
 
 
+def test_a_locale_that_hides_accented_names_is_warned_of(spark, tmp_path, monkeypatch, caplog):
+    read_image_folder(spark, str(tmp_path))
+    assert "LANG=C.UTF-8" not in caplog.text
+    monkeypatch.setattr(Location, "hides_accented_names", lambda _: True)
+    read_image_folder(spark, str(tmp_path))
+    assert "LANG=C.UTF-8" in caplog.text
+
+
 def test_runs_are_compared_with_the_one_just_before(spark):
     runs = {day(1): "aab", day(1.5): "bc", day(4): "ac", day(5): "d"}
     log = frame(spark, "image_metadata", [(path, time) for time, paths in runs.items() for path in paths])

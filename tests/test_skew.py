@@ -22,11 +22,12 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed, how, monkeypatch):
+@pytest.mark.parametrize("row_key", [(), ("id",)])
+def test_a_hot_key_is_dealt_over_tasks_without_changing_the_join(spark, skewed, how, row_key, monkeypatch):
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 50)
     lookup = spark.range(0, 5000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with settings(spark, NO_BROADCAST):
-        joined = joins.lookup_join(skewed, lookup, ["key"], how)
+        joined = joins.lookup_join(skewed, lookup, ["key"], how, row_key)
         assert tuples(joined) == tuples(skewed.join(lookup, "key", how))
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 

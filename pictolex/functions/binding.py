@@ -6,7 +6,7 @@ expression over a page or a JSON parse multiplies the work.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def is_among(column: str, values: Collection[int] | Collection[str]) -> Column:
     """``isin`` for thousands of integers or strings, which would take a call into the JVM for each."""
     literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}" for value in values]
     return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
+def pick(numbers: Iterable[int], position: str) -> Column:
+    """The one of thousands of ``numbers`` at a row's ``position``, from 0; they enter the plan as one constant."""
+    return F.split(F.lit(",".join(map(str, numbers)) or "0"), ",").cast("array<bigint>")[F.col(position)]

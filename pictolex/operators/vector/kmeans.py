@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from pictolex.functions.binding import pick
 from pictolex.functions.matrices import row_dots, sum_by_label, to_matrix, to_vectors, unit_rows
 from pictolex.functions.vectors import DIMENSION, Metric
 from pictolex.operators.vector.cells import MAX_CELLS, SAME_POINT, Cells
@@ -95,7 +96,7 @@ def _subdivide(coarse: Cells, quotas: np.ndarray, sample: DataFrame) -> Cells:
         return pa.table({"centroid": to_vectors(fine.centroids)})
 
     placed = sample.select("vector", DRAW, coarse.cell_of("vector").alias("cell")).filter(F.col("cell").isNotNull())
-    parts = placed.withColumn("part", F.pmod(DRAW, F.lit(n_parts)[F.col("cell")])).groupBy("cell", "part")
+    parts = placed.withColumn("part", F.pmod(DRAW, pick(n_parts, "cell"))).groupBy("cell", "part")
     centroids = to_matrix(parts.applyInArrow(split, "centroid array<double>").toArrow()["centroid"])
     # Tasks that share a cell full of copies all find their centroid.
     _, firsts = np.unique(centroids.astype(np.float32), axis=0, return_index=True)

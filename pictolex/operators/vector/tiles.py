@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from pictolex.functions.binding import pick
 from pictolex.operators.vector.scoring import QueryBlock
 from pictolex.operators.vector.search import Search
 from pictolex.runtime import ship_package
@@ -46,45 +47,43 @@ class Tiling:
         n_tasks = min(query_blocks @ corpus_blocks, MAX_TASKS, max(cores, math.ceil(n_shuffled / (2 * largest))))
         return cls(query_blocks.astype(np.int64), corpus_blocks.astype(np.int64), max(1, int(n_tasks)))
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row for each cell that has queries; the number of cells is bounded, so this may be broadcast."""
+    def deal_queries(self, queries: DataFrame, key: Sequence[str]) -> GroupedData:
+        """The queries by tile: each goes with its own block to every corpus block of its cell."""
+        return self._deal(queries, _own_block(key, self.query_blocks), _every_block(self.corpus_blocks))
+
+    def deal_corpus(self, corpus: DataFrame, key: Sequence[str]) -> GroupedData:
+        """The corpus rows by tile: each goes with its own block to every query block of its cell, if it has any."""
+        return self._deal(corpus, _every_block(self.query_blocks), _own_block(key, self.corpus_blocks))
+
+    def _deal(self, rows: DataFrame, query_block: Column, corpus_block: Column) -> GroupedData:
+        placed = rows.select("*", query_block.alias("_row"), corpus_block.alias("_column"))
         tiles = self.query_blocks * self.corpus_blocks
-        columns = {
-            "cell": np.arange(len(tiles), dtype=np.int32),
-            "_first_tile": np.cumsum(tiles) - tiles,
-            "_query_blocks": self.query_blocks,
-            "_corpus_blocks": self.corpus_blocks,
-        }
-        return spark.createDataFrame(pa.table(columns)).filter(F.col("_query_blocks") > 0)
+        within_cell = F.col("_row") * pick(self.corpus_blocks, "cell") + F.col("_column")
+        tile = pick(np.cumsum(tiles) - tiles, "cell") + within_cell
+        # Naming the columns anew keeps the two sides apart when a table is searched with itself.
+        numbered = placed.select(*rows.columns, tile).toDF(*rows.columns, "_tile")
+        # Tiles go to the tasks in turn; hashing so few keys would leave some tasks idle and give others three.
+        assigned = numbered.withColumn("_task", (F.col("_tile") % self.n_tasks).cast("int"))
+        return assigned.repartitionById(self.n_tasks, F.col("_task")).groupBy("_task", "_tile")
 
 
 def search_tiles(
     queries: DataFrame, corpus: DataFrame, search: Search, tiling: Tiling, one_per: str | None = None
 ) -> DataFrame:
     """The unranked best candidates of every tile. Both tables have a ``cell`` of the ``tiling``."""
-    grid = F.broadcast(tiling.to_frame(queries.sparkSession))
-
-    def dealt(rows: DataFrame, query_block: Column, corpus_block: Column) -> GroupedData:
-        placed = rows.join(grid, "cell").select("*", query_block.alias("_row"), corpus_block.alias("_column"))
-        tile = F.col("_first_tile") + F.col("_row") * F.col("_corpus_blocks") + F.col("_column")
-        # Tiles go to the tasks in turn; hashing so few keys would leave some tasks idle and give others three.
-        task = (tile % tiling.n_tasks).cast("int")
-        # Naming the columns anew keeps the two sides apart when a table is searched with itself.
-        numbered = placed.select(*rows.columns, tile, task).toDF(*rows.columns, "_tile", "_task")
-        return numbered.repartitionById(tiling.n_tasks, F.col("_task")).groupBy("_task", "_tile")
 
     def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return QueryBlock(search, asking).best_in(offered, one_per=one_per)
 
     ship_package(queries.sparkSession)
-    asking = dealt(queries, _own_block(search.query_key, "_query_blocks"), _every_block("_corpus_blocks"))
-    offered = dealt(corpus, _every_block("_query_blocks"), _own_block(search.key, "_corpus_blocks"))
-    return asking.cogroup(offered).applyInArrow(score_tile, search.candidate_schema(queries.schema, corpus.schema))
+    tiles = tiling.deal_queries(queries, search.query_key).cogroup(tiling.deal_corpus(corpus, search.key))
+    return tiles.applyInArrow(score_tile, search.candidate_schema(queries.schema, corpus.schema))
 
 
-def _own_block(key: Sequence[str], n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64(*key), n_blocks)
+def _own_block(key: Sequence[str], blocks_per_cell: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64(*key), pick(blocks_per_cell, "cell"))
 
 
-def _every_block(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n_blocks) - 1))
+def _every_block(blocks_per_cell: np.ndarray) -> Column:
+    n_blocks = pick(blocks_per_cell, "cell")
+    return F.explode(F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)))

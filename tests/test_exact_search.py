@@ -78,6 +78,7 @@ def test_hits_are_the_same_by_broadcast_and_by_tiles(spark, points, metric, eith
     monkeypatch.setattr(tiles, "MAX_TILE_VALUES", 16 * DIM)
     hits = exact_search(*tables(spark, *points), Search(None, metric, DIM))
     assert ("FlatMapCoGroupsInArrow" in physical_plan(hits)) == (either_strategy == "shuffle")
+    assert "Join" not in physical_plan(hits) and "Cartesian" not in physical_plan(hits)
     closeness = cosines(*points) if metric is Metric.COSINE else -distances(*points)
     truth = Truth(np.arange(40), np.arange(300), closeness, np.arange(40) % 13 - 1)
     assert tuples(hits, "query_id", "rank", "id") == truth.exact_hits()

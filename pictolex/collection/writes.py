@@ -76,6 +76,12 @@ def apply_changes(transaction: Transaction, name: str, changes: DataFrame) -> Co
     return _merge(transaction, name, winning_changes(transaction, name, spec_of(transaction, name), changes))
 
 
+def append_changes(transaction: Transaction, name: str, changes: DataFrame) -> Counts:
+    """``apply_changes`` without reading the collection, and so without telling added rows from replaced ones."""
+    winners = winning_changes(transaction, name, spec_of(transaction, name), changes)
+    return {"written": _store_winners(transaction, name, winners).result()}
+
+
 def winning_changes(transaction: Transaction, name: str, spec: CollectionSpec, changes: DataFrame) -> DataFrame:
     """The changes that ``name`` has yet to apply, one per id. They are entered in its ledger ``<name>.changes``."""
     op = F.col("op")
@@ -105,10 +111,14 @@ def reject_rows(transaction: Transaction, name: str, checked: DataFrame) -> Futu
     return quarantine(transaction, f"{name}.rejected_rows", rejected, ["reason", "record"])
 
 
+def _store_winners(transaction: Transaction, name: str, winners: DataFrame) -> Future[int]:
+    transaction.remove(name, winners)
+    return add_rows(transaction, name, winners.filter(F.col("op") != "delete"))
+
+
 def _merge(transaction: Transaction, name: str, winners: DataFrame) -> Counts:
     is_delete = F.col("op") == "delete"
     outdated = matching(transaction.read(name).select("id"), winners, ["id"]).join(winners.select("id", "op"), "id")
-    transaction.remove(name, winners)
-    written = add_rows(transaction, name, winners.filter(~is_delete))
+    written = _store_winners(transaction, name, winners)
     replaced, deleted = outdated.agg(F.count_if(~is_delete), F.count_if(is_delete)).first()
     return {"added": written.result() - replaced, "replaced": replaced, "deleted": deleted}

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pictolex.collection.writes import apply_changes
+from pictolex.collection.writes import append_changes
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.jobs.images import ImageIngest
 from pictolex.jobs.text_index import update_text_index
@@ -40,7 +40,7 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse, collection: str, pro
     """Apply inserts, upserts and deletes to a collection; the last write wins in whatever order they arrive."""
 
     def work(transaction: Transaction, batch: DataFrame) -> Counts:
-        return apply_changes(transaction, collection, batch)
+        return append_changes(transaction, collection, batch)
 
     return publish_batches(changes, warehouse, progress, work)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,28 +18,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.llm.core.batches import Tokens, Words, count_per_text, hash_strings, lists_per_text, text_udf
+from pictolex.llm.core.batches import (
+    Tokens,
+    Words,
+    count_per_text,
+    hash_strings,
+    lists_per_text,
+    ngrams,
+    struct_array,
+    text_udf,
+)
 from pictolex.llm.core.counting import count_tokens
 from pictolex.llm.core.documents import texts_of
 from pictolex.llm.core.examples import sample_labels
 from pictolex.llm.filters.ordinal import Examples, fit_cumulative_link
 from pictolex.runtime import materialize, materialize_measured
 
-STEM_LETTERS = 5
-STEM_SALT = 0x5DEECE66D
+# A word's beginnings of these lengths stand in for its stem, in any language.
+STEM_LETTERS = (3, 5, 7)
+# A feature's value grows with its count per this many words. A text counts as that much longer than it is, so that
+# one word in a very short text does not outweigh everything.
+PASSAGE_WORDS = 100
+SHINGLE_WORDS = 5
 
 
-def word_features(texts: pa.Array) -> Iterator[Tokens]:
-    """Hashes of each text's distinct words, then of their distinct beginnings, which stand in for stems."""
+class Features(NamedTuple):
+    """For each distinct feature of each text: the number of the text, the feature's hash or column, and its value."""
+
+    owners: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
+
+
+def word_features(texts: pa.Array) -> Features:
+    """The words and stems of ``texts``, each valued at log(1 + its density)."""
     words = Words.normalized(texts)
     encoded = words.values.dictionary_encode()
-    owners, codes, _ = count_per_text(encoded.indices.to_numpy(), words.owners)
-    yield Tokens(hash_strings(encoded.dictionary)[codes], owners)
-
-    is_inflected = pc.utf8_length(encoded.dictionary).to_numpy()[codes] > STEM_LETTERS
-    stems = pc.utf8_slice_codeunits(encoded.dictionary, 0, STEM_LETTERS).dictionary_encode()
-    owners, codes, _ = count_per_text(stems.indices.to_numpy()[codes[is_inflected]], owners[is_inflected])
-    yield Tokens(hash_strings(stems.dictionary)[codes] ^ STEM_SALT, owners)
+    passages = 1 + np.bincount(words.owners, minlength=len(texts)) / PASSAGE_WORDS
+    parts = []
+    for letters in (None, *STEM_LETTERS):
+        stems = pc.utf8_slice_codeunits(encoded.dictionary, 0, letters).dictionary_encode()
+        owners, codes, counts = count_per_text(stems.indices.take(encoded.indices).to_numpy(), words.owners)
+        parts.append((owners, hash_strings(stems.dictionary)[codes] ^ (letters or 0), np.log1p(counts / passages[owners])))
+    return Features(*map(np.concatenate, zip(*parts)))
 
 
 @dataclass(frozen=True)
@@ -57,26 +79,25 @@ class SeverityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         max_features: int = 1024,
-        penalty: float = 0.1,
+        penalty: float = 0.01,
     ) -> SeverityModel:
         """Learn from at most ``max_examples`` of the documents to which ``labels`` gives an integer ``grade``.
 
-        Null grades and ids are ignored. If the examples have just one grade, every text gets it; if there are none,
-        every text gets grade 0.
+        Null grades and ids are ignored, and copies and near copies count once. If the examples have just one grade,
+        every text gets it; if there are none, every text gets grade 0.
         """
-        examples = texts_of(docs).join(sample_labels(labels, F.col("grade"), max_examples), "doc_id")
-        examples = materialize(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+        labelled = texts_of(docs).join(sample_labels(labels, F.col("grade"), max_examples), "doc_id")
+        examples = _without_copies(labelled)
         sizes = dict(sorted(examples.groupBy("label").count().collect()))
         if len(sizes) < 2:
             return cls(np.zeros(0, np.int64), np.zeros(0), (), tuple(sizes) or (0,))
 
         features = _telling_features(examples, sizes, max_features)
-        present = text_udf(functools.partial(_columns_present, features), "array<int>")
-        table = examples.select("doc_id", "label", present("text").alias("columns")).toArrow().sort_by("doc_id")
-        lists = table["columns"].combine_chunks()
-        rows, columns = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-        ranks = np.searchsorted(list(sizes), table["label"].to_numpy())
-        matrix = Examples(rows, columns, np.ones(len(rows)), ranks, len(features))
+        row = text_udf(functools.partial(_sparse_rows, features), "array<struct<column: smallint, value: float>>")
+        table = examples.select("doc_id", "label", row("text").alias("row")).toArrow().sort_by("doc_id")
+        rows, ranks = table["row"].combine_chunks(), np.searchsorted(list(sizes), table["label"].to_numpy())
+        columns, values = (field.to_numpy() for field in rows.flatten().flatten())
+        matrix = Examples(pc.list_parent_indices(rows).to_numpy(), columns, values, ranks, len(features))
         weights, thresholds = fit_cumulative_link(matrix, penalty)
         return cls(features, weights, tuple(thresholds.tolist()), tuple(sizes))
 
@@ -88,8 +109,8 @@ class SeverityModel:
         """
 
         def score(texts: pa.Array) -> pa.Array:
-            owners, columns = _find(self.features, texts)
-            return pa.array(np.bincount(owners, self.weights[columns], len(texts)), pa.float64())
+            owners, columns, values = _find(self.features, texts)
+            return pa.array(np.bincount(owners, self.weights[columns] * values, len(texts)), pa.float64())
 
         latent = F.col("latent")
         # The chances of at least each grade, and what each grade adds to the one before.
@@ -105,9 +126,34 @@ class SeverityModel:
         )
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One example per id, and one of those that share their least shingle hash, as near copies mostly do.
+
+    Otherwise every rare word of a much-copied toxic text would look like strong evidence.
+    """
+
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        shingles, _ = ngrams(Words.normalized(texts).hashed(), SHINGLE_WORDS)
+        least = hash_strings(texts)
+        np.minimum.at(least, shingles.owners, shingles.keys)
+        return pa.array(least)
+
+    sketched = labelled.withColumn("sketch", text_udf(least_shingle, "bigint")("text"))
+    sketched = materialize(sketched.withColumn("number", F.monotonically_increasing_id()))
+    per_id = sketched.groupBy("doc_id", "label").agg(F.min(F.struct("sketch", "number")).alias("first"))
+    chosen = per_id.groupBy("label", "first.sketch").agg(F.min_by("first.number", "doc_id").alias("number"))
+    # There are no more of these than sampled labels.
+    return sketched.join(F.broadcast(materialize(chosen)), "number", "left_semi")
+
+
 def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
     """The features that depend most on the grade, if by more than the best of as many useless features would."""
-    by_grade = count_tokens(examples, word_features).groupBy("token").agg(
+
+    def present(texts: pa.Array) -> Iterator[Tokens]:
+        owners, keys, _ = word_features(texts)
+        yield Tokens(keys, owners)
+
+    by_grade = count_tokens(examples, present).groupBy("token").agg(
         *(F.sum(F.when(F.col("label") == grade, F.col("n")).otherwise(0)).alias(f"n{grade}") for grade in sizes)
     )
     tested = by_grade.select("token", _g_statistic({f"n{grade}": size for grade, size in sizes.items()}).alias("g"))
@@ -128,13 +174,15 @@ def _g_statistic(sizes: dict[str, int]) -> Column:
     )
 
 
-def _find(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the place in ``features`` for every feature that a text has."""
-    keys, owners = (np.concatenate(part) for part in zip(*word_features(texts)))
+def _find(features: np.ndarray, texts: pa.Array) -> Features:
+    """Those of the texts' features that are among ``features``, with their place there as the key."""
+    owners, keys, values = word_features(texts)
     columns = pd.Index(features).get_indexer(keys)
-    return count_per_text(columns[columns >= 0], owners[columns >= 0])[:2]
+    found = np.flatnonzero(columns >= 0)
+    found = found[np.lexsort((columns[found], owners[found]))]
+    return Features(owners[found], columns[found], values[found])
 
 
-def _columns_present(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    owners, columns = _find(features, texts)
-    return lists_per_text(pa.array(columns), owners, len(texts))
+def _sparse_rows(features: np.ndarray, texts: pa.Array) -> pa.Array:
+    owners, columns, values = _find(features, texts)
+    return lists_per_text(struct_array(column=columns, value=values), owners, len(texts))

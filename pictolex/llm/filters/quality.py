@@ -45,13 +45,14 @@ class ImportanceResampler:
 
     ``max_examples`` bounds the labelled documents used; the raw model and the selection cover all documents.
     A text with more than ``passage_features`` n-grams weighs like an average passage of that size, so that length
-    alone wins nothing. The target model is smoothed with ``smoothing`` n-grams per bucket of the raw model.
+    alone wins nothing. A bucket departs from the raw model only as far as its target count, and the count that the
+    raw model expects there, exceed ``smoothing``; so a small target does not count rare words against a text.
     """
 
-    buckets: int = 1 << 16
+    buckets: int = 1 << 14
     max_examples: int = 200_000
     passage_features: int = 256
-    smoothing: float = 1.0
+    smoothing: float = 8.0
     seed: int = 0
 
     def resample(self, docs: DataFrame, labels: DataFrame, k: int | None = None) -> Resampling:
@@ -96,8 +97,8 @@ class ImportanceResampler:
         counts = np.zeros((2, self.buckets))
         counts[table["label"].to_numpy(), table["token"].to_numpy()] = table["n"].to_numpy()
         raw = (counts.sum(axis=0) + 1) / (counts.sum() + self.buckets)
-        prior = min(self.smoothing * self.buckets, counts[GOOD].sum() + 1)
-        return np.log((counts[GOOD] + prior * raw) / (counts[GOOD].sum() + prior) / raw)
+        target = raw * (counts[GOOD] + self.smoothing) / (raw * counts[GOOD].sum() + self.smoothing)
+        return np.log(target / target.sum() / raw)
 
     def _log_weight(self, labelled: DataFrame) -> Column:
         ratios = labelled.sparkSession.sparkContext.broadcast(self.log_ratios(labelled))

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pictolex.llm.core.components import DisjointSets
 from pictolex.llm.core.examples import uniform

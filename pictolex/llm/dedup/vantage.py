@@ -46,8 +46,8 @@ class Queries(NamedTuple):
 class VantageTree:
     """Arrays with one entry per node, the root first.
 
-    A node's inner child, for distances up to ``radii`` from ``vantages`` on slice ``slices``, is at ``children`` and its
-    outer child follows.
+    A node's inner child, for distances up to ``radii`` from ``vantages`` on slice ``slices``, is at ``children`` and
+    its outer child follows.
     """
 
     vantages: np.ndarray
@@ -154,10 +154,8 @@ class HammingIndex:
         step = FRONTIER // width + 1
         for arrived in self._tree.reach(points, bounds, max_distance):
             rows, asking = self._row_of_leaf[arrived.nodes], points[arrived.numbers, None]
-            close = [
-                np.bitwise_count(self._points[rows[start : start + step]] ^ asking[start : start + step]) <= max_distance
-                for start in range(0, len(rows), step)
-            ]
-            visits, columns = np.divmod(np.flatnonzero(np.concatenate(close)), width)
+            parts = (slice(start, start + step) for start in range(0, len(rows), step))
+            distances = np.concatenate([np.bitwise_count(self._points[rows[part]] ^ asking[part]) for part in parts])
+            visits, columns = np.divmod(np.flatnonzero(distances <= max_distance), width)
             is_real = columns < self._sizes[rows[visits]]
             yield arrived.numbers[visits[is_real]], self._members[rows[visits[is_real]], columns[is_real]]

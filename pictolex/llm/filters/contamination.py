@@ -110,8 +110,8 @@ class SeedIndex:
         seeds = self.keys.get_indexer(grams.keys)
         starts, seeds = starts[seeds >= 0], seeds[seeds >= 0]
         sizes = self.posting_bounds[seeds + 1] - self.posting_bounds[seeds]
-        places = np.repeat(starts, sizes)
-        items = self.postings[np.repeat(self.posting_bounds[seeds + 1] - sizes.cumsum(), sizes) + np.arange(len(places))]
+        places, shifts = np.repeat(starts, sizes), np.repeat(self.posting_bounds[seeds + 1] - sizes.cumsum(), sizes)
+        items = self.postings[shifts + np.arange(len(places))]
         pairs = pd.DataFrame({"text": words.owners[places], "item": items})
         return {pair: places[rows] for pair, rows in pairs.groupby(["text", "item"]).indices.items()}
 

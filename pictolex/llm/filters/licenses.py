@@ -96,7 +96,7 @@ class LicenseScanner:
         widths = sorted(set(catalogue["width"].to_pylist())) or [self.shingle_words]
 
         texts = texts_of(docs).select(identity().alias("identity"), _words("text").alias("words"))
-        shingled = texts.select("identity", F.explode(F.array(*(_shingles(width) for width in widths))).alias("shingles"))
+        shingled = texts.select("identity", F.explode(F.array(*map(_shingles, widths))).alias("shingles"))
         windows = banding.keys(_cut(shingled, WINDOW_SHINGLES, WINDOW_STEP), WINDOW_SHINGLES)
         pieces = banding.keys(_cut(templates, PIECE_SHINGLES, PIECE_SHINGLES), PIECE_SHINGLES).select(
             "band_key", "template", F.col("start").alias("piece_start"), F.size("shingles").alias("length")
@@ -123,7 +123,8 @@ class LicenseScanner:
 
     def _verified(self, regions: DataFrame, templates: DataFrame) -> DataFrame:
         wanted = templates.select("template", "license", "width", F.array_distinct("shingles").alias("wanted"))
-        joined = regions.join(F.broadcast(wanted), "template").withColumn("found", F.array_intersect("region", "wanted"))
+        joined = regions.join(F.broadcast(wanted), "template")
+        joined = joined.withColumn("found", F.array_intersect("region", "wanted"))
         containment = F.size("found") / F.size("wanted")
 
         def word_of(shingle: Column) -> Column:

@@ -15,7 +15,7 @@ TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse design matrix as (``rows``, ``columns``, ``values``), and a rank from 0 for each row; none is skipped."""
+    """A sparse matrix as (``rows``, ``columns``, ``values``), and a rank from 0 for each row; none is skipped."""
 
     rows: np.ndarray
     columns: np.ndarray

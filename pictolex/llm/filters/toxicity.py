@@ -59,7 +59,8 @@ def word_features(texts: pa.Array) -> Features:
     for letters in (None, *STEM_LETTERS):
         stems = pc.utf8_slice_codeunits(encoded.dictionary, 0, letters).dictionary_encode()
         owners, codes, counts = count_per_text(stems.indices.take(encoded.indices).to_numpy(), words.owners)
-        parts.append((owners, hash_strings(stems.dictionary)[codes] ^ (letters or 0), np.log1p(counts / passages[owners])))
+        keys = hash_strings(stems.dictionary)[codes] ^ (letters or 0)
+        parts.append((owners, keys, np.log1p(counts / passages[owners])))
     return Features(*map(np.concatenate, zip(*parts)))
 
 

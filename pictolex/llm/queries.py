@@ -36,7 +36,7 @@ CONTEXT_LIMIT = 4096
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of documents (doc_id, text), labels (doc_id, quality, toxic), benchmark (item_id, text), pages (page_id, url)."""
+    """documents (doc_id, text), labels (doc_id, quality, toxic), benchmark (item_id, text) or pages (page_id, url)."""
     return with_small_batches(spark).read.parquet(table_address(data_dir, name))
 
 
@@ -90,10 +90,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected severity: 0 is harmless, 1 toxic but of good quality, 2 toxic and of no other use."""
+    """Every document's expected severity on the scale of ``severity_labels``, and whether it is toxic."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    return SeverityModel.fit(docs, labels.select("doc_id", grade.alias("grade"))).grade(docs)
+    return SeverityModel.fit(docs, severity_labels(labels)).grade(docs)
+
+
+def severity_labels(labels: DataFrame) -> DataFrame:
+    """The two labels as one ``grade``: 0 is harmless, 1 toxic within sound text, 2 toxic and of no other use."""
+    return labels.select("doc_id", (F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)).alias("grade"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ class Packer:
         owners = np.repeat(np.arange(len(lengths)), n_pieces)
         starts = (np.arange(len(owners)) - (n_pieces.cumsum() - n_pieces)[owners]) * self.capacity
         sizes = np.minimum(lengths[owners] + 1 - starts, self.capacity)
-        offsets = np.concatenate([[0], sizes.cumsum() * ID_BYTES])
-        contents = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        offsets = pa.py_buffer(np.concatenate([[0], sizes.cumsum() * ID_BYTES]))
+        contents = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, offsets, pa.py_buffer(ids)])
         return pa.record_batch(
             {
                 "doc_id": doc_ids.take(owners),

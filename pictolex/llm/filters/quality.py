@@ -26,6 +26,8 @@ from pictolex.runtime import materialize_measured
 BAD, GOOD = 0, 1
 # One good example in this many is kept out of the target model, to show how unseen good documents score.
 HELD_OUT_EVERY = 4
+# The cut lets up to this share more of the bad examples through if that keeps it further away from the good ones.
+LENIENCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -82,11 +84,11 @@ class ImportanceResampler:
     def features(self, texts: pa.Array) -> Iterator[Tokens]:
         """The buckets of all words and of all pairs of neighbours; punctuation counts as words, and case matters.
 
-        All pairs of a word with itself share bucket 0, so that stuttering is recognised in words of any rarity.
+        All pairs that repeat the one before share bucket 0, so that stuttering is recognised in words of any rarity.
         """
         words = Words.between_spaces(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", r" \0 ")).hashed()
-        pairs, starts = ngrams(words, 2)
-        is_repeat = words.keys[starts] == words.keys[starts + 1]
+        pairs, _ = ngrams(words, 2)
+        is_repeat = (np.diff(pairs.keys, prepend=0) == 0) & (np.diff(pairs.owners, prepend=-1) == 0)
         yield Tokens(words.keys % (self.buckets - 1) + 1, words.owners)
         yield Tokens(np.where(is_repeat, 0, pairs.keys % (self.buckets - 1) + 1), pairs.owners)
 
@@ -118,7 +120,7 @@ def _is_target() -> Column:
 
 
 def _best_cut(examples: DataFrame) -> float:
-    """The log weight that misjudges the fewest examples; it lies in the middle of a gap between two of them."""
+    """A log weight that misjudges nearly the fewest examples; it lies in the middle of a gap between two of them."""
     unseen = examples.filter(~_is_target()).groupBy("doc_id", "label").agg(F.min("log_weight").alias("log_weight"))
     table = unseen.toArrow()
     levels, level_of = np.unique(table["log_weight"].to_numpy(), return_inverse=True)
@@ -129,4 +131,5 @@ def _best_cut(examples: DataFrame) -> float:
     costs = np.cumsum(np.bincount(level_of, np.where(is_good, HELD_OUT_EVERY, -1)))[:-1]
     if not len(costs) or costs.min() >= 0:
         return -math.inf
-    return float(levels[costs.argmin() :][:2].mean())
+    lowest = np.argmax(costs <= (1 - LENIENCE) * costs.min())
+    return float(levels[lowest : lowest + 2].mean())

@@ -79,7 +79,7 @@ def stream_images(warehouse: Warehouse, options: Namespace) -> Report:
 @command(FOLDER, *SINKS, output_option("image_audit"))
 def audit_images(warehouse: Warehouse, options: Namespace) -> Report:
     """Check the folder, the log and the collection against each other, and sum up the log by path and by run."""
-    files = read_image_folder(warehouse.spark, options.folder, pattern="*")
+    files = read_image_folder(warehouse.spark, options.folder, suffix="")
     with warehouse.transaction() as transaction:
         log, vectors = transaction.read(options.metadata), transaction.read(options.collection)
         transaction.replace(options.output, image_audit.reconcile(files, log, vectors))

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType, VariantType
 
 from pictolex.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_document_5c1e9a"
+# A string, a whole array of plain values, a bracket or comma, or whatever lies between those.
+_JSON_PIECE = r'"(?:[^"\\]++|\\.)*+"|\[[^"\[\]{}]*+\]|[\[\]{},]|[^"\[\]{},]++'
 
 
 def json_fields(text: Column | str, *keys: str) -> Column:
@@ -24,8 +26,13 @@ def json_fields(text: Column | str, *keys: str) -> Column:
 
 
 def json_entries(text: Column | str) -> Column:
-    """All ``(key, value)`` pairs with variant values; null unless the text is exactly one JSON object."""
-    return F.map_entries(_single_object(text, MapType(StringType(), VariantType())))
+    """Each member's ``key`` and ``source``, its text as it was written; null unless the text is one JSON object.
+
+    Values are not parsed, so one that Spark could not hold, such as 1e999 or an object with a repeated key, survives.
+    """
+    sources = let(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), _member_sources)
+    entries = F.transform(sources, lambda source: _entry(F.get(F.json_object_keys(_braced(source)), 0), source))
+    return F.when(is_json_object(text), entries)
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -43,15 +50,15 @@ def numbers_field(text: Column | str, key: str) -> Column:
     return F.from_json(text, StructType([StructField(key, ArrayType(DoubleType()))]), _STRICT)[key]
 
 
-def entry(entries: Column | str, key: Column | str) -> Column:
-    """The value that ``json_entries`` holds under a key; the last one if the key is repeated."""
-    return F.try_element_at(F.filter(entries, lambda pair: pair["key"] == key), F.lit(-1))["value"]
+def entry(entries: Column | str, key: str) -> Column:
+    """The variant that ``json_entries`` holds under a key; the last one if the key is repeated."""
+    return json_fields(_braced(_last_source(entries, key)), key)[key]
 
 
 def object_without(entries: Column | str, keys: Sequence[str]) -> Column:
     """``json_entries`` written as a JSON object again, leaving out ``keys``."""
     kept = F.array_except(F.transform(entries, lambda pair: pair["key"]), F.lit(list(keys)))
-    return F.to_json(F.map_from_entries(F.transform(kept, lambda key: F.struct(key, entry(entries, key)))))
+    return _braced(F.array_join(F.transform(kept, lambda key: _last_source(entries, key)), ","))
 
 
 def member(value: Column, path: str) -> Column:
@@ -79,6 +86,38 @@ def as_number(value: Column) -> Column:
     return _if_of_kind(value, "BIGINT|DECIMAL|DOUBLE", "double")
 
 
+def _entry(key: Column, source: Column) -> Column:
+    return F.struct(key.alias("key"), source.alias("source"))
+
+
+def _braced(members: Column) -> Column:
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
+def _last_source(entries: Column | str, key: Column | str) -> Column:
+    return F.try_element_at(F.filter(entries, lambda pair: pair["key"] == key), F.lit(-1))["source"]
+
+
+def _member_sources(pieces: Column) -> Column:
+    """Cut the pieces of an object at its own braces and at the commas between its members."""
+
+    def step(state: Column, place: Column) -> Column:
+        piece = F.element_at(pieces, place)
+        depth = state["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        is_cut = (state["depth"] + depth == 1) | ((depth == 1) & (piece == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), cuts.alias("cuts"))
+
+    def between(cuts: Column) -> Column:
+        def after(cut: Column, number: Column) -> Column:
+            return F.trim(F.array_join(F.slice(pieces, cut + 1, F.get(cuts, number + 1) - cut - 1), ""))
+
+        return F.filter(F.transform(cuts, after), lambda source: source.contains(":"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("cuts"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(pieces)), start, step, lambda state: between(state["cuts"]))
+
+
 def _if_of_kind(value: Column, kinds: str, sql_type: str) -> Column:
     return let(value, lambda bound: F.when(F.schema_of_variant(bound).rlike(f"^({kinds})"), bound.try_cast(sql_type)))
 

@@ -2,27 +2,31 @@
 
 Spark's ``image`` source decodes with ImageIO too, but only whole files. Uploads and packed folders hold their
 pictures in a column, so ``RasterDecoder.java`` offers the same codecs (JPEG, PNG, GIF, BMP, TIFF) as a Java UDF.
-It is compiled with Janino, which comes with Spark, so neither a build step nor an imaging package is needed.
+It shrinks large pictures, so what crosses to Python is about a megabyte however large the photograph was.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pictolex.runtime import once_per_application, share_archive
+from pictolex.functions.java import call_java, compile_class
+from pictolex.runtime import once_per_application
 
 # Only files with this ending, in this case, are taken for pictures.
 PICTURE_SUFFIX = ".jpg"
 
-RASTER_TYPE = "struct<width: int, height: int, pixels: binary, error: string>"
-
-_DECODER_NAME = "pictolex_decode_raster"
+# The size and the means are the whole picture's. ``pixels`` has one pixel for each square of ``shrink`` by ``shrink``.
+RASTER_TYPE = (
+    "struct<width: int, height: int, shrink: int, pixels: binary, "
+    "mean_red: double, mean_green: double, mean_blue: double, error: string>"
+)
 
 
 def is_picture_path(path: Column | str = "path") -> Column:
@@ -35,25 +39,18 @@ def decode_raster(spark: SparkSession, content: Column | str) -> Column:
     The content tells the format. Grey is copied to all channels, palettes are resolved and alpha is dropped;
     no rotation, gamma or colour profile is applied.
     """
-    # ``registerJavaFunction`` looks for a generic signature, which Janino does not write, so an instance is passed.
-    returns = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(RASTER_TYPE)
-    spark._jsparkSession.udf().register(_DECODER_NAME, _decoder(spark), returns)
-    return F.call_udf(_DECODER_NAME, content)
+    return call_java(spark, "pictolex_decode_raster", _decoder(spark), RASTER_TYPE, content)
 
 
 def to_pictures(rasters: pa.StructArray) -> list[np.ndarray | None]:
     """Each raster as a height x width x 3 array of bytes, or None where nothing was decoded."""
-    widths, heights, pixels, _ = (field.to_pylist() for field in rasters.flatten())
+    widths, shrinks, pixels = (pc.struct_field(rasters, name).to_pylist() for name in ("width", "shrink", "pixels"))
     return [
-        None if values is None else np.frombuffer(values, np.uint8).reshape(height, width, 3)
-        for width, height, values in zip(widths, heights, pixels)
+        None if values is None else np.frombuffer(values, np.uint8).reshape(-1, math.ceil(width / shrink), 3)
+        for width, shrink, values in zip(widths, shrinks, pixels)
     ]
 
 
 @once_per_application
 def _decoder(spark: SparkSession) -> JavaObject:
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("RasterDecoder.java").read_text())
-    classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    spark.sql(f"ADD JAR '{share_archive(spark, 'jar', classes)}'")
-    return compiler.getClassLoader().loadClass("pictolex.RasterDecoder").newInstance()
+    return compile_class(spark, "RasterDecoder").newInstance()

@@ -19,7 +19,9 @@ def resized_shape(height: int, width: int) -> tuple[int, int]:
     return SHORT_SIDE * height // shorter, SHORT_SIDE * width // shorter
 
 
-def normalised_crop(picture: np.ndarray) -> np.ndarray:
+def normalised_crop(
+    picture: np.ndarray, means: np.ndarray = CHANNEL_MEANS, deviations: np.ndarray = CHANNEL_DEVIATIONS
+) -> np.ndarray:
     """The central square of the resized picture as 3 x 224 x 224 normalised values, channel first.
 
     Only the pixels inside the crop are computed, so a very long picture costs no more than a square one.
@@ -30,7 +32,7 @@ def normalised_crop(picture: np.ndarray) -> np.ndarray:
         for old, new in zip((height, width), resized_shape(height, width))
     )
     seen = picture[down[0], across[0]].astype(np.float32)
-    return _resample((seen / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS, down[1], across[1])
+    return _resample((seen / 255 - means) / deviations, down[1], across[1])
 
 
 def thumbnail(picture: np.ndarray, side: int) -> np.ndarray:

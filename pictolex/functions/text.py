@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pictolex.functions.binding import let
 from pictolex.runtime import batch_udf
 
 _SPACE = r"\p{IsWhite_Space}"
@@ -77,6 +78,17 @@ def md5_bucket(key: Column, n_buckets: int) -> Column:
     return F.conv(F.substring(F.md5(key.cast("string")), 1, 8), 16, 10).cast("bigint") % n_buckets
 
 
+def hashed_weights(text: Column | str, n_slots: int) -> Column:
+    """The ascending ``(slot, weight)`` of a text's token counts by ``md5_bucket``, scaled to length 1."""
+
+    def scaled(counts: Column) -> Column:
+        length = F.sqrt(F.aggregate(counts["weight"], F.lit(0.0), lambda total, count: total + count * count))
+        return let(length, lambda by: F.transform(counts, lambda one: one.withField("weight", one["weight"] / by)))
+
+    slots = F.sort_array(F.transform(tokens(text), lambda token: md5_bucket(token, n_slots)))
+    return let(let(slots, _run_lengths), scaled)
+
+
 def fill_template(template: str, **values: Column) -> Column:
     """The template with each ``{name}`` replaced by that column; the values are inserted literally."""
     pieces = [F.lit("")]
@@ -87,5 +99,19 @@ def fill_template(template: str, **values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def _run_lengths(slots: Column) -> Column:
+    """Each distinct ``slot`` of a sorted array, with the length of its run as its ``weight``."""
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            return F.struct(slots[end].cast("int").alias("slot"), length.cast("double").alias("weight"))
+
+        return F.transform(ends, run)
+
+    ends = F.transform(slots, lambda slot, place: F.when(~slot.eqNullSafe(F.get(slots, place + 1)), place))
+    return let(F.array_compact(ends), runs)
+
+
 def _compose(texts: pa.Array) -> pa.Array:
     return pa.array([text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()], texts.type)

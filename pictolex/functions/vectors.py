@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from pictolex.functions.binding import let
 from pictolex.functions.matrices import row_dots, row_slices, to_matrix, to_vectors, unit_rows
 from pictolex.runtime import batch_udf
 
@@ -147,3 +148,17 @@ def _directions(vectors: pa.Array, dim: int) -> np.ndarray:
     """Unit rows for the usable vectors and zero rows for all others."""
     matrix = fitted_matrix(vectors, dim)
     return unit_rows(np.where(Metric.COSINE.admits_rows(matrix)[:, None], matrix, 0))
+
+
+def to_dense(weights: Column, dim: int) -> Column:
+    """Ascending ``(slot, weight)`` pairs as a vector of ``dim`` values; null if there are none."""
+
+    def spelled_out(pairs: Column) -> Column:
+        def with_gap(pair: Column, place: Column) -> Column:
+            gap = pair["slot"] - F.coalesce(F.get(pairs, place - 1)["slot"], F.lit(-1)) - 1
+            return F.array_append(F.array_repeat(F.lit(0.0), gap), pair["weight"])
+
+        tail = F.array_repeat(F.lit(0.0), dim - 1 - F.try_element_at(pairs, F.lit(-1))["slot"])
+        return F.concat(F.flatten(F.transform(pairs, with_gap)), tail)
+
+    return let(weights, spelled_out)

@@ -25,6 +25,11 @@ _CHANNEL_MEANS = {"mean_red": DoubleType(), "mean_green": DoubleType(), "mean_bl
 _CROPS_PER_BATCH = 32
 
 
+def storable_paths(files: DataFrame) -> DataFrame:
+    """The files whose path allows an ingest to store them."""
+    return files.filter(is_picture_path() & (F.length("path") <= MAX_PATH_LENGTH))
+
+
 def decode_pictures(files: DataFrame) -> DataFrame:
     """``(path, raster)`` for each picture file that decodes."""
     pictures = spread(files.filter(is_picture_path()).select("path", "content"))
@@ -34,13 +39,7 @@ def decode_pictures(files: DataFrame) -> DataFrame:
 
 def describe_pictures(files: DataFrame) -> DataFrame:
     """Each decodable picture's ``width``, ``height`` and the mean of each colour channel, from 0 to 255."""
-
-    def describe(rasters: pa.StructArray) -> list[pa.Array]:
-        means = [picture.sum(axis=0).sum(axis=0) / (picture.size / 3) for picture in to_pictures(rasters)]
-        return [rasters.field("width"), rasters.field("height"), *map(pa.array, np.reshape(means, (-1, 3)).T)]
-
-    sizes = {"width": IntegerType(), "height": IntegerType()}
-    return derive_columns(decode_pictures(files), ["path"], F.col("raster"), describe, **sizes, **_CHANNEL_MEANS)
+    return decode_pictures(files).select("path", *[f"raster.{name}" for name in ("width", "height", *_CHANNEL_MEANS)])
 
 
 def prepare_crops(files: DataFrame) -> DataFrame:

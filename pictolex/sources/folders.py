@@ -3,32 +3,42 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pictolex.functions.images import PICTURE_SUFFIX
+from pictolex.functions.java import call_java, compile_class
 from pictolex.operators.joins import lookup_join
-from pictolex.runtime import materialize
+from pictolex.operators.unions import union_all
+from pictolex.runtime import materialize, materialize_measured, once_per_application
 from pictolex.sources.storage import Location
 from pictolex.sources.tables import landing_options
 
 logger = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FOLDER_ENTRIES = "array<struct<path: string, is_folder: boolean, millis: bigint, length: bigint>>"
+_ENTRIES_PER_TASK = 256
 
 
-def read_image_folder(spark: SparkSession, folder: str, pattern: str = f"*{PICTURE_SUFFIX}") -> DataFrame:
-    """The matching files in and below ``folder`` as ``(path, modification_time, length, content)``.
+def read_image_folder(spark: SparkSession, folder: str, suffix: str = PICTURE_SUFFIX) -> DataFrame:
+    """Every file with this ending in and below ``folder`` as ``(path, modification_time, length, content)``.
 
-    Paths are relative to the folder, so that moving it does not change what is stored about its pictures.
+    Paths are relative to the folder, so that moving it does not change what is stored about its pictures. Empty files
+    and names that start with '_' or '.' are included, although Spark's own reader passes over them.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
-    return _as_listing(reader.load(folder), folder)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{suffix}", recursiveFileLookup="true")
+    return _as_listing(union_all([reader.load(folder), *_overlooked_files(spark, folder, suffix)]), folder)
 
 
 def stream_image_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_image_folder``, as a stream of the files that land."""
+    """Like ``read_image_folder``, as a stream of the files that land.
+
+    Spark's file stream does not see empty files or names that start with '_' or '.'; an incremental run takes those in.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=f"*{PICTURE_SUFFIX}", **landing_options(files_per_batch))
     return _as_listing(reader.load(folder), folder)
@@ -60,6 +70,32 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line")
 
 
+def _overlooked_files(spark: SparkSession, folder: str, suffix: str) -> Iterator[DataFrame]:
+    """Walk the folder a level at a time, in tasks, and give each level's overlooked files as ``binaryFile`` would."""
+    root, settings = Location(spark, folder).address, spark._jsparkSession.sessionState().newHadoopConf()
+    lister, reader = (_overlooked_class(spark).newInstance() for _ in range(2))
+    listed = call_java(spark, "pictolex_list_folder", lister.lister(settings, root), _FOLDER_ENTRIES, "path")
+    content = call_java(spark, "pictolex_read_file", reader.reader(settings), "binary", "path").alias("content")
+    is_wanted, modified = ~F.col("is_folder") & F.col("path").endswith(suffix), F.timestamp_millis("millis")
+
+    def dealt(entries: DataFrame, count: int) -> DataFrame:
+        return entries.repartition(count // _ENTRIES_PER_TASK + 1, "path")
+
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), 1
+    while n_folders:
+        entries = dealt(folders, n_folders).select(F.inline(listed))
+        entries, found = materialize_measured(entries, folders=F.count_if("is_folder"), files=F.count_if(is_wanted))
+        if found["files"]:
+            files = dealt(entries.filter(is_wanted), found["files"])
+            yield files.select("path", modified.alias("modificationTime"), "length", content)
+        folders, n_folders = entries.filter("is_folder"), found["folders"]
+
+
+@once_per_application
+def _overlooked_class(spark: SparkSession) -> JavaObject:
+    return compile_class(spark, "OverlookedFiles")
+
+
 def _as_listing(files: DataFrame, folder: str) -> DataFrame:
     return files.select(
         _relative(F.col("path"), files.sparkSession, folder).alias("path"),

@@ -60,6 +60,21 @@ def test_json_lines_are_judged_one_by_one_and_imported_once(spark, warehouse, tm
     assert fixed == [2, [1.0, 2.0], "ü"] and json.loads(meta) == {"tags": ["7", 7], "z": {"vector": [None]}}
 
 
+def test_dynamic_fields_are_stored_as_they_were_written(spark, warehouse):
+    extras = {
+        ',"x":{"a":1,"a":2}': '{"x":{"a":1,"a":2}}',
+        ',"x":1e999 , "y": 0.10': '{"x":1e999,"y": 0.10}',
+        r',"a\"},":"[\\", "b":[[1,{}],[],"]"]': r'{"a\"},":"[\\","b":[[1,{}],[],"]"]}',
+        r',"x":1,"\u0078":2': r'{"\u0078":2}',
+        "": "{}",
+    }
+    lines = [("a", n, f' {{"id":{n},"vector":[1,2],"text":"t"{extra}}} ') for n, extra in enumerate(extras)]
+    load_rows(warehouse, "points", PLANE_VECTORS, frame(spark, "vector_rows", []))
+    judged, _ = import_json_lines(warehouse, "points", frame(spark, "import_lines", [*lines, ("b", 9, "{ }")]))
+    assert tuples(warehouse.read("points"), "id", "meta") == list(enumerate(extras.values()))
+    assert tuples(judged.filter("line_no = 9"), "reason") == [("bad_id",)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"long file+1.jsonl": [f"line {n}" if n % 7 else "" for n in range(1, 300)], "sub/b.jsonl": ["only"]}
     (tmp_path / "sub").mkdir()

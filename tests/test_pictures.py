@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pictolex.functions.images import to_pictures
-from pictolex.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS, normalised_crop, resized_shape
-from pictolex.operators.pictures import decode_pictures, find_rejects, prepare_crops
+from pictolex.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS, normalised_crop
+from pictolex.jobs.images import ImageIngest
+from pictolex.operators.pictures import decode_pictures, describe_crops, describe_pictures, find_rejects, prepare_crops
 from pictolex.plans import images
 from tests.pictures import listing, load_files, noise, picture, png, write_files
-from tests.support import tuples
+from tests.support import day, tuples
 
 
 def decoded(spark, contents):
@@ -78,8 +79,33 @@ def test_decoded_prepared_and_rejected_files_of_a_dataset(spark, data_dir):
     assert {path for path, *_ in sizes} == set(files.query("outcome in ('written', 'path_too_long')").index)
 
     prepared = images.image_preprocess(spark, data_dir).filter(F.col("n_values") == 3 * 224 * 224)
-    resized = [(path, *resized_shape(*size)) for path, *size in sizes]
+    resized = [(path, *((256, 256 * w // h) if h < w else (256 * h // w, 256))) for path, h, w in sizes]
     assert tuples(prepared, "path", "resized_height", "resized_width") == resized
 
     rejected = files.query("outcome not in ('written', 'skipped')")[["outcome", "n_bytes"]]
     assert set(tuples(images.image_rejects(spark, data_dir), "path", "reason", "n_bytes")) == set(rejected.itertuples())
+
+
+def test_channel_means_against_values_worked_out_by_hand(spark):
+    pixels = np.array([[[255, 0, 51], [255, 102, 51]], [[0, 0, 51], [0, 102, 51]]])
+    files = listing(spark, {"a.jpg": png(pixels)})
+    assert tuples(describe_pictures(files)) == [("a.jpg", 2, 2, 127.5, 51.0, 51.0)]
+    # The crop is symmetric, so its means are (0.5 - 0.485) / 0.229, (0.2 - 0.456) / 0.224 and (0.2 - 0.406) / 0.225.
+    [(_, *described)] = tuples(describe_crops(files))
+    assert described == pytest.approx([256, 256, 150528, 0.06550, -1.14286, -0.91556], abs=1e-4)
+
+
+def test_a_large_picture_is_shrunk_by_averaging_and_keeps_its_size_and_means(spark):
+    pixels = noise(0, 1025, 1301)
+    files = {"a.jpg": png(pixels)}
+    squares = np.pad(pixels.astype(float), [(0, 1), (0, 1), (0, 0)], constant_values=np.nan).reshape(513, 2, 651, 2, 3)
+    np.testing.assert_allclose(decoded(spark, files)["a.jpg"], np.nanmean(squares, axis=(1, 3)), atol=0.5)
+    [(_, *described)] = tuples(describe_pictures(listing(spark, files)))
+    assert described == pytest.approx([1301, 1025, *pixels.mean(axis=(0, 1))])
+
+
+def test_a_picture_of_144_megapixels_is_decoded_in_bands_and_ingested(spark, warehouse):
+    shades = (np.arange(12_000) // 60).astype(np.uint8)
+    files = listing(spark, {"huge.jpg": png(np.broadcast_to(shades[:, None, None], (12_000, 12_000, 1)))})
+    assert tuples(describe_pictures(files)) == [("huge.jpg", 12_000, 12_000, 99.5, 99.5, 99.5)]
+    assert ImageIngest(warehouse).rebuild(files, day(1))["inserted"] == 1

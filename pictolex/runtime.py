@@ -75,10 +75,11 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="pictolex-")
+        shared = Path(tempfile.gettempdir()).resolve().as_uri()
+    root = Location(spark, shared).new_temporary_folder("pictolex").address
     if not context.getCheckpointDir():
-        context.setCheckpointDir(shared)
-    return Location(spark, shared).new_temporary_folder("pictolex").address
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

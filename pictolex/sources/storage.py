@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's option, and capability, for an upload that the store itself refuses if the object exists.
+CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
+
+def address_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form of ``Location.address``."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+
 
 class Location:
     """A path on HDFS, an object store or a mounted disk, accessed with the session's own credentials."""
@@ -42,14 +55,26 @@ class Location:
             stream.close()
 
     def create(self, content: bytes) -> None:
-        """Write a new file that appears whole or not at all; an existing file is never replaced."""
+        """Write a new file that appears whole or not at all. Of several writers, all but one get ``FileExistsError``.
+
+        The store decides who wins: by a conditional upload where it has those, as S3 does; by a hard link on a mounted
+        disk, where renaming would overwrite; and elsewhere by a rename, which HDFS refuses if the target exists.
+        """
+        if self._files.hasPathCapability(self._path, CONDITIONAL_CREATE):
+            try:
+                _write(self._files.createFile(self._path).must(CONDITIONAL_CREATE, True).build(), content)
+            except Py4JJavaError as refusal:
+                raise (FileExistsError if self.exists() else OSError)(f"cannot create {self.address}") from refusal
+            return
         draft = Location(self._spark, f"{self.address}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+        _write(self._files.create(draft._path, False), content)
         try:
-            stream.write(content)
+            if self.address.startswith("file:"):
+                os.link(draft.address.removeprefix("file:"), self.address.removeprefix("file:"))
+            else:
+                draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
+            self._files.delete(draft._path, False)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a name that is still free."""
@@ -65,3 +90,10 @@ class Location:
         folder.make_folder()
         self._files.deleteOnExit(folder._path)
         return folder
+
+
+def _write(stream: JavaObject, content: bytes) -> None:
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -21,7 +21,7 @@ from pictolex.cli.command import (
     run_stream,
     source_option,
 )
-from pictolex.collection import clustering, upkeep, writes
+from pictolex.collection import clustering, segments, upkeep, writes
 from pictolex.collection.reader import list_collections
 from pictolex.collection.spec import PASSAGES, Index
 from pictolex.jobs import imports
@@ -91,11 +91,11 @@ def expire(warehouse: Warehouse, options: Namespace) -> Report:
         return upkeep.expire(transaction, options.collection, options.run_time, timedelta(days=options.days))
 
 
-@command(COLLECTION, Option("--megabytes", "the file size to aim at", type=int, default=upkeep.TARGET_FILE_BYTES >> 20))
+@command(COLLECTION, Option("--megabytes", "the size to aim at", type=int, default=segments.TARGET_FILE_BYTES >> 20))
 def compact(warehouse: Warehouse, options: Namespace) -> Report:
     """Merge the small files of a collection, or of any table, into large ones."""
     with warehouse.transaction() as transaction:
-        return upkeep.compact(transaction, options.collection, options.megabytes << 20)
+        return segments.compact(transaction, options.collection, options.megabytes << 20)
 
 
 @command(COLLECTION, Option("--rows", "the cluster size to aim at", type=int, default=clustering.TARGET_CLUSTER_ROWS))

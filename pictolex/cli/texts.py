@@ -19,8 +19,8 @@ from pictolex.cli.command import (
     run_stream,
     source_option,
 )
+from pictolex.collection import text_index
 from pictolex.collection.spec import Index
-from pictolex.jobs import text_index
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.sources.tables import stream_files
 from pictolex.sources.warehouse import Warehouse
@@ -51,19 +51,17 @@ def stream_articles(warehouse: Warehouse, options: Namespace) -> Report:
 
 @command(collection_option("passages"), source_option("stop_words"), TEXT_INDEX)
 def build_text_index(warehouse: Warehouse, options: Namespace) -> Report:
-    """Index a collection's texts for BM25 search."""
+    """Index a collection's texts for BM25 search; from then on the index follows every write to it."""
     stop_words = read_source(warehouse, options, "stop_words")
     with warehouse.transaction() as transaction:
-        passages = transaction.read(options.collection)
-        return text_index.build_text_index(transaction, options.text_index, passages, stop_words)
+        return text_index.index_collection_texts(transaction, options.collection, options.text_index, stop_words)
 
 
-@command(*STREAM, source_option("stop_words"), TEXT_INDEX)
+@command(*STREAM, TEXT_INDEX)
 def stream_text_index(warehouse: Warehouse, options: Namespace) -> Report:
-    """Keep the full-text index right as files of passage changes land in a folder."""
+    """Keep the full-text index, and the collection that it follows, right as files of changes land in a folder."""
     changes = stream_files(warehouse.spark, options.folder, "passage_changes", options.files_per_batch)
-    stop_words = read_source(warehouse, options, "stop_words")
-    return run_stream(ingest.index_changes(changes, warehouse, options.text_index, stop_words, progress(options)))
+    return run_stream(ingest.index_changes(changes, warehouse, options.text_index, progress(options)))
 
 
 @command(TEXT_INDEX)

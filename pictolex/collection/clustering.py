@@ -15,7 +15,7 @@ from pictolex.collection.upkeep import add_field
 from pictolex.functions.matrices import to_vectors
 from pictolex.functions.vectors import Metric
 from pictolex.operators.joins import lookup_join
-from pictolex.operators.vector.cells import Cells
+from pictolex.operators.vector.cells import Cells, count_cells
 from pictolex.operators.vector.kmeans import train_cells
 from pictolex.runtime import materialize
 from pictolex.sources.warehouse import Counts, Transaction
@@ -48,7 +48,7 @@ def cluster(transaction: Transaction, name: str, target_rows: int = TARGET_CLUST
     cells = Cells(cells.centroids[kept], Metric.COSINE)
 
     placed = materialize(rows.withColumn("_cell", cells.cell_of("vector")))
-    sizes = sizes if kept.all() else cells.count(placed.select(F.col("_cell").alias("cell")))
+    sizes = sizes if kept.all() else count_cells(placed.select(F.col("_cell").alias("cell")), len(cells))
     pieces = _pieces_per_cell(sizes)
     if "cluster" not in transaction.table(name).schema.names:
         add_field(transaction, name, Field("cluster", "int"))

@@ -27,7 +27,7 @@ DEFAULT_PARTITION = "_default"
 DYNAMIC_FIELDS = "meta"
 
 _VECTOR_TYPE = "array<float>"
-_RESERVED_NAMES = ("id", DYNAMIC_FIELDS, "cell", "partition_name", "partition_code", "write", "reason", "_sequence")
+_RESERVED_NAMES = ("id", DYNAMIC_FIELDS, "cell", "partition_name", "partition_code", "segment_name", "write", "reason")
 
 
 def check_name(name: str) -> None:
@@ -86,6 +86,22 @@ class Index:
         return "inverted_file" if self.n_cells else "flat"
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """Whether segments are merged after every write, into ones of how many rows, and once how many are small.
+
+    Changing a row rewrites its file, so segments are kept modest: these rows are 128 MB of 512-value vectors.
+    """
+
+    automatic: bool = True
+    segment_rows: int = 65_536
+    min_small_segments: int = 16
+
+    def __post_init__(self) -> None:
+        if self.segment_rows < 1 or self.min_small_segments < 2:
+            raise ValueError("a segment holds at least one row, and it takes at least two to merge")
+
+
 @dataclass(frozen=True)
 class CollectionSpec:
     """A collection has the 64-bit primary key ``id`` and the given ``fields``, one of them named ``vector``.
@@ -103,6 +119,7 @@ class CollectionSpec:
     dynamic: bool = True
     partition_key: str | None = None
     encoder: str | None = None
+    compaction: Compaction = Compaction()
 
     def __post_init__(self) -> None:
         names = [field.name for field in self.fields]
@@ -172,6 +189,7 @@ class CollectionSpec:
             "fields": tuple(Field(**field) for field in stored["fields"]),
             "index": Index(Metric(stored["index"]["metric"]), stored["index"]["n_cells"]),
             "natural_key": tuple(stored["natural_key"]),
+            "compaction": Compaction(**stored["compaction"]),
         }
         return cls(**(stored | nested))
 

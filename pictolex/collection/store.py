@@ -1,18 +1,24 @@
-"""Creating collections and storing rows in them, laid out by partition and index cell."""
+"""Creating collections, storing rows in them by partition and index cell, and taking rows out again.
+
+Every change goes through this module, which passes it on to the full-text indexes that follow the collection.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictolex.collection import text_index
+from pictolex.collection.segments import Selection, count_by_file, cut_out, with_origin
 from pictolex.collection.spec import DEFAULT_PARTITION, MAX_NAME_LENGTH, MAX_PARTITIONS, CollectionSpec, check_name
+from pictolex.operators.joins import sized
 from pictolex.operators.vector.cells import Cells
 from pictolex.operators.vector.kmeans import train_cells
 from pictolex.runtime import materialize_measured
-from pictolex.sources.warehouse import PARTITION, Snapshot, Transaction
+from pictolex.sources.warehouse import PARTITION, SEGMENT, Snapshot, Transaction
 
 SPEC_PROPERTY = "collection"
 
@@ -29,14 +35,23 @@ def create_collection(transaction: Transaction, name: str, spec: CollectionSpec)
     partitions = [DEFAULT_PARTITION] if spec.partition_key else None
     properties = {SPEC_PROPERTY: spec.to_json()}
     transaction.create(name, spec.stored_schema(), key="id", partitions=partitions, properties=properties)
+    refresh_followers(transaction, name)
 
 
 def adopt_collection(transaction: Transaction, name: str, spec: CollectionSpec, address: str) -> None:
-    """Start a collection from existing Parquet files, unchecked and without copying them."""
-    if spec.index.n_cells:
-        raise ValueError("adopted files have no cells: adopt them under a flat index, then rebuild the index")
+    """Start a collection from existing Parquet files, unchecked and without copying them.
+
+    They have no cells, so the collection is searched by scanning until its index is built, at the latest after a write.
+    """
     create_collection(transaction, name, spec)
     transaction.adopt(name, address)
+    refresh_followers(transaction, name)
+
+
+def refresh_followers(transaction: Transaction, name: str) -> None:
+    """Build the full-text indexes that follow a collection anew, after any of its texts may have changed."""
+    for index in text_index.followers(transaction, name):
+        text_index.reindex_texts(transaction, index, transaction.read(name))
 
 
 def redefine(transaction: Transaction, name: str, spec: CollectionSpec) -> None:
@@ -57,27 +72,44 @@ def add_rows(transaction: Transaction, name: str, rows: DataFrame, n_rows: int |
 
     Pass ``n_rows`` if it is known and the rows are cheap to read again; training then needs no copy of them.
     """
-    spec = spec_of(transaction, name)
-    rows = with_all_fields(rows, spec)
-    layout = []
-    if spec.partition_key:
-        rows = rows.withColumn(PARTITION, spec.partition_name())
-        named = [row[0] for row in rows.select(PARTITION).distinct().take(MAX_PARTITIONS + 1)]
-        check_partitions([*transaction.table(name).partitions, *named])
-        layout.append(PARTITION)
-    if spec.index.n_cells:
-        rows = rows if "cell" in rows.columns else _with_cells(transaction, name, spec, rows, n_rows)
-        layout.append("cell")
-    if layout:
-        # Rebalancing splits a value with many rows over many files and packs small values together.
-        rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
-    return transaction.append(name, rows)
+    indexes, table = text_index.followers(transaction, name), transaction.table(name)
+    if not indexes:
+        return _lay_out(transaction, name, rows, n_rows)
+    transaction.wait(table)
+    earlier, written = set(table.paths), _lay_out(transaction, name, rows, n_rows)
+    for index in indexes if written.result() else ():
+        text_index.add_texts(transaction, index, transaction.read(name, sorted(table.paths.keys() - earlier)))
+    return written
 
 
 def rewrite(transaction: Transaction, name: str, rows: DataFrame, n_rows: int | None = None) -> Future[int]:
-    """Make ``rows`` the collection's only rows; its definition, partitions and trained cells stay."""
+    """Store the collection's rows anew, with the same ids and texts; its partitions and trained cells stay."""
     transaction.clear(name)
-    return add_rows(transaction, name, rows, n_rows)
+    return _lay_out(transaction, name, rows, n_rows)
+
+
+def remove_matching(transaction: Transaction, name: str, keys: DataFrame, on: str = "id") -> int:
+    """Remove the rows whose column ``on`` has a value that it has in ``keys``, and return their number."""
+    keys, is_small = sized(keys.select(on))
+
+    def spare(rows: DataFrame) -> DataFrame:
+        others = rows.join(keys, on, "left_anti")
+        return others if is_small else others.hint("rebalance", SEGMENT)
+
+    return _remove(transaction, name, lambda rows: rows.join(keys, on, "left_semi"), spare)
+
+
+def remove_where(transaction: Transaction, name: str, condition: Column | str) -> int:
+    """Remove the rows for which ``condition`` is true, and return their number; where it is null they stay."""
+    applies = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+    return _remove(transaction, name, lambda rows: rows.filter(condition), lambda rows: rows.filter(~applies))
+
+
+def clear_partition(transaction: Transaction, name: str, partition: str) -> None:
+    """Remove all rows of a partition without reading their vectors."""
+    for index in text_index.followers(transaction, name):
+        text_index.retire_texts(transaction, index, transaction.read(name).filter(F.col(PARTITION) == partition))
+    transaction.clear(name, partition)
 
 
 def quarantine(transaction: Transaction, name: str, rejected: DataFrame, identity: Sequence[str]) -> Future[int]:
@@ -96,17 +128,48 @@ def check_partitions(names: Iterable[str]) -> None:
         raise ValueError(f"a partition's name may have at most {MAX_NAME_LENGTH} characters")
 
 
+def _remove(transaction: Transaction, name: str, pick: Selection, spare: Selection) -> int:
+    """Only the files that hold a picked row are rewritten, and finding them reads only the columns that decide."""
+    losses = count_by_file(pick(with_origin(transaction.read(name))))
+    if losses:
+        for index in text_index.followers(transaction, name):
+            text_index.retire_texts(transaction, index, pick(transaction.read(name, [file.address for file in losses])))
+        cut_out(transaction, name, losses, spare)
+    return sum(loss.n_rows for loss in losses)
+
+
+def _lay_out(transaction: Transaction, name: str, rows: DataFrame, n_rows: int | None) -> Future[int]:
+    spec = spec_of(transaction, name)
+    rows = with_all_fields(rows, spec)
+    layout = []
+    if spec.partition_key:
+        rows = rows.withColumn(PARTITION, spec.partition_name())
+        named = [row[0] for row in rows.select(PARTITION).distinct().take(MAX_PARTITIONS + 1)]
+        check_partitions([*transaction.table(name).partitions, *named])
+        layout.append(PARTITION)
+    if spec.index.n_cells:
+        rows = rows if "cell" in rows.columns else _with_cells(transaction, name, spec, rows, n_rows)
+        layout.append("cell")
+    # Rebalancing splits a value with many rows over many files and packs small values together.
+    rows = rows.hint("rebalance", *layout) if layout else rows
+    return transaction.append(name, rows, ["cell"] if spec.index.n_cells else [])
+
+
 def _with_cells(
     transaction: Transaction, name: str, spec: CollectionSpec, rows: DataFrame, n_rows: int | None
 ) -> DataFrame:
-    metric, cell_table = spec.index.metric, f"{name}.cells"
+    metric, cell_table, table = spec.index.metric, f"{name}.cells", transaction.table(name)
     if cell_table in transaction:
         return rows.withColumn("cell", Cells.from_frame(transaction.read(cell_table), metric).cell_of("vector"))
+    transaction.wait(table)
+    if table.paths:
+        # Cells for these rows alone would hide the earlier ones from searches; the upkeep after a write trains on all.
+        return rows.withColumn("cell", F.lit(None).cast("int"))
     if n_rows is None:
         rows, measured = materialize_measured(rows)
         n_rows = measured["n"]
     cells, _ = train_cells(rows.select("id", "vector"), n_rows, spec.index.n_cells, metric, spec.dim)
     if len(cells):
-        settings = {"metric": metric.value, "n_cells": len(cells)}
+        settings = {"metric": metric.value, "n_cells": len(cells), "n_trained": n_rows}
         transaction.replace(cell_table, cells.to_frame(transaction.spark), properties=settings)
     return rows.withColumn("cell", cells.cell_of("vector"))

@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pictolex.collection.segments import compact_segments, count_by_file, with_origin
 from pictolex.collection.spec import DEFAULT_PARTITION, Field, Index, check_name
-from pictolex.collection.store import add_rows, check_partitions, create_collection, redefine, rewrite, spec_of
+from pictolex.collection.store import (
+    add_rows,
+    check_partitions,
+    clear_partition,
+    create_collection,
+    redefine,
+    refresh_followers,
+    remove_where,
+    rewrite,
+    spec_of,
+)
+from pictolex.collection.text_index import FOLLOWS, followers
 from pictolex.models.base import Encoder
 from pictolex.operators.inference import embed_texts
 from pictolex.operators.joins import lookup_join, matching
 from pictolex.runtime import spread
-from pictolex.sources.storage import Location
-from pictolex.sources.warehouse import PARTITION, Counts, Table, Transaction
+from pictolex.sources.warehouse import Counts, Table, Transaction
 
-TARGET_FILE_BYTES = 1024 << 20
-# The columns by which tables that have them are grouped in their files.
-LAYOUT_COLUMNS = (PARTITION, "cell", "cluster", "term")
+# Cells are trained again once the collection has this many times the rows that they were trained on.
+RETRAINING_GROWTH = 2
+
+
+def maintain(transaction: Transaction, name: str) -> None:
+    """What follows a write: train the index again if the collection has outgrown it, or else compact what needs it.
+
+    As the size must multiply between two trainings, all of them together cost about as much as two last ones.
+    """
+    spec = spec_of(transaction, name)
+    if not (spec.index.n_cells or spec.compaction.automatic):
+        return
+    files = count_by_file(with_origin(transaction.read(name)))
+    n_rows, cell_table = sum(file.n_rows for file in files), f"{name}.cells"
+    n_trained = transaction.table(cell_table).properties["n_trained"] if cell_table in transaction else 0
+    if spec.index.n_cells and n_rows > n_trained * (RETRAINING_GROWTH if n_trained > spec.index.n_cells else 1):
+        _retrain(transaction, name, transaction.read(name), n_rows)
+    elif spec.compaction.automatic:
+        compact_segments(transaction, name, files, spec.compaction)
 
 
 def add_field(transaction: Transaction, name: str, field: Field) -> None:
@@ -33,7 +59,10 @@ def add_field(transaction: Transaction, name: str, field: Field) -> None:
 def backfill(transaction: Transaction, name: str, values: DataFrame, on: str) -> Counts:
     """Set the other columns of ``values``, which has one row per ``on``, in all rows; null where it has none."""
     rows = transaction.read(name).drop(*[column for column in values.columns if column != on])
-    return {"rewritten": rewrite(transaction, name, lookup_join(rows, values, [on], row_key=["id"])).result()}
+    rewritten = rewrite(transaction, name, lookup_join(rows, values, [on], row_key=["id"]))
+    if {"text", "lang"} & (set(values.columns) - {on}):
+        refresh_followers(transaction, name)
+    return {"rewritten": rewritten.result()}
 
 
 def create_partition(transaction: Transaction, name: str, partition: str) -> None:
@@ -48,7 +77,7 @@ def drop_partition(transaction: Transaction, name: str, partition: str) -> None:
     if partition == DEFAULT_PARTITION:
         raise ValueError("the default partition cannot be dropped")
     table = _partitioned(transaction, name)
-    transaction.clear(name, partition)
+    clear_partition(transaction, name, partition)
     table.partitions = [other for other in table.partitions if other != partition]
 
 
@@ -58,52 +87,23 @@ def overwrite_partition(transaction: Transaction, name: str, partition: str, row
         raise LookupError(f"collection {name!r} has no partition {partition!r}")
     if not rows.filter(spec_of(transaction, name).partition_name() != partition).isEmpty():
         raise ValueError(f"some of the rows do not belong in partition {partition!r}")
-    transaction.clear(name, partition)
+    clear_partition(transaction, name, partition)
     return {"written": add_rows(transaction, name, rows).result()}
 
 
 def expire(transaction: Transaction, name: str, now: datetime, time_to_live: timedelta) -> Counts:
-    """Remove the rows processed longer than ``time_to_live`` ago; rows of unknown age stay.
-
-    Expiry takes out rows in bulk, so the survivors are rewritten rather than the keys recorded as removed.
-    """
-    rows = transaction.read(name)
-    is_expired = (F.col("processed_at") < now - time_to_live).eqNullSafe(True)
-    n_expired = rows.filter(is_expired).count()
-    if n_expired:
-        rewrite(transaction, name, rows.filter(~is_expired))
+    """Remove the rows processed longer than ``time_to_live`` ago; rows of unknown age stay."""
+    n_expired = remove_where(transaction, name, F.col("processed_at") < now - time_to_live)
+    maintain(transaction, name)
     return {"expired": n_expired}
 
 
-def compact(transaction: Transaction, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Counts:
-    """Rewrite any table as files of about ``target_bytes``, leaving out its removed rows for good."""
-    rows, key = transaction.read(name), transaction.table(name).key
-    files_before, bytes_before = _footprint(transaction, name)
-    n_files = max(1, math.ceil(bytes_before / target_bytes))
-    layout = [column for column in LAYOUT_COLUMNS if column in rows.columns]
-    if layout and key:
-        # With the key as the last column, a partition or cell with many rows spans several ranges.
-        packed = rows.repartitionByRange(n_files, *layout, key).sortWithinPartitions(*layout)
-    else:
-        packed = rows.coalesce(n_files)
-    transaction.clear(name)
-    transaction.append(name, packed)
-    files_after, bytes_after = _footprint(transaction, name)
-    return {
-        "files_before": files_before,
-        "bytes_before": bytes_before,
-        "files_after": files_after,
-        "bytes_after": bytes_after,
-    }
-
-
 def rebuild_index(transaction: Transaction, name: str, index: Index | None = None) -> Counts:
     """Train the index afresh on the present rows, or change to another ``index``, and regroup the rows by it."""
-    rows = transaction.read(name).drop("cell")
-    spec = spec_of(transaction, name)
+    rows, spec = transaction.read(name), spec_of(transaction, name)
     redefine(transaction, name, replace(spec, index=index or spec.index))
-    transaction.drop(f"{name}.cells")
-    n_rows = rewrite(transaction, name, rows, rows.count()).result()
+    n_rows = rows.count()
+    _retrain(transaction, name, rows, n_rows)
     stored = transaction.read(name)
     left_out = stored.filter(F.col("cell").isNull()).count() if "cell" in stored.columns else 0
     return {"indexed": n_rows - left_out, "left_out": left_out}
@@ -132,17 +132,19 @@ def switch_alias(transaction: Transaction, alias: str, target: str, retire_as: s
     transaction.set_alias(alias, target)
     if retire_as and previous not in (None, target):
         check_name(retire_as)
+        for index in followers(transaction, previous):
+            transaction.table(index).properties[FOLLOWS] = retire_as
         transaction.rename(previous, retire_as)
 
 
+def _retrain(transaction: Transaction, name: str, rows: DataFrame, n_rows: int) -> None:
+    transaction.drop(f"{name}.cells")
+    rewrite(transaction, name, rows.drop("cell"), n_rows)
+
+
 def _partitioned(transaction: Transaction, name: str) -> Table:
     table = transaction.table(name)
     if table.partitions is None:
         raise ValueError(f"collection {name!r} has no partition key")
     transaction.wait(table)
     return table
-
-
-def _footprint(transaction: Transaction, name: str) -> tuple[int, int]:
-    n_files, table = len(transaction.read(name).inputFiles()), transaction.table(name)
-    return n_files, sum(Location(transaction.spark, folder).size() for folder in (*table.folders, *table.removed_keys))

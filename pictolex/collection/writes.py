@@ -1,4 +1,4 @@
-"""Inserts, upserts and deletes. What they write grows with the change, not with the collection.
+"""Inserts, upserts and deletes. They rewrite only the files that hold a changed row, and upkeep follows each.
 
 Refused rows go to the table ``<collection>.rejected_rows`` with a reason, and never stop the others.
 """
@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.collection.spec import CollectionSpec
-from pictolex.collection.store import add_rows, quarantine, spec_of, with_all_fields
+from pictolex.collection import text_index
+from pictolex.collection.spec import PASSAGES, CollectionSpec
+from pictolex.collection.store import add_rows, quarantine, remove_matching, remove_where, spec_of, with_all_fields
+from pictolex.collection.upkeep import maintain
 from pictolex.operators.joins import matching
 from pictolex.operators.keys import flag_taken_keys, latest_unseen
 from pictolex.operators.ranking import latest
@@ -45,6 +47,7 @@ def insert_checked(transaction: Transaction, name: str, rows: DataFrame, order:
     flagged = flag_taken_keys(materialize(rows), "id", order, transaction.read(name))
     verdicts, measured = materialize_measured(flagged, rejected=F.count("reason"))
     inserted = add_rows(transaction, name, verdicts.filter(F.col("reason").isNull()))
+    maintain(transaction, name)
     return Insertion(verdicts, {"inserted": inserted.result(), "rejected": measured["rejected"]})
 
 
@@ -59,12 +62,16 @@ def upsert(transaction: Transaction, name: str, rows: DataFrame, order: Sequence
 
 def delete_keys(transaction: Transaction, name: str, keys: DataFrame) -> Counts:
     """Delete the rows whose ``id`` is in ``keys``. Null, unknown and repeated keys have no effect."""
-    return {"deleted": transaction.remove(name, matching(transaction.read(name), keys, ["id"])).result()}
+    n_deleted = remove_matching(transaction, name, keys)
+    maintain(transaction, name)
+    return {"deleted": n_deleted}
 
 
 def delete_where(transaction: Transaction, name: str, condition: Column | str) -> Counts:
     """Delete the rows for which ``condition`` is true; those for which it is null stay."""
-    return {"deleted": transaction.remove(name, transaction.read(name).filter(condition)).result()}
+    n_deleted = remove_where(transaction, name, condition)
+    maintain(transaction, name)
+    return {"deleted": n_deleted}
 
 
 def apply_changes(transaction: Transaction, name: str, changes: DataFrame) -> Counts:
@@ -76,10 +83,13 @@ def apply_changes(transaction: Transaction, name: str, changes: DataFrame) -> Co
     return _merge(transaction, name, winning_changes(transaction, name, spec_of(transaction, name), changes))
 
 
-def append_changes(transaction: Transaction, name: str, changes: DataFrame) -> Counts:
-    """``apply_changes`` without reading the collection, and so without telling added rows from replaced ones."""
-    winners = winning_changes(transaction, name, spec_of(transaction, name), changes)
-    return {"written": _store_winners(transaction, name, winners).result()}
+def apply_changes_to_index(transaction: Transaction, index: str, changes: DataFrame) -> Counts:
+    """``apply_changes`` for a full-text index. If it follows a collection, the changes go through that."""
+    if collection := transaction.table(index).properties[text_index.FOLLOWS]:
+        return apply_changes(transaction, collection, changes)
+    winners = winning_changes(transaction, index, PASSAGES, changes)
+    text_index.retire_texts(transaction, index, winners)
+    return text_index.add_texts(transaction, index, winners.filter(F.col("op") != "delete"))
 
 
 def winning_changes(transaction: Transaction, name: str, spec: CollectionSpec, changes: DataFrame) -> DataFrame:
@@ -111,14 +121,11 @@ def reject_rows(transaction: Transaction, name: str, checked: DataFrame) -> Futu
     return quarantine(transaction, f"{name}.rejected_rows", rejected, ["reason", "record"])
 
 
-def _store_winners(transaction: Transaction, name: str, winners: DataFrame) -> Future[int]:
-    transaction.remove(name, winners)
-    return add_rows(transaction, name, winners.filter(F.col("op") != "delete"))
-
-
 def _merge(transaction: Transaction, name: str, winners: DataFrame) -> Counts:
     is_delete = F.col("op") == "delete"
-    outdated = matching(transaction.read(name).select("id"), winners, ["id"]).join(winners.select("id", "op"), "id")
-    written = _store_winners(transaction, name, winners)
-    replaced, deleted = outdated.agg(F.count_if(~is_delete), F.count_if(is_delete)).first()
-    return {"added": written.result() - replaced, "replaced": replaced, "deleted": deleted}
+    stored = transaction.read(name).select("id")
+    n_removed = remove_matching(transaction, name, winners)
+    written = add_rows(transaction, name, winners.filter(~is_delete))
+    n_deleted = matching(stored, winners.filter(is_delete), ["id"]).count()
+    maintain(transaction, name)
+    return {"added": written.result() - n_removed + n_deleted, "replaced": n_removed - n_deleted, "deleted": n_deleted}

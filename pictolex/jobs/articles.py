@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.collection.spec import MAX_TEXT_LENGTH, CollectionSpec, Field, Index
-from pictolex.collection.store import add_rows, create_collection, quarantine, spec_of
+from pictolex.collection.store import add_rows, create_collection, quarantine, remove_matching, spec_of
+from pictolex.collection.upkeep import maintain
 from pictolex.functions.text import has_token, to_nfc
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder
@@ -84,7 +85,7 @@ class ArticleIngest:
             chunks = chunks.withColumn("old", F.lit(None).cast("struct<id bigint, text string, vector array<float>>"))
         else:
             outdated = matching(stored, pages, ["article_id"])
-            transaction.remove(name, outdated)
+            remove_matching(transaction, name, pages, "article_id")
             old = F.struct("id", "text", "vector").alias("old")
             chunks = chunks.join(outdated.select(*CHUNK_KEY, old), list(CHUNK_KEY), "left")
 
@@ -95,6 +96,8 @@ class ArticleIngest:
         accepted = chunks.filter(F.col("reason").isNull()).withColumn("processed_at", F.lit(run_time))
         keyed = with_generated_ids(accepted, CHUNK_KEY, stored)
         written = add_rows(transaction, name, keyed, n_rows=made["n"] - made["rejected"])
+        if stored is not None:
+            maintain(transaction, name)
         return {"pages": read["n"], "chunks": made.pop("n"), **made, "written": written.result()}
 
     def _embed(self, chunks: DataFrame) -> DataFrame:

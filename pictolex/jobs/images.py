@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pictolex.collection.spec import CollectionSpec, Field, Index
-from pictolex.collection.store import add_rows, adopt_collection, create_collection, quarantine, spec_of
+from pictolex.collection.store import (
+    add_rows,
+    adopt_collection,
+    create_collection,
+    quarantine,
+    remove_matching,
+    spec_of,
+)
+from pictolex.collection.upkeep import maintain
 from pictolex.functions.images import PICTURE_SUFFIX, is_picture_path
 from pictolex.functions.vectors import Metric
 from pictolex.models.base import Encoder
@@ -70,11 +78,17 @@ class ImageIngest:
     def _rejects(self) -> str:
         return f"{self.collection}.rejected_files"
 
-    def adopt(self, metadata_address: str, vectors_address: str) -> None:
-        """Take over sinks that earlier runs left as Parquet files, without copying them."""
-        inherited = replace(self.spec, index=Index(self.index.metric), encoder=None)
+    def adopt(self, metadata_address: str, vectors_address: str, encoder_name: str, index_now: bool = True) -> None:
+        """Take over sinks that earlier runs left as Parquet files; those files are only read.
+
+        ``encoder_name`` names the encoder that made the vectors, and no other may add to them or search them. The
+        job's index is built at once, or else by the first run that changes the collection.
+        """
+        inherited = replace(self.spec, encoder=encoder_name)
         with self.warehouse.transaction() as transaction:
             adopt_collection(transaction, self.collection, inherited, vectors_address)
+            if index_now:
+                maintain(transaction, self.collection)
             transaction.create(self.metadata, StructType.fromDDL(SCHEMAS["image_metadata"]))
             transaction.adopt(self.metadata, metadata_address)
 
@@ -110,7 +124,7 @@ class ImageIngest:
             create_collection(transaction, self.collection, self.spec)
             return self._store(transaction, files, run_time, taken=None)
         vectors = transaction.read(self.collection)
-        transaction.remove(self.collection, matching(vectors, files, ["path"]))
+        remove_matching(transaction, self.collection, files, "path")
         return self._store(transaction, files, run_time, taken=vectors)
 
     def update_catalog(self, run_time: datetime) -> None:
@@ -140,10 +154,10 @@ class ImageIngest:
             self._without_known_rejects(transaction, states.filter(is_due | (is_stored & modified.isNull()))),
             oldest=F.min(F.unix_micros(modified)),
         )
-        removed = transaction.remove(self.collection, matching(vectors, outdated, ["path"]))
+        n_removed = remove_matching(transaction, self.collection, outdated, "path")
         # The time condition reaches the scan, which then does not open older files at all.
         due = matching(files.filter(modified >= _instant(measured["oldest"])), outdated, ["path"])
-        return self._store(transaction, due, run_time, taken=vectors) | {"removed": removed.result()}
+        return self._store(transaction, due, run_time, taken=vectors) | {"removed": n_removed}
 
     def _without_known_rejects(self, transaction: Transaction, states: DataFrame) -> DataFrame:
         """Leave out the unchanged files that are no pictures; they would be due, and be read, in every run."""
@@ -167,6 +181,8 @@ class ImageIngest:
         inserted = add_rows(transaction, self.collection, keyed, n_accepted).result()
         if inserted != n_accepted:
             raise RuntimeError(f"{inserted} vectors were stored for {n_accepted} pictures")
+        if taken is not None:
+            maintain(transaction, self.collection)
         found = sum(tally.n_files for outcome, tally in tallies.items() if outcome != "skipped")
         return {"found": found, "inserted": inserted, "rejected": found - inserted}
 

@@ -29,7 +29,7 @@ def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     """
     keys = wanted.select(*on)
     if estimated_bytes(keys) > broadcast_limit(keys.sparkSession):
-        keys, _ = _sized(keys.distinct())
+        keys, _ = sized(keys.distinct())
     if (listed := _worth_pushing(table, keys)) is not None:
         return table.filter(is_among(on[0], listed))
     return table.join(keys, list(on), "left_semi")
@@ -50,7 +50,7 @@ def lookup_join(
     copy of ``rows``, unless they are cheap to read again and ``row_key`` names columns that tell them apart.
     """
     on = list(on)
-    lookup, is_small = _sized(lookup)
+    lookup, is_small = sized(lookup)
     if is_small:
         return rows.join(lookup, on, how)
 
@@ -72,6 +72,18 @@ def lookup_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows ready to be joined, and whether they will be broadcast."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
+        return rows, False
+    if estimated_bytes(rows) <= limit:
+        return rows, True
+    row_bytes = sum(_value_bytes(field) for field in rows.schema)
+    rows, measured = materialize_measured(rows, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    return (F.broadcast(rows), True) if measured["size"] <= limit else (rows, False)
+
+
 def _worth_pushing(table: DataFrame, keys: DataFrame) -> list | None:
     """The keys, if they are few and the table so large that Parquet may skip most of its row groups for them."""
     is_plain = len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (IntegralType, StringType))
@@ -92,18 +104,6 @@ def _hot_keys(hashes: DataFrame) -> DataFrame | None:
     return hashes.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows ready to be joined, and whether they will be broadcast."""
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return rows, False
-    if estimated_bytes(rows) <= limit:
-        return rows, True
-    row_bytes = sum(_value_bytes(field) for field in rows.schema)
-    rows, measured = materialize_measured(rows, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    return (F.broadcast(rows), True) if measured["size"] <= limit else (rows, False)
-
-
 def _value_bytes(field: StructField) -> Column:
     value, kind = F.col(field.name), field.dataType
     if isinstance(kind, (StringType, BinaryType)):

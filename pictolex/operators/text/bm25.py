@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pictolex.functions.binding import select_once
 from pictolex.functions.text import tokens
 from pictolex.operators.joins import fetch, lookup_join, matching
 from pictolex.operators.ranking import top_k
-from pictolex.runtime import materialize_measured, spread_by
+from pictolex.runtime import materialize_measured, spread, spread_by
 
 # How quickly repeats of a term stop counting, and how much a text's length is held against it.
 K1 = 1.2
 B = 0.75
 
+# No token is empty, so this term can stand for a passage as a whole.
+_WHOLE_PASSAGE = ""
+
 
 def analyze(texts: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
     """``(key, term, tf, first_position)``: each text's tokens except the stop words of its own ``lang``.
@@ -42,21 +46,27 @@ def count_terms(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
 
 
+def without_retired(entries: DataFrame, retired: DataFrame | None) -> DataFrame:
+    return entries if retired is None else entries.join(retired, ["id", "generation"], "left_anti")
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """The full-text index of a set of passages. Only passages with at least one term count.
 
     Attributes:
-        postings: ``(term, id, tf, length)``, where ``length`` is the passage's number of term occurrences.
+        entries: ``(term, id, tf, length)``, where ``length`` is the passage's number of term occurrences.
         lengths: ``(id, length)``.
         term_counts: ``(term, df, total_tf)``.
+        retired: The ``(id, generation)`` of those entries of a stored index that no longer count.
     """
 
-    postings: DataFrame
+    entries: DataFrame
     lengths: DataFrame
     term_counts: DataFrame
     n_passages: int
     total_length: int
+    retired: DataFrame | None = None
 
     @classmethod
     def build(cls, passages: DataFrame, stop_words: DataFrame) -> TextIndex:
@@ -73,6 +83,40 @@ class TextIndex:
         postings, lengths = analyzed.drop("is_first"), analyzed.filter("is_first").select("id", "length")
         return cls(postings, lengths, count_terms(postings), totals["n_passages"], totals["length"] or 0)
 
+    @classmethod
+    def for_terms(cls, passages: DataFrame, stop_words: DataFrame, asked: DataFrame) -> TextIndex:
+        """As much of the index as a search for the values of ``term`` in ``asked`` needs.
+
+        Lengths are counted within each row and other terms are dropped at once, so neither texts nor unasked
+        postings are shuffled or stored.
+        """
+        stopped = stop_words.groupBy("lang").agg(F.collect_set(F.lower("word")).alias("stopped"))
+        texts = spread(passages.filter(F.col("text").isNotNull()).select("id", "lang", "text"))
+        terms = F.filter(tokens("text"), lambda token: ~F.array_contains("stopped", token).eqNullSafe(True))
+        split = select_once(lookup_join(texts, stopped, ["lang"], row_key=["id"]), "id", terms=terms)
+        listed = F.explode(F.array_append("terms", _WHOLE_PASSAGE)).alias("term")
+        found = split.select("id", F.size("terms").cast("bigint").alias("length"), listed).filter(F.col("length") > 0)
+
+        wanted = asked.select("term").union(asked.sparkSession.range(1, numPartitions=1).select(F.lit(_WHOLE_PASSAGE)))
+        # Without their ids, the rows for whole passages add up to a small histogram of lengths.
+        is_whole = F.col("term") == _WHOLE_PASSAGE
+        keys = "term", F.when(~is_whole, F.col("id")).alias("id"), "length"
+        counted = matching(found, wanted, ["term"]).groupBy(*keys).agg(F.count("*").alias("tf"))
+        n_texts = F.when(is_whole, F.col("tf"))
+        counted, totals = materialize_measured(counted, texts=F.sum(n_texts), length=F.sum(n_texts * F.col("length")))
+        postings = counted.filter(~is_whole)
+        lengths = postings.select("id", "length").distinct()
+        return cls(postings, lengths, count_terms(postings), totals["texts"] or 0, totals["length"] or 0)
+
+    @property
+    def postings(self) -> DataFrame:
+        """The entries that count."""
+        return without_retired(self.entries, self.retired).select("term", "id", "tf", "length")
+
+    def postings_of(self, wanted: DataFrame, on: str) -> DataFrame:
+        """The postings with a term, or an id, that ``wanted`` has; they are picked before anything is joined."""
+        return without_retired(matching(self.entries, wanted, [on]), self.retired)
+
     @property
     def mean_length(self) -> float:
         return self.total_length / self.n_passages if self.n_passages else 1.0
@@ -89,7 +133,7 @@ class TextIndex:
         """``(query_key, rank, id, score, n_shared)``: the ``k`` best passages that share a term with each query."""
         tf = F.col("tf")
         saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / self.mean_length))
-        asked = matching(self.postings, query_terms, ["term"]).select("term", "id", saturation.alias("saturation"))
+        asked = self.postings_of(query_terms, "term").select("term", "id", saturation.alias("saturation"))
         # With a passage's postings in one task, its far more numerous matches are summed without a shuffle.
         postings = spread_by(asked, "id")
         matches = lookup_join(postings, self.weigh(query_terms, query_key), ["term"], "inner")

@@ -10,10 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pictolex.collection.writes import append_changes
+from pictolex.collection.writes import apply_changes, apply_changes_to_index
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.jobs.images import ImageIngest
-from pictolex.jobs.text_index import update_text_index
 from pictolex.sources.warehouse import Counts, Transaction, Warehouse
 from pictolex.streaming.runner import Progress, publish_batches
 
@@ -40,17 +39,15 @@ def merge_changes(changes: DataFrame, warehouse: Warehouse, collection: str, pro
     """Apply inserts, upserts and deletes to a collection; the last write wins in whatever order they arrive."""
 
     def work(transaction: Transaction, batch: DataFrame) -> Counts:
-        return append_changes(transaction, collection, batch)
+        return apply_changes(transaction, collection, batch)
 
     return publish_batches(changes, warehouse, progress, work)
 
 
-def index_changes(
-    changes: DataFrame, warehouse: Warehouse, index: str, stop_words: DataFrame, progress: Progress
-) -> StreamingQuery:
+def index_changes(changes: DataFrame, warehouse: Warehouse, index: str, progress: Progress) -> StreamingQuery:
     """Apply the same writes to a stored full-text index and its statistics."""
 
     def work(transaction: Transaction, batch: DataFrame) -> Counts:
-        return update_text_index(transaction, index, batch, stop_words)
+        return apply_changes_to_index(transaction, index, batch)
 
     return publish_batches(changes, warehouse, progress, work)

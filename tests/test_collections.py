@@ -7,9 +7,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pictolex.collection import upkeep, writes
+from pictolex.collection import segments, upkeep, writes
 from pictolex.collection.reader import Collection
-from pictolex.collection.spec import MAX_PARTITIONS, PASSAGES, CollectionSpec, Field
+from pictolex.collection.spec import MAX_PARTITIONS, PASSAGES, CollectionSpec, Compaction, Field
 from pictolex.collection.store import add_rows, create_collection
 from pictolex.sources.warehouse import PARTITION
 from tests.support import day, frame, physical_plan, tuples, vector
@@ -151,10 +151,9 @@ def test_queries_prune_partitions_and_columns_and_respect_their_limits(warehouse
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(warehouse):
-    fill(warehouse, PASSAGES, *[{"id": n} for n in range(40)])
+    fill(warehouse, replace(PASSAGES, compaction=Compaction(automatic=False)), *[{"id": n} for n in range(40)])
     run(warehouse, writes.delete_where, "id < 5")
     before = tuples(warehouse.read("c"))
-    counts = run(warehouse, upkeep.compact)
+    counts = run(warehouse, segments.compact)
     assert counts["files_before"] > counts["files_after"] == 1 and counts["bytes_before"] > counts["bytes_after"]
     assert tuples(warehouse.read("c")) == before
-    assert not warehouse.snapshot().table("c").removed_keys

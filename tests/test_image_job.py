@@ -18,6 +18,7 @@ from pictolex.plans.common import RUN_TIME
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.folders import read_image_folder
 from pictolex.sources.storage import Location
+from pictolex.sources.tables import table_address
 from tests.fakes import NegatedEncoder
 from tests.pictures import listing, load_files, picture, write_files
 from tests.support import day, frame, load_table, tuples
@@ -132,6 +133,27 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     assert tuples(files) == sorted((path, day(5), len(content), content) for path, content in contents.items())
 
 
+def test_files_that_spark_passes_over_are_ingested_or_quarantined(spark, warehouse, tmp_path):
+    names = ["a.jpg", "_b.jpg", "_sub/c.jpg", ".dot/deep/d.jpg", "_k=v/e.jpg", "_x=1.jpg", "_metadata.jpg", "s/.f.jpg"]
+    contents = {name: picture(n) for n, name in enumerate(names)}
+    write_files(tmp_path, contents | {"empty.jpg": b"", "_sub/empty.jpg": b"", "_other.txt": b"?"}, day(5))
+    files, job = read_image_folder(spark, str(tmp_path)), ImageIngest(warehouse)
+    assert tuples(files.filter("length > 0")) == sorted((name, day(5), len(own), own) for name, own in contents.items())
+    assert job.rebuild(files, day(6)) == {"found": 10, "inserted": 8, "rejected": 2}
+    rejected = tuples(warehouse.read("image_vectors.rejected_files"), "path", "reason")
+    assert rejected == [("_sub/empty.jpg", "no_content"), ("empty.jpg", "no_content")]
+
+
+def test_an_adopted_collection_gets_its_cells_and_refuses_another_encoder(spark, warehouse, small_data_dir):
+    job = ImageIngest(warehouse)
+    job.adopt(*(table_address(small_data_dir, name) for name in ("image_metadata", "image_vectors")), "made-up-model")
+    adopted = Collection(warehouse.snapshot(), job.collection)
+    assert len(adopted.cells) > 1 and adopted.rows.count() == len(load_table(small_data_dir, "image_vectors"))
+    with pytest.raises(ValueError, match="made-up-model"):
+        job.refresh(listing(spark, {"new.jpg": picture(0)}), day(1))
+    assert warehouse.snapshot().version == 1
+
+
 def test_a_locale_that_hides_accented_names_is_warned_of(spark, tmp_path, monkeypatch, caplog):
     read_image_folder(spark, str(tmp_path))
     assert "LANG=C.UTF-8" not in caplog.text

@@ -1,9 +1,14 @@
 """Tables that change by write-then-publish."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pictolex.sources.storage import CONDITIONAL_CREATE, Location
 from pictolex.sources.warehouse import PARTITION, ConflictError, Warehouse
 from tests.support import frame, tuples
 
@@ -49,16 +54,37 @@ def test_writers_of_different_tables_do_not_get_in_each_others_way(spark, wareho
         Warehouse(spark, warehouse.root).replace("other", keyed(spark, (1, "quick")))
     assert tuples(warehouse.read("table")) + tuples(warehouse.read("other")) == [(1, "slow"), (1, "quick")]
     assert warehouse.unused_folders(oldest_version=1) == []
-    assert warehouse.unused_folders(oldest_version=2) == list(warehouse.snapshot(1).table("other").folders)
+    assert warehouse.unused_folders(oldest_version=2) == list(warehouse.snapshot(1).table("other").paths)
 
 
-def test_a_removal_hides_only_rows_written_before_it(spark, warehouse):
+def test_releasing_a_file_leaves_the_others_of_its_folder(spark, warehouse):
+    warehouse.replace("table", keyed(spark, (1, "a"), (2, "b"), (3, "c")).repartitionByRange(3, "id"))
     with warehouse.transaction() as transaction:
-        transaction.create("table", keyed(spark).schema, key="id")
-        transaction.append("table", keyed(spark, (1, "old"), (2, "old"), (3, "old")))
-        transaction.remove("table", keyed(spark, (1, None), (2, None), (None, None)))
-        transaction.append("table", keyed(spark, (2, "new")))
-    assert tuples(warehouse.read("table")) == [(2, "new"), (3, "old")]
+        first, *others = sorted(transaction.files("table"))
+        assert tuples(transaction.read("table", [first])) == [(1, "a")]
+        transaction.release("table", [first])
+    assert tuples(warehouse.read("table")) == [(2, "b"), (3, "c")]
+    assert sorted(warehouse.snapshot().files("table")) == others and warehouse.unused_folders(oldest_version=2) == []
+
+
+def test_of_many_simultaneous_writers_of_a_file_exactly_one_wins(spark, tmp_path):
+    def create(content):
+        with suppress(FileExistsError):
+            Location(spark, str(tmp_path / "version.json")).create(content)
+            return content
+
+    with ThreadPoolExecutor(16) as threads:
+        winners = list(filter(None, threads.map(create, [bytes([n]) * 1000 for n in range(16)])))
+    assert winners == [(tmp_path / "version.json").read_bytes()] and len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_store_with_conditional_uploads_is_never_asked_to_rename(spark, tmp_path):
+    location = Location(spark, str(tmp_path / "version.json"))
+    location._files = store = MagicMock()
+    location.create(b"content")
+    store.createFile().must.assert_called_once_with(CONDITIONAL_CREATE, True)
+    store.createFile().must().build().write.assert_called_once_with(b"content")
+    store.rename.assert_not_called()
 
 
 def test_partition_names_survive_whatever_they_contain(spark, warehouse):

@@ -76,13 +76,6 @@ class Cells:
 
         return batch_udf(assign, IntegerType())(vector)
 
-    def count(self, rows: DataFrame) -> np.ndarray:
-        """How many of ``rows`` name each cell in their column ``cell``."""
-        counted = rows.filter(F.col("cell").isNotNull()).groupBy("cell").count().toArrow()
-        counts = np.zeros(len(self), dtype=np.int64)
-        counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return counts
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``(cell, centroid)``, for storing."""
         numbers = np.arange(len(self), dtype=np.int32)
@@ -91,3 +84,11 @@ class Cells:
     @classmethod
     def from_frame(cls, frame: DataFrame, metric: Metric) -> Cells:
         return cls(to_matrix(frame.select("cell", "centroid").toArrow().sort_by("cell")["centroid"]), metric)
+
+
+def count_cells(rows: DataFrame, n_cells: int) -> np.ndarray:
+    """How many of ``rows`` name each cell in their column ``cell``."""
+    counted = rows.filter(F.col("cell").isNotNull()).groupBy("cell").count().toArrow()
+    counts = np.zeros(n_cells, dtype=np.int64)
+    counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return counts

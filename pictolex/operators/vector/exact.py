@@ -7,60 +7,75 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pictolex.operators.joins import matching
 from pictolex.operators.ranking import first_rows
+from pictolex.operators.vector.cells import count_cells
 from pictolex.operators.vector.scoring import QueryBlock
 from pictolex.operators.vector.search import Search
-from pictolex.operators.vector.tiles import Tiling, search_tiles
+from pictolex.operators.vector.tiles import MAX_TILE_VALUES, Tiling, search_tiles
 from pictolex.runtime import broadcast_limit, map_batches, materialize, materialize_measured
 
 # Up to this many distinct ``same`` values of the queries are pushed to the corpus scan as a filter.
 _MAX_PUSHED_VALUES = 32
+# Tiles are formed within this many hash buckets of the ``same`` column.
+_VALUE_BUCKETS = 1024
+# Sending queries spares a shuffle of the whole corpus, which is worth this many times the usual broadcast limit.
+_BROADCAST_FACTOR = 8
+_SKIP_NULLS = {"ignoreNullFields": "true"}
 
 
 def exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
     """Each query's best corpus rows.
 
-    Queries within the session's broadcast limit are sent to the corpus, which is then scanned once and never
-    shuffled. Beyond the limit both sides are shuffled into tiles.
+    Queries that one task can hold are sent to the corpus, which is then scanned once and never shuffled. Beyond that
+    both sides are shuffled into tiles.
     """
-    return search.rank(_candidates(search.valid_queries(queries), corpus, search))
+    candidates, deepest = _candidates(search.valid_queries(queries), corpus, search)
+    return search.reaching(deepest).rank(candidates)
 
 
 def bulk_exact_search(queries: DataFrame, corpus: DataFrame, search: Search) -> DataFrame:
     """``exact_search`` for a table of queries that is known to be large: always by tiles."""
-    return search.rank(_tiled_candidates(search.valid_queries(queries), corpus, search))
+    candidates, deepest = _tiled_candidates(search.valid_queries(queries), corpus, search)
+    return search.reaching(deepest).rank(candidates)
 
 
-def grouped_search(queries: DataFrame, corpus: DataFrame, search: Search, group: str, group_size: int) -> DataFrame:
-    """Each query's ``search.k`` best groups, each with its ``group_size`` best rows however low they score.
+def grouped_search(
+    queries: DataFrame, corpus: DataFrame, search: Search, group: str, group_size: int | None
+) -> DataFrame:
+    """Each query's ``k`` best groups, each with its ``group_size`` best rows however low they score.
 
     A group stands where its best row does. One pass finds the groups and a second searches inside them, so no
     task ever holds more than ``k`` rows per query, however many rows a group has. Rows without a group are left
-    out. In place of ``rank`` the result has ``group_rank`` and ``rank_in_group``.
+    out. Without a ``group_size``, each query has its own in a column of that name. In place of ``rank`` the result
+    has ``group_rank`` and ``rank_in_group``.
     """
-    if search.same:
-        raise ValueError("a grouped search cannot also restrict its hits with `same`; filter the corpus instead")
-    leading = replace(search, carry=(group,))
+    key, leading = list(search.query_key), replace(search, carry=(group,))
+    sizes = queries.select(*key, F.col("group_size") if group_size is None else F.lit(group_size)).toDF(*key, "k")
     queries = materialize(search.valid_queries(queries))
     corpus = corpus.filter(F.col(group).isNotNull())
 
-    leaders = _candidates(queries, corpus, leading, one_per=group)
-    leaders = first_rows(leaders, 1, [*search.query_key, group], search.best_first())
-    chosen = materialize(leading.rank(leaders).select(*search.query_key, F.col("rank").alias("group_rank"), group))
+    leaders, deepest = _candidates(queries, corpus, leading, one_per=group)
+    leaders = leading.reaching(deepest).rank(first_rows(leaders, 1, [*key, group], search.best_first()))
+    chosen = leaders.select(*key, F.col("rank").alias("group_rank"), group).join(queries.drop("k"), key)
 
-    inside = replace(search, k=group_size, query_key=(*search.query_key, "group_rank", group), same=group)
-    hits = exact_search(chosen.join(queries, list(search.query_key)), matching(corpus, chosen, [group]), inside)
-    return hits.withColumnRenamed("rank", "rank_in_group")
+    # A scope is a group, narrowed to one value of ``same`` for the queries that name one.
+    whole, narrowed = F.to_json(F.struct(group)), F.to_json(F.struct(group, *filter(None, [search.same])), _SKIP_NULLS)
+    chosen = materialize(chosen.join(sizes, key).withColumn("_scope", narrowed))
+    scopes = F.explode(F.array_distinct(F.array(whole, narrowed)))
+    scoped = matching(corpus, chosen, [group]).withColumn("_scope", scopes)
+    inside = replace(search, k=group_size, query_key=(*key, "group_rank", group), same="_scope")
+    return exact_search(chosen, matching(scoped, chosen, ["_scope"]), inside).withColumnRenamed("rank", "rank_in_group")
 
 
 def collect_if_few(queries: DataFrame, search: Search) -> pa.Table | None:
-    """The queries, if their vectors fit the broadcast limit. At most one row beyond the limit is fetched."""
-    most = broadcast_limit(queries.sparkSession) // (8 * search.dim)
+    """The queries, if their vectors may be broadcast and fit one side of a tile. At most one more row is fetched."""
+    most = min(_BROADCAST_FACTOR * broadcast_limit(queries.sparkSession) // 8, MAX_TILE_VALUES) // search.dim
     if most < 1:
         return None
     collected = queries.limit(most + 1).toArrow()
@@ -86,7 +101,10 @@ def scan_corpus(
     return map_batches(corpus, score, search.candidate_schema(from_arrow_schema(queries.schema), corpus.schema))
 
 
-def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
+def _candidates(
+    queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None
+) -> tuple[DataFrame, int | None]:
+    """The best pairs of each block, and the largest ``k`` of any query."""
     collected = collect_if_few(queries, search)
     if collected is None:
         return _tiled_candidates(queries, corpus, search, one_per)
@@ -94,11 +112,23 @@ def _candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per:
         wanted = collected[search.same].unique().to_pylist()
         if len(wanted) <= _MAX_PUSHED_VALUES:
             corpus = corpus.filter(F.col(search.same).isin(wanted))
-    return scan_corpus(collected, search.fitting_corpus(corpus), search, one_per)
+    return scan_corpus(collected, search.fitting_corpus(corpus), search, one_per), pc.max(collected["k"]).as_py()
 
 
-def _tiled_candidates(queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None) -> DataFrame:
-    queries, asked = materialize_measured(queries.withColumn("cell", F.lit(0)))
+def _tiled_candidates(
+    queries: DataFrame, corpus: DataFrame, search: Search, one_per: str | None = None
+) -> tuple[DataFrame, int | None]:
+    """A query with a value in ``same`` is tiled only with that value's bucket of the corpus, any other with all."""
+    queries, asked = materialize_measured(queries, deepest=F.max("k"))
+    corpus = corpus.withColumn("cell", _bucket(search))
     # Counting all rows reads no vectors, and the few that do not fit only make the tiles a little smaller.
-    tiling = Tiling.plan(corpus.sparkSession, np.array([asked["n"]]), np.array([corpus.count()]), search.dim)
-    return search_tiles(queries, search.fitting_corpus(corpus).withColumn("cell", F.lit(0)), search, tiling, one_per)
+    offered = count_cells(corpus, _VALUE_BUCKETS if search.same else 1)
+    everywhere = F.lit(np.flatnonzero(offered).tolist()).cast("array<int>")
+    is_narrowed = F.col(search.same).isNotNull() if search.same else F.lit(False)
+    visits = queries.withColumn("cell", F.explode(F.when(is_narrowed, F.array(_bucket(search))).otherwise(everywhere)))
+    tiling = Tiling.plan(corpus.sparkSession, count_cells(visits, len(offered)), offered, search.dim)
+    return search_tiles(visits, search.fitting_corpus(corpus, "cell"), search, tiling, one_per), asked["deepest"]
+
+
+def _bucket(search: Search) -> Column:
+    return F.pmod(F.hash(F.col(search.same).cast("string")), _VALUE_BUCKETS) if search.same else F.lit(0)

@@ -7,18 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from pictolex.functions.binding import is_among
 from pictolex.functions.matrices import row_slices, to_matrix
-from pictolex.operators.vector.cells import MAX_CELLS, Cells
+from pictolex.operators.vector.cells import Cells, count_cells
 from pictolex.operators.vector.exact import collect_if_few, scan_corpus
-from pictolex.operators.vector.kmeans import seed_cells, train_cells
+from pictolex.operators.vector.kmeans import train_cells
 from pictolex.operators.vector.search import Search
 from pictolex.operators.vector.tiles import Tiling, search_tiles
-from pictolex.runtime import batch_udf, materialize
+from pictolex.runtime import batch_udf, materialize, materialize_measured
 
 DEFAULT_CELLS = 128
 DEFAULT_PROBES = 16
@@ -33,23 +34,23 @@ class InvertedFile:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, corpus: DataFrame, search: Search, n_cells: int = DEFAULT_CELLS) -> InvertedFile:
-        """Index a corpus, which should be cheap to read again, in ``n_cells`` fully trained cells."""
-        points = corpus.select(*search.key, "vector")
-        cells, sizes = train_cells(points, corpus.count(), n_cells, search.metric, search.dim)
-        return cls(_placed(corpus, search, cells), cells, sizes)
-
-    @classmethod
-    def sketch(cls, corpus: DataFrame, search: Search) -> InvertedFile:
-        """Like ``build``, for a single large search: the size decides the cells, and a sample is enough to fit them."""
-        points, n_rows = corpus.select(*search.key, "vector"), corpus.count()
-        cells = seed_cells(points, n_rows, cells_for(n_rows), search.metric, search.dim)
-        return cls.of(_placed(corpus, search, cells), cells)
+    def build(
+        cls, corpus: DataFrame, search: Search, n_cells: int = DEFAULT_CELLS, like: DataFrame | None = None
+    ) -> InvertedFile:
+        """Index a corpus, with all its columns, in ``n_cells`` fully trained cells.
+
+        Training reads its rows several times. For a corpus that is costly to compute, pass a table with much the same
+        vectors as ``like``; the corpus itself is then computed once.
+        """
+        points = (corpus if like is None else like).select(*search.key, "vector")
+        cells, sizes = train_cells(points, points.count(), n_cells, search.metric, search.dim)
+        rows = materialize(corpus.withColumn("cell", cells.cell_of("vector")).filter(F.col("cell").isNotNull()))
+        return cls(rows, cells, sizes) if like is None else cls.of(rows, cells)
 
     @classmethod
     def of(cls, rows: DataFrame, cells: Cells) -> InvertedFile:
         """The index of rows that already have their ``cell``, or null in it if they are left out."""
-        return cls(rows.filter(F.col("cell").isNotNull()), cells, cells.count(rows))
+        return cls(rows.filter(F.col("cell").isNotNull()), cells, count_cells(rows, len(cells)))
 
     def route(self, queries: DataFrame, probes: int, reach: Column | str = "k") -> DataFrame:
         """Add ``cells``: a query's ``probes`` nearest cells, and further ones until they hold ``reach`` rows."""
@@ -80,21 +81,28 @@ class InvertedFile:
         """Search the cells that ``route`` chose. Few queries are broadcast, and only their cells are read."""
         collected = collect_if_few(routed, search)
         if collected is None:
-            return self.search_by_tiles(materialize(routed), search)
+            routed, asked = materialize_measured(routed, deepest=F.max("k"))
+            return self.search_by_tiles(routed, search.reaching(asked["deepest"]), self.count_visits(routed))
         probed = np.unique(collected["cells"].combine_chunks().flatten().to_numpy())
         corpus = search.fitting_corpus(self.rows.filter(is_among("cell", probed.tolist())), "cell")
-        return search.rank(scan_corpus(collected, corpus, search))
+        return search.reaching(pc.max(collected["k"]).as_py()).rank(scan_corpus(collected, corpus, search))
+
+    def search_by_tiles(self, routed: DataFrame, search: Search, n_visits: np.ndarray) -> DataFrame:
+        """``search_routed`` for any number of queries.
 
-    def search_by_tiles(self, routed: DataFrame, search: Search) -> DataFrame:
-        """``search_routed`` for any number of queries, which should be cheap to read twice."""
+        ``n_visits`` sizes each cell's tiles and may be an estimate, but must not be 0 for a cell that is visited.
+        """
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        tiling = Tiling.plan(routed.sparkSession, self.cells.count(visits), self.sizes, search.dim)
+        tiling = Tiling.plan(routed.sparkSession, n_visits, self.sizes, search.dim)
         return search.rank(search_tiles(visits, search.fitting_corpus(self.rows, "cell"), search, tiling))
 
+    def count_visits(self, routed: DataFrame) -> np.ndarray:
+        return count_cells(routed.select(F.explode("cells").alias("cell")), len(self.cells))
+
 
 def cells_for(n_rows: int) -> int:
     """About the square root of the number of rows, which balances choosing cells against searching them."""
-    return min(MAX_CELLS, max(DEFAULT_CELLS, math.isqrt(n_rows)))
+    return max(DEFAULT_CELLS, math.isqrt(n_rows))
 
 
 def visiting_order(cells: Cells, points: np.ndarray) -> np.ndarray:
@@ -105,8 +113,3 @@ def visiting_order(cells: Cells, points: np.ndarray) -> np.ndarray:
 def cells_needed(order: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> np.ndarray:
     """For each visiting order, how many cells it takes to cover its number of rows; all if there are fewer."""
     return 1 + np.count_nonzero(np.cumsum(sizes[order[:, :-1]], axis=1) < reaches[:, None], axis=1)
-
-
-def _placed(corpus: DataFrame, search: Search, cells: Cells) -> DataFrame:
-    rows = search.fitting_corpus(corpus).withColumn("cell", cells.cell_of("vector"))
-    return materialize(rows.filter(F.col("cell").isNotNull()))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from pictolex.functions.vectors import DIMENSION, Metric
-from pictolex.operators.ranking import tie_level
+from pictolex.operators.ranking import first_rows, tie_level
+
+ANY_DEPTH = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class Search:
         carry: Further corpus columns to return with each hit.
         same: A column of both tables in which a hit must equal its query. A query with null accepts any value.
         different: Columns of both tables in which a hit must differ from its query.
+        deepest: A bound on the queries' own ``k``. The searches measure it, as Spark can limit only by a constant.
     """
 
     k: int | None = 10
@@ -36,6 +39,11 @@ class Search:
     carry: tuple[str, ...] = ()
     same: str | None = None
     different: tuple[str, ...] = ()
+    deepest: int = ANY_DEPTH
+
+    def reaching(self, deepest: int | None) -> Search:
+        """The search for queries whose largest ``k`` is ``deepest``, which is None if there are none."""
+        return replace(self, deepest=deepest or 1)
 
     def valid_queries(self, queries: DataFrame) -> DataFrame:
         """The queries that can be answered, with their depth ``k`` and only the columns the search needs."""
@@ -46,7 +54,10 @@ class Search:
     def fitting_corpus(self, corpus: DataFrame, *extra: str) -> DataFrame:
         """The needed columns of the rows whose vector has the right size; its values are checked when it is scored."""
         fitting = corpus.filter(F.array_size("vector") == self.dim)
-        return fitting.select(*dict.fromkeys([*self.key, *self.carry, *self._compared, *extra, "vector"]))
+        return fitting.select(*self.corpus_columns(*extra))
+
+    def corpus_columns(self, *extra: str) -> list[str]:
+        return list(dict.fromkeys([*self.key, *self.carry, *self._compared, *extra, "vector"]))
 
     def candidate_schema(self, queries: StructType, corpus: StructType) -> StructType:
         """The columns of the scored pairs that tasks hand to ``rank``."""
@@ -60,9 +71,9 @@ class Search:
         return [level.desc() if self.metric is Metric.COSINE else level.asc(), *map(F.col, self.key)]
 
     def rank(self, candidates: DataFrame) -> DataFrame:
-        """Merge the best candidates of all blocks into each query's hits."""
-        place = F.row_number().over(Window.partitionBy(*self.query_key).orderBy(*self.best_first()))
-        hits = candidates.withColumn("rank", place).filter(F.col("rank") <= (self.k or F.col("k")))
+        """Merge the best candidates of all blocks into each query's hits, thinning them before they meet."""
+        hits = first_rows(candidates, self.k or self.deepest, self.query_key, self.best_first())
+        hits = hits if self.k else hits.filter(F.col("rank") <= F.col("k"))
         return hits.select(*self.query_key, "rank", *self.key, *self.carry, "score")
 
     @property

@@ -1,18 +1,20 @@
 """Approximate searches give true scores, full lists and nearly all of the exact hits."""
 
 import json
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pictolex.operators.vector import approximate
-from pictolex.operators.vector.approximate import approximate_search, approximate_self_search
+from pictolex.operators.vector.approximate import Prober, approximate_search, approximate_self_search
+from pictolex.operators.vector.ivf import InvertedFile, cells_for
 from pictolex.operators.vector.quantize import Quantizer
 from pictolex.operators.vector.search import Search
 from pictolex.plans import indexes, search
 from tests.brute_force import Truth, clustered_points, cosines, distances, load_vectors, logged_query_truth, unit
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 DIM = 8
 
@@ -24,6 +26,7 @@ def question_truth(data_dir, table, column):
 
 def test_probing_some_cells_finds_most_pictures(spark, data_dir):
     hits = indexes.ivf_search(spark, data_dir).drop("path")
+    assert re.search(r"FileScan parquet.*PushedFilters: \[[^\]]*In\(cell", physical_plan(hits))
     assert question_truth(data_dir, "image_vectors", "image_vector").recall(hits) >= 0.9
 
 
@@ -117,3 +120,35 @@ def test_a_self_search_in_which_a_third_of_the_rows_are_copies(spark, monkeypatc
     hits = approximate_self_search(rows, Search(3, dim=DIM, different=("owner",)))
     closeness = np.where(owners[:, None] != owners, cosines(vectors, vectors), -np.inf)
     assert Truth(range(1500), range(1500), closeness, 3).recall(hits) >= 0.9
+
+
+def test_beyond_the_cells_that_can_be_broadcast_queries_are_routed_through_regions(spark, monkeypatch):
+    built, build = [], InvertedFile.build
+
+    def recording(*arguments):
+        built.append(build(*arguments))
+        return built[-1]
+
+    monkeypatch.setattr(approximate, "MAX_CELLS", 100)
+    monkeypatch.setattr(approximate, "REGION_FILL", 0.5)
+    monkeypatch.setattr(InvertedFile, "build", recording)
+    asked, offered = clustered_points(60, DIM, seed=1), clustered_points(2000, DIM)
+    queries = frame(spark, "query_id int, vector array<float>", list(enumerate(asked.tolist())))
+    corpus = frame(spark, "id int, vector array<float>", list(enumerate(offered.tolist())))
+    hits = approximate_search(queries, corpus, Search(5, dim=DIM))
+    assert Truth(range(60), range(2000), cosines(asked, offered), 5).recall(hits) >= 0.95
+    n_regions, *n_cells = (len(index.cells) for index in built)
+    assert n_regions == len(n_cells) == 3 and max(n_cells) <= 100 < sum(n_cells)
+    assert cells_for(10**12) == 10**6
+
+
+def test_a_short_query_is_widened_alike_alone_and_among_hundreds(spark):
+    points = clustered_points(1000, DIM)
+    owners = (cosines(points, points[:1])[:, 0] < 0.2) * np.arange(1000)
+    rows = frame(spark, "id int, owner int, vector array<float>", list(zip(range(1000), owners, points.tolist())))
+    wanted = Search(3, dim=DIM, different=("owner",))
+    prober = Prober(InvertedFile.build(rows, wanted), wanted)
+    queries = wanted.valid_queries(rows.withColumnRenamed("id", "query_id"))
+    together = tuples(prober.hits(queries, 1).filter("query_id < 5"), "query_id", "rank", "id")
+    assert (owners == 0).sum() > 256 and len(together) == 15
+    assert together == tuples(prober.hits(queries.filter("query_id < 5"), 1), "query_id", "rank", "id")

@@ -14,7 +14,7 @@ from pictolex.functions.vectors import Metric
 from pictolex.models.encoders import ThumbnailEncoder
 from pictolex.operators.inference import embed_images
 from pictolex.operators.vector import tiles
-from pictolex.operators.vector.exact import exact_search, grouped_search
+from pictolex.operators.vector.exact import bulk_exact_search, exact_search, grouped_search
 from pictolex.operators.vector.requests import check_requests
 from pictolex.operators.vector.scoring import QueryBlock
 from pictolex.operators.vector.search import Search
@@ -109,6 +109,27 @@ def test_few_questions_scan_the_passages_once_and_shuffle_only_their_hits(spark,
     assert "ReadSchema: struct<id:bigint,vector:array<float>>" in plan
 
 
+def test_own_depths_are_limited_before_the_last_shuffle(spark, points, either_strategy, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_VALUES", 16 * DIM)
+    plan = physical_plan(exact_search(*tables(spark, *points), Search(None, dim=DIM)))
+    assert plan.index("Exchange") < plan.index("11, Partial") < plan.index("InArrow")
+
+
+def test_tiles_pair_a_query_only_with_its_own_language(spark, monkeypatch):
+    planned, plan = [], tiles.Tiling.plan
+
+    def recording(session, asked, offered, dim):
+        planned.append(sorted(zip(offered[offered > 0], asked[offered > 0])))
+        return plan(session, asked, offered, dim)
+
+    monkeypatch.setattr(tiles.Tiling, "plan", recording)
+    corpus = frame(spark, "id int, lang string, vector array<float>", [(n, "aab"[n % 3], [1.0]) for n in range(30)])
+    rows = [(n, lang, [1.0]) for n, lang in enumerate(["a", "a", "b", "c", None])]
+    queries = frame(spark, "query_id int, lang string, vector array<float>", rows)
+    hits = bulk_exact_search(queries, corpus, Search(1, dim=1, same="lang"))
+    assert tuples(hits, "query_id", "id") == [(0, 0), (1, 0), (2, 2), (4, 0)] and planned == [[(10, 2), (20, 3)]]
+
+
 def test_uploads_find_the_nearest_ingested_files(spark, data_dir):
     stored = images.image_ingest(spark, data_dir).toArrow().to_pandas()
     questions = read_table(spark, data_dir, "questions")

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from pictolex.collection.reader import Collection
 from pictolex.models.base import Encoder
 from pictolex.operators.inference import embed_images, embed_texts
+from pictolex.operators.joins import fetch, lookup_join, matching
 from pictolex.operators.rag.answers import Answerer
-from pictolex.operators.rag.prompts import PROMPT_TEMPLATE, render_prompts
-from pictolex.operators.rag.retrieval import QUESTION
+from pictolex.operators.rag.fusion import fuse_by_rank
+from pictolex.operators.rag.prompts import PROMPT_TEMPLATE, assemble_contexts, fill_prompts, render_prompts
+from pictolex.operators.rag.retrieval import QUESTION, TOP_K, question_search
+from pictolex.operators.ranking import first_rows
 from pictolex.operators.text.pages import latest_pages, page_texts
 from pictolex.operators.text.summaries import Summarizer, extract_summaries
+from pictolex.operators.vector.corpus import Corpus
 from pictolex.operators.vector.search import Search
-from pictolex.runtime import materialize
+from pictolex.runtime import concurrently, materialize
 from pictolex.sources.warehouse import Counts, Warehouse
 
 
@@ -27,6 +31,13 @@ class UploadSearch(NamedTuple):
     failed: DataFrame
 
 
+class Space(NamedTuple):
+    """A collection and the encoder that made its vectors."""
+
+    collection: Collection
+    encoder: Encoder
+
+
 def search_texts(
     collection: Collection, questions: DataFrame, encoder: Encoder, search: Search, probes: int | None = None
 ) -> DataFrame:
@@ -46,6 +57,37 @@ def search_uploads(
     return UploadSearch(collection.search(embedded, search, probes), failed)
 
 
+def prompts_through_pages(
+    questions: DataFrame, chunks: Space, pictures: Space, shown: DataFrame, probes: int | None = None
+) -> DataFrame:
+    """``fill_prompts`` where texts and pictures lie in unrelated spaces; the ``page_images`` in ``shown`` link them.
+
+    A text finds chunks. An upload finds the most similar picture that a page with text shows, and stands for the
+    opening chunks of the page that shows it most prominently. A question without an upload gets the first picture
+    of its best chunk's page.
+    """
+    rows, by_path = chunks.collection.rows, question_search(key=("path",))
+    stored = matching(shown.select("article_id", "image_no", "path"), pictures.collection.rows, ["path"])
+    by_text, by_upload, shown = concurrently(
+        questions.sparkSession,
+        lambda: search_texts(chunks.collection, questions, chunks.encoder, question_search(), probes),
+        lambda: search_uploads(pictures.collection, questions, pictures.encoder, by_path, probes),
+        lambda: materialize(matching(stored, rows, ["article_id"])),
+    )
+    homes = first_rows(shown, 1, ["path"], ["image_no", "article_id"]).select("path", "article_id")
+    matched = lookup_join(by_upload.hits, homes, ["path"], "inner")
+    matched = materialize(first_rows(matched, 1, [QUESTION], ["rank"], "place").select(QUESTION, "path", "article_id"))
+    openings = rows.filter(F.col("chunk_no") < TOP_K).select("article_id", "id", (F.col("chunk_no") + 1).alias("rank"))
+    lists = {"text": by_text.filter(F.col("score") > 0), "picture": fetch(matched, openings, ["article_id"])}
+    hits = materialize(fuse_by_rank(lists, QUESTION, TOP_K).select(QUESTION, "rank", "id"))
+    hits = materialize(fetch(hits, rows.select("id", "article_id", "text"), ["id"]))
+
+    leads = first_rows(shown, 1, ["article_id"], ["image_no"]).select("article_id", "path")
+    unillustrated = hits.filter(F.col("rank") == 1).join(matched, QUESTION, "left_anti")
+    illustrated = lookup_join(unillustrated, leads, ["article_id"], "inner").select(*matched.columns)
+    return fill_prompts(questions, assemble_contexts(hits), matched.union(illustrated))
+
+
 def embed_questions(questions: DataFrame, encoder: Encoder, *collections: Collection) -> DataFrame:
     """The questions with the vectors that the collections' multimodal encoder gives their texts and pictures."""
     for collection in collections:
@@ -60,8 +102,8 @@ def write_answers(
     warehouse: Warehouse,
     name: str,
     questions: DataFrame,
-    passages: DataFrame,
-    images: DataFrame,
+    passages: Corpus,
+    images: Corpus,
     answerer: Answerer,
     template: str = PROMPT_TEMPLATE,
 ) -> Counts:

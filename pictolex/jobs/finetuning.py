@@ -16,7 +16,7 @@ from pictolex.operators.pictures import embed_files
 from pictolex.operators.rag import synthetic
 from pictolex.operators.rag.synthetic import SPLITS, QuestionWriter, template_writer
 from pictolex.operators.text.pages import latest_pages
-from pictolex.runtime import materialize
+from pictolex.runtime import materialize, spread_by
 from pictolex.sources.warehouse import PARTITION, Counts, Snapshot, Warehouse
 
 _QUALITY = pa.schema(
@@ -32,7 +32,7 @@ def export_training_set(
 
     Whole articles are assigned to splits and negatives stay within a split, so none leaks into another.
     """
-    triples = synthetic.training_triples(synthetic.text_pairs(passages, latest_pages(revisions), writer))
+    triples = synthetic.training_triples(synthetic.text_pairs(passages, latest_pages(revisions), writer), passages)
     with warehouse.transaction() as transaction:
         transaction.create(name, triples.schema, partitions=list(SPLITS))
         transaction.append(name, triples.withColumn(PARTITION, F.col("split")).hint("rebalance", PARTITION))
@@ -45,7 +45,7 @@ def passage_examples(
     """``(split, target, query, vector)``: a question written for each passage, and the passage's text embedded."""
     pairs = synthetic.text_pairs(passages.select("id", "article_id", "text"), pages, writer)
     keyed = pairs.select(synthetic.split_by("article_id"), F.xxhash64("text").alias("target"), "query", "text")
-    return embed_texts(_shuffled(keyed), ["split", "target", "query"], encoder)
+    return embed_texts(spread_by(keyed.distinct(), "target"), ["split", "target", "query"], encoder)
 
 
 def picture_examples(files: DataFrame, pages: DataFrame, encoder: Encoder) -> DataFrame:
@@ -57,7 +57,7 @@ def picture_examples(files: DataFrame, pages: DataFrame, encoder: Encoder) -> Da
     pictures = embed_files(matching(files, captions, ["path"]), encoder).filter(F.col("reason").isNull())
     keyed = pictures.select("path", F.xxhash64("vector").alias("target"), "vector")
     pairs = lookup_join(captions, keyed, ["path"], "inner")
-    return _shuffled(pairs.select(synthetic.split_by("target"), "target", "query", "vector"))
+    return pairs.select(synthetic.split_by("target"), "target", "query", "vector").distinct()
 
 
 def tune_encoder(
@@ -69,9 +69,10 @@ def tune_encoder(
     Only questions are embedded differently afterwards, so no collection has to be embedded again.
     """
     targets = examples.filter(F.col("vector").isNotNull()).withColumnRenamed("vector", "target_vector")
-    embedded = embed_texts(targets, ["split", "target", "target_vector"], encoder, F.col("query"))
+    targets = targets.withColumn("pair", F.xxhash64("query", "target"))
+    embedded = embed_texts(targets, ["split", "pair", "target", "target_vector"], encoder, F.col("query"))
     pairs = embedded.filter(F.col("vector").isNotNull()).withColumnRenamed("vector", "query_vector").drop("error")
-    tuning = tune_projection(materialize(pairs), encoder.dim, space.dim, epochs)
+    tuning = tune_projection(pairs, encoder.dim, space.dim, epochs)
     with warehouse.transaction() as transaction:
         properties = {"encoder": encoder.name, "space": space.name}
         transaction.replace(name, tuning.projection.to_frame(warehouse.spark), properties=properties)
@@ -87,13 +88,6 @@ def load_tuned_encoder(snapshot: Snapshot, name: str, encoder: Encoder) -> Proje
     return ProjectedEncoder.of(encoder, LinearMap.from_frame(snapshot.read(name)).matrix, properties["space"])
 
 
-def _shuffled(examples: DataFrame) -> DataFrame:
-    """The examples dealt evenly to all cores, and in each in an order that has nothing to do with their source."""
-    n_tasks = examples.sparkSession.sparkContext.defaultParallelism
-    dealt = examples.distinct().repartition(n_tasks, "query", "target")
-    return dealt.sortWithinPartitions(F.xxhash64("query", "target"))
-
-
 def _quality(tuning: Tuning) -> pa.Table:
     rows = [
         (split, old.n_pairs, old.loss, tuning.after[split].loss, old.accuracy, tuning.after[split].accuracy)

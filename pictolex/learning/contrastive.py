@@ -1,8 +1,9 @@
 """Fine-tuning a projection on top of a frozen text encoder, so that queries land on their own targets.
 
 The loss is contrastive with in-batch negatives: among the targets of a small group of pairs, each query should
-pick its own. Every task descends through its share of the pairs, and the tasks' matrices are averaged after each
-pass (iterative parameter mixing), so one pass over the data makes many steps and shuffles nothing.
+pick its own. A hash of each pair puts it into a shard and a group. Every shard descends through its groups, and the
+shards' matrices are averaged after each pass (iterative parameter mixing), so one pass makes many steps and shuffles
+nothing, and the result depends on the pairs alone, not on tasks or batches.
 """
 
 from __future__ import annotations
@@ -14,19 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pictolex.functions.matrices import row_dots, to_matrix, unit_rows
 from pictolex.learning.linear_map import LinearMap
 from pictolex.operators.rag.synthetic import SPLITS
 from pictolex.operators.vector.sums import fold
+from pictolex.runtime import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
 EPOCHS = 3
 GROUP_SIZE = 64
-LEARNING_RATE = 1.0
+SHARD_SIZE = 1024
+LEARNING_RATE = 0.3
 # Similarities are multiplied by this before the softmax.
 SHARPNESS = 20.0
 
@@ -75,42 +78,53 @@ class _Group(NamedTuple):
 
 
 def tune_projection(pairs: DataFrame, query_dim: int, target_dim: int, epochs: int = EPOCHS) -> Tuning:
-    """Learn from the 'train' split, and stop early once the loss of the 'validation' split no longer falls.
+    """Learn from the 'train' split, and keep the matrix of the epoch with the lowest loss on the 'validation' split.
 
-    ``pairs`` has ``split``, ``query_vector``, ``target_vector`` and an integer ``target`` that is equal for equal
-    targets. It should be cheap to read again and in random order, since neighbouring rows form the groups.
+    ``pairs`` has ``split``, ``query_vector``, ``target_vector``, an integer ``target`` that is equal for equal
+    targets, and a hash ``pair`` that tells the pairs apart.
     """
     # Between spaces of different sizes there is no identity to start from.
     random = np.random.default_rng(0).normal(scale=target_dim**-0.5, size=(target_dim, query_dim))
     projection = LinearMap(np.eye(query_dim) if query_dim == target_dim else random)
-    before, trial = _one_pass(pairs, projection)
+    shards = _shards(pairs)
+    before, trial = _one_pass(shards, projection)
     after, judge = before, "validation" if "validation" in before else "train"
     for epoch in range(epochs if "train" in before else 0):
-        quality, next_trial = _one_pass(pairs, trial)
+        quality, next_trial = _one_pass(shards, trial)
         logger.info("epoch %d: %s", epoch + 1, quality)
-        if not quality[judge].loss < after[judge].loss:
-            break
-        projection, after, trial = trial, quality, next_trial
+        if quality[judge].loss < after[judge].loss:
+            projection, after = trial, quality
+        trial = next_trial
     return Tuning(projection, before, after)
 
 
-def _one_pass(pairs: DataFrame, projection: LinearMap) -> tuple[dict[str, Quality], LinearMap]:
+def _shards(pairs: DataFrame) -> DataFrame:
+    """``(split, pairs)``: about ``SHARD_SIZE`` pairs of one split in a row, in the order of their hashes."""
+    pairs, sizes = materialize_measured(pairs, **{split: F.count_if(F.col("split") == split) for split in SPLITS})
+    n_shards = {split: math.ceil(sizes[split] / SHARD_SIZE) or 1 for split in SPLITS}
+    shard = F.coalesce(*[F.when(F.col("split") == split, F.pmod("pair", n)) for split, n in n_shards.items()])
+    members = F.sort_array(F.collect_list(F.struct("pair", "target", "query_vector", "target_vector")))
+    dealt = pairs.withColumn("shard", shard).repartition(sum(n_shards.values()), "split", "shard")
+    return materialize(dealt.groupBy("split", "shard").agg(members.alias("pairs")))
+
+
+def _one_pass(shards: DataFrame, projection: LinearMap) -> tuple[dict[str, Quality], LinearMap]:
     """The quality of ``projection``, and what one more epoch of training makes of it."""
-    start = matrix = projection.matrix
+    start = projection.matrix
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        # Each task gets its own copy of this function, and so carries its own matrix from batch to batch.
-        nonlocal matrix
-        totals, n_trained = np.zeros((len(SPLITS), 3)), 0
-        for row, split in enumerate(SPLITS):
-            for group in _groups(batch.filter(pc.equal(batch["split"], split))):
-                totals[row] += group.totals(projection)
-                if split == "train":
+        matrices, totals = np.zeros_like(start), np.zeros((len(SPLITS), 3))
+        for split, pairs in zip(batch["split"].to_pylist(), batch["pairs"]):
+            groups = list(_groups(pa.RecordBatch.from_struct_array(pairs.values)))
+            totals[list(SPLITS).index(split)] += np.sum([group.totals(projection) for group in groups], axis=0)
+            if split == "train":
+                matrix = start
+                for group in groups:
                     matrix = matrix - LEARNING_RATE / GROUP_SIZE * group.gradient(matrix)
-                    n_trained += len(group.queries)
-        return np.append(n_trained * matrix, totals)
+                matrices += len(pairs) * matrix
+        return np.append(matrices, totals)
 
-    matrices, totals = np.split(fold(pairs, summarize, (start.size + 3 * len(SPLITS),)), [start.size])
+    matrices, totals = np.split(fold(shards, summarize, (start.size + 3 * len(SPLITS),)), [start.size])
     quality = {
         split: Quality(int(n), loss / n, n_right / n)
         for split, (n, loss, n_right) in zip(SPLITS, totals.reshape(-1, 3).tolist())

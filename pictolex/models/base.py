@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Sequence
-from typing import Any, Protocol
+from typing import Any, Protocol, runtime_checkable
+
+from pyspark.sql import Column
 
 # Inputs handed to a model at a time.
 BATCH_SIZE = 256
@@ -27,6 +29,14 @@ class Encoder(Model, Protocol):
     dim: int
 
 
+@runtime_checkable
+class SparseEncoder(Protocol):
+    """A text encoder that Spark can compute itself, without a Python worker."""
+
+    def sparse_vector(self, text: Column) -> Column:
+        """The vector's non-zero values as ascending ``(slot, weight)`` pairs."""
+
+
 def predict(model: Model, inputs: Sequence[Any]) -> tuple[list[Any], list[str | None]]:
     """The model's output and error message for each input; None goes through as None.
 

@@ -1,7 +1,7 @@
 """Deterministic encoders that need no weights, and a wrapper that applies a learned projection.
 
 The stand-ins find shared words and similar layouts of colour, not meaning, and texts and pictures do not share
-a space under them. They let every job run anywhere; ``pictolex.models.pretrained`` has the real thing.
+a space under them. ``pictolex.models.shared_space`` and ``pictolex.models.pretrained`` have encoders where they do.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.sql import Column
 
 from pictolex.functions.matrices import unit_rows
 from pictolex.functions.pixels import normalised_crop, thumbnail
-from pictolex.functions.text import tokenize
+from pictolex.functions.text import hashed_weights, tokenize
 from pictolex.functions.vectors import DIMENSION
 from pictolex.models.base import Encoder
 
@@ -33,6 +34,9 @@ class HashingEncoder:
     def name(self) -> str:
         return f"token-hashing-{self.dim}"
 
+    def sparse_vector(self, text: Column) -> Column:
+        return hashed_weights(text, self.dim)
+
     def load(self) -> Callable[[Sequence[str]], np.ndarray]:
         @functools.lru_cache(maxsize=1 << 18)
         def slot(token: str) -> int:
@@ -67,6 +71,29 @@ class ThumbnailEncoder:
         return np.concatenate([layout, [math.log(width / height) / 4], histogram])
 
 
+@dataclass(frozen=True)
+class PaletteEncoder:
+    """Pictures as a smooth joint colour histogram, with ``levels`` per channel, of their upper and their lower half."""
+
+    levels: int = 5
+
+    @property
+    def dim(self) -> int:
+        return 2 * self.levels**3
+
+    @property
+    def name(self) -> str:
+        return f"palette-{self.dim}"
+
+    def load(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+        return lambda pictures: np.stack([self._features(picture) for picture in pictures])
+
+    def _features(self, picture: np.ndarray) -> np.ndarray:
+        halves = thumbnail(picture, 12).reshape(3, 2, -1) / 255 * (self.levels - 1)
+        red, green, blue = np.exp(-((halves[..., None] - np.arange(self.levels)) ** 2))
+        return np.sqrt(np.einsum("hpr,hpg,hpb->hrgb", red, green, blue).ravel() / halves.shape[2])
+
+
 @dataclass(frozen=True)
 class CropEncoder:
     """Pictures as pooled values of their normalised central crop, the input of a convolutional network."""
@@ -89,18 +116,22 @@ class CropEncoder:
 
 
 @dataclass(frozen=True)
-class StandInEncoder:
-    """Takes the place of a multimodal model: texts are hashed and pictures become thumbnails."""
+class PlaceholderEncoder:
+    """Thumbnails in place of the picture ``model`` that made a collection, for rehearsing a job without its weights.
 
+    They cannot be compared with that model's vectors. The name says so, and makes the collection refuse every real
+    encoder, so the rehearsal's result cannot be searched by mistake.
+    """
+
+    model: str
     dim: int = DIMENSION
 
     @property
     def name(self) -> str:
-        return f"stand-in-{self.dim}"
+        return f"placeholder-for-{self.model}"
 
-    def load(self) -> Callable[[Sequence[str] | Sequence[np.ndarray]], np.ndarray]:
-        texts, pictures = HashingEncoder(self.dim).load(), ThumbnailEncoder(self.dim).load()
-        return lambda inputs: texts(inputs) if isinstance(inputs[0], str) else pictures(inputs)
+    def load(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+        return ThumbnailEncoder(self.dim).load()
 
 
 @dataclass(frozen=True)

@@ -63,10 +63,10 @@ class BigramGenerator:
     """Writes one sentence by beam search; the weight of 'a b' is the collection's probability that b follows a.
 
     A word may follow another only if it does so somewhere in the context, which keeps the answer grounded there.
+    The answer always ends where a sentence of the context does, however long that makes it.
     """
 
     min_words: int = 6
-    max_words: int = 24
     beam_width: int = 8
     question_bonus: float = 3.0
 
@@ -94,8 +94,13 @@ class BigramGenerator:
             probability = (in_context + request.weights.get(f"{path[-1]} {word}", 0.0)) / 2
             return math.log(probability) + self.question_bonus * (word in asked and word not in path)
 
-        beam, finished = [(0.0, (BOUNDARY,))], []
-        for _ in range(self.max_words):
+        def scored(sentence: str) -> tuple[float, tuple[str, ...]]:
+            path = (BOUNDARY, *tokenize(sentence), BOUNDARY)
+            return sum(gain(path[:place], path[place]) for place in range(1, len(path))), path
+
+        # The context's own sentences compete too, so there is a whole one even if every beam runs into a dead end.
+        beam, finished = [(0.0, (BOUNDARY,))], [scored(sentence) for sentence in _sentence_sources(request)]
+        for _ in range(max((len(path) for _, path in finished), default=0)):
             longer = [
                 (score + gain(path, word), (*path, word))
                 for score, path in beam
@@ -103,11 +108,12 @@ class BigramGenerator:
                 if (path[-1], word) not in itertools.pairwise(path)
             ]
             finished += [entry for entry in longer if entry[1][-1] == BOUNDARY]
-            if not (open_paths := [entry for entry in longer if entry[1][-1] != BOUNDARY]):
-                break
-            beam = heapq.nlargest(self.beam_width, open_paths)
-        long_enough = [entry for entry in finished if len(entry[1]) - 2 >= self.min_words]
-        return max(long_enough or beam, key=lambda entry: entry[0] / len(entry[1]))[1]
+            beam = heapq.nlargest(self.beam_width, [entry for entry in longer if entry[1][-1] != BOUNDARY])
+
+        def merit(entry: tuple[float, tuple[str, ...]]) -> tuple[int, float]:
+            return min(len(entry[1]) - 2, self.min_words), entry[0] / len(entry[1])
+
+        return max(finished, key=merit, default=(0.0, ()))[1]
 
 
 @dataclass(frozen=True)

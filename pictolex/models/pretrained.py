@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import importlib.util
+import importlib
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,8 +13,11 @@ import numpy as np
 from pictolex.functions.matrices import sum_by_label, unit_rows
 from pictolex.functions.pixels import normalised_crop
 from pictolex.functions.vectors import DIMENSION
+from pictolex.models.base import BATCH_SIZE
 from pictolex.models.encoders import WIDE_DIMENSION
 
+CUT_MARK = " [cut off]"
+
 
 @dataclass(frozen=True)
 class MultimodalEncoder:
@@ -28,10 +31,6 @@ class MultimodalEncoder:
     dim: int = DIMENSION
     window_words: int = 24
 
-    @staticmethod
-    def is_installed() -> bool:
-        return importlib.util.find_spec("sentence_transformers") is not None
-
     def load(self) -> Callable[[Sequence[str] | Sequence[np.ndarray]], np.ndarray]:
         model = _require("sentence_transformers").SentenceTransformer(self.name)
         as_image = _require("PIL.Image").fromarray
@@ -64,31 +63,98 @@ class OnnxCropEncoder:
         return f"onnx-{self.path.rpartition('/')[2]}"
 
     def load(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-        runtime = _require("onnxruntime")
-        options = runtime.SessionOptions()
-        # Spark already runs one task per core.
-        options.intra_op_num_threads = 1
-        session = runtime.InferenceSession(self.path, options)
-        input_name = session.get_inputs()[0].name
+        network = _onnx_network(self.path)
+        return lambda pictures: network(np.stack([normalised_crop(picture) for picture in pictures]))
+
+
+@dataclass(frozen=True)
+class OnnxMultimodalEncoder:
+    """A model with one space for texts and pictures, such as CLIP, exported to a ``folder`` that all workers can read.
+
+    ``text.onnx`` takes rows of ``context`` token ids, and an attention mask if it has a second input; ``image.onnx``
+    takes crops that are normalised by ``means`` and ``deviations``; ``tokenizer.json`` is for the tokenizers package.
+    A text longer than the context is embedded in windows, whose directions are averaged by their length.
+    """
+
+    folder: str
+    dim: int = DIMENSION
+    context: int = 77
+    # The mean and deviation of red, green and blue that CLIP models were trained with.
+    means: tuple[float, ...] = (0.48145466, 0.4578275, 0.40821073)
+    deviations: tuple[float, ...] = (0.26862954, 0.26130258, 0.27577711)
+
+    @property
+    def name(self) -> str:
+        return f"onnx-{self.folder.rstrip('/').rpartition('/')[2]}"
 
-        def encode(pictures: Sequence[np.ndarray]) -> np.ndarray:
-            crops = np.stack([normalised_crop(picture) for picture in pictures])
-            return session.run(None, {input_name: crops})[0].reshape(len(pictures), -1)
+    def load(self) -> Callable[[Sequence[str] | Sequence[np.ndarray]], np.ndarray]:
+        texts, pictures = self._text_tower(), self._picture_tower()
+        return lambda inputs: texts(inputs) if isinstance(inputs[0], str) else pictures(inputs)
+
+    def _text_tower(self) -> Callable[[Sequence[str]], np.ndarray]:
+        network = _onnx_network(f"{self.folder}/text.onnx")
+        tokenizer = _require("tokenizers").Tokenizer.from_file(f"{self.folder}/tokenizer.json")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def windows_of(text: str) -> list[list[int]]:
+            encoded = tokenizer.encode(text, add_special_tokens=False)
+            encoded.truncate(self.context - tokenizer.num_special_tokens_to_add(is_pair=False))
+            return [tokenizer.post_process(window).ids for window in (encoded, *encoded.overflowing)]
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            owners, windows = zip(*[(row, ids) for row, text in enumerate(texts) for ids in windows_of(text)])
+            lengths = np.array([[len(ids)] for ids in windows])
+            ids = np.array([[*ids, *[0] * (self.context - len(ids))] for ids in windows], np.int64)
+            masks = (np.arange(self.context) < lengths).astype(np.int64)
+            parts = [slice(start, start + BATCH_SIZE) for start in range(0, len(ids), BATCH_SIZE)]
+            directions = unit_rows(np.concatenate([network(ids[part], masks[part]) for part in parts]))
+            return unit_rows(sum_by_label(np.array(owners), directions * lengths)[1])
 
         return encode
 
+    def _picture_tower(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+        network = _onnx_network(f"{self.folder}/image.onnx")
+        statistics = np.array([self.means, self.deviations], np.float32)
+        return lambda pictures: network(np.stack([normalised_crop(picture, *statistics) for picture in pictures]))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A transformers model that continues each prompt, greedily so that a retried task writes the same text."""
+    """A transformers model that continues each prompt, greedily so that a retried task writes the same text.
+
+    A text that the model had not finished after ``max_new_tokens`` ends in ``CUT_MARK``.
+    """
 
     name: str
-    max_new_tokens: int = 128
+    max_new_tokens: int = 512
 
     def load(self) -> Callable[[Sequence[str]], list[str]]:
         generate = _require("transformers").pipeline("text-generation", model=self.name)
-        settings = {"max_new_tokens": self.max_new_tokens, "do_sample": False, "return_full_text": False}
-        return lambda prompts: [texts[0]["generated_text"].strip() for texts in generate(list(prompts), **settings)]
+        tokenizer = generate.tokenizer
+        settings = {"max_new_tokens": self.max_new_tokens, "do_sample": False, "add_special_tokens": True}
+
+        def continuation(prompt: str, ids: list[int]) -> str:
+            written = ids[len(tokenizer.encode(prompt)) :]
+            is_cut = len(written) >= self.max_new_tokens and written[-1] not in tokenizer.all_special_ids
+            return tokenizer.decode(written, skip_special_tokens=True).strip() + CUT_MARK * is_cut
+
+        def complete(prompts: Sequence[str]) -> list[str]:
+            results = generate(list(prompts), return_tensors=True, **settings)
+            return [continuation(prompt, found[0]["generated_token_ids"]) for prompt, found in zip(prompts, results)]
+
+        return complete
+
+
+def _onnx_network(path: str) -> Callable[..., np.ndarray]:
+    """A function from a network's inputs, in their order, to its first output with one row per example."""
+    runtime = _require("onnxruntime")
+    options = runtime.SessionOptions()
+    # Spark already runs one task per core.
+    options.intra_op_num_threads = 1
+    session = runtime.InferenceSession(path, options)
+    names = [declared.name for declared in session.get_inputs()]
+    return lambda *inputs: session.run(None, dict(zip(names, inputs)))[0].reshape(len(inputs[0]), -1)
 
 
 def _require(module: str) -> ModuleType:

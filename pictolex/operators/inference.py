@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, StringType
 
+from pictolex.functions.binding import select_once
 from pictolex.functions.images import decode_raster, to_pictures
 from pictolex.functions.matrices import to_vectors
-from pictolex.models.base import Encoder, Model, predict
+from pictolex.functions.vectors import to_dense
+from pictolex.models.base import Encoder, Model, SparseEncoder, predict
 from pictolex.runtime import map_batches, schema_of
 
 # Short inputs may have long outputs, so a worker is handed, and hands back, at most this many rows at a time.
 _ROWS_AT_ONCE = 1024
+_NO_VECTOR = "the encoder gave no usable vector of {} values"
 
 
 def derive_columns(
@@ -69,7 +72,19 @@ def embed_texts(
         return _vector_columns(*predict(encoder, texts.to_pylist()), encoder.dim, numpy_type)
 
     source = F.col("text") if text is None else text
-    return derive_columns(rows, keep, source, encode, vector=ArrayType(value_type), error=StringType())
+    if not isinstance(encoder, SparseEncoder):
+        return derive_columns(rows, keep, source, encode, vector=ArrayType(value_type), error=StringType())
+    vector = to_dense(encoder.sparse_vector(source), encoder.dim).cast(ArrayType(value_type))
+    error = F.when(F.col("_has_text") & F.col("vector").isNull(), _NO_VECTOR.format(encoder.dim)).alias("error")
+    return select_once(rows, *keep, vector=vector, _has_text=source.isNotNull()).select(*keep, "vector", error)
+
+
+def nonzero_weights(rows: DataFrame, key: str, encoder: Encoder) -> DataFrame:
+    """``(key, slot, weight)`` for the non-zero values of each ``text``'s vector, before they are rounded."""
+    if isinstance(encoder, SparseEncoder):
+        return rows.select(key, F.inline(encoder.sparse_vector(F.col("text"))))
+    embedded = embed_texts(rows, [key], encoder, rounded=False)
+    return embedded.select(key, F.posexplode("vector").alias("slot", "weight")).filter(F.col("weight") != 0)
 
 
 def embed_images(rows: DataFrame, keep: Sequence[str], encoder: Encoder, content: Column) -> DataFrame:
@@ -96,5 +111,5 @@ def _vector_columns(outputs: list[Any], errors: list[str | None], dim: int, nump
     usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
     for row in np.flatnonzero(~usable):
         if outputs[row] is not None:
-            errors[row] = f"the encoder gave no usable vector of {dim} values"
+            errors[row] = _NO_VECTOR.format(dim)
     return [to_vectors(matrix, usable), pa.array(errors, pa.string())]

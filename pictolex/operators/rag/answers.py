@@ -17,6 +17,8 @@ from pictolex.operators.text.bm25 import TextIndex, analyze
 
 Answerer = Callable[[DataFrame, DataFrame], DataFrame]
 
+PROMPTS_PER_TASK = 256
+
 
 def extractive_answerer(index: TextIndex, stop_words: DataFrame, generator: Model = ExtractiveGenerator()) -> Answerer:
     """Answer with sentences of the context; the full-text ``index`` tells how rare each word of a question is."""
@@ -31,9 +33,9 @@ def extractive_answerer(index: TextIndex, stop_words: DataFrame, generator: Mode
 def model_answerer(language_model: Model) -> Answerer:
     """Have a model from text to text continue each prompt."""
 
-    def answer(_questions: DataFrame, prompts: DataFrame) -> DataFrame:
+    def answer(questions: DataFrame, prompts: DataFrame) -> DataFrame:
         # Prompts are small and slow to answer; going by their size, Spark would give thousands to one task.
-        n_tasks = prompts.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(prompts.sparkSession.sparkContext.defaultParallelism, questions.count() // PROMPTS_PER_TASK)
         return generate(prompts.repartition(n_tasks, F.xxhash64(QUESTION)), PromptedGenerator(language_model))
 
     return answer

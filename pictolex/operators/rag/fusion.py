@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,19 +14,25 @@ from pictolex.operators.unions import stack
 RANK_OFFSET = 60
 
 
-def fuse_by_rank(lists: Mapping[str, DataFrame], query_key: str, k: int, key: str = "id") -> DataFrame:
+def fuse_by_rank(
+    lists: Mapping[str, DataFrame], query_key: str, k: int, key: str = "id", scores_of: Sequence[str] = ()
+) -> DataFrame:
     """The ``k`` best items per query by the sum of 1 / (60 + rank) over the lists they are in.
 
-    An item's best rank in each list counts, and is returned as ``<list name>_rank``.
+    An item's best rank in each list counts, and is returned as ``<list name>_rank``. Its score in the lists that
+    ``scores_of`` names is returned as ``<list name>_score``.
     """
-    hits = stack({name: rows.select(query_key, key, "rank") for name, rows in lists.items()}, "list")
+    scores = {name: F.col("score") if name in scores_of else F.lit(0.0).alias("score") for name in lists}
+    hits = stack({name: rows.select(query_key, key, "rank", scores[name]) for name, rows in lists.items()}, "list")
+    own_scores = {f"{name}_score": F.max(F.when(F.col("list") == name, F.col("score"))) for name in scores_of}
     ranks = [f"{name}_rank" for name in lists]
     best_ranks = [F.min(F.when(F.col("list") == name, F.col("rank"))).alias(rank) for name, rank in zip(lists, ranks)]
     # The lists are short, and one shuffle by query serves both the sum and the ranking.
-    items = hits.repartition(query_key).groupBy(query_key, key).agg(*best_ranks)
+    by_item = hits.repartition(query_key).groupBy(query_key, key)
+    items = by_item.agg(*best_ranks, *[column.alias(name) for name, column in own_scores.items()])
     score = sum(F.coalesce(1.0 / (RANK_OFFSET + F.col(rank)), F.lit(0.0)) for rank in ranks)
     best = top_k(items.withColumn("score", score), k, [query_key], ties=[key])
-    return best.select(query_key, "rank", key, "score", *ranks)
+    return best.select(query_key, "rank", key, "score", *ranks, *own_scores)
 
 
 def fuse_by_score(lists: Mapping[str, DataFrame], weights: Mapping[str, float], query_key: str, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pictolex.functions.text import collapse_space, fill_template, words
 from pictolex.operators.rag.retrieval import QUESTION, by_text_and_image, question_search
-from pictolex.operators.vector.exact import exact_search
+from pictolex.operators.vector.corpus import Corpus, nearest
 
 WORD_BUDGET = 200
 PROMPT_TEMPLATE = "Context:\n{context}\nImage: {image}\nQuestion: {question}\nAnswer:"
@@ -31,27 +31,34 @@ def assemble_contexts(hits: DataFrame, word_budget: int = WORD_BUDGET) -> DataFr
     return contexts.withColumn("context", F.array_join("passages.text", "\n"))
 
 
-def retrieve_contexts(questions: DataFrame, passages: DataFrame, word_budget: int = WORD_BUDGET) -> DataFrame:
+def retrieve_contexts(questions: DataFrame, passages: Corpus, word_budget: int = WORD_BUDGET) -> DataFrame:
     """``assemble_contexts`` of the passages found with each question's text and picture together."""
-    hits = exact_search(by_text_and_image(questions), passages, question_search(carry=["text"]))
+    hits = nearest(by_text_and_image(questions), passages, question_search(carry=["text"]))
     return assemble_contexts(hits, word_budget)
 
 
 def render_prompts(
     questions: DataFrame,
-    passages: DataFrame,
-    images: DataFrame,
+    passages: Corpus,
+    images: Corpus,
     template: str = PROMPT_TEMPLATE,
     word_budget: int = WORD_BUDGET,
+) -> DataFrame:
+    """``fill_prompts`` with what is found for each question's text and picture together, in one shared space."""
+    pictures = nearest(by_text_and_image(questions), images, question_search(1, ["path"]))
+    return fill_prompts(questions, retrieve_contexts(questions, passages, word_budget), pictures, template)
+
+
+def fill_prompts(
+    questions: DataFrame, contexts: DataFrame, pictures: DataFrame, template: str = PROMPT_TEMPLATE
 ) -> DataFrame:
     """Every question with its ``prompt``, its best ``image_path`` and the columns of its context, if any.
 
     The template may use ``{context}``, ``{image}`` and ``{question}``.
     """
-    pictures = exact_search(by_text_and_image(questions), images, question_search(1, ["path"]))
     retrieved = (
         questions.select(QUESTION, collapse_space("text").alias("question"))
-        .join(retrieve_contexts(questions, passages, word_budget), QUESTION, "left")
+        .join(contexts, QUESTION, "left")
         .join(pictures.select(QUESTION, F.col("path").alias("image_path")), QUESTION, "left")
     )
     question = F.nullif(F.col("question"), F.lit(""))

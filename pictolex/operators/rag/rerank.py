@@ -50,7 +50,7 @@ def rerank(
 ) -> DataFrame:
     """``(question_id, rank, id, score, first_rank)``: the ``k`` best of each question's full-text shortlist."""
     terms = analyze(questions, QUESTION, stop_words)
-    hits = (index or TextIndex.build(passages, stop_words)).search(terms, QUESTION, SHORTLIST)
+    hits = (index or TextIndex.for_terms(passages, stop_words, terms)).search(terms, QUESTION, SHORTLIST)
     shortlist = hits.join(terms.groupBy(QUESTION).count(), QUESTION).select(
         QUESTION, "id", F.col("rank").alias("first_rank"), (F.col("n_shared") / F.col("count")).alias("term_share")
     )

@@ -11,12 +11,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pictolex.functions.text import tokens
 from pictolex.functions.vectors import Metric, is_usable, sum_of_directions
 from pictolex.operators.joins import lookup_join, matching
 from pictolex.operators.rag.fusion import fuse_by_rank
 from pictolex.operators.ranking import first_rows
 from pictolex.operators.text.bm25 import TextIndex, analyze
-from pictolex.operators.vector.exact import exact_search
+from pictolex.operators.vector.corpus import Corpus, nearest
 from pictolex.operators.vector.search import Search
 from pictolex.runtime import concurrently, materialize
 
@@ -50,14 +51,14 @@ def by_text_and_image(questions: DataFrame) -> DataFrame:
     return questions.select(QUESTION, mode.alias("mode"), combined.alias("vector"))
 
 
-def dense_hits(questions: DataFrame, passages: DataFrame, k: int = TOP_K, carry: Sequence[str] = ()) -> DataFrame:
+def dense_hits(questions: DataFrame, passages: Corpus, k: int = TOP_K, carry: Sequence[str] = ()) -> DataFrame:
     """The passages whose vectors are most like each question's text vector."""
-    return exact_search(by_text(questions), passages, question_search(k, carry))
+    return nearest(by_text(questions), passages, question_search(k, carry))
 
 
-def image_hits(questions: DataFrame, images: DataFrame, k: int = TOP_K, metric: Metric = Metric.COSINE) -> DataFrame:
+def image_hits(questions: DataFrame, images: Corpus, k: int = TOP_K, metric: Metric = Metric.COSINE) -> DataFrame:
     """The stored pictures, with their ``path``, whose vectors are nearest to each question's image vector."""
-    return exact_search(by_image(questions), images, question_search(k, ["path"], metric=metric))
+    return nearest(by_image(questions), images, question_search(k, ["path"], metric=metric))
 
 
 def lexical_hits(questions: DataFrame, index: TextIndex, stop_words: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -65,14 +66,21 @@ def lexical_hits(questions: DataFrame, index: TextIndex, stop_words: DataFrame,
     return index.search(analyze(questions, QUESTION, stop_words), QUESTION, k)
 
 
+def index_for_questions(questions: DataFrame, passages: DataFrame, stop_words: DataFrame) -> TextIndex:
+    """Where no full-text index is stored: the part of one that these questions need."""
+    return TextIndex.for_terms(passages, stop_words, questions.select(F.explode(tokens("text")).alias("term")))
+
+
 def hybrid_lists(
-    questions: DataFrame, passages: DataFrame, stop_words: DataFrame, index: TextIndex | None = None
+    questions: DataFrame, passages: Corpus, stop_words: DataFrame, index: TextIndex
 ) -> dict[str, DataFrame]:
-    """Each question's 'dense' and 'lexical' shortlist, ready for fusion. Without a stored ``index``, one is built."""
-    return {
-        "dense": dense_hits(questions, passages, SHORTLIST),
-        "lexical": lexical_hits(questions, index or TextIndex.build(passages, stop_words), stop_words, SHORTLIST),
-    }
+    """Each question's 'dense' and 'lexical' shortlist, ready for fusion."""
+    dense, lexical = concurrently(
+        questions.sparkSession,
+        lambda: dense_hits(questions, passages, SHORTLIST),
+        lambda: lexical_hits(questions, index, stop_words, SHORTLIST),
+    )
+    return {"dense": dense, "lexical": lexical}
 
 
 def article_hits(

@@ -10,15 +10,14 @@ from pyspark.sql.types import StringType
 
 from pictolex.functions import html
 from pictolex.functions.binding import select_once
-from pictolex.functions.text import fill_template, has_token, lead_sentence, md5_bucket
+from pictolex.functions.text import SENTENCE_BREAK, collapse_space, fill_template, has_token, lead_sentence, md5_bucket
 from pictolex.functions.vectors import is_usable
 from pictolex.models.base import Model
 from pictolex.operators.inference import apply_model
-from pictolex.operators.joins import lookup_join
+from pictolex.operators.joins import fetch, lookup_join
 from pictolex.operators.text.pages import page_images, page_titles
-from pictolex.operators.vector.approximate import approximate_self_search
+from pictolex.operators.vector.approximate import index_for_bulk_search, search_within
 from pictolex.operators.vector.search import Search
-from pictolex.runtime import materialize
 
 # Each split with the bucket, out of 100, below which it ends.
 SPLITS = {"train": 80, "validation": 90, "test": 100}
@@ -28,8 +27,9 @@ NEGATIVE_RECALL = 0.9
 
 QUESTION_TEMPLATE = "What does {title} say about {lead}?"
 QUESTION_PROMPT = "Article: {title}\nPassage: {text}\nA question that this passage answers:"
+ANSWER_PROMPT = "Article: {title}\nPassage: {text}\nQuestion: {query}\nAnswer:"
 
-# Adds a ``query`` to passages that have a ``text``, a ``title`` and a ``lead`` sentence.
+# Adds a ``query`` and its ``answer`` to passages that have a ``text``, a ``title`` and a ``lead`` sentence.
 QuestionWriter = Callable[[DataFrame], DataFrame]
 
 
@@ -40,19 +40,23 @@ def split_by(key: str) -> Column:
 
 
 def template_writer(passages: DataFrame) -> DataFrame:
-    """Ask what the article says about the passage's first sentence."""
-    return passages.withColumn("query", fill_template(QUESTION_TEMPLATE, title=F.col("title"), lead=F.col("lead")))
+    """Ask what the article says about the passage's first sentence; the sentences after it, if any, answer that."""
+    query = fill_template(QUESTION_TEMPLATE, title=F.col("title"), lead=F.col("lead"))
+    answer = F.element_at(F.split(collapse_space("text"), SENTENCE_BREAK, 2), -1)
+    return passages.withColumns({"query": query, "answer": answer})
 
 
-def model_writer(language_model: Model, template: str = QUESTION_PROMPT) -> QuestionWriter:
-    """Have a model from text to text write each question; passages that it fails on make no pair."""
+def model_writer(
+    language_model: Model, template: str = QUESTION_PROMPT, answer_template: str = ANSWER_PROMPT
+) -> QuestionWriter:
+    """Have a model from text to text write each question and its answer; passages that it fails on make no pair."""
 
-    def write(passages: DataFrame) -> DataFrame:
-        prompt = fill_template(template, **{name: F.col(name) for name in ("title", "text", "lead")})
-        written = apply_model(passages, passages.columns, prompt, language_model, "query", StringType())
-        return written.filter(F.col("query").isNotNull()).drop("error")
+    def write(rows: DataFrame, column: str, prompt: str) -> DataFrame:
+        filled = fill_template(prompt, **{name: F.col(name) for name in rows.columns})
+        written = apply_model(rows, rows.columns, filled, language_model, column, StringType())
+        return written.filter(F.col(column).isNotNull()).drop("error")
 
-    return write
+    return lambda passages: write(write(passages, "query", template), "answer", answer_template)
 
 
 def text_pairs(passages: DataFrame, pages: DataFrame, writer: QuestionWriter = template_writer) -> DataFrame:
@@ -83,17 +87,17 @@ def captions(pages: DataFrame) -> DataFrame:
     )
 
 
-def training_triples(pairs: DataFrame) -> DataFrame:
-    """``text_pairs`` that have a usable vector, each with its ``split`` and a hard negative if there is one.
+def training_triples(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``text_pairs`` of ``passages`` that have a usable vector, each with its ``split`` and any hard negative.
 
-    The negative is the most similar passage of the same split with another article and another text.
+    The negative is the most similar passage of the same split with another article and another text. The vectors are
+    stored once, in their cells, and only the winners' texts are fetched.
     """
-    pool = pairs.filter(is_usable("vector")).select(
-        "id", "query", "text", "vector", "article_id", split_by("article_id"), F.xxhash64("text").alias("text_hash")
-    )
-    pool = materialize(pool)
-    search = Search(1, query_key=("positive_id",), carry=("text",), same="split", different=("article_id", "text_hash"))
-    hits = approximate_self_search(pool, search, NEGATIVE_RECALL)
+    derived = split_by("article_id"), F.xxhash64("text").alias("text_hash")
+    pool = pairs.select("id", "query", "answer", "text", "vector", "article_id", *derived)
+    search = Search(1, query_key=("positive_id",), same="split", different=("article_id", "text_hash"))
+    index = index_for_bulk_search(pool, search, like=passages)
+    hits = fetch(search_within(index, search, NEGATIVE_RECALL), index.rows.select("id", "text"), ["id"])
     negatives = hits.select("positive_id", *[F.col(name).alias(f"negative_{name}") for name in ("id", "text", "score")])
-    asked = pool.select(F.col("id").alias("positive_id"), "query", F.col("text").alias("positive_text"), "split")
-    return asked.join(negatives, "positive_id", "left")
+    asked = index.rows.select("id", "query", "answer", "text", "split")
+    return asked.toDF("positive_id", "query", "answer", "positive_text", "split").join(negatives, "positive_id", "left")

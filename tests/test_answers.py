@@ -1,20 +1,22 @@
 """Contexts, prompts, answers, summaries and reranking with replaceable models. All texts are made up."""
 
 import itertools
-import unicodedata
+import re
 
 import pytest
 
-from pictolex.functions.text import tokenize
+from pictolex.functions.text import SENTENCE_BREAK, tokenize
 from pictolex.jobs.answering import write_answers
 from pictolex.learning.language_model import train_bigrams
 from pictolex.operators.rag.answers import model_answerer
 from pictolex.operators.rag.prompts import assemble_contexts
 from pictolex.operators.rag.rerank import model_reranker, rerank
 from pictolex.operators.rag.synthetic import model_writer
+from pictolex.operators.text.bm25 import TextIndex
 from pictolex.operators.text.summaries import extract_summaries, model_summarizer
 from pictolex.plans import answers, articles_sql
 from tests.fakes import FunctionModel, shorter_is_better, shout
+from tests.pictures import is_whole_picture
 from tests.support import frame, load_table, run_sql, tuples, vector
 
 
@@ -45,25 +47,35 @@ def test_bigrams_are_counted_within_sentences(spark):
     assert found == pytest.approx({("", "a"): 1, ("a", "b"): 2 / 3, ("a", ""): 1 / 3, ("b", ""): 1})
 
 
-def test_generated_answers_are_short_and_grounded_in_their_context(spark, data_dir):
+def test_generated_answers_are_whole_sentences_grounded_in_their_context(spark, data_dir):
     contexts = tuples(answers.rag_context(spark, data_dir), "question_id", "passage_ids", "context")
-    generated = answers.generate_with_language_model(spark, data_dir).filter("answer IS NOT NULL")
+    generated = answers.answer_with_bigram_model(spark, data_dir).filter("answer IS NOT NULL")
     written = tuples(generated, "question_id", "source_id", "answer")
     for (asked, passage_ids, context), (answered, source_id, answer) in zip(contexts, written, strict=True):
-        assert asked == answered and source_id in passage_ids and 0 < len(tokenize(answer)) <= 24
+        assert asked == answered and source_id in passage_ids
+        sentences = [tokenize(sentence) for sentence in re.split(f"{SENTENCE_BREAK}|\n", context)]
+        assert 0 < len(tokenize(answer)) <= max(map(len, sentences)) + 1
+        assert tokenize(answer)[-1:] in [sentence[-1:] for sentence in sentences]
         assert set(itertools.pairwise(tokenize(answer))) <= set(itertools.pairwise(tokenize(context)))
 
 
-def test_answers_from_raw_sources_quote_the_article_they_cite(spark, small_data_dir):
-    pages = run_sql(articles_sql.PAGE_TEXTS, small_data_dir).to_pandas().set_index("article_id")
-    result = answers.answer_from_raw_sources(spark, small_data_dir).toArrow().to_pandas()
-    assert sorted(result["question_id"]) == sorted(load_table(small_data_dir, "questions")["question_id"])
+def test_answers_from_raw_sources_quote_the_article_they_cite(spark, data_dir):
+    pages = run_sql(articles_sql.PAGE_TEXTS, data_dir).to_pandas().set_index("article_id")
+    questions = load_table(data_dir, "questions")
+    result = answers.answer_from_raw_sources(spark, data_dir).toArrow().to_pandas()
+    assert sorted(result["question_id"]) == sorted(questions["question_id"])
     answered = result.dropna(subset="answer")
-    assert len(answered) > len(result) / 2 and answered["image_path"].notna().all()
+    assert len(answered) > len(result) / 2
+    chunks = run_sql(articles_sql.STORED_CHUNKS, data_dir).to_pandas().groupby("article_id")["text"].agg(list)
     for row in answered.itertuples():
-        page = pages.loc[row.article_id]
-        assert row.title == page["title"]
-        assert row.answer.split(" ")[0] in unicodedata.normalize("NFC", page["text"]).split(" ")
+        assert row.title == pages.loc[row.article_id, "title"]
+        sentences = [sentence for chunk in chunks[row.article_id] for sentence in re.split(SENTENCE_BREAK, chunk)]
+        assert any(f"{row.answer} ".startswith(f"{sentence} ") for sentence in sentences)
+
+    by_picture = result.merge(questions[questions["text"].isna() & questions["image"].map(is_whole_picture)])
+    shown = run_sql(articles_sql.PAGE_IMAGES, data_dir).to_pandas()
+    assert len(by_picture) >= 10
+    assert set(zip(by_picture["article_id"], by_picture["image_path"])) <= set(zip(shown["article_id"], shown["path"]))
 
 
 def test_summaries_count_repeated_sentences_once_and_can_come_from_a_model(spark):
@@ -85,5 +97,13 @@ def test_a_model_reranks_only_the_full_text_candidates(spark):
 
 def test_a_model_can_write_the_synthetic_questions(spark):
     passages = frame(spark, "title string, text string, lead string", [("owls", "they hoot", ""), ("x", "boom", "")])
-    written = model_writer(FunctionModel(shout), "{title}: {text}?")(passages)
-    assert tuples(written, "query") == [("OWLS: THEY HOOT?",)]
+    written = model_writer(FunctionModel(shout), "{title}: {text}?", "{query} yes")(passages)
+    assert tuples(written, "query", "answer") == [("OWLS: THEY HOOT?", "OWLS: THEY HOOT? YES")]
+
+
+def test_a_search_without_a_stored_index_keeps_only_the_asked_postings(spark, either_strategy):
+    texts = ["the owl and the owl", "the fox", "the", None, "?"]
+    passages = frame(spark, "passages", [{"id": n, "text": text, "lang": "en"} for n, text in enumerate(texts)])
+    stop_words, asked = frame(spark, "stop_words", [("The", "en")]), frame(spark, "term string", [("owl",), ("the",)])
+    index = TextIndex.for_terms(passages, stop_words, asked)
+    assert tuples(index.postings) == [("owl", 0, 2, 3)] and (index.n_passages, index.total_length) == (2, 4)

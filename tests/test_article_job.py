@@ -10,13 +10,14 @@ import pytest
 from pictolex.collection.reader import Collection
 from pictolex.jobs.answering import search_texts
 from pictolex.jobs.articles import CHUNK_KEY, WHOLE_PAGE, ArticleIngest
-from pictolex.models.encoders import HashingEncoder, StandInEncoder
+from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
+from pictolex.operators.inference import embed_texts
 from pictolex.operators.rag.retrieval import question_search
 from pictolex.plans import articles, articles_sql, images
 from tests.brute_force import unit
 from tests.fakes import NegatedEncoder
 from tests.pictures import load_files
-from tests.support import assert_same_rows, day, frame, load_table, run_sql, tuples
+from tests.support import assert_same_rows, day, frame, load_table, physical_plan, run_sql, tuples
 
 
 def revisions(spark, *rows):
@@ -72,16 +73,24 @@ def test_unfit_pages_and_chunks_are_quarantined(spark, warehouse):
 
     chunks, questions = Collection(warehouse.snapshot(), "chunks"), frame(spark, "questions", [])
     with pytest.raises(ValueError, match="encoder"):
-        search_texts(chunks, questions, StandInEncoder(), question_search())
+        search_texts(chunks, questions, ThumbnailEncoder(), question_search())
 
 
 def test_every_picture_and_passage_is_embedded_by_the_named_encoder(spark, data_dir):
-    embedded = images.embed_with_pretrained_model(spark, data_dir, StandInEncoder()).toArrow().to_pandas()
-    assert set(embedded["encoder"]) == {"stand-in-512"}
+    embedded = images.embed_in_shared_space(spark, data_dir).toArrow().to_pandas()
+    assert embedded["encoder"].nunique() == 1 and embedded["encoder"][0].startswith("shared-space-")
     pictures, texts = (embedded[embedded["modality"] == name].set_index("source") for name in ("image", "text"))
     assert sorted(pictures.index) == sorted(load_files(data_dir).query("outcome == 'written'").index)
     passages = load_table(data_dir, "passages")
     worded = passages[passages["text"].str.contains(r"[^\W_]", na=False)]
     assert len(texts) == len(worded)
-    stored = np.stack(texts.loc[worded["id"].astype(str), "vector"])
-    np.testing.assert_allclose(stored, np.stack(worded["text"].map(hashed)), atol=1e-7)
+    np.testing.assert_allclose(np.linalg.norm(np.stack(embedded["vector"]), axis=1), 1, atol=1e-6)
+
+
+def test_spark_hashes_texts_itself_as_the_python_encoder_does(spark, small_data_dir):
+    texts = ["a", "Owl owl, OWL and Việt 42", words(3000), "?!", None]
+    rows = frame(spark, "id int, text string", list(enumerate(texts)))
+    native = tuples(embed_texts(rows, ["id"], HashingEncoder(), rounded=False))
+    np.testing.assert_allclose([vector for _, vector, _ in native[:3]], HashingEncoder().load()(texts[:3]), atol=1e-15)
+    assert native[3:] == tuples(embed_texts(rows, ["id"], NegatedEncoder(HashingEncoder())))[3:]
+    assert not re.search("Python|InArrow", physical_plan(articles.text_embed(spark, small_data_dir)))

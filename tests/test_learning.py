@@ -1,5 +1,6 @@
 """Fine-tuning data and the models learned from it, against plain numpy and on held-out pairs."""
 
+import hashlib
 import subprocess
 import sys
 from pathlib import Path
@@ -13,10 +14,12 @@ from pictolex.jobs.finetuning import load_tuned_encoder, tune_encoder
 from pictolex.learning.pairs import is_held_out
 from pictolex.learning.query_adapter import train_query_adapter
 from pictolex.learning.reranker import LearnedReranker, train_reranker
+from pictolex.learning.shared_space import train_shared_space
 from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
 from pictolex.plans import articles_sql, training, training_sql
 from tests.brute_force import clustered_points, cosines, load_vectors, unit
-from tests.support import frame, load_table, run_sql, tuples
+from tests.pictures import load_files, noise
+from tests.support import frame, load_table, run_sql, settings, tuples
 
 
 def judged_pairs(data_dir):
@@ -73,9 +76,15 @@ def test_the_reranker_beats_the_baselines_on_held_out_questions(spark, data_dir)
     labels, probabilities = held_out["label"].to_numpy(), held_out["probability"].to_numpy()
     assert ((probabilities > 0) & (probabilities < 1)).all()
     assert log_loss(labels, probabilities) <= 0.95 * log_loss(labels, pairs.loc[~is_test, "label"].mean())
-    if len(held_out) >= 1000:
-        similarities = (np.stack(held_out["asked"]) * np.stack(held_out["offered"])).sum(axis=1)
-        assert area_under_curve(labels, probabilities) > area_under_curve(labels, similarities)
+
+
+def test_with_enough_labels_the_reranker_ranks_better_than_cosine(spark, large_data_dir):
+    scored = training.reranker_train(spark, large_data_dir).toArrow().to_pandas()
+    held_out = judged_pairs(large_data_dir).merge(scored)
+    labels = held_out["label"].to_numpy()
+    similarities = (np.stack(held_out["asked"]) * np.stack(held_out["offered"])).sum(axis=1)
+    assert len(held_out) >= 1000
+    assert area_under_curve(labels, held_out["probability"].to_numpy()) > area_under_curve(labels, similarities)
 
 
 def test_the_saved_reranker_owes_nothing_to_held_out_labels(warehouse, made_up_pairs):
@@ -165,6 +174,66 @@ def test_tuning_on_a_dataset_never_ends_worse_on_the_validation_pairs(spark, dat
     assert quality.loc[("train", "passages"), "loss_after"] < quality.loc[("train", "passages"), "loss_before"]
 
 
+def test_tuning_improves_the_test_split(spark, large_data_dir):
+    quality = training.finetune_on_synthetic_data(spark, large_data_dir).filter("split = 'test'")
+    assert [after < before for before, after in tuples(quality, "loss_before", "loss_after")] == [True, True]
+
+
+def test_tuning_does_not_depend_on_tasks_or_batches(spark, warehouse):
+    subjects = np.random.default_rng(0).normal(size=(300, 16)).tolist()
+    rows = [(["train", "test"][n % 5 == 0], n % 300, f"s{n % 300} f{n}", subjects[n % 300]) for n in range(3000)]
+    examples, losses = frame(spark, "split string, target bigint, query string, vector array<float>", rows), []
+    for n_tasks, batch_rows in ((2, "10000"), (4, "1"), (8, "100")):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            tune_encoder(warehouse, "tuned", examples.repartition(n_tasks), HashingEncoder(64), ThumbnailEncoder(16))
+        losses.append(tuples(warehouse.read("tuned.quality"), "n_pairs", "loss_before", "loss_after"))
+    np.testing.assert_allclose(losses[1:], losses[:-1], rtol=1e-9)
+
+
+def test_words_find_pictures_that_the_shared_space_has_not_seen(spark, large_data_dir):
+    files = load_files(large_data_dir).query("outcome == 'written'")
+    shown = run_sql(articles_sql.PAGE_IMAGES, large_data_dir).to_pandas().dropna(subset="alt").query("alt != ''")
+    pairs = training.shared_space_train(spark, large_data_dir).toArrow().to_pandas()
+    expected = {pair for pair in zip(shown["path"], shown["alt"]) if pair[0] in files.index}
+    assert sorted(zip(pairs["path"], pairs["alt"])) == sorted(expected)
+    pairs["digest"] = [hashlib.md5(content).hexdigest() for content in files.loc[pairs["path"], "content"]]
+    assert ((pairs["split"] == "test") == pairs["digest"].map(lambda digest: int(digest[:8], 16) % 5 == 0)).all()
+    for source, column in (("alt", "text_vector"), ("digest", "image_vector")):
+        np.testing.assert_allclose(np.linalg.norm(np.stack(pairs[column]), axis=1), 1, atol=1e-6)
+        assert (pairs[column].map(np.ndarray.tobytes).groupby(pairs[source]).nunique() == 1).all()
+    for _, own in pairs.groupby("split"):
+        _, firsts, content = np.unique(own["digest"], return_index=True, return_inverse=True)
+        similar = np.stack(own["text_vector"]) @ np.stack(own["image_vector"])[firsts].T
+        beaten = (similar < similar[np.arange(len(own)), content, None]).sum(axis=1) / (len(firsts) - 1)
+        assert pd.Series(beaten).groupby(content).mean().mean() >= 0.75
+
+
+def test_the_shared_space_owes_nothing_to_test_pairs_and_needs_no_pairs_at_all(spark):
+    def encoded(rows):
+        pairs = frame(spark, "path string, alt string, split string, digest string, features array<float>", rows)
+        encode = train_shared_space(pairs).load()
+        return np.vstack([encode(["w1", "unknown", "?"]), encode([noise(0)])])
+
+    features = np.random.default_rng(0).random((90, 250)).tolist()
+    rows = [(str(n), f"w{n % 7}", ["train", "test"][n >= 80], str(n), own) for n, own in enumerate(features)]
+    first, second = encoded(rows), encoded(rows[:80])
+    np.testing.assert_allclose(first @ first.T, second @ second.T, atol=1e-5)
+    np.testing.assert_allclose(np.linalg.norm(encoded([]), axis=1), 1)
+
+
+def test_the_export_stores_its_vectors_once(spark, small_data_dir, monkeypatch):
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    n_triples = training.training_set_export(spark, small_data_dir).count()
+    assert sum(rows.count() for rows in stored if "vector" in rows.columns) < 1.5 * n_triples
+
+
 def test_a_tuned_encoder_finds_targets_for_captions_it_has_not_seen(spark, warehouse):
     subjects = unit(np.random.default_rng(0).normal(size=(8, 16)))
     encoder, space = HashingEncoder(), ThumbnailEncoder(16)

@@ -5,11 +5,19 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import tokenizers
 
 from pictolex.functions.pixels import normalised_crop
 from pictolex.models.base import predict
 from pictolex.models.generators import Answer, AnswerRequest, BigramGenerator, ExtractiveGenerator
-from pictolex.models.pretrained import LanguageModel, MultimodalEncoder, OnnxCropEncoder
+from pictolex.models.pretrained import (
+    CUT_MARK,
+    LanguageModel,
+    MultimodalEncoder,
+    OnnxCropEncoder,
+    OnnxMultimodalEncoder,
+)
+from tests.brute_force import unit
 from tests.fakes import FunctionModel, shout
 from tests.pictures import noise
 
@@ -26,12 +34,16 @@ def test_a_model_that_cannot_load_fails_the_task(monkeypatch):
         predict(LanguageModel("made-up/absent"), ["a"])
 
 
-def test_the_language_model_returns_only_its_continuation(monkeypatch):
-    def generate(prompts, return_full_text, **_settings):
-        return [[{"generated_text": prompt * return_full_text + f" after {prompt} "}] for prompt in prompts]
+def test_the_language_model_returns_its_continuation_and_marks_a_cut(monkeypatch):
+    def generate(prompts, max_new_tokens, **_settings):
+        written = [[*f" after {prompt}".encode(), 0][:max_new_tokens] for prompt in prompts]
+        return [[{"generated_token_ids": [*prompt.encode(), *ids]}] for prompt, ids in zip(prompts, written)]
 
+    generate.tokenizer = SimpleNamespace(
+        encode=str.encode, decode=lambda ids, **_settings: bytes(filter(None, ids)).decode(), all_special_ids=[0]
+    )
     monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=lambda task, model: generate))
-    assert LanguageModel("made-up/tiny").load()(["a", "b"]) == ["after a", "after b"]
+    assert LanguageModel("made-up/tiny", 9).load()(["a", "longer"]) == ["after a", f"after lo{CUT_MARK}"]
 
 
 def test_the_multimodal_encoder_reads_a_long_text_to_its_end(monkeypatch):
@@ -55,11 +67,28 @@ def protobuf(*fields):
     )
 
 
+def one_node_network(operation, element_type):
+    tensor = protobuf((1, protobuf((1, element_type))))
+    node = protobuf((1, b"x"), (2, b"y"), (4, operation))
+    graph = protobuf((1, node), (11, protobuf((1, b"x"), (2, tensor))), (12, protobuf((1, b"y"), (2, tensor))))
+    return protobuf((1, 8), (7, graph), (8, protobuf((2, 13))))
+
+
+def test_an_onnx_multimodal_model_gets_every_window_of_a_text(tmp_path):
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"a": 1, "b": 2, "<end>": 4}))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing("$A <end>", special_tokens=[("<end>", 4)])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "text.onnx").write_bytes(one_node_network(b"Identity", 7))
+    (tmp_path / "image.onnx").write_bytes(one_node_network(b"GlobalAveragePool", 1))
+    encode = OnnxMultimodalEncoder(str(tmp_path), dim=3, context=3, means=(0, 0, 0.5), deviations=(1, 2, 1)).load()
+    windows = unit(np.array([[1, 1, 4], [1, 2, 4], [2, 4, 0]]))
+    np.testing.assert_allclose(encode(["b", "a a a b b"]), [windows[2], unit([3, 3, 2] @ windows)])
+    np.testing.assert_allclose(encode([np.full((5, 5, 3), 255, np.uint8)]), [[1, 0.5, 0.5]], atol=1e-4)
+
+
 def test_an_onnx_network_is_given_normalised_crops(tmp_path):
-    floats = protobuf((1, protobuf((1, 1))))
-    node = protobuf((1, b"x"), (2, b"y"), (4, b"GlobalAveragePool"))
-    graph = protobuf((1, node), (11, protobuf((1, b"x"), (2, floats))), (12, protobuf((1, b"y"), (2, floats))))
-    (tmp_path / "pool.onnx").write_bytes(protobuf((1, 8), (7, graph), (8, protobuf((2, 13)))))
+    (tmp_path / "pool.onnx").write_bytes(one_node_network(b"GlobalAveragePool", 1))
     pictures = [noise(0), noise(1, 300, 20)]
     vectors = OnnxCropEncoder(str(tmp_path / "pool.onnx"), dim=3).load()(pictures)
     np.testing.assert_allclose(vectors, [normalised_crop(pixels).mean(axis=(1, 2)) for pixels in pictures], atol=1e-4)
@@ -82,3 +111,11 @@ def test_the_bigram_model_writes_about_the_question_from_the_context():
     )
     assert answer.text.startswith("An old bridge crosses the") and answer.source_id == 8
     assert (short, nothing) == (Answer("Yes.", 9), Answer())
+
+
+def test_the_bigram_model_never_cuts_a_long_sentence():
+    sentence = " ".join(f"w{n % 45}" for n in range(60))
+    [answer] = BigramGenerator().load()([AnswerRequest("", "", [(1, sentence)], {})])
+    assert answer.text.startswith("W0 w1") and answer.text.endswith("w13 w14.")
+    distinct = " ".join(f"w{n}" for n in range(40))
+    assert BigramGenerator().load()([AnswerRequest("", "", [(1, distinct)], {})]) == [Answer(f"W{distinct[1:]}.", 1)]

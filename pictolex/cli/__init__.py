@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pictolex.cli import collections, images, retrieval, tables, texts, training
-from pictolex.cli.command import Command
+from pictolex.cli.command import Command, with_saved_encoders
 from pictolex.jobs.images import NoPicturesError
 from pictolex.runtime import build_session
 from pictolex.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logger.setLevel(logging.INFO)
     spark = spark or build_session(f"pictolex {options.command.name}")
     try:
-        report = options.command.run(Warehouse(spark, options.warehouse), options)
+        report = options.command.run(Warehouse(spark, options.warehouse), with_saved_encoders(spark, options))
     except (NoPicturesError, LookupError, ValueError):
         logger.exception("%s was refused", options.command.name)
         return 1

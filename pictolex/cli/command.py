@@ -6,15 +6,16 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pictolex.functions.vectors import Metric
 from pictolex.models.base import Encoder
-from pictolex.models.encoders import CropEncoder, HashingEncoder, StandInEncoder, ThumbnailEncoder
-from pictolex.models.pretrained import LanguageModel, MultimodalEncoder, OnnxCropEncoder
+from pictolex.models.encoders import CropEncoder, HashingEncoder, ThumbnailEncoder
+from pictolex.models.pretrained import LanguageModel, MultimodalEncoder, OnnxCropEncoder, OnnxMultimodalEncoder
+from pictolex.models.shared_space import SharedSpaceEncoder
 from pictolex.sources.tables import read_files
 from pictolex.sources.warehouse import Warehouse
 from pictolex.streaming.runner import Progress
@@ -26,11 +27,26 @@ _PLAIN_ENCODERS = {
     "hashing": HashingEncoder,
     "thumbnail": ThumbnailEncoder,
     "crop": CropEncoder,
-    "stand-in": StandInEncoder,
     "pretrained": MultimodalEncoder,
 }
-_NAMED_ENCODERS = {"pretrained": MultimodalEncoder, "onnx": OnnxCropEncoder}
-_ENCODER_HELP = f"{', '.join(_PLAIN_ENCODERS)}, pretrained:<model name> or onnx:<model file>"
+
+
+class SavedEncoder(NamedTuple):
+    """The folder of a trained shared space, which can be read only once there is a session."""
+
+    folder: str
+
+
+_NAMED_ENCODERS = {
+    "shared": SavedEncoder,
+    "pretrained": MultimodalEncoder,
+    "onnx": OnnxCropEncoder,
+    "onnx-multimodal": OnnxMultimodalEncoder,
+}
+_ENCODER_HELP = (
+    f"{', '.join(_PLAIN_ENCODERS)}, shared:<model folder>, pretrained:<model name>, onnx:<model file> "
+    "or onnx-multimodal:<model folder>"
+)
 
 
 class Option:
@@ -74,7 +90,7 @@ def parse_instant(text: str) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def parse_encoder(text: str) -> Encoder:
+def parse_encoder(text: str) -> Encoder | SavedEncoder:
     kind, _, name = text.partition(":")
     if name and kind in _NAMED_ENCODERS:
         return _NAMED_ENCODERS[kind](name)
@@ -83,6 +99,12 @@ def parse_encoder(text: str) -> Encoder:
     raise ArgumentTypeError(f"choose from {_ENCODER_HELP}")
 
 
+def with_saved_encoders(spark: SparkSession, options: Namespace) -> Namespace:
+    saved = {name: value for name, value in vars(options).items() if isinstance(value, SavedEncoder)}
+    loaded = {name: SharedSpaceEncoder.read(spark, value.folder) for name, value in saved.items()}
+    return Namespace(**vars(options) | loaded)
+
+
 def collection_option(default: str) -> Option:
     return Option("--collection", "the collection's name or alias", default=default)
 

@@ -21,10 +21,10 @@ from pictolex.cli.command import (
     source_option,
 )
 from pictolex.collection.reader import Collection
+from pictolex.collection.text_index import load_text_index
 from pictolex.functions.vectors import is_usable
 from pictolex.jobs import answering
 from pictolex.jobs.finetuning import load_tuned_encoder
-from pictolex.jobs.text_index import load_text_index
 from pictolex.learning.linear_map import LinearMap
 from pictolex.learning.reranker import LearnedReranker
 from pictolex.operators.rag import retrieval
@@ -34,6 +34,7 @@ from pictolex.operators.rag.prompts import PROMPT_TEMPLATE
 from pictolex.operators.rag.rerank import cosine_plus_term_share, rerank
 from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, question_search
 from pictolex.operators.text.summaries import extract_summaries, model_summarizer
+from pictolex.operators.vector import requests
 from pictolex.operators.vector.ivf import DEFAULT_PROBES
 from pictolex.sources.tables import stream_files
 from pictolex.sources.warehouse import Warehouse
@@ -44,6 +45,8 @@ QUERY_VECTORS = {"text": retrieval.by_text, "image": retrieval.by_image, "both":
 QUESTIONS = source_option("questions")
 DEPTH = Option("--top-k", "hits per question", type=int, default=TOP_K)
 PROBES = Option("--probes", "cells to search; 0 for an exact search", type=int, default=DEFAULT_PROBES)
+EXACT_OR_PROBES = Option("--probes", "cells to search; 0 for an exact search", type=int, default=0)
+CAP = Option("--max-entries", "refuse requests for more hits; -1 for no cap", type=int, default=requests.NO_CAP)
 HITS = output_option("hits")
 
 
@@ -105,6 +108,7 @@ def search_uploads(warehouse: Warehouse, options: Namespace) -> Report:
     TEXT_INDEX,
     Option("--fuse-by", "reciprocal rank, or a weighted sum of scores", choices=("rank", "score"), default="rank"),
     DEPTH,
+    EXACT_OR_PROBES,
     HITS,
 )
 def search_hybrid(warehouse: Warehouse, options: Namespace) -> Report:
@@ -112,7 +116,8 @@ def search_hybrid(warehouse: Warehouse, options: Namespace) -> Report:
     snapshot = warehouse.snapshot()
     questions, stop_words = (read_source(warehouse, options, table) for table in ("questions", "stop_words"))
     index = load_text_index(snapshot, options.text_index)
-    lists = retrieval.hybrid_lists(questions, snapshot.read(options.collection), stop_words, index)
+    passages = Collection(snapshot, options.collection).probing(options.probes)
+    lists = retrieval.hybrid_lists(questions, passages, stop_words, index)
     if options.fuse_by == "rank":
         hits = fuse_by_rank(lists, QUESTION, options.top_k)
     else:
@@ -139,12 +144,28 @@ def search_reranked(warehouse: Warehouse, options: Namespace) -> Report:
     return {"hits": warehouse.replace(options.output, hits)}
 
 
-@command(*STREAM, collection_option("passages"), output_option("query_hits"))
+@command(
+    source_option("search_queries"),
+    collection_option("passages"),
+    Option("--group-by", "the field by which queries with a group size are grouped", default="article_id"),
+    CAP,
+    output_option("served_requests"),
+)
+def serve_requests(warehouse: Warehouse, options: Namespace) -> Report:
+    """Answer a log of search requests exactly, refusing those that ask for too much."""
+    collection = Collection(warehouse.snapshot(), options.collection)
+    log, wanted = read_source(warehouse, options, "search_queries"), collection.adapt(requests.LOGGED_SEARCH)
+    served = requests.serve_requests(log, collection.rows, options.group_by, options.max_entries, wanted)
+    return {"rows": warehouse.replace(options.output, served)}
+
+
+@command(*STREAM, collection_option("passages"), CAP, output_option("query_hits"))
 def stream_queries(warehouse: Warehouse, options: Namespace) -> Report:
     """Answer each search query once, as files of them land in a folder."""
     log = stream_files(warehouse.spark, options.folder, "search_queries", options.files_per_batch)
     collection = Collection(warehouse.snapshot(), options.collection)
-    return run_stream(answer_queries(log, collection, warehouse, options.output, progress(options)))
+    query = answer_queries(log, collection, warehouse, options.output, progress(options), options.max_entries)
+    return run_stream(query)
 
 
 @command(
@@ -156,6 +177,7 @@ def stream_queries(warehouse: Warehouse, options: Namespace) -> Report:
     Option("--encoder", "embed the questions anew with this multimodal encoder", type=parse_encoder, default=None),
     LANGUAGE_MODEL,
     Option("--template", "the prompt, with {context}, {image} and {question}", default=PROMPT_TEMPLATE),
+    EXACT_OR_PROBES,
     output_option("answers"),
 )
 def answer(warehouse: Warehouse, options: Namespace) -> Report:
@@ -169,7 +191,10 @@ def answer(warehouse: Warehouse, options: Namespace) -> Report:
         answerer = model_answerer(options.language_model)
     else:
         answerer = extractive_answerer(load_text_index(snapshot, options.text_index), stop_words)
-    passages, images = snapshot.read(options.collection), snapshot.read(options.images)
+    passages, images = (
+        Collection(snapshot, name).probing(options.probes) if options.probes else snapshot.read(name)
+        for name in (options.collection, options.images)
+    )
     return answering.write_answers(warehouse, options.output, questions, passages, images, answerer, options.template)
 
 

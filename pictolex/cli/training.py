@@ -19,10 +19,11 @@ from pictolex.cli.command import (
     read_source,
     source_option,
 )
-from pictolex.jobs import finetuning
-from pictolex.jobs.text_index import load_text_index
+from pictolex.collection.text_index import load_text_index
+from pictolex.jobs import finetuning, shared_space
 from pictolex.learning import cross_modal, query_adapter, reranker
 from pictolex.learning.pairs import labelled_pairs
+from pictolex.models.shared_space import SharedSpaceEncoder
 from pictolex.operators.rag.evaluation import compare_retrievers, known_grades
 from pictolex.operators.rag.retrieval import hybrid_lists
 from pictolex.operators.rag.synthetic import QuestionWriter, model_writer, template_writer
@@ -52,7 +53,7 @@ def export_training_set(warehouse: Warehouse, options: Namespace) -> Report:
     """Write (query, positive, hard negative) triples for fine-tuning, and report each split's size and folder."""
     passages, revisions = warehouse.read(options.collection), read_source(warehouse, options, "articles")
     counts = finetuning.export_training_set(warehouse, options.output, passages, revisions, _writer(options))
-    folders = warehouse.snapshot().table(options.output).folders
+    folders = warehouse.snapshot().table(options.output).paths
     return {"triples": counts, "folders": {split: folder for folder, split in folders.items()}}
 
 
@@ -81,6 +82,20 @@ def tune_caption_encoder(warehouse: Warehouse, options: Namespace) -> Report:
     return _figures(warehouse, f"{options.output}.quality")
 
 
+@command(
+    Option("--folder", "the folder that the pages' picture paths start from"),
+    ARTICLES,
+    Option("--model", "a new folder for the model; other commands take it as --encoder shared:<folder>"),
+    output_option("shared_space_pairs"),
+)
+def train_shared_space(warehouse: Warehouse, options: Namespace) -> Report:
+    """Learn one space for texts and pictures from the alt texts of the pages."""
+    files = read_image_folder(warehouse.spark, options.folder)
+    pairs = shared_space.learn_shared_space(read_source(warehouse, options, "articles"), files, options.model)
+    n_pairs = warehouse.replace(options.output, shared_space.embed_pairs(pairs, files, options.model))
+    return {"pairs": n_pairs, "encoder": SharedSpaceEncoder.read(warehouse.spark, options.model).name}
+
+
 @command(*LABELS, output_option("reranker"))
 def train_reranker(warehouse: Warehouse, options: Namespace) -> Report:
     """Learn a reranker from raters' labels, and report its held-out quality."""

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from pictolex.collection.reader import Collection
 from pictolex.collection.spec import Index
-from pictolex.jobs.answering import embed_questions, write_answers, write_summaries
+from pictolex.jobs.answering import Space, prompts_through_pages, write_answers, write_summaries
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.jobs.images import ImageIngest
 from pictolex.learning.language_model import bigram_answerer, train_bigrams
-from pictolex.models.base import Encoder, Model
-from pictolex.models.encoders import StandInEncoder
+from pictolex.models.base import Model
 from pictolex.models.generators import ExtractiveGenerator
 from pictolex.operators.joins import lookup_join, matching
-from pictolex.operators.rag.answers import Answerer, extractive_answerer, model_answerer
+from pictolex.operators.rag.answers import Answerer, extractive_answerer
 from pictolex.operators.rag.prompts import PROMPT_TEMPLATE, render_prompts, retrieve_contexts
-from pictolex.operators.rag.retrieval import QUESTION
-from pictolex.operators.text.bm25 import TextIndex
+from pictolex.operators.rag.retrieval import QUESTION, index_for_questions
+from pictolex.operators.text.pages import latest_pages, page_images
 from pictolex.operators.text.summaries import Summarizer, extract_summaries
 from pictolex.plans.common import RUN_TIME, read_tables, report
+from pictolex.runtime import concurrently
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -39,35 +39,38 @@ def rag_prompts(spark: SparkSession, data_dir: str, template: str = PROMPT_TEMPL
 
 def answer_questions(spark: SparkSession, data_dir: str, generator: Model = ExtractiveGenerator()) -> DataFrame:
     """A short answer with its sources for every question, whether asked by text, picture or both."""
-    passages, stop_words = read_tables(spark, data_dir, "passages", "stop_words")
-    answerer = extractive_answerer(TextIndex.build(passages, stop_words), stop_words, generator)
+    questions, passages, stop_words = read_tables(spark, data_dir, "questions", "passages", "stop_words")
+    answerer = extractive_answerer(index_for_questions(questions, passages, stop_words), stop_words, generator)
     return _written_answers(spark, data_dir, answerer)
 
 
-def generate_with_language_model(spark: SparkSession, data_dir: str, language_model: Model | None = None) -> DataFrame:
-    """A generated answer for every question. Unless a pretrained model is given, a bigram model is trained for it."""
-    if language_model is not None:
-        return _written_answers(spark, data_dir, model_answerer(language_model))
+def answer_with_bigram_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, the sentence that a bigram model of the passages composes from its context."""
     return _written_answers(spark, data_dir, bigram_answerer(train_bigrams(read_table(spark, data_dir, "passages"))))
 
 
-def answer_from_raw_sources(spark: SparkSession, data_dir: str, encoder: Encoder = StandInEncoder()) -> DataFrame:
-    """The whole system under one encoder: ingest pages and pictures, embed the questions, retrieve and answer.
+def answer_from_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole system: ingest pages and pictures, search each with the questions' own texts and uploads, and answer.
 
     Each answer cites the article that it comes from.
     """
     revisions, files, stop_words = read_tables(spark, data_dir, "articles", "image_files", "stop_words")
-    warehouse = Warehouse.scratch(spark)
-    text_job, image_job = ArticleIngest(warehouse, encoder), ImageIngest(warehouse, encoder, Index())
-    report("article ingest", text_job.rebuild(revisions, RUN_TIME))
-    report("image ingest", image_job.rebuild(files, RUN_TIME))
-    chunks, pictures = (Collection(warehouse.snapshot(), job.collection) for job in (text_job, image_job))
-
-    questions = embed_questions(read_table(spark, data_dir, "questions"), encoder, chunks, pictures)
-    answerer = extractive_answerer(TextIndex.build(chunks.rows, stop_words), stop_words)
-    report("answering", write_answers(warehouse, "answers", questions, chunks.rows, pictures.rows, answerer))
+    warehouse, questions = Warehouse.scratch(spark), read_table(spark, data_dir, "questions")
+    text_job, image_job = ArticleIngest(warehouse), ImageIngest(Warehouse(spark, warehouse.root), index=Index())
+    concurrently(
+        spark,
+        lambda: report("article ingest", text_job.rebuild(revisions, RUN_TIME)),
+        lambda: report("image ingest", image_job.rebuild(files, RUN_TIME)),
+    )
+    snapshot = warehouse.snapshot()
+    chunks, pictures = (Space(Collection(snapshot, job.collection), job.encoder) for job in (text_job, image_job))
+
+    rows = chunks.collection.rows
+    prompts = prompts_through_pages(questions, chunks, pictures, page_images(latest_pages(revisions)))
+    answerer = extractive_answerer(index_for_questions(questions, rows, stop_words), stop_words)
+    report("answering", {"questions": warehouse.replace("answers", answerer(questions, prompts))})
     answers = warehouse.read("answers").withColumnRenamed("source_id", "id")
-    cited = lookup_join(answers, matching(chunks.rows.select("id", "article_id", "title"), answers, ["id"]), ["id"])
+    cited = lookup_join(answers, matching(rows.select("id", "article_id", "title"), answers, ["id"]), ["id"])
     return cited.select(QUESTION, "answer", "article_id", "title", "image_path")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pictolex.jobs.articles import CHUNK_KEY, ArticleIngest
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder
-from pictolex.operators.inference import embed_texts
+from pictolex.operators.inference import nonzero_weights
 from pictolex.operators.joins import lookup_join
 from pictolex.operators.text.chunks import chunk_texts, clean_documents
 from pictolex.operators.text.pages import latest_pages, page_images, page_links, page_texts
@@ -79,5 +79,4 @@ def text_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_embed(spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()) -> DataFrame:
     """The non-zero values of every document's vector, before they are rounded for storage."""
-    embedded = embed_texts(spread(read_table(spark, data_dir, "documents")), ["doc_id"], encoder, rounded=False)
-    return embedded.select("doc_id", F.posexplode("vector").alias("slot", "weight")).filter(F.col("weight") != 0)
+    return nonzero_weights(spread(read_table(spark, data_dir, "documents")), "doc_id", encoder)

@@ -2,36 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.collection import clustering, upkeep, writes
 from pictolex.collection.reader import MAX_GROUPS, Collection, list_collections
-from pictolex.collection.spec import Field
+from pictolex.collection.segments import REASONS_PROPERTY, with_origin
+from pictolex.collection.spec import PASSAGES, Compaction, Field
+from pictolex.collection.store import add_rows, create_collection
+from pictolex.collection.text_index import index_collection_texts, load_text_index
 from pictolex.functions import dynamic
 from pictolex.functions.binding import select_once
 from pictolex.functions.vectors import count_nonzero, is_usable, norm
 from pictolex.models.encoders import HashingEncoder
+from pictolex.operators.joins import lookup_join
+from pictolex.operators.rag.fusion import fuse_by_rank
+from pictolex.operators.rag.retrieval import QUESTION, TOP_K, hybrid_lists
 from pictolex.operators.ranking import latest
 from pictolex.operators.text.pages import REVISION_ORDER
 from pictolex.operators.unions import stack, union_all
 from pictolex.plans.common import (
+    COSINE_CELLS,
     RUN_TIME,
+    TEXT_INDEX,
     job_on_existing_sinks,
     logger,
     partitioned_passage_warehouse,
     passage_warehouse,
+    read_tables,
     report,
     stored_passages,
 )
 from pictolex.sources.tables import read_table
-from pictolex.sources.warehouse import PARTITION, Warehouse
+from pictolex.sources.warehouse import PARTITION, SEGMENT, Warehouse
 
 FEBRUARY = datetime(2026, 2, 1, tzinfo=UTC)
 MARCH = datetime(2026, 3, 1, tzinfo=UTC)
 TIME_TO_LIVE = timedelta(days=30)
+# A shortlist is five times as deep as a plain search, so it probes twice the usual cells.
+SHORTLIST_PROBES = 32
 
 CONTENT = ("id", "text", "article_id", "lang", "meta", "processed_at")
 
@@ -64,9 +76,8 @@ def collection_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after deleting the stubs that were processed before February."""
     warehouse = passage_warehouse(spark, data_dir)
-    old_stub = (F.col("processed_at") < FEBRUARY) & (dynamic.string_field("meta", "quality") == "stub")
     with warehouse.transaction() as transaction:
-        report("delete", writes.delete_where(transaction, "passages", old_stub))
+        report("delete", writes.delete_where(transaction, "passages", _is_old_stub()))
     return stored_passages(warehouse, "id", "meta", "processed_at", "norm")
 
 
@@ -124,6 +135,51 @@ def collection_expire(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     return stored_passages(warehouse, "id", "processed_at", "norm")
 
 
+def collection_index_sync(spark: SparkSession, data_dir: str, probes: int = SHORTLIST_PROBES) -> DataFrame:
+    """Hybrid search through the stored indexes, after they have followed a merge, a delete and an expiry."""
+    changes, questions, stop_words = read_tables(spark, data_dir, "passage_changes", "questions", "stop_words")
+    warehouse = passage_warehouse(spark, data_dir)
+    with warehouse.transaction() as transaction:
+        report("text index", index_collection_texts(transaction, "passages", TEXT_INDEX, stop_words))
+        report("index", upkeep.rebuild_index(transaction, "passages", COSINE_CELLS))
+    with warehouse.transaction() as transaction:
+        report("merge", writes.apply_changes(transaction, "passages", changes))
+    with warehouse.transaction() as transaction:
+        report("delete", writes.delete_where(transaction, "passages", _is_stub()))
+    with warehouse.transaction() as transaction:
+        report("expiry", upkeep.expire(transaction, "passages", RUN_TIME, TIME_TO_LIVE))
+
+    index = load_text_index(warehouse.snapshot(), TEXT_INDEX)
+    shortlists = hybrid_lists(questions, _passages(warehouse).probing(probes), stop_words, index)
+    return fuse_by_rank(shortlists, QUESTION, TOP_K, scores_of=["lexical"])
+
+
+def collection_auto_compact(spark: SparkSession, data_dir: str, segment_rows: int | None = None) -> DataFrame:
+    """Each passage's segment before and after the compaction that follows a large delete, and the reason for it.
+
+    The collection starts with a segment per day. Unless ``segment_rows`` is given, the largest sets the capacity.
+    """
+    day = F.floor(F.unix_seconds("processed_at") / 86400).cast("string")
+    passages = read_table(spark, data_dir, "passages").withColumn(SEGMENT, F.concat_ws("", F.lit("day"), day))
+    segment_rows = segment_rows or passages.groupBy(SEGMENT).count().agg(F.max("count")).first()[0] or 1
+    warehouse, policy = Warehouse.scratch(spark), Compaction(segment_rows=segment_rows, min_small_segments=2)
+    with warehouse.transaction() as transaction:
+        create_collection(transaction, "passages", replace(PASSAGES, compaction=policy))
+        add_rows(transaction, "passages", passages.hint("rebalance", SEGMENT))
+
+    before = with_origin(warehouse.read("passages"))
+    doomed = _changes(spark, data_dir, "delete").select("id").union(before.filter(_is_old_stub()).select("id"))
+    with warehouse.transaction() as transaction:
+        report("delete", writes.delete_keys(transaction, "passages", doomed))
+
+    origins = before.select("id", F.col(SEGMENT).alias("segment_before"))
+    reasons = warehouse.snapshot().table("passages").properties[REASONS_PROPERTY]
+    judged = spark.createDataFrame(list(reasons.items()), "segment_before string, reason string")
+    after = with_origin(warehouse.read("passages")).select("id", "text", norm("vector").alias("norm"), SEGMENT)
+    moved = after.join(lookup_join(origins, judged, ["segment_before"], row_key=["id"]).fillna("none"), "id")
+    return moved.select("id", "text", "norm", "reason", "segment_before", F.col(SEGMENT).alias("segment_after"))
+
+
 def collection_cluster_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster that each passage is stored in once similar vectors have been brought together."""
     warehouse = passage_warehouse(spark, data_dir)
@@ -184,6 +240,14 @@ def partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.query(F.col("processed_at") >= FEBRUARY, fields, partitions=["vi"])
 
 
+def _is_stub() -> Column:
+    return dynamic.string_field("meta", "quality") == "stub"
+
+
+def _is_old_stub() -> Column:
+    return (F.col("processed_at") < FEBRUARY) & _is_stub()
+
+
 def _passages(warehouse: Warehouse) -> Collection:
     return Collection(warehouse.snapshot(), "passages")
 

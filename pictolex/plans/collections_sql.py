@@ -2,6 +2,7 @@
 
 from pictolex.plans.articles_sql import hashed_weights
 from pictolex.plans.common_sql import json_object, json_string, norm, usable, well_formed
+from pictolex.plans.fulltext_sql import FUSED_WITH_LEXICAL_SCORE
 
 _NORM = f"{norm('vector')} AS norm"
 _QUALITY = json_string(json_object("meta"), "$.quality")
@@ -68,6 +69,15 @@ AFTER_EXPIRY = f"""
     SELECT id, processed_at, {_NORM} FROM passages
     WHERE processed_at IS NULL OR processed_at >= TIMESTAMPTZ '2026-03-03 00:00:00+00'"""
 
+# What hybrid search finds after a merge, a delete and an expiry when it probes all cells.
+FUSED_AFTER_ALL_WRITES = f"""
+    WITH changed AS MATERIALIZED ({CHANGED_PASSAGES})
+    SELECT * FROM (
+        WITH passages AS MATERIALIZED (
+            SELECT * FROM changed WHERE ({_QUALITY} = 'stub') IS NOT TRUE
+                AND (processed_at IS NULL OR processed_at >= TIMESTAMPTZ '2026-03-03 00:00:00+00'))
+        {FUSED_WITH_LEXICAL_SCORE})"""
+
 VECTOR_HEALTH = f"""
     SELECT collection, partition_name, count(*) AS n_rows, count(*) - count(vector) AS n_null_vectors,
         min(len(vector))::INT AS min_dim, max(len(vector))::INT AS max_dim,

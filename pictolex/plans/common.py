@@ -8,13 +8,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pictolex.collection.spec import PASSAGES
+from pictolex.collection.spec import PASSAGES, Index
 from pictolex.collection.store import add_rows, adopt_collection, create_collection
-from pictolex.functions.vectors import norm
+from pictolex.collection.text_index import build_text_index
+from pictolex.functions.vectors import Metric, norm
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.jobs.images import ImageIngest
-from pictolex.jobs.text_index import build_text_index
+from pictolex.models.base import Encoder
+from pictolex.models.encoders import PlaceholderEncoder
 from pictolex.operators.image_audit import path_states
+from pictolex.operators.rag.retrieval import hybrid_lists, index_for_questions
+from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.sources.tables import read_table, table_address
 from pictolex.sources.warehouse import Counts, Snapshot, Warehouse
 
@@ -24,6 +28,9 @@ logger = logging.getLogger("pictolex.plans")
 RUN_TIME = datetime(2026, 4, 2, tzinfo=UTC)
 
 TEXT_INDEX = "passage_terms"
+COSINE_CELLS = Index(Metric.COSINE, DEFAULT_CELLS)
+# A dataset's picture vectors come from a model that is not part of it.
+DATASET_ENCODER = PlaceholderEncoder("the-datasets-model")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -62,6 +69,12 @@ def indexed_passages(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def shortlists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The exact vector and full-text shortlists of the dataset's questions, without any stored index."""
+    inputs = read_tables(spark, data_dir, "questions", "passages", "stop_words")
+    return hybrid_lists(*inputs, index_for_questions(*inputs))
+
+
 def ingested_articles(spark: SparkSession, data_dir: str) -> ArticleIngest:
     """A text job that has ingested all of the dataset's articles into a new warehouse."""
     job = ArticleIngest(Warehouse.scratch(spark))
@@ -69,10 +82,13 @@ def ingested_articles(spark: SparkSession, data_dir: str) -> ArticleIngest:
     return job
 
 
-def job_on_existing_sinks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> ImageIngest:
-    """An image job whose sinks start as the dataset's ``image_metadata`` and ``image_vectors``."""
-    job = ImageIngest(warehouse or Warehouse.scratch(spark))
-    job.adopt(table_address(data_dir, "image_metadata"), table_address(data_dir, "image_vectors"))
+def job_on_existing_sinks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, encoder: Encoder = DATASET_ENCODER
+) -> ImageIngest:
+    """An image job whose sinks start as the dataset's ``image_metadata`` and ``image_vectors``, made by ``encoder``."""
+    job = ImageIngest(warehouse or Warehouse.scratch(spark), encoder)
+    sinks = table_address(data_dir, "image_metadata"), table_address(data_dir, "image_vectors")
+    job.adopt(*sinks, encoder.name, index_now=False)
     return job
 
 

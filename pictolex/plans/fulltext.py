@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pictolex.jobs.text_index import load_text_index
+from pictolex.collection.text_index import load_text_index
 from pictolex.operators.rag.fusion import fuse_by_rank, fuse_by_score
 from pictolex.operators.rag.rerank import Reranker, cosine_plus_term_share, rerank
-from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, hybrid_lists, lexical_hits
-from pictolex.operators.text.bm25 import TextIndex, analyze
-from pictolex.plans.common import TEXT_INDEX, indexed_passages, read_tables
+from pictolex.operators.rag.retrieval import HYBRID_WEIGHTS, QUESTION, TOP_K, index_for_questions, lexical_hits
+from pictolex.operators.text.bm25 import analyze
+from pictolex.plans.common import TEXT_INDEX, indexed_passages, read_tables, shortlists
 
 
 def analyzer_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +26,17 @@ def bm25_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best passages for each question by BM25."""
     questions, passages, stop_words = _inputs(spark, data_dir)
-    return lexical_hits(questions, TextIndex.build(passages, stop_words), stop_words).drop("n_shared")
+    return lexical_hits(questions, index_for_questions(questions, passages, stop_words), stop_words).drop("n_shared")
 
 
 def hybrid_search_rrf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best passages when the vector and full-text shortlists are fused by reciprocal rank."""
-    return fuse_by_rank(hybrid_lists(*_inputs(spark, data_dir)), QUESTION, TOP_K)
+    return fuse_by_rank(shortlists(spark, data_dir), QUESTION, TOP_K)
 
 
 def hybrid_search_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best passages when the two shortlists are fused by a weighted sum of their rescaled scores."""
-    return fuse_by_score(hybrid_lists(*_inputs(spark, data_dir)), HYBRID_WEIGHTS, QUESTION, TOP_K)
+    return fuse_by_score(shortlists(spark, data_dir), HYBRID_WEIGHTS, QUESTION, TOP_K)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str, reranker: Reranker = cosine_plus_term_share) -> DataFrame:

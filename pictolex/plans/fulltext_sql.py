@@ -40,7 +40,7 @@ BM25_HITS = f"SELECT question_id, rank, id, score FROM ({ranked(_BM25_SCORES, 10
 
 def _shortlist(scored: str, name: str) -> str:
     return f"""(
-        SELECT question_id, id, rank AS {name}_rank,
+        SELECT question_id, id, rank AS {name}_rank, score AS {name}_score,
             CASE WHEN round(max(score) OVER list, 9) = round(min(score) OVER list, 9) THEN 1
                 ELSE (score - min(score) OVER list) / (max(score) OVER list - min(score) OVER list) END AS {name}
         FROM ({ranked(scored, 50)}) WINDOW list AS (PARTITION BY question_id))"""
@@ -51,9 +51,10 @@ def _fused(score: str) -> str:
     return ranked(f"SELECT *, {score} AS score FROM {both} USING (question_id, id)", 10)
 
 
-FUSED_BY_RANK = f"""
-    SELECT question_id, rank, id, score, dense_rank, lexical_rank
-    FROM ({_fused("coalesce(1 / (60 + dense_rank), 0) + coalesce(1 / (60 + lexical_rank), 0)")})"""
+_BY_RANK = _fused("coalesce(1 / (60 + dense_rank), 0) + coalesce(1 / (60 + lexical_rank), 0)")
+FUSED_BY_RANK = f"SELECT question_id, rank, id, score, dense_rank, lexical_rank FROM ({_BY_RANK})"
+FUSED_WITH_LEXICAL_SCORE = f"""
+    SELECT question_id, rank, id, score, dense_rank, lexical_rank, lexical_score FROM ({_BY_RANK})"""
 
 FUSED_BY_SCORE = f"""
     SELECT question_id, rank, id, score FROM ({_fused("0.7 * coalesce(dense, 0) + 0.3 * coalesce(lexical, 0)")})"""

@@ -11,13 +11,15 @@ from pictolex.collection.spec import Index
 from pictolex.functions.vectors import Metric
 from pictolex.jobs.corpus import SOURCE_KEY, embed_corpus
 from pictolex.jobs.images import ImageIngest
+from pictolex.jobs.shared_space import learn_shared_space
 from pictolex.models.base import Encoder
-from pictolex.models.encoders import CropEncoder, StandInEncoder
-from pictolex.models.pretrained import MultimodalEncoder
+from pictolex.models.encoders import CropEncoder
+from pictolex.models.shared_space import SharedSpaceEncoder
 from pictolex.operators import image_audit, pictures
 from pictolex.operators.unions import stack
 from pictolex.operators.vector.ivf import DEFAULT_CELLS
-from pictolex.plans.common import RUN_TIME, job_on_existing_sinks, logger, read_tables, report, sink_states
+from pictolex.plans.common import DATASET_ENCODER, RUN_TIME, job_on_existing_sinks, read_tables, report, sink_states
+from pictolex.runtime import scratch_folder
 from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.tables import read_table, table_address
 from pictolex.sources.warehouse import Warehouse
@@ -70,9 +72,12 @@ def image_ingest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink_states(job, job.warehouse.snapshot()).select("path", "n_logged", "last_processed_at", "n_vectors")
 
 
-def image_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an incremental run does to each path that has a vector before or after it."""
-    job = job_on_existing_sinks(spark, data_dir)
+def image_ingest_incremental(spark: SparkSession, data_dir: str, encoder: Encoder = DATASET_ENCODER) -> DataFrame:
+    """What an incremental run does to each path that has a vector before or after it.
+
+    ``encoder`` is the one that made the stored vectors. With the default placeholder the run is only a rehearsal.
+    """
+    job = job_on_existing_sinks(spark, data_dir, encoder=encoder)
     before = sink_states(job, job.warehouse.snapshot())
     job.refresh(read_table(spark, data_dir, "image_files"), RUN_TIME)
     states = stack({"before": before, "after": sink_states(job, job.warehouse.snapshot())}, "phase")
@@ -94,17 +99,12 @@ def image_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.toDF("path", "action", "n_vectors", "n_logged")
 
 
-def embed_with_pretrained_model(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
-    """Every picture and passage text as a vector of one multimodal model, which the column ``encoder`` names.
-
-    The default is the pretrained model. Where its package is not installed, a stand-in takes its place, and then
-    texts and pictures do not share a space.
-    """
-    if encoder is None and not MultimodalEncoder.is_installed():
-        logger.warning("sentence-transformers is not installed: embedding with a stand-in, not the pretrained model")
-        encoder = StandInEncoder()
-    warehouse, encoder = Warehouse.scratch(spark), encoder or MultimodalEncoder()
-    files, passages = read_tables(spark, data_dir, "image_files", "passages")
+def embed_in_shared_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every picture and passage text as a vector of one space, learned from the pages' alt texts, and its name."""
+    revisions, files, passages = read_tables(spark, data_dir, "articles", "image_files", "passages")
+    warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "model")
+    learn_shared_space(revisions, files, folder)
+    encoder = SharedSpaceEncoder.read(spark, folder)
     report("embedding", embed_corpus(warehouse, "corpus", files, passages, encoder))
     return warehouse.read("corpus").select(*SOURCE_KEY, "vector", F.lit(encoder.name).alias("encoder"))
 

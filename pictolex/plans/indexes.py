@@ -21,21 +21,17 @@ from pictolex.operators.vector.recall import recall_curve
 from pictolex.operators.vector.requests import LOGGED_SEARCH, distinct_queries
 from pictolex.operators.vector.search import Search
 from pictolex.operators.vector.sums import mean_directions
-from pictolex.plans.common import job_on_existing_sinks, passage_warehouse, read_tables, report
+from pictolex.plans.common import COSINE_CELLS, job_on_existing_sinks, passage_warehouse, read_tables, report
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
-COSINE_CELLS = Index(Metric.COSINE, DEFAULT_CELLS)
 INDEX_TRAINED_AT = datetime(2026, 3, 1, tzinfo=UTC)
 PROBE_SETTINGS = (1, 2, 4, 8, 16, 32, 64, 128)
 
 
 def ivf_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 128 trained cells of the image collection's index, with the number of vectors stored in each."""
-    job = job_on_existing_sinks(spark, data_dir)
-    with job.warehouse.transaction() as transaction:
-        report("index", rebuild_index(transaction, job.collection, COSINE_CELLS))
-    return _cells_with(Collection(job.warehouse.snapshot(), job.collection), n_rows=F.lit(True))
+    return _cells_with(_indexed_pictures(spark, data_dir, COSINE_CELLS), n_rows=F.lit(True))
 
 
 def ivf_index_extend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +51,15 @@ def ivf_index_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ivf_search(spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES) -> DataFrame:
-    """Ten similar pictures for each question's picture, from the nearest 16 of 128 cells."""
-    questions, images = read_tables(spark, data_dir, "questions", "image_vectors")
-    search = question_search(carry=["path"])
-    return InvertedFile.build(images, search).search(by_image(questions), search, probes)
+    """Ten similar pictures for each question's picture, from the nearest 16 of the stored index's 128 cells."""
+    questions = by_image(read_table(spark, data_dir, "questions"))
+    return _indexed_pictures(spark, data_dir, COSINE_CELLS).search(questions, question_search(carry=["path"]), probes)
 
 
 def ivf_search_l2(spark: SparkSession, data_dir: str, probes: int = DEFAULT_PROBES) -> DataFrame:
     """Like ``ivf_search``, by Euclidean distance."""
-    questions, images = read_tables(spark, data_dir, "questions", "image_vectors")
-    search = question_search(metric=Metric.L2)
-    hits = InvertedFile.build(images, search).search(by_image(questions), search, probes)
+    pictures = _indexed_pictures(spark, data_dir, Index(Metric.L2, DEFAULT_CELLS))
+    hits = pictures.search(by_image(read_table(spark, data_dir, "questions")), question_search(), probes)
     return hits.select(QUESTION, "rank", "id", F.col("score").alias("distance"))
 
 
@@ -119,6 +113,13 @@ def article_illustrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_search(mean_directions(passages, "article_id"), images, search)
 
 
+def _indexed_pictures(spark: SparkSession, data_dir: str, index: Index) -> Collection:
+    job = job_on_existing_sinks(spark, data_dir)
+    with job.warehouse.transaction() as transaction:
+        report("index", rebuild_index(transaction, job.collection, index))
+    return Collection(job.warehouse.snapshot(), job.collection)
+
+
 def _quantized_passages(spark: SparkSession, data_dir: str) -> Warehouse:
     usable = read_table(spark, data_dir, "passages").filter(is_usable("vector"))
     quantizer, warehouse = Quantizer.fit(usable), Warehouse.scratch(spark)

@@ -97,6 +97,23 @@ REQUEST_VERDICTS = """
             FROM search_queries)
         GROUP BY request_id)"""
 
+SERVED_REQUESTS = f"""
+    WITH queries AS (
+        SELECT DISTINCT query_id, request_id, coalesce(top_k, 10) AS k, group_size, lang, vector,
+            CASE WHEN status <> 'accepted' THEN status WHEN NOT {usable("vector")} THEN 'bad_vector' END AS refusal
+        FROM search_queries JOIN ({REQUEST_VERDICTS}) USING (request_id)),
+    scored AS (
+        SELECT query_id, k, coalesce(group_size, 1) AS size, id, {_SCORE},
+            CASE WHEN group_size IS NULL THEN id ELSE article_id END AS member_of
+        FROM (SELECT * FROM queries WHERE refusal IS NULL) q JOIN {_PASSAGES} c ON q.lang IS NULL OR q.lang = c.lang
+        WHERE member_of IS NOT NULL),
+    members AS (SELECT * RENAME (rank AS rank_in_group) FROM ({ranked("FROM scored", "size", "query_id, member_of")})),
+    leaders AS ({ranked("FROM members WHERE rank_in_group = 1", "k", "query_id")}),
+    hits AS (SELECT members.*, rank FROM members JOIN leaders USING (query_id, member_of))
+    SELECT query_id, request_id, coalesce(refusal, CASE WHEN id IS NULL THEN 'no_match' ELSE 'answered' END) AS status,
+        coalesce(rank, 0) AS rank, coalesce(rank_in_group, 0) AS rank_in_group, id, score
+    FROM queries LEFT JOIN hits USING (query_id)"""
+
 _CHUNK_SCORES = f"""
     WITH chunks AS MATERIALIZED ({STORED_CHUNKS}),
     offered AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.jobs.finetuning import export_training_set, passage_examples, picture_examples, tune_encoder
+from pictolex.jobs.shared_space import embed_pairs, learn_shared_space
 from pictolex.learning.cross_modal import illustrated_pairs, train_cross_modal_adapter
 from pictolex.learning.pairs import labelled_pairs
 from pictolex.learning.query_adapter import train_query_adapter
@@ -13,10 +14,10 @@ from pictolex.learning.reranker import train_reranker
 from pictolex.models.base import Encoder
 from pictolex.models.encoders import HashingEncoder, ThumbnailEncoder
 from pictolex.operators.rag import evaluation, synthetic
-from pictolex.operators.rag.retrieval import QUESTION, dense_hits, hybrid_lists
+from pictolex.operators.rag.retrieval import QUESTION, dense_hits
 from pictolex.operators.text.pages import latest_pages
-from pictolex.plans.common import read_tables, report
-from pictolex.runtime import concurrently
+from pictolex.plans.common import read_tables, report, shortlists
+from pictolex.runtime import concurrently, scratch_folder
 from pictolex.sources.tables import read_table
 from pictolex.sources.warehouse import Warehouse
 
@@ -32,8 +33,8 @@ def retrieval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def retriever_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean quality of vector, full-text and both hybrid searches on the same labelled questions."""
     judgments, questions, passages = _labelled(spark, data_dir)
-    shortlists = hybrid_lists(questions, passages, read_table(spark, data_dir, "stop_words"))
-    return evaluation.compare_retrievers(shortlists, evaluation.known_grades(judgments, passages), questions)
+    grades = evaluation.known_grades(judgments, passages)
+    return evaluation.compare_retrievers(shortlists(spark, data_dir), grades, questions)
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +113,11 @@ def cross_modal_adapter_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_cross_modal_adapter(Warehouse.scratch(spark), "cross_modal_adapter", pairs)
 
 
+def shared_space_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alt text and its picture as vectors of one space that was learned from four fifths of the pictures."""
+    (revisions, files), folder = read_tables(spark, data_dir, "articles", "image_files"), scratch_folder(spark, "model")
+    return embed_pairs(learn_shared_space(revisions, files, folder), files, folder)
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "judgments", "questions", "passages")

@@ -50,7 +50,12 @@ def test_picture_commands(run, warehouse, tmp_path):
     assert run(f"stream-images --folder {folder} --checkpoint {tmp_path}/progress {wide}") == {"batches": [0]}
     described = run("describe")["wide"]
     assert (described["n_rows"], described["fields"][0]["dim"], described["index"]["metric"]) == (3, 2048, "l2")
-    run(f"embed-corpus --folder {folder} --encoder stand-in", "passages")
+    name = run(f"train-shared-space --folder {folder} --model {tmp_path}/model", "articles")["encoder"]
+    shared = f"--encoder shared:{tmp_path}/model"
+    run(f"ingest-images --folder {folder} --collection shared --metadata shared_log {shared}")
+    assert run("describe")["shared"]["encoder"] == name
+    assert run(f"search-texts --collection shared {shared}", "questions")["hits"] > 0
+    run(f"embed-corpus --folder {folder} {shared}", "passages")
     assert ("bad.jpg", "undecodable") in tuples(warehouse.read("corpus.rejected_sources"), "source", "reason")
 
 
@@ -98,7 +103,12 @@ def test_search_and_answer_commands(run, landed, spark, warehouse, small_data_di
     n_questions = run("answer", "questions", "stop_words")["questions"]
     run(f"export --table answers --format json --folder {tmp_path}/answers")
     assert spark.read.json(f"{tmp_path}/answers").count() == n_questions
-    run(f"stream-text-index {landed('passage_changes')}", "stop_words")
+    run(f"stream-text-index {landed('passage_changes')}")
+    run("build-index --cells 4")
+    run("delete --where lang='en'")
+    run("search-hybrid --probes 2", "questions", "stop_words")
+    assert warehouse.read("hits").join(warehouse.read("passages"), "id", "left_anti").isEmpty()
+    assert run("serve-requests --max-entries 20", "search_queries")["rows"] > 0
     assert run("compact-text-index")["files_after"] == 1
     assert run(f"query --name training_split --data-dir {small_data_dir}")["rows"] > 0
 

@@ -7,77 +7,37 @@ is fitted to held-out addresses turns the score into a probability.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictolex.llm.core.batches import byte_grams, text_udf
-from pictolex.llm.core.counting import count_tokens, most_frequent
 from pictolex.llm.filters.ordinal import sigmoid
 from pictolex.llm.filters.url_rules import ALLOW, BLOCK, Rule, apply_rules
-from pictolex.llm.scoring.contexts import ALPHABET, context_counts, split_gram
+from pictolex.llm.scoring.additive import score_rows
+from pictolex.llm.scoring.markov import ACCEPTED, REJECTED, train_markov_ratio
 from pictolex.runtime import materialize
 
-REJECTED, ACCEPTED = 0, 1
 # One address in this many is kept out of the models, for calibration.
 HELD_OUT_EVERY = 5
 NEWTON_STEPS = 50
 
 
-@dataclass(frozen=True)
-class MarkovModel:
-    """Witten-Bell interpolation: P(symbol | context) = share + backoff * P(symbol | context without its oldest byte).
-
-    ``edges`` are ``context * 256 + symbol``. Contexts that the model lacks pass the shorter one's probability through,
-    so the order varies with what was seen often enough.
-    """
-
-    order: int
-    edges: pd.Index
-    shares: np.ndarray
-    contexts: pd.Index
-    backoffs: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: pd.DataFrame, order: int) -> MarkovModel:
-        """``counts`` has the columns context, symbol and n."""
-        contexts, node = np.unique(counts["context"].to_numpy(), return_inverse=True)
-        n, kinds = counts["n"].to_numpy(), np.bincount(node)
-        mass = np.bincount(node, n) + kinds
-        edges = pd.Index(counts["context"].to_numpy() * ALPHABET + counts["symbol"].to_numpy())
-        # A failed lookup gives -1, which picks the value that is appended here.
-        return cls(order, edges, np.append(n / mass[node], 0.0), pd.Index(contexts), np.append(kinds / mass, 1.0))
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        longest, symbols = split_gram(grams, self.order)
-        chances = np.full(len(grams), 1 / ALPHABET)
-        for dropped in range(self.order, -1, -1):
-            contexts = longest >> 8 * dropped
-            chances *= self.backoffs[self.contexts.get_indexer(contexts)]
-            chances += self.shares[self.edges.get_indexer(contexts * ALPHABET + symbols)]
-        return chances
-
-
 @dataclass(frozen=True)
 class UrlFilter:
-    """Models of up to ``order`` bytes of context, which allow an address from a probability of ``threshold`` on.
-
-    Both models together keep the ``max_edges`` most frequent pairs of context and symbol, which bounds their broadcast;
-    rarer pairs are predicted from shorter contexts.
-    """
+    """Models of up to ``order`` bytes of context, which allow an address from a probability of ``threshold`` on."""
 
     order: int = 4
     threshold: float = 0.5
-    max_edges: int = 1 << 21
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Decide each (page_id, url) by ``rules`` if one fits, and otherwise by models of what the rules decided."""
+        """Decide each (page_id, url) by ``rules`` if one fits, and otherwise by models of what the rules decided.
+
+        Every row gets a verdict, whatever its id; a null or malformed url is judged as an empty address.
+        """
         return self.complete(apply_rules(pages, rules))
 
     def complete(self, addresses: DataFrame) -> DataFrame:
@@ -88,42 +48,22 @@ class UrlFilter:
         """
         label = F.when(F.col("verdict") == ALLOW, ACCEPTED).when(F.col("verdict") == BLOCK, REJECTED)
         text = F.concat_ws("", "host", "path")
-        examples = addresses.select(text.alias("text"), label.alias("label")).dropna()
-        is_held_out = F.pmod(F.xxhash64("text"), HELD_OUT_EVERY) == 0
-        log_ratio = self._log_ratio(examples.filter(~is_held_out))
-        slope, intercept = _calibrate(examples.filter(is_held_out).select("label", log_ratio("text").alias("score")))
+        is_held_out = F.pmod(F.xxhash64(text), HELD_OUT_EVERY) == 0
+        examples = addresses.filter(~is_held_out).select(text.alias("text"), label.alias("label")).dropna()
+        model = train_markov_ratio(examples, self.order)
+        scored = score_rows(addresses.select(F.struct("*").alias("own"), text.alias("text")), ["own"], {"ratio": model})
+        per_character = F.col("ratio.log10p") * math.log(10) / F.col("ratio.n_tokens")
+        scored = materialize(scored.select("own.*", per_character.alias("log_ratio")))
+        slope, intercept = _calibrate(scored.filter(is_held_out).select(label.alias("label"), "log_ratio").dropna())
 
         probability = 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
         verdict = F.coalesce("verdict", F.when(probability >= self.threshold, ALLOW).otherwise(BLOCK))
-        scored = addresses.withColumn("log_ratio", log_ratio(text))
         return scored.withColumns({"verdict": verdict, "allow_probability": probability})
 
-    def fit(self, examples: DataFrame) -> dict[int, MarkovModel]:
-        """A model for each ``label`` that has a ``text``."""
-        grams = count_tokens(examples, functools.partial(byte_grams, order=self.order))
-        counts = most_frequent(materialize(context_counts(grams, self.order)), self.max_edges).toArrow().to_pandas()
-        return {label: MarkovModel.from_counts(own, self.order) for label, own in counts.groupby("label")}
-
-    def _log_ratio(self, examples: DataFrame) -> Callable[[Column | str], Column]:
-        models = examples.sparkSession.sparkContext.broadcast(self.fit(examples))
-
-        def score(texts: pa.Array) -> pa.Array:
-            totals, lengths = np.zeros(len(texts)), np.zeros(len(texts))
-            if len(models.value) < 2:
-                return pa.array(totals)
-            for grams, owners in byte_grams(texts, self.order):
-                codes, distinct = pd.factorize(grams)
-                ratios = models.value[ACCEPTED].probabilities(distinct) / models.value[REJECTED].probabilities(distinct)
-                totals += np.bincount(owners, np.log(ratios)[codes], len(texts))
-                lengths += np.bincount(owners, minlength=len(texts))
-            return pa.array(totals / lengths)
-
-        return text_udf(score, "double")
-
 
 def _calibrate(scored: DataFrame) -> tuple[float, float]:
     """Slope and intercept of Platt's curve, from a histogram of the scores whose size their range bounds."""
-    histogram = scored.groupBy("label", F.round("score", 3).alias("score")).count().toArrow().sort_by("score")
+    histogram = scored.groupBy("label", F.round("log_ratio", 3).alias("score")).count().toArrow().sort_by("score")
     labels, scores, counts = (column.to_numpy() for column in histogram.columns)
     sizes = np.bincount(labels, counts, 2)
     if not sizes.all():

@@ -8,7 +8,7 @@ model of any size, and the tokens that would be hot keys in that join never reac
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,15 +42,25 @@ class AdditiveModel:
 def score_texts(docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS, **models: AdditiveModel) -> DataFrame:
     """For every row its doc_id and, under each model's name, a struct of n_tokens, n_known and log10p.
 
+    A null text is scored as an empty one, and rows with a null or repeated id each get their own score.
+    """
+    return score_rows(texts_of(docs), ["doc_id"], models, broadcast_tokens)
+
+
+def score_rows(
+    rows: DataFrame, kept: Sequence[str], models: Mapping[str, AdditiveModel], broadcast_tokens: int = BROADCAST_TOKENS
+) -> DataFrame:
+    """The ``kept`` columns and the scores of a column ``text`` that is never null.
+
     The texts are read once for all models. ``broadcast_tokens`` changes the plan and not the result.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     partials = concurrently(spark, *(functools.partial(_partial, model, broadcast_tokens) for model in models.values()))
     row = F.monotonically_increasing_id().alias("row")
-    read = materialize(texts_of(docs).select(row, "doc_id", *(one.alias(name) for name, one in zip(models, partials))))
+    read = materialize(rows.select(row, *kept, *(one.alias(name) for name, one in zip(models, partials))))
 
     rests = [functools.partial(_rest, read.select("row", F.inline(f"{name}.rest")), models[name]) for name in models]
-    scores = read.select("row", "doc_id", *(F.col(name).dropFields("rest").alias(name) for name in models))
+    scores = read.select("row", *kept, *(F.col(name).dropFields("rest").alias(name) for name in models))
     for name, rest in zip(models, concurrently(spark, *rests)):
         total = F.struct(
             F.col(f"{name}.n_tokens"),

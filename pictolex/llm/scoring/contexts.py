@@ -6,21 +6,13 @@ and gives its parent in the trie. The empty context is 1.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALPHABET = 256
-ROOT = 1
 MAX_ORDER = 6
 
 
-def split_gram(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The longest context and the symbol of each key from ``byte_grams``."""
-    marker = 1 << 8 * order
-    return grams % marker + marker, grams // marker
-
-
 def symbol_of(gram: str, order: int) -> Column:
     return F.shiftright(gram, 8 * order).cast("int")
 
@@ -39,3 +31,8 @@ def context_counts(grams: DataFrame, order: int) -> DataFrame:
     contexts = F.explode(F.array(*contexts_of("token", order))).alias("context")
     edges = grams.select("label", contexts, symbol_of("token", order).alias("symbol"), "n")
     return edges.groupBy("label", "context", "symbol").agg(F.sum("n").alias("n"))
+
+
+def node_columns() -> list[Column]:
+    """Aggregates of one context's ``context_counts``: a map ``counts`` of at most 256 symbols, and its total."""
+    return [F.map_from_entries(F.collect_list(F.struct("symbol", "n"))).alias("counts"), F.sum("n").alias("total")]

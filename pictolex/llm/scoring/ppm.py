@@ -22,7 +22,7 @@ from pictolex.llm.core.batches import Tokens, byte_grams
 from pictolex.llm.core.counting import count_tokens
 from pictolex.llm.core.documents import texts_of
 from pictolex.llm.scoring.additive import AdditiveModel
-from pictolex.llm.scoring.contexts import ALPHABET, context_counts, contexts_of, symbol_of
+from pictolex.llm.scoring.contexts import ALPHABET, context_counts, contexts_of, node_columns, symbol_of
 from pictolex.operators.joins import lookup_join
 from pictolex.runtime import materialize
 
@@ -49,12 +49,8 @@ def build_trie(docs: DataFrame, order: int = DEFAULT_ORDER) -> DataFrame:
     edges = materialize(context_counts(grams, order).drop("label"))
     parents = edges.select(F.col("context").alias("parent"), "symbol", F.col("n").alias("n_in_parent"))
     linked = edges.withColumn("parent", F.shiftright("context", 8)).join(parents, ["parent", "symbol"], "left")
-    nodes = linked.repartition("context").groupBy("context").agg(
-        F.map_from_entries(F.collect_list(F.struct("symbol", "n"))).alias("counts"),
-        F.sum("n").alias("total"),
-        F.sum("n_in_parent").alias("excluded"),
-    )
-    return materialize(nodes)
+    nodes = linked.repartition("context").groupBy("context")
+    return materialize(nodes.agg(*node_columns(), F.sum("n_in_parent").alias("excluded")))
 
 
 def ppm_model(trie: DataFrame, order: int) -> AdditiveModel:

@@ -1,7 +1,6 @@
 """Site rules, the Markov models and their calibration. All addresses are made up."""
 
 import random
-from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -10,8 +9,11 @@ import pytest
 from pictolex.llm import queries, queries_sql
 from pictolex.llm.filters.url_rules import ALLOW, BLOCK, Rule, apply_rules
 from pictolex.llm.filters.urls import UrlFilter, _calibrate
+from pictolex.llm.scoring.additive import score_texts
+from pictolex.llm.scoring.markov import train_markov_ratio
 from pictolex.sources.tables import table_address
-from tests.llm.corpus import by_id, prose
+from tests.llm.corpus import by_id, documents, prose
+from tests.llm.test_scoring import PlainPpm, steps
 from tests.support import assert_same_rows, frame, tuples
 
 PAGES = "page_id bigint, url string"
@@ -47,24 +49,25 @@ def test_of_two_equally_long_rules_the_block_wins(spark):
     assert tuples(apply_rules(frame(spark, PAGES, [(1, "http://a.org/xy")]), rules), "verdict") == [(BLOCK,)]
 
 
-@pytest.mark.parametrize("max_edges", [1 << 20, 150])
-def test_the_model_is_a_distribution_and_unpruned_it_is_witten_bell(spark, max_edges):
-    texts = ["".join(address(n)) for n in range(1, 60, 2)]
-    model = UrlFilter(2, max_edges=max_edges).fit(frame(spark, "text string, label int", [(t, 1) for t in texts]))[1]
-    nodes = defaultdict(Counter)
-    for padded in (b"\xff\xff" + text.encode() + b"\xff" for text in texts):
-        for at, length in ((at, length) for at in range(2, len(padded)) for length in range(3)):
-            nodes[padded[at - length : at]][padded[at]] += 1
+def witten_bell(texts, order):
+    nodes = PlainPpm(texts, order).nodes
 
-    def plain(history, symbol):
-        shorter, seen = plain(history[1:], symbol) if history else 1 / 256, nodes[history]
+    def probability(history, symbol):
+        shorter, seen = probability(history[1:], symbol) if history else 1 / 256, nodes[history]
         return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
 
-    assert len(model.edges) <= max_edges
-    for history in (b"le", b"zq", b"ze", b"\xff\xff"):
-        chances = model.probabilities(int.from_bytes(history, "little") + (np.arange(256) << 16))
-        assert chances.sum() == pytest.approx(1)
-        assert max_edges == 150 or chances == pytest.approx([plain(history, symbol) for symbol in range(256)])
+    assert sum(probability(b"le.", symbol) for symbol in range(256)) == pytest.approx(1)
+    return lambda text: sum(np.log10(probability(*step)) for step in steps(text, order))
+
+
+@pytest.mark.parametrize("broadcast_tokens", [1 << 20, 30])
+def test_the_ratio_is_that_of_two_witten_bell_models(spark, broadcast_tokens):
+    texts = ["".join(address(n)) for n in range(80)]
+    examples = frame(spark, "text string, label int", [(text, n % 2) for n, text in enumerate(texts[:60])])
+    scores = by_id(score_texts(documents(spark, [*texts, ""]), broadcast_tokens, ratio=train_markov_ratio(examples, 3)))
+    accepted, rejected = witten_bell(texts[1:60:2], 3), witten_bell(texts[:60:2], 3)
+    for n, text in enumerate([*texts, ""]):
+        assert scores[n]["ratio"]["log10p"] == pytest.approx(accepted(text) - rejected(text))
 
 
 def test_unseen_addresses_get_the_verdict_of_their_kind(spark):
@@ -76,7 +79,7 @@ def test_unseen_addresses_get_the_verdict_of_their_kind(spark):
 def test_calibration_recovers_the_true_log_odds_of_unequal_classes(spark):
     draw = np.random.default_rng(0)
     rows = [(label, score) for label, n in ((0, 2000), (1, 8000)) for score in draw.normal(2 * label, 1, n).tolist()]
-    assert _calibrate(frame(spark, "label int, score double", rows)) == pytest.approx((2, -2), abs=0.2)
+    assert _calibrate(frame(spark, "label int, log_ratio double", rows)) == pytest.approx((2, -2), abs=0.2)
 
 
 def test_odd_rows_and_clashing_columns(spark):

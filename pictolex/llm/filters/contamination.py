@@ -33,10 +33,12 @@ class LeakFinder:
     """What counts as a leak. Words are runs of letters and digits, compared in lower case.
 
     A seed is ``seed_words`` successive words of an item that have ``seed_bits`` of surprise by the word frequencies of
-    the whole corpus; the rarer half of an item's n-grams are seeds in any case. Going by words, not by counts of the
-    n-grams themselves, keeps a much-copied item's seeds rare. An alignment is a leak if it reaches ``min_similarity``
-    of the item's perfect score, but it needs the score of at least ``min_words`` equal words (or of the whole item)
-    and never more than that of ``enough_words``. A block holds about ``block_bytes`` of items.
+    the whole corpus, and more if many items share them; the rarer half of an item's n-grams are seeds in any case.
+    Going by words, not by corpus counts of the n-grams themselves, keeps a much-copied item's seeds rare.
+
+    An alignment is a leak if it reaches ``min_similarity`` of the item's perfect score, but it needs the score of at
+    least ``min_words`` equal words (or of the whole item) and never more than that of ``enough_words``. The corpus is
+    searched once for every ``block_bytes`` of items.
     """
 
     seed_words: int = 3
@@ -50,8 +52,8 @@ class LeakFinder:
         """One row for each row of ``docs`` and each item (``item_id``, ``text``) of ``benchmark`` that it leaks.
 
         The columns are doc_id, item_id, score, similarity, start_word, end_word (of the best passage, from 0, the end
-        excluded) and the row's identity. Items that are null or shorter than a seed match nothing, and a repeated
-        item counts once.
+        excluded) and the row's identity. Of equally good passages the first is given. Items that are null or shorter
+        than a seed match nothing, as do empty and null texts; a repeated item counts once, a repeated row each time.
         """
         texts = texts_of(docs)
         items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
@@ -72,9 +74,10 @@ class LeakFinder:
         bounds = np.searchsorted(words.owners, np.arange(items.num_rows + 1))
         grams, starts = ngrams(words, self.seed_words)
         bits = sum(surprise[words.keys[starts + shift] % WORD_BUCKETS] for shift in range(self.seed_words))
-        seeds = pd.DataFrame({"key": grams.keys, "item": grams.owners, "bits": bits})
+        seeds = pd.DataFrame({"key": grams.keys, "item": grams.owners, "bits": bits}).drop_duplicates(["key", "item"])
+        seeds["bits"] -= np.log2(seeds.groupby("key")["item"].transform("size"))
         is_rare = seeds["bits"] >= seeds.groupby("item")["bits"].transform("median").clip(upper=self.seed_bits)
-        seeds = seeds[is_rare].drop_duplicates(["key", "item"]).sort_values(["key", "item"])
+        seeds = seeds[is_rare].sort_values(["key", "item"])
         keys, firsts = np.unique(seeds["key"].to_numpy(), return_index=True)
 
         lengths = np.diff(bounds)

@@ -119,3 +119,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+
+
+QUERIES = (
+    quality_resampling,
+    ppm_scores,
+    url_verdicts,
+    token_counts,
+    packing_layout,
+    exact_copies,
+    toxicity_grades,
+    simhash_components,
+    benchmark_leaks,
+    license_notices,
+)

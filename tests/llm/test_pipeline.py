@@ -1,5 +1,8 @@
 """The stages one by one and in a row, and every operator on awkward tables."""
 
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pictolex.llm import queries
+from pictolex.llm.__main__ import main
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_quality import junk
@@ -14,17 +18,7 @@ from tests.support import frame, tuples
 
 ITEM = prose(999, 30)
 CLASHING = "identity row kept label length digest word signature rank fingerprint root start words offset _salt".split()
-QUERIES = [
-    queries.quality_resampling,
-    queries.ppm_scores,
-    queries.token_counts,
-    queries.packing_layout,
-    queries.exact_copies,
-    queries.toxicity_grades,
-    queries.simhash_components,
-    queries.benchmark_leaks,
-    queries.license_notices,
-]
+QUERIES = [query for query in queries.QUERIES if query is not queries.url_verdicts]
 
 
 def write_dataset(folder, docs, labels=(), items=(), extra=()):
@@ -104,3 +98,16 @@ def test_each_stage_takes_effect_in_the_whole_run(spark, tmp_path):
     data_dir = write_dataset(tmp_path, texts.items(), [(n, int(n % 5 > 0), 0) for n in range(120)], [(1, ITEM)])
     packed = {doc_id for doc_id, in tuples(corpus_pipeline.run(spark, data_dir), "doc_id")}
     assert packed == {n for n in texts if n % 5} - {1, 203, 204}
+
+
+def test_the_command_line_writes_a_result(spark, small_data_dir, tmp_path):
+    main(["token_counts", small_data_dir, str(tmp_path / "counts")], spark)
+    assert len(pq.read_table(tmp_path / "counts")) == len(pq.read_table(f"{small_data_dir}/documents.parquet"))
+
+
+def test_the_example_in_the_readme_runs(spark, small_data_dir):
+    readme = (Path(queries.__file__).parent / "README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    names = {"spark": spark}
+    exec(example.replace("/data/corpus", small_data_dir), names)
+    assert 0 < names["unique"].count() < names["docs"].count() and not names["sequences"].isEmpty()

@@ -7,6 +7,8 @@ empty, ids may be null or repeated, and an empty table passes through empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from pictolex.llm.filters.quality import ImportanceResampler
 from pictolex.llm.queries import PACKING_TOKENIZER, read_corpus_table
 from pictolex.llm.tokens.packing import Packer
 from pictolex.llm.tokens.vocabulary import tokenizer_file
-from pictolex.runtime import scratch_folder
+from pictolex.runtime import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a dataset's documents into padded training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    Packer().assemble(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

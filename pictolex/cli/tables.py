@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pictolex.cli.command import Option, Report, command
 from pictolex.plans import answers, articles, collections, fulltext, images, imports, indexes, search, training
+from pictolex.sources.catalog import CatalogTable
 from pictolex.sources.warehouse import Warehouse
 
 QUERIES = {
@@ -52,6 +53,19 @@ def export(warehouse: Warehouse, options: Namespace) -> Report:
     return {"folder": options.folder}
 
 
+@command(
+    *TABLE,
+    Option("--catalog", "a Spark catalog", default="spark_catalog"),
+    Option("--database", "the database in that catalog", default="db"),
+    Option("--table-format", "the format of the catalog's table, such as iceberg", default="parquet"),
+)
+def publish(warehouse: Warehouse, options: Namespace) -> Report:
+    """Copy rows of a table or collection to a catalog table of the same name, for SQL clients."""
+    target = CatalogTable(options.table.replace(".", "_"), options.database, options.catalog, options.table_format)
+    target.overwrite(_selection(warehouse, options))
+    return {"table": target.identifier}
+
+
 @command(Option("--keep-versions", "how many of the latest versions must stay readable", type=int, default=10))
 def list_unused(warehouse: Warehouse, options: Namespace) -> Report:
     """List the folders that only older versions use. Nothing is ever deleted; that is left to you."""

@@ -1,4 +1,4 @@
-"""Tables of a Spark SQL catalog, through which analysts and other engines read what the jobs log."""
+"""Tables of a Spark SQL catalog, through which analysts and other engines read what the jobs log and store."""
 
 from __future__ import annotations
 
@@ -54,6 +54,11 @@ class CatalogTable:
         columns = rows.sparkSession.table(self.identifier).columns
         rows.select(*columns).hint("rebalance").write.insertInto(self.identifier)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, which is created if it is absent; in formats with snapshots that is atomic."""
+        self.create_if_absent(rows.sparkSession, rows.schema)
+        rows.select(*rows.sparkSession.table(self.identifier).columns).write.insertInto(self.identifier, overwrite=True)
+
     def append_missing(self, rows: DataFrame, within: Column) -> None:
         """Append those ``rows`` meeting ``within`` that the table lacks, so that doing it again adds nothing."""
         present = self.read(rows.sparkSession).select(*rows.columns)

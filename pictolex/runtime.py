@@ -75,7 +75,7 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = Path(tempfile.gettempdir()).resolve().as_uri()
+        shared = f"file:{Path(tempfile.gettempdir()).resolve()}"
     root = Location(spark, shared).new_temporary_folder("pictolex").address
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import os
 import re
 import uuid
@@ -69,9 +70,7 @@ class Location:
         draft = Location(self._spark, f"{self.address}.{uuid.uuid4().hex}.draft")
         _write(self._files.create(draft._path, False), content)
         try:
-            if self.address.startswith("file:"):
-                os.link(draft.address.removeprefix("file:"), self.address.removeprefix("file:"))
-            else:
+            if not (self.address.startswith("file:") and _link(draft.address, self.address)):
                 draft.move_to(self)
         finally:
             self._files.delete(draft._path, False)
@@ -92,6 +91,17 @@ class Location:
         return folder
 
 
+def _link(existing: str, new: str) -> bool:
+    """Give a file on a mounted disk a second name; false if that disk has no hard links."""
+    try:
+        os.link(existing.removeprefix("file:"), new.removeprefix("file:"))
+    except OSError as problem:
+        if problem.errno in (errno.EPERM, errno.ENOTSUP, errno.ENOSYS):
+            return False
+        raise
+    return True
+
+
 def _write(stream: JavaObject, content: bytes) -> None:
     try:
         stream.write(content)

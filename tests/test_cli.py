@@ -1,6 +1,7 @@
 """The command line, driven as a scheduler would drive it."""
 
 import json
+import re
 import shutil
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pictolex.cli import main
 from pictolex.sources.tables import table_address
 from tests.pictures import load_files, picture, write_files
-from tests.support import day, tuples
+from tests.support import day, tuples, vector
 
 
 @pytest.fixture
@@ -66,11 +67,13 @@ def test_refused_input_ends_with_status_one(spark, warehouse, tmp_path):
     assert warehouse.snapshot().version == 0
 
 
-def test_collection_commands(run, landed, warehouse, tmp_path):
+def test_collection_commands(run, landed, spark, warehouse, tmp_path):
     (tmp_path / "rows.jsonl").write_text(json.dumps({"id": -1, "vector": [1, 2], "text": "made up"}))
     n_points = run("load-vectors", "vector_rows")["inserted"]
     assert run(f"import-json --collection points --folder {tmp_path}") == {"inserted": 1, "rejected": 0}
+    assert spark.table(run("publish --table points")["table"]).count() == n_points + 1
     assert run("delete --collection points --where id>=0") == {"deleted": n_points}
+    assert tuples(spark.table(run("publish --table points")["table"]), "id", "vector") == [(-1, [1, 2])]
 
     n_rows = run("import-columns --partition-key lang", "passages")["inserted"]
     assert run("build-index --cells 4")["indexed"] > 0
@@ -132,3 +135,14 @@ def test_training_commands(run, small_data_dir, tmp_path):
     assert run("train-cross-modal-adapter", "articles")["cross_modal_adapter.quality"]
     run(f"tune-caption-encoder --folder {tmp_path}", "articles")
     assert run("search-texts --collection image_vectors --tuned caption_projection", "questions")["hits"] > 0
+
+
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    write_files(tmp_path / "site", {"a.jpg": picture(0)})
+    queries = spark.createDataFrame([(1, vector(1.0))], "query_id bigint, vector array<float>")
+    queries.write.parquet(str(tmp_path / "queries.parquet"))
+    names = {"spark": spark}
+    exec(example.replace("/data/", f"{tmp_path}/"), names)
+    assert tuples(names["hits"], "query_id", "rank", "path") == [(1, 1, "a.jpg")]

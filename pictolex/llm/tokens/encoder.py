@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pictolex.llm.tokens.resync import Chunking
-from pictolex.llm.tokens.vocabulary import Vocabulary
+from pictolex.llm.tokens.vocabulary import JsonVocabulary, Vocabulary
 
 IDS = pa.large_list(pa.uint32())
-TEXTS_PER_CALL = 4096
+TEXTS_PER_CALL = 256
+WORDS_PER_LINE = 64
 REMEMBERED_BYTES = 24 << 20
 SPACE = 0x20
 # The bytes in which the UTF-8 of a white space character ends. A space after any other byte follows a word.
@@ -44,21 +45,15 @@ class WordEncoder:
     Most words of a corpus are repeats, so this is several times faster than passing whole texts to the library.
     """
 
-    def __init__(self, vocabulary: Vocabulary, chunking: Chunking):
-        self._encoder = TextEncoder(vocabulary, chunking)
+    def __init__(self, vocabulary: JsonVocabulary, chunking: Chunking):
+        self._encoder, self._token_sizes = TextEncoder(vocabulary, chunking), vocabulary.token_sizes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        content = b"".join(texts.cast(pa.large_binary()).to_pylist())
-        data = np.frombuffer(content, np.uint8)
-        text_starts = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-        starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[1:-1] = (data[1:] == SPACE) & ~ENDS_WHITE_SPACE[data[:-1]]
-        starts_word[text_starts] = True
-        word_starts = np.flatnonzero(starts_word)
-        words = pa.LargeStringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(content))
-
-        encoded = words.dictionary_encode()
+        content, text_starts, is_safe_cut = _concatenated(texts)
+        is_safe_cut[text_starts] = True
+        word_starts = np.flatnonzero(is_safe_cut)
+        encoded = _cut(content, word_starts).dictionary_encode()
         ids = self._recall(encoded.dictionary).take(encoded.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(word_starts, text_starts)), ids.values)
 
@@ -72,9 +67,30 @@ class WordEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encoder.encode(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(words.take(new))])
         return self._ids.take(places)
 
+    def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
+        """A call per word would cost more than the word, so they go in lines, and token sizes part them again."""
+        content, starts, is_safe_cut = _concatenated(words)
+        starts_line = ~is_safe_cut[starts] | (np.arange(len(starts)) % WORDS_PER_LINE == 0)
+        ids = self._encoder.encode(_cut(content, starts[starts_line])).flatten()
+        token_ends = self._token_sizes[ids.to_numpy()].cumsum()
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, starts, "right"), ids)
+
 
 def fastest_encoder(vocabulary: Vocabulary, chunking: Chunking) -> TextEncoder | WordEncoder:
     return (WordEncoder if vocabulary.splits_at_spaces() else TextEncoder)(vocabulary, chunking)
+
+
+def _concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts' bytes in a row, where each starts, and for every offset whether a space after a word lies there."""
+    content = b"".join(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    data, is_safe_cut = np.frombuffer(content, np.uint8), np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(data[1:] == SPACE) + 1
+    is_safe_cut[spaces] = ~ENDS_WHITE_SPACE[data[spaces - 1]]
+    return content, np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)]), is_safe_cut
+
+
+def _cut(content: bytes, starts: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
+import numpy as np
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -75,6 +76,14 @@ class JsonVocabulary:
         encoded = self._tokenizer.encode(text, add_special_tokens=False)
         return Encoding(encoded.ids, [start for start, _ in encoded.offsets])
 
+    @functools.cached_property
+    def token_sizes(self) -> np.ndarray:
+        """How many bytes each id stands for, if the vocabulary is byte-level and so spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
     def splits_at_spaces(self) -> bool:
         """True of plain byte-level BPE, whose pattern starts a new word at such a space and never looks back."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
@@ -83,6 +92,7 @@ class JsonVocabulary:
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and None not in map(self._tokenizer.token_to_id, splitter.alphabet())
             and not any(" " in token.content or token.lstrip or token.rstrip or token.single_word for token in added)
         )
 

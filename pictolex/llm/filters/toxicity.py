@@ -80,10 +80,14 @@ class SeverityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         max_features: int = 1024,
+        max_entries: int = 1 << 23,
         penalty: float = 0.01,
     ) -> SeverityModel:
         """Learn from at most ``max_examples`` of the documents to which ``labels`` gives an integer ``grade``.
 
+        The most telling features are used, up to ``max_features`` with ``max_entries`` non-zero values in all, which
+        bounds the matrix that is fitted.
+
         Null grades and ids are ignored, and copies and near copies count once. If the examples have just one grade,
         every text gets it; if there are none, every text gets grade 0.
         """
@@ -93,8 +97,8 @@ class SeverityModel:
         if len(sizes) < 2:
             return cls(np.zeros(0, np.int64), np.zeros(0), (), tuple(sizes) or (0,))
 
-        features = _telling_features(examples, sizes, max_features)
-        row = text_udf(functools.partial(_sparse_rows, features), "array<struct<column: smallint, value: float>>")
+        features = _telling_features(examples, sizes, max_features, max_entries)
+        row = text_udf(functools.partial(_sparse_rows, features), "array<struct<column: int, value: float>>")
         table = examples.select("doc_id", "label", row("text").alias("row")).toArrow().sort_by("doc_id")
         rows, ranks = table["row"].combine_chunks(), np.searchsorted(list(sizes), table["label"].to_numpy())
         columns, values = (field.to_numpy() for field in rows.flatten().flatten())
@@ -147,7 +151,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return sketched.join(F.broadcast(materialize(chosen)), "number", "left_semi")
 
 
-def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
+def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int, max_entries: int) -> np.ndarray:
     """The features that depend most on the grade, if by more than the best of as many useless features would."""
 
     def present(texts: pa.Array) -> Iterator[Tokens]:
@@ -157,10 +161,12 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
     by_grade = count_tokens(examples, present).groupBy("token").agg(
         *(F.sum(F.when(F.col("label") == grade, F.col("n")).otherwise(0)).alias(f"n{grade}") for grade in sizes)
     )
-    tested = by_grade.select("token", _g_statistic({f"n{grade}": size for grade, size in sizes.items()}).alias("g"))
+    columns = {f"n{grade}": size for grade, size in sizes.items()}
+    tested = by_grade.select("token", sum(map(F.col, columns)).alias("entries"), _g_statistic(columns).alias("g"))
     tested, measured = materialize_measured(tested)
     significant = tested.filter(F.col("g") > 2 * float(np.log(measured["n"] + 1)))
-    return significant.orderBy(F.desc(F.round("g", 6)), "token").limit(limit).toArrow()["token"].to_numpy()
+    best = significant.orderBy(F.desc(F.round("g", 6)), "token").limit(limit).toArrow()
+    return best["token"].to_numpy()[best["entries"].to_numpy().cumsum() <= max_entries]
 
 
 def _g_statistic(sizes: dict[str, int]) -> Column:

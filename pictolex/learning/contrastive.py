@@ -30,6 +30,8 @@ EPOCHS = 3
 GROUP_SIZE = 64
 SHARD_SIZE = 1024
 LEARNING_RATE = 0.3
+# With few pairs a whole epoch already overfits, so these shares of its change are tried as well.
+STEP_SHARES = (0.1, 0.3, 1.0)
 # Similarities are multiplied by this before the softmax.
 SHARPNESS = 20.0
 
@@ -78,7 +80,7 @@ class _Group(NamedTuple):
 
 
 def tune_projection(pairs: DataFrame, query_dim: int, target_dim: int, epochs: int = EPOCHS) -> Tuning:
-    """Learn from the 'train' split, and keep the matrix of the epoch with the lowest loss on the 'validation' split.
+    """Learn from the 'train' split, and keep the matrix on the way with the lowest loss on the 'validation' split.
 
     ``pairs`` has ``split``, ``query_vector``, ``target_vector``, an integer ``target`` that is equal for equal
     targets, and a hash ``pair`` that tells the pairs apart.
@@ -87,14 +89,14 @@ def tune_projection(pairs: DataFrame, query_dim: int, target_dim: int, epochs: i
     random = np.random.default_rng(0).normal(scale=target_dim**-0.5, size=(target_dim, query_dim))
     projection = LinearMap(np.eye(query_dim) if query_dim == target_dim else random)
     shards = _shards(pairs)
-    before, trial = _one_pass(shards, projection)
+    reached = projection
+    [before], trial = _one_pass(shards, [reached])
     after, judge = before, "validation" if "validation" in before else "train"
     for epoch in range(epochs if "train" in before else 0):
-        quality, next_trial = _one_pass(shards, trial)
-        logger.info("epoch %d: %s", epoch + 1, quality)
-        if quality[judge].loss < after[judge].loss:
-            projection, after = trial, quality
-        trial = next_trial
+        candidates = [LinearMap(reached.matrix + share * (trial.matrix - reached.matrix)) for share in STEP_SHARES]
+        (qualities, trial), reached = _one_pass(shards, candidates), candidates[-1]
+        logger.info("epoch %d: %s", epoch + 1, qualities[-1])
+        projection, after = min([(projection, after), *zip(candidates, qualities)], key=lambda one: one[1][judge].loss)
     return Tuning(projection, before, after)
 
 
@@ -108,30 +110,28 @@ def _shards(pairs: DataFrame) -> DataFrame:
     return materialize(dealt.groupBy("split", "shard").agg(members.alias("pairs")))
 
 
-def _one_pass(shards: DataFrame, projection: LinearMap) -> tuple[dict[str, Quality], LinearMap]:
-    """The quality of ``projection``, and what one more epoch of training makes of it."""
-    start = projection.matrix
+def _one_pass(shards: DataFrame, candidates: list[LinearMap]) -> tuple[list[dict[str, Quality]], LinearMap]:
+    """The quality of each candidate, and what one more epoch of training makes of the last."""
+    start, shape = candidates[-1].matrix, (len(candidates), len(SPLITS), 3)
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        matrices, totals = np.zeros_like(start), np.zeros((len(SPLITS), 3))
+        matrices, totals = np.zeros_like(start), np.zeros(shape)
         for split, pairs in zip(batch["split"].to_pylist(), batch["pairs"]):
-            groups = list(_groups(pa.RecordBatch.from_struct_array(pairs.values)))
-            totals[list(SPLITS).index(split)] += np.sum([group.totals(projection) for group in groups], axis=0)
-            if split == "train":
-                matrix = start
-                for group in groups:
+            matrix = start
+            for group in _groups(pa.RecordBatch.from_struct_array(pairs.values)):
+                totals[:, list(SPLITS).index(split)] += [group.totals(candidate) for candidate in candidates]
+                if split == "train":
                     matrix = matrix - LEARNING_RATE / GROUP_SIZE * group.gradient(matrix)
-                matrices += len(pairs) * matrix
+            matrices += len(pairs) * (matrix - start)
         return np.append(matrices, totals)
 
-    matrices, totals = np.split(fold(shards, summarize, (start.size + 3 * len(SPLITS),)), [start.size])
-    quality = {
-        split: Quality(int(n), loss / n, n_right / n)
-        for split, (n, loss, n_right) in zip(SPLITS, totals.reshape(-1, 3).tolist())
-        if n
-    }
-    mixed = matrices.reshape(start.shape) / quality["train"].n_pairs if "train" in quality else start
-    return quality, LinearMap(mixed)
+    changes, totals = np.split(fold(shards, summarize, (start.size + math.prod(shape),)), [start.size])
+    qualities = [
+        {split: Quality(int(n), loss / n, n_right / n) for split, (n, loss, n_right) in zip(SPLITS, own) if n}
+        for own in totals.reshape(shape).tolist()
+    ]
+    n_trained = qualities[-1]["train"].n_pairs if "train" in qualities[-1] else 1
+    return qualities, LinearMap(start + changes.reshape(start.shape) / n_trained)
 
 
 def _groups(pairs: pa.RecordBatch) -> Iterator[_Group]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, NumericType, StringType, StructField, StructType
 
 from pictolex.functions.binding import is_among
-from pictolex.runtime import broadcast_limit, estimated_bytes, materialize, materialize_measured
+from pictolex.runtime import broadcast_limit, estimated_bytes, is_hinted, materialize, materialize_measured, scans_files
 
 # A key is hot if it has more than one in this many rows; hence there are fewer hot keys than this.
 HOT_KEY_SHARE = 4096
@@ -72,13 +72,14 @@ def lookup_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows ready to be joined, and whether they will be broadcast."""
+def sized(rows: DataFrame, measure: bool = False) -> tuple[DataFrame, bool]:
+    """The rows ready to be joined, any number of times, and whether they will be broadcast.
+
+    With ``measure`` they are computed and stored even if an estimate settles the question, for rows that are costly.
+    """
     limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return rows, False
-    if estimated_bytes(rows) <= limit:
-        return rows, True
+    if not measure and (limit < 0 or is_hinted(rows) or estimated_bytes(rows) <= limit):
+        return rows, limit >= 0
     row_bytes = sum(_value_bytes(field) for field in rows.schema)
     rows, measured = materialize_measured(rows, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
     return (F.broadcast(rows), True) if measured["size"] <= limit else (rows, False)
@@ -87,7 +88,7 @@ def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
 def _worth_pushing(table: DataFrame, keys: DataFrame) -> list | None:
     """The keys, if they are few and the table so large that Parquet may skip most of its row groups for them."""
     is_plain = len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (IntegralType, StringType))
-    if not is_plain or estimated_bytes(table) < MIN_PRUNED_BYTES:
+    if not is_plain or estimated_bytes(table) < MIN_PRUNED_BYTES or not scans_files(table):
         return None
     listed = keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).toArrow().column(0).to_pylist()
     return listed if len(listed) <= MAX_PUSHED_KEYS else None

@@ -97,7 +97,7 @@ def training_triples(pairs: DataFrame, passages: DataFrame) -> DataFrame:
     pool = pairs.select("id", "query", "answer", "text", "vector", "article_id", *derived)
     search = Search(1, query_key=("positive_id",), same="split", different=("article_id", "text_hash"))
     index = index_for_bulk_search(pool, search, like=passages)
-    hits = fetch(search_within(index, search, NEGATIVE_RECALL), index.rows.select("id", "text"), ["id"])
+    hits = fetch(search_within(index, search, NEGATIVE_RECALL), index.file.rows.select("id", "text"), ["id"])
     negatives = hits.select("positive_id", *[F.col(name).alias(f"negative_{name}") for name in ("id", "text", "score")])
-    asked = index.rows.select("id", "query", "answer", "text", "split")
+    asked = index.file.rows.select("id", "query", "answer", "text", "split")
     return asked.toDF("positive_id", "query", "answer", "positive_text", "split").join(negatives, "positive_id", "left")

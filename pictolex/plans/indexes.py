@@ -77,7 +77,8 @@ def ivf_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each probe count finds and scans when the questions search the passages, for choosing one."""
     questions, passages = read_tables(spark, data_dir, "questions", "passages")
     search = question_search()
-    return recall_curve(InvertedFile.build(passages, search), by_text(questions), search, PROBE_SETTINGS)
+    index = InvertedFile.build(passages.select("id", "vector"), search)
+    return recall_curve(index, by_text(questions), search, PROBE_SETTINGS)
 
 
 def vector_quantize(spark: SparkSession, data_dir: str) -> DataFrame:

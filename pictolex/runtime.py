@@ -157,6 +157,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_hinted(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from ``F.broadcast``."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString()
+
+
+def scans_files(rows: DataFrame) -> bool:
+    return len(rows._jdf.inputFiles()) > 0
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor: ``spark.sql.autoBroadcastJoinThreshold``."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

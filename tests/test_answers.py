@@ -5,19 +5,24 @@ import re
 
 import pytest
 
+from pictolex.collection.reader import Collection
+from pictolex.collection.spec import Index
+from pictolex.collection.upkeep import rebuild_index
 from pictolex.functions.text import SENTENCE_BREAK, tokenize
 from pictolex.jobs.answering import write_answers
 from pictolex.learning.language_model import train_bigrams
 from pictolex.operators.rag.answers import model_answerer
-from pictolex.operators.rag.prompts import assemble_contexts
+from pictolex.operators.rag.prompts import assemble_contexts, retrieve_contexts
 from pictolex.operators.rag.rerank import model_reranker, rerank
 from pictolex.operators.rag.synthetic import model_writer
 from pictolex.operators.text.bm25 import TextIndex
 from pictolex.operators.text.summaries import extract_summaries, model_summarizer
 from pictolex.plans import answers, articles_sql
+from pictolex.plans.common import passage_warehouse
+from pictolex.sources.tables import read_table
 from tests.fakes import FunctionModel, shorter_is_better, shout
 from tests.pictures import is_whole_picture
-from tests.support import frame, load_table, run_sql, tuples, vector
+from tests.support import frame, load_table, physical_plan, run_sql, tuples, vector
 
 
 def test_the_first_passage_over_the_budget_ends_the_context(spark):
@@ -27,6 +32,17 @@ def test_the_first_passage_over_the_budget_ends_the_context(spark):
     assert tuples(contexts, "question_id", "n_words", "passages.id", "context") == [(1, 3, [10, 40], "a b\nc")]
 
 
+def test_contexts_can_come_through_the_stored_index(spark, small_data_dir):
+    warehouse = passage_warehouse(spark, small_data_dir)
+    with warehouse.transaction() as transaction:
+        rebuild_index(transaction, "passages", Index(n_cells=4))
+    passages = Collection(warehouse.snapshot(), "passages").probing(4)
+    contexts = retrieve_contexts(read_table(spark, small_data_dir, "questions"), passages)
+    assert "In(cell" in physical_plan(contexts)
+    exact = answers.rag_context(spark, small_data_dir)
+    assert tuples(contexts, "question_id", "context") == tuples(exact, "question_id", "context")
+
+
 def test_a_generator_error_is_recorded_for_its_question_alone(spark, warehouse):
     asked = [(1, "why {so}?", vector(1), None), (2, "boom", None, vector(1)), (3, " ", vector(1), vector(-2))]
     questions = frame(spark, "question_id int, text string, text_vector array<float>, image_vector array<float>", asked)

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictolex.llm.core.bloom import SATURATION, mark_suspects
 from pictolex.runtime import broadcast_limit, materialize_measured, spread, with_small_batches
 
 IDENTITY_BYTES = 48
@@ -36,7 +37,7 @@ def identity() -> Column:
 def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs``, with all its columns, without the rows whose ``identity`` occurs in ``unwanted``."""
     listed, measured = materialize_measured(unwanted.select("identity").distinct())
-    return _identified(docs).join(_hinted(listed, measured["n"]), "identity", "left_anti").select("row.*")
+    return _without(_identified(docs), listed, measured["n"]).select("row.*")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -47,11 +48,11 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     by_identity = verdicts.groupBy("identity").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
     exceptions = by_identity.filter(~F.col("kept") | (F.col("copies") > 1)).select("identity", "kept")
     exceptions, measured = materialize_measured(exceptions, repeated=F.count_if("kept"))
-    rows = _identified(docs)
-    staying = rows.join(_hinted(exceptions, measured["n"]), "identity", "left_anti")
+    staying = _without(_identified(docs), exceptions, measured["n"])
     if measured["repeated"]:
-        repeated = rows.join(_hinted(exceptions.filter("kept"), measured["repeated"]), "identity", "left_semi")
-        staying = staying.unionByName(repeated.dropDuplicates(["identity"]))
+        repeated = exceptions.filter("kept")
+        copies = _suspected(_identified(docs), repeated, measured["repeated"]).filter("is_suspect").drop("is_suspect")
+        staying = staying.unionByName(copies.join(repeated, "identity", "left_semi").dropDuplicates(["identity"]))
     return staying.select("row.*")
 
 
@@ -60,6 +61,17 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("identity"), F.struct("*").alias("row"))
 
 
-def _hinted(identities: DataFrame, count: int) -> DataFrame:
-    """Texts are shuffled only if the identities are too many to broadcast."""
-    return F.broadcast(identities) if count * IDENTITY_BYTES <= broadcast_limit(identities.sparkSession) else identities
+def _without(rows: DataFrame, unwanted: DataFrame, count: int) -> DataFrame:
+    """An anti join that moves few texts: none if the identities can be broadcast, else those that a filter suspects."""
+    if count * IDENTITY_BYTES <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(unwanted), "identity", "left_anti")
+    if count > SATURATION:
+        return rows.join(unwanted, "identity", "left_anti")
+    marked = _suspected(rows, unwanted, count)
+    cleared = marked.filter("is_suspect").join(unwanted, "identity", "left_anti")
+    return marked.filter(~F.col("is_suspect")).unionByName(cleared).drop("is_suspect")
+
+
+def _suspected(rows: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    key = F.xxhash64("identity").alias("key")
+    return mark_suspects(rows.select("*", key), listed.select(key), "key", count).drop("key")

@@ -1,7 +1,8 @@
 """Exact duplicates by progressive refinement, with built-in Spark functions only.
 
 Texts are grouped by length, those that share their length by a hash of their prefix, and only those that share both
-are normalised and hashed in full. No text is shuffled: the surviving groups reach the second scan as a Bloom filter.
+are normalised and hashed in full. No text is shuffled: the surviving groups reach the second scan as a Bloom filter,
+whose mistakes cost only a needless hash.
 """
 
 from __future__ import annotations
@@ -9,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictolex.llm.core.bloom import mark_suspects
 from pictolex.llm.core.documents import ascii_lower, texts_of
 from pictolex.llm.dedup.groups import with_group_values
 from pictolex.operators.joins import matching
 from pictolex.runtime import materialize, materialize_measured
 
 PREFIX_CHARACTERS = 256
-# The filter has a 64-bit word for every few groups, up to a fixed size. A fuller one only costs needless hashing.
-GROUPS_PER_WORD = 4
-MAX_FILTER_WORDS = 1 << 22
-BITS_PER_GROUP = 4
 
 
 def text_digest() -> Column:
@@ -31,6 +29,7 @@ def exact_duplicates(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS
 
     Texts are equal if they are identical after lower-casing A to Z; null equals empty. Of equal texts the row with the
     largest id is kept, and a null id ranks lowest. Rows that agree in both id and text share their verdict.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     texts = texts_of(docs)
     length = F.octet_length("text")
@@ -38,12 +37,13 @@ def exact_duplicates(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS
 
     outlines = materialize(texts.select(length.alias("length"), signature.alias("signature")))
     same_length = matching(outlines, _repeated(outlines, "length"), ["length"])
-    suspects = _mark_members(texts.withColumn("signature", signature), _repeated(same_length, "signature"))
+    same_prefix, measured = materialize_measured(_repeated(same_length, "signature"))
+    suspects = mark_suspects(texts.withColumn("signature", signature), same_prefix, "signature", measured["n"])
     hashed = materialize(
         suspects.select(
             "doc_id",
-            F.when(F.col("is_member"), F.unhex(text_digest())).alias("digest"),
-            F.when(F.col("is_member"), F.struct("doc_id", F.xxhash64("text").alias("checksum"))).alias("rank"),
+            F.when(F.col("is_suspect"), F.unhex(text_digest())).alias("digest"),
+            F.when(F.col("is_suspect"), F.struct("doc_id", F.xxhash64("text").alias("checksum"))).alias("rank"),
             F.struct(*(column.alias(name) for name, column in carried.items())).alias("carried"),
         )
     )
@@ -60,14 +60,3 @@ def exact_duplicates(docs: DataFrame, prefix_characters: int = PREFIX_CHARACTERS
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
-
-
-def _mark_members(rows: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Add ``is_member``: true for all rows with one of the ``signatures``, and for about one in 200 of the others."""
-    signatures, measured = materialize_measured(signatures)
-    n_words = min(measured["n"] // GROUPS_PER_WORD + 1, MAX_FILTER_WORDS)
-    word = F.pmod(F.shiftright("signature", 6 * BITS_PER_GROUP), n_words).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(signature >> {6 * n} & 63))" for n in range(BITS_PER_GROUP)))
-    bloom = signatures.groupBy(word).agg(F.bit_or(bits).alias("bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
-    return probed.withColumn("is_member", F.col("bits").bitwiseAND(bits).eqNullSafe(bits))

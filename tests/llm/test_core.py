@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pictolex.llm.core import batches, counting
+from pictolex.llm.core.bloom import mark_suspects
 from pictolex.llm.core.components import DisjointSets, connected_components
 from pictolex.llm.core.examples import sample_labels
 from tests.llm.corpus import ODD_TEXTS, folded, folded_words
@@ -69,6 +70,12 @@ def test_the_kth_largest_is_exact_among_ties_and_close_values(spark):
     assert [counting.kth_largest(rows, "value", k, -1e6, 1e6) for k in (1, 3, 5, 7)] == values[::-2]
 
 
+def test_the_bloom_filter_misses_no_member_and_suspects_few_others(spark):
+    rows = spark.range(110_000).withColumn("key", F.xxhash64("id"))
+    marked = mark_suspects(rows, rows.filter("id < 10000"), "key", 10_000).filter("is_suspect")
+    assert marked.filter("id < 10000").count() == 10_000 and marked.filter("id >= 10000").count() < 1000
+
+
 def test_the_label_sample_is_bounded_and_ignores_nulls_and_partitioning(spark):
     labels = frame(spark, "doc_id bigint, grade int", [*((n, n % 2) for n in range(300)), (None, 1), (7, None), (0, 5)])
     everything = dict(tuples(sample_labels(labels, F.col("grade"), 1000)))

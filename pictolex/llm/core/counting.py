@@ -1,4 +1,4 @@
-"""Exact counts and order statistics over a whole corpus, with a bounded amount in any task or on the driver."""
+"""Exact counts and order statistics over a whole corpus, with a bounded amount in any one process."""
 
 from __future__ import annotations
 

@@ -33,6 +33,7 @@ def near_duplicates(
     ``component_id`` is the smallest id among the documents reachable by steps of at most ``max_distance`` bits, and
     that document is ``kept``. A null id ranks last. Texts without words, null ones too, have the fingerprint 0 and
     link like any other. Rows that agree in both id and text share their verdict.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     fingerprint = text_udf(functools.partial(fingerprints, shingle_words=shingle_words), "bigint")
     rows = texts_of(docs).select("doc_id", identity().alias("identity"), fingerprint("text").alias("fingerprint"))

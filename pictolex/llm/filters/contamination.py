@@ -54,6 +54,7 @@ class LeakFinder:
         The columns are doc_id, item_id, score, similarity, start_word, end_word (of the best passage, from 0, the end
         excluded) and the row's identity. Of equally good passages the first is given. Items that are null or shorter
         than a seed match nothing, as do empty and null texts; a repeated item counts once, a repeated row each time.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
         texts = texts_of(docs)
         items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()

@@ -88,7 +88,8 @@ class LicenseScanner:
 
         Words count from 0 and the end is excluded. Where matches overlap, the one with the greater containment, then
         with more shingles, wins; ties are all reported. Documents without a match, such as empty and null ones, have
-        no row, and rows that agree in id and text are reported once.
+        no row, and rows that agree in id and text are reported once; a null id is reported as null.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
         catalogue = self._catalogue(docs.sparkSession)
         templates = docs.sparkSession.createDataFrame(catalogue)

@@ -63,6 +63,9 @@ class ImportanceResampler:
         By default ``k`` is the number of documents whose weight lies above the cut that best parts held-out good
         examples from bad ones; without examples of both kinds, every document is kept. An empty or null text has
         log weight 0. Rows that agree in id and text draw the same key, and all rows tied for the last place are kept.
+        A null id is an id without a label.
+
+        Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
         texts = texts_of(docs)
         examples = sample_labels(labels, F.col("quality") > 0, self.max_examples)

@@ -110,7 +110,8 @@ class SeverityModel:
         """(doc_id, expected_severity, grade, toxic_probability, toxic) for every row.
 
         ``grade`` is the median of the predicted distribution, and ``toxic`` says that it is above 0. An empty or null
-        text has no features and is graded like any text without telling words.
+        text has no features and is graded like any text without telling words. Null and repeated ids change nothing.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
 
         def score(texts: pa.Array) -> pa.Array:

@@ -37,6 +37,7 @@ class UrlFilter:
         """Decide each (page_id, url) by ``rules`` if one fits, and otherwise by models of what the rules decided.
 
         Every row gets a verdict, whatever its id; a null or malformed url is judged as an empty address.
+        Urls of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
         return self.complete(apply_rules(pages, rules))
 

@@ -43,6 +43,7 @@ def score_texts(docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS, **mod
     """For every row its doc_id and, under each model's name, a struct of n_tokens, n_known and log10p.
 
     A null text is scored as an empty one, and rows with a null or repeated id each get their own score.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     return score_rows(texts_of(docs), ["doc_id"], models, broadcast_tokens)
 

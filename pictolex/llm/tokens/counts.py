@@ -17,7 +17,8 @@ def count_document_tokens(docs: DataFrame, tokenizer_path: str, chunking: Chunki
     """(doc_id, n_bytes, n_tokens) for every row, in one pass without a shuffle. A null or empty text has neither.
 
     Long documents are encoded in overlapping chunks and spliced, in the task that reads them: Spark sizes tasks by
-    bytes, so moving the chunks elsewhere would even out nothing.
+    bytes, so moving the chunks elsewhere would even out nothing. Rows with a null or repeated id are each counted,
+    other columns are ignored, and an empty table gives an empty result.
     """
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 

@@ -45,7 +45,8 @@ class Packer:
     def cut(self, docs: DataFrame, tokenizer_path: str) -> DataFrame:
         """(doc_id, start, length, ids, doc_tokens): each row's tokens and a separator, in pieces that fit a sequence.
 
-        A null or empty text is one piece with just the separator.
+        A null or empty text is one piece with just the separator, and rows with a null or repeated id are each cut.
+        Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
         vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 

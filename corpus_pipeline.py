@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with the labels and the benchmark.
 All but the last return the rows of ``docs`` that they keep, unchanged and with all their columns. A null text counts as
-empty, ids may be null or repeated, and an empty table passes through empty.
+empty, texts of any length are read whole, and an empty table passes through empty. Ids may be null or repeated; of rows
+that agree in id and text, the two deduplications keep one.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pictolex.operators.pictures import embed_files
 from pictolex.operators.rag import synthetic
 from pictolex.operators.rag.synthetic import SPLITS, QuestionWriter, template_writer
 from pictolex.operators.text.pages import latest_pages
-from pictolex.runtime import materialize, spread_by
+from pictolex.runtime import materialize, spread, spread_by
 from pictolex.sources.warehouse import PARTITION, Counts, Snapshot, Warehouse
 
 _QUALITY = pa.schema(
@@ -32,7 +32,8 @@ def export_training_set(
 
     Whole articles are assigned to splits and negatives stay within a split, so none leaks into another.
     """
-    triples = synthetic.training_triples(synthetic.text_pairs(passages, latest_pages(revisions), writer), passages)
+    pairs = synthetic.text_pairs(spread(passages), latest_pages(revisions), writer)
+    triples = synthetic.training_triples(pairs, passages)
     with warehouse.transaction() as transaction:
         transaction.create(name, triples.schema, partitions=list(SPLITS))
         transaction.append(name, triples.withColumn(PARTITION, F.col("split")).hint("rebalance", PARTITION))

@@ -49,7 +49,10 @@ class Search:
         """The queries that can be answered, with their depth ``k`` and only the columns the search needs."""
         with_depth = queries.withColumn("k", (F.col("k") if self.k is None else F.lit(self.k)).cast("int"))
         answerable = with_depth.filter(self.metric.admits("vector", self.dim) & (F.col("k") >= 1))
-        return answerable.select(*dict.fromkeys([*self.query_key, *self._compared, "k", "vector"]))
+        return answerable.select(*self.query_columns())
+
+    def query_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self.query_key, *self._compared, "k", "vector"]))
 
     def fitting_corpus(self, corpus: DataFrame, *extra: str) -> DataFrame:
         """The needed columns of the rows whose vector has the right size; its values are checked when it is scored."""

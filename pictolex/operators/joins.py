@@ -90,7 +90,7 @@ def _worth_pushing(table: DataFrame, keys: DataFrame) -> list | None:
     is_plain = len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (IntegralType, StringType))
     if not is_plain or estimated_bytes(table) < MIN_PRUNED_BYTES or not scans_files(table):
         return None
-    listed = keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).toArrow().column(0).to_pylist()
+    listed = [key for key, in keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
     return listed if len(listed) <= MAX_PUSHED_KEYS else None
 
 
@@ -101,8 +101,8 @@ def _hot_keys(hashes: DataFrame) -> DataFrame | None:
     if n_rows <= per_salt:
         return None
     counts = hashes.groupBy("_key_hash").agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
-    hot = counts.filter(F.col("_salts") > 1).toArrow()
-    return hashes.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot, measured = materialize_measured(counts.filter(F.col("_salts") > 1))
+    return hot if measured["n"] else None
 
 
 def _value_bytes(field: StructField) -> Column:

@@ -7,17 +7,18 @@ checked for the exact share of the template's shingles that it contains. Only th
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictolex.llm.core.documents import identity, texts_of
 from pictolex.llm.filters.license_templates import TEMPLATES
+from pictolex.runtime import materialize
 
 PIECE_SHINGLES = 3
 WINDOW_SHINGLES = 8
@@ -91,18 +92,19 @@ class LicenseScanner:
         no row, and rows that agree in id and text are reported once; a null id is reported as null.
         Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
-        catalogue = self._catalogue(docs.sparkSession)
-        templates = docs.sparkSession.createDataFrame(catalogue)
-        banding = self.banding(min(map(_smallest_piece, catalogue["shingles"].to_pylist()), default=1))
-        widths = sorted(set(catalogue["width"].to_pylist())) or [self.shingle_words]
+        templates = self._catalogue(docs.sparkSession)
+        pieces = _cut(templates, PIECE_SHINGLES, PIECE_SHINGLES)
+        piece_size = F.size(F.array_distinct(F.slice("shingles", F.col("start") + 1, PIECE_SHINGLES)))
+        smallest, widths = pieces.agg(F.min(piece_size), F.collect_set("width")).first()
+        banding, widths = self.banding(smallest or 1), sorted(widths) or [self.shingle_words]
 
         texts = texts_of(docs).select(identity().alias("identity"), _words("text").alias("words"))
         shingled = texts.select("identity", F.explode(F.array(*map(_shingles, widths))).alias("shingles"))
         windows = banding.keys(_cut(shingled, WINDOW_SHINGLES, WINDOW_STEP), WINDOW_SHINGLES)
-        pieces = banding.keys(_cut(templates, PIECE_SHINGLES, PIECE_SHINGLES), PIECE_SHINGLES).select(
+        bands = banding.keys(pieces, PIECE_SHINGLES).select(
             "band_key", "template", F.col("start").alias("piece_start"), F.size("shingles").alias("length")
         )
-        regions = _regions(windows.join(F.broadcast(pieces), "band_key"))
+        regions = _regions(windows.join(F.broadcast(bands), "band_key"))
         return _best_matches(self._verified(regions, templates))
 
     def banding(self, piece_shingles: int) -> Banding:
@@ -110,17 +112,19 @@ class LicenseScanner:
         shared = math.ceil(self.min_containment * piece_shingles)
         return Banding.reaching(self.retrieval_probability, shared / (WINDOW_SHINGLES + piece_shingles - shared))
 
-    def _catalogue(self, spark: SparkSession) -> pa.Table:
+    def _catalogue(self, spark: SparkSession) -> DataFrame:
         """(template, license, width, shingles) for the templates that have any words."""
         if sum(len(wording or "") for _, wording in self.templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
-        rows = [{"template": n, "license": name, "text": wording} for n, (name, wording) in enumerate(self.templates)]
-        columns = pa.schema({"template": pa.int32(), "license": pa.string(), "text": pa.string()})
-        worded = spark.createDataFrame(pa.Table.from_pylist(rows, columns)).withColumn("words", _words("text"))
+        entries = json.dumps([{"license": name, "text": wording} for name, wording in self.templates])
+        listed = F.posexplode(F.from_json(F.lit(entries), "array<struct<license: string, text: string>>"))
+        numbered = spark.range(1, numPartitions=1).select(listed.alias("template", "entry"))
+        worded = numbered.select("template", "entry.license", _words("entry.text").alias("words"))
         worded = worded.filter(F.size("words") > 0)
-        short = min([self.shingle_words, *(size for size, in worded.select(F.size("words")).collect())])
-        width = F.when(F.size("words") < self.shingle_words, short).otherwise(self.shingle_words)
-        return worded.select("template", "license", width.alias("width"), _shingles(width).alias("shingles")).toArrow()
+        shortest = worded.agg(F.min(F.size("words"))).first()[0] or self.shingle_words
+        width = F.when(F.size("words") < self.shingle_words, shortest).otherwise(self.shingle_words)
+        shingles = _shingles(width).alias("shingles")
+        return materialize(worded.select("template", "license", width.alias("width"), shingles))
 
     def _verified(self, regions: DataFrame, templates: DataFrame) -> DataFrame:
         wanted = templates.select("template", "license", "width", F.array_distinct("shingles").alias("wanted"))
@@ -159,11 +163,6 @@ def _cut(rows: DataFrame, length: int, step: int) -> DataFrame:
     return rows.select("*", F.explode(steps).alias("start")).withColumn("start", F.least("start", last))
 
 
-def _smallest_piece(shingles: list[int]) -> int:
-    starts = range(max(len(shingles) - PIECE_SHINGLES, 0) + 1)
-    return min(len(set(shingles[start : start + PIECE_SHINGLES])) for start in starts)
-
-
 def _regions(collisions: DataFrame) -> DataFrame:
     """The shingles where the template would lie, with slack for edits. A grid lets neighbouring windows agree on it."""
     slack = F.greatest(F.lit(WINDOW_SHINGLES), (F.col("length") / 4).cast("int"))

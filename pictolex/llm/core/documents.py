@@ -51,11 +51,16 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     staying = _without(_identified(docs), exceptions, measured["n"])
     if measured["repeated"]:
         repeated = exceptions.filter("kept")
-        copies = _suspected(_identified(docs), repeated, measured["repeated"]).filter("is_suspect").drop("is_suspect")
+        copies = possibly_listed(_identified(docs), repeated, measured["repeated"])
         staying = staying.unionByName(copies.join(repeated, "identity", "left_semi").dropDuplicates(["identity"]))
     return staying.select("row.*")
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """Without a shuffle, all ``rows`` whose ``identity`` is one of the ``count`` in ``listed``, and a few others."""
+    return _suspected(rows, listed, count).filter("is_suspect").drop("is_suspect")
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     """The caller's columns are wrapped in ``row``, where their names cannot clash with ours."""
     return docs.select(identity().alias("identity"), F.struct("*").alias("row"))

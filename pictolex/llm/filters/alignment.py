@@ -1,12 +1,20 @@
-"""Smith-Waterman local alignment of two word sequences."""
+"""Smith-Waterman local alignment of word sequences, with a ceiling that rules out hopeless pairs in linear time."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from pictolex.llm.core.batches import Tokens
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# An alignment with a positive score is less than this many times as long as the item.
+REACH = 3
+WORDS_AT_ONCE = 1 << 19
 
 
 class Alignment(NamedTuple):
@@ -34,3 +42,54 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
         np.maximum(best, row, out=best)
     end = int((best // unit).argmax())
     return Alignment(*divmod(int(best[end]), unit), end)
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Word sequences as ranges of one array, from ``starts`` up to ``ends``. They may overlap."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> Stretches:
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        return cls(lists.flatten().to_numpy(), sizes.cumsum() - sizes, sizes.cumsum())
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.ends - self.starts
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return self.words[self.starts[number] : self.ends[number]]
+
+    def take(self, numbers: np.ndarray) -> Stretches:
+        return Stretches(self.words, self.starts[numbers], self.ends[numbers])
+
+    def spelled_out(self) -> Tokens:
+        owners = np.repeat(np.arange(len(self.starts)), self.sizes)
+        return Tokens(self.words[np.arange(len(owners)) + (self.ends - self.sizes.cumsum())[owners]], owners)
+
+
+def score_ceilings(items: Stretches, passages: Stretches) -> np.ndarray:
+    """For each pair a score that no alignment exceeds: the best stretch of the passage if word order were free."""
+    wanted, given = items.spelled_out(), passages.spelled_out()
+    # Adding the pair's number keeps the pairs' words apart; a clash could only raise a ceiling.
+    is_shared = pd.Index(given.keys + given.owners).isin(wanted.keys + wanted.owners)
+    gains = np.where(is_shared, MATCH, max(MISMATCH, GAP))
+    # Each passage starts far below the one before, so the running minimum never reaches back into that.
+    totals = gains.cumsum() - given.owners * MATCH * len(gains)
+    ceilings = np.zeros(len(passages.starts), np.int64)
+    np.maximum.at(ceilings, given.owners, totals - np.minimum.accumulate(totals - gains))
+    return ceilings
+
+
+def align_pairs(items: Stretches, passages: Stretches, needed: np.ndarray) -> np.ndarray:
+    """Scores, starts and ends of the pairs' alignments, as three rows; zeros where ``needed`` is out of reach."""
+    found = np.zeros((len(needed), 3), np.int64)
+    batches = (items.sizes + passages.sizes).cumsum() // WORDS_AT_ONCE
+    for pairs in np.split(np.arange(len(needed)), np.flatnonzero(np.diff(batches)) + 1):
+        for pair in pairs[score_ceilings(items.take(pairs), passages.take(pairs)) >= needed[pairs]]:
+            found[pair] = align(items[pair], passages[pair])
+    return found.T

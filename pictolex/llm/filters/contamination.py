@@ -1,31 +1,29 @@
 """Find copies of benchmark items in training documents, also edited or paraphrased ones, by seed and extend.
 
 An item's rare n-grams are its seeds. They are joined to the n-grams of every document, and the passage around each hit
-is aligned with the item. The seeds are broadcast, a bounded block of items at a time, so no text is shuffled and an
-item that leaked into a third of the corpus loads no task more than another.
+is aligned with the item. Seeds are chosen from the whole benchmark and the whole corpus, so the size of the benchmark
+decides only how that join runs and not what it finds.
 """
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictolex.llm.core.batches import Tokens, Words, ngrams, text_udf
+from pictolex.llm.core.batches import Tokens, Words, lists_per_text, ngrams, struct_array, text_udf
 from pictolex.llm.core.counting import count_tokens
 from pictolex.llm.core.documents import identity, texts_of, whole_text
-from pictolex.llm.filters.alignment import MATCH, Alignment, align
+from pictolex.llm.filters.alignment import MATCH
+from pictolex.llm.filters.seed_joins import broadcast_seed_join, shuffled_seed_join, word_hashes
+from pictolex.operators.joins import lookup_join
+from pictolex.runtime import concurrently, materialize, materialize_measured
 
 WORD_BUCKETS = 1 << 18
-LEAKS = "array<struct<item_id: bigint, score: int, similarity: double, start_word: int, end_word: int>>"
 
 
 @dataclass(frozen=True)
@@ -37,8 +35,8 @@ class LeakFinder:
     Going by words, not by corpus counts of the n-grams themselves, keeps a much-copied item's seeds rare.
 
     An alignment is a leak if it reaches ``min_similarity`` of the item's perfect score, but it needs the score of at
-    least ``min_words`` equal words (or of the whole item) and never more than that of ``enough_words``. The corpus is
-    searched once for every ``block_bytes`` of items.
+    least ``min_words`` equal words (or of the whole item) and never more than that of ``enough_words``. Items of up to
+    ``broadcast_bytes`` in all are sent to the corpus; a larger benchmark is joined by a shuffle, with the same result.
     """
 
     seed_words: int = 3
@@ -46,7 +44,7 @@ class LeakFinder:
     min_similarity: float = 0.5
     min_words: int = 7
     enough_words: int = 13
-    block_bytes: int = 16 << 20
+    broadcast_bytes: int = 16 << 20
 
     def find(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row for each row of ``docs`` and each item (``item_id``, ``text``) of ``benchmark`` that it leaks.
@@ -56,89 +54,41 @@ class LeakFinder:
         than a seed match nothing, as do empty and null texts; a repeated item counts once, a repeated row each time.
         Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
         """
-        texts = texts_of(docs)
-        items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-        n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / self.block_bytes), 1)
-        surprise = _word_surprise(texts)
-
-        def search(block: int) -> DataFrame:
-            members = items.filter(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
-            index = docs.sparkSession.sparkContext.broadcast(self._index(members, surprise))
-            leaks = text_udf(functools.partial(_leaks, index), LEAKS)
-            found = texts.select(identity().alias("identity"), leaks("text").alias("leaks"))
-            return found.select("identity.doc_id", F.inline("leaks"), "identity")
-
-        return functools.reduce(DataFrame.union, map(search, range(n_blocks)))
-
-    def _index(self, items: pa.Table, surprise: np.ndarray) -> SeedIndex:
-        words = Words.normalized(items["text"].combine_chunks()).hashed()
-        bounds = np.searchsorted(words.owners, np.arange(items.num_rows + 1))
-        grams, starts = ngrams(words, self.seed_words)
-        bits = sum(surprise[words.keys[starts + shift] % WORD_BUCKETS] for shift in range(self.seed_words))
-        seeds = pd.DataFrame({"key": grams.keys, "item": grams.owners, "bits": bits}).drop_duplicates(["key", "item"])
-        seeds["bits"] -= np.log2(seeds.groupby("key")["item"].transform("size"))
-        is_rare = seeds["bits"] >= seeds.groupby("item")["bits"].transform("median").clip(upper=self.seed_bits)
-        seeds = seeds[is_rare].sort_values(["key", "item"])
-        keys, firsts = np.unique(seeds["key"].to_numpy(), return_index=True)
-
-        lengths = np.diff(bounds)
-        needed = np.clip(self.min_similarity * lengths, np.minimum(lengths, self.min_words), self.enough_words)
-        return SeedIndex(
-            seed_words=self.seed_words,
-            keys=pd.Index(keys),
-            posting_bounds=np.append(firsts, len(seeds)),
-            postings=seeds["item"].to_numpy(),
-            item_ids=items["item_id"].to_pylist(),
-            item_bounds=bounds,
-            item_words=words.keys,
-            needed_scores=MATCH * needed,
-        )
-
-
-@dataclass(frozen=True)
-class SeedIndex:
-    """A block of items as word hashes, and for each distinct seed in ``keys`` the items that have it."""
-
-    seed_words: int
-    keys: pd.Index
-    posting_bounds: np.ndarray
-    postings: np.ndarray
-    item_ids: list[int | None]
-    item_bounds: np.ndarray
-    item_words: np.ndarray
-    needed_scores: np.ndarray
-
-    def hits(self, words: Tokens) -> dict[tuple[int, int], np.ndarray]:
-        """For each text and item that share a seed: the ascending places in ``words`` where one starts."""
-        grams, starts = ngrams(words, self.seed_words)
-        seeds = self.keys.get_indexer(grams.keys)
-        starts, seeds = starts[seeds >= 0], seeds[seeds >= 0]
-        sizes = self.posting_bounds[seeds + 1] - self.posting_bounds[seeds]
-        places, shifts = np.repeat(starts, sizes), np.repeat(self.posting_bounds[seeds + 1] - sizes.cumsum(), sizes)
-        items = self.postings[shifts + np.arange(len(places))]
-        pairs = pd.DataFrame({"text": words.owners[places], "item": items})
-        return {pair: places[rows] for pair, rows in pairs.groupby(["text", "item"]).indices.items()}
-
-    def extend(self, item: int, text: np.ndarray, places: np.ndarray) -> dict | None:
-        """The best alignment of ``item`` in the passages around ``places`` of ``text``, if it is a leak."""
-        wanted = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]]
-        # An alignment with a positive score is less than three times as long as the item.
-        reach = 3 * len(wanted)
-        best = Alignment(0, 0, 0)
-        for run in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
-            first = max(int(run[0]) - reach, 0)
-            score, start, end = align(wanted, text[first : run[-1] + reach])
-            if score > best.score:
-                best = Alignment(score, first + start, first + end)
-        if best.score < self.needed_scores[item]:
-            return None
-        return {
-            "item_id": self.item_ids[item],
-            "score": best.score,
-            "similarity": best.score / (MATCH * len(wanted)),
-            "start_word": best.start,
-            "end_word": best.end,
-        }
+        spark, texts = docs.sparkSession, texts_of(docs)
+        (items, size), surprise = concurrently(spark, lambda: self._items(benchmark), lambda: _word_surprise(texts))
+        join = broadcast_seed_join if size <= self.broadcast_bytes else shuffled_seed_join
+        rows = texts.select(identity().alias("identity"), "text")
+        leaks = join(rows, items.drop("text"), self._seeds(items, surprise), self.seed_words)
+        return leaks.select("identity.doc_id", "item_id", "score", "similarity", "start_word", "end_word", "identity")
+
+    def _items(self, benchmark: DataFrame) -> tuple[DataFrame, int]:
+        """(item, item_id, text, words, needed) for the distinct items that have a seed, and the size of their texts."""
+        distinct = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+        length = F.size("words")
+        worded = distinct.withColumn("words", word_hashes("text")).filter(length >= self.seed_words)
+        at_least = F.greatest(self.min_similarity * length, F.least(length, F.lit(self.min_words)))
+        needed = MATCH * F.least(at_least, F.lit(self.enough_words)).cast("double")
+        items = worded.select(F.monotonically_increasing_id().alias("item"), "*", needed.alias("needed"))
+        items, measured = materialize_measured(items, size=F.coalesce(F.sum(F.octet_length("text")), F.lit(0)))
+        return items, measured["size"]
+
+    def _seeds(self, items: DataFrame, surprise: np.ndarray) -> DataFrame:
+        """(key, item) for each distinct seed of each item."""
+        word_bits = items.sparkSession.sparkContext.broadcast(surprise)
+
+        def rate(texts: pa.Array) -> pa.Array:
+            words = Words.normalized(texts).hashed()
+            grams, starts = ngrams(words, self.seed_words)
+            bits = sum(word_bits.value[words.keys[starts + shift] % WORD_BUCKETS] for shift in range(self.seed_words))
+            return lists_per_text(struct_array(key=grams.keys, bits=bits), grams.owners, len(texts))
+
+        rated = text_udf(rate, "array<struct<key: bigint, bits: double>>")("text")
+        grams = materialize(items.select("item", F.inline(F.array_distinct(rated))))
+        shared = grams.groupBy("key").agg(F.count("*").alias("n_items")).filter(F.col("n_items") > 1)
+        bits = F.col("bits") - F.log2(F.coalesce("n_items", F.lit(1)))
+        grams = lookup_join(grams, shared, ["key"], row_key=["item"]).withColumn("bits", bits)
+        enough = F.least(F.percentile("bits", 0.5).over(Window.partitionBy("item")), F.lit(self.seed_bits))
+        return grams.withColumn("is_rare", F.col("bits") >= enough).filter("is_rare").select("key", "item")
 
 
 def _word_surprise(texts: DataFrame) -> np.ndarray:
@@ -151,13 +101,3 @@ def _word_surprise(texts: DataFrame) -> np.ndarray:
     table = count_tokens(texts.withColumn("label", F.lit(0)), buckets).toArrow()
     counts = np.bincount(table["token"].to_numpy(), table["n"].to_numpy(), WORD_BUCKETS) + 1.0
     return np.log2(counts.sum() / counts)
-
-
-def _leaks(index: Broadcast[SeedIndex], texts: pa.Array) -> pa.Array:
-    words = Words.normalized(texts).hashed()
-    bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1))
-    found: list[list[dict]] = [[] for _ in range(len(texts))]
-    for (text, item), places in index.value.hits(words).items():
-        if leak := index.value.extend(item, words.keys[bounds[text] : bounds[text + 1]], places - bounds[text]):
-            found[text].append(leak)
-    return pa.array(found)

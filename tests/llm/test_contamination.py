@@ -3,18 +3,20 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pictolex.llm import queries
-from pictolex.llm.filters.alignment import GAP, MATCH, MISMATCH, align
+from pictolex.llm.filters.alignment import GAP, MATCH, MISMATCH, Stretches, align, align_pairs, score_ceilings
 from pictolex.llm.filters.contamination import LeakFinder
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose
-from tests.support import frame, load_table, tuples
+from tests.support import frame, load_table, settings, tuples
 
 ITEMS = "item_id bigint, text string"
 SEQUENCES = st.lists(st.integers(0, 3), max_size=15)
+EITHER_PLAN = pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
 
 
 def plain_score(item, passage):
@@ -42,8 +44,22 @@ def test_the_score_is_smith_watermans_and_the_span_reaches_it(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
-def test_whole_edited_and_partial_copies_are_found_and_nothing_else(spark, block_bytes):
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), max_size=6))
+def test_ceilings_rule_out_no_pair_that_reaches_its_score(pairs):
+    items, passages = (Stretches.of_lists(pa.array([pair[n] for pair in pairs], pa.list_(pa.int64()))) for n in (0, 1))
+    scores = np.array([plain_score(*pair) for pair in pairs])
+    assert (score_ceilings(items, passages) >= scores).all()
+    assert align_pairs(items, passages, scores)[0].tolist() == scores.tolist()
+
+
+def test_a_chance_seed_is_ruled_out_without_aligning():
+    items = Stretches.of_lists(pa.array([list(range(0, 2000, 100))] * 2))
+    passages = Stretches.of_lists(pa.array([[55] * 30 + [0, 100, 200] + [55] * 30, [300, 400, 55, 500]]))
+    assert score_ceilings(items, passages).tolist() == [3 * MATCH, 3 * MATCH + GAP]
+
+
+@EITHER_PLAN
+def test_whole_edited_and_partial_copies_are_found_and_nothing_else(spark, broadcast_bytes):
     items = [prose(n, 20 + 2 * n) for n in range(20)]
     planted = [
         *((n, hidden(item, n)) for n, item in enumerate(items)),
@@ -53,7 +69,7 @@ def test_whole_edited_and_partial_copies_are_found_and_nothing_else(spark, block
     ]
     clean = [*ODD_TEXTS, *(prose(5000 + n, 600) for n in range(100)), hidden(" ".join(items[9].split()[:6]), 0)]
     docs = documents(spark, [*(text for _, text in planted), *clean])
-    leaks = LeakFinder(block_bytes=block_bytes).find(docs, frame(spark, ITEMS, list(enumerate(items))))
+    leaks = LeakFinder(broadcast_bytes=broadcast_bytes).find(docs, frame(spark, ITEMS, list(enumerate(items))))
     found = tuples(leaks, "doc_id", "item_id", "similarity", "start_word", "end_word")
     assert [row[:2] for row in found] == [(doc_id, item_id) for doc_id, (item_id, _) in enumerate(planted)]
     assert [row[2:] for row in found[:20]] == [(1.0, 150, 170 + 2 * n) for n in range(20)]
@@ -65,13 +81,28 @@ def test_an_edited_item_in_most_documents_is_still_found_in_all(spark):
     assert LeakFinder().find(docs, frame(spark, ITEMS, [(1, item)])).count() == 600
 
 
-def test_odd_items_and_rows(spark):
-    item, other = prose(1, 30), prose(2, 30)
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark):
+    stem = prose(99, 12)
+    items = [f"{stem} {prose(n, 4 + n)}" for n in range(30)]
+    texts = [f"{hidden(edited(item, n), n)} {hidden(item, n)} {hidden(item, 0)}" for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, [*texts, stem, *ODD_TEXTS]), frame(spark, ITEMS, list(enumerate(items)))
+    columns = "doc_id", "item_id", "score", "similarity", "start_word", "end_word"
+    broadcast = LeakFinder().find(docs, benchmark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = LeakFinder(broadcast_bytes=0).find(docs, benchmark)
+        found = tuples(shuffled, *columns)
+    assert len(found) >= 30 and found == tuples(broadcast, *columns) and shuffled.dtypes == broadcast.dtypes
+
+
+@EITHER_PLAN
+def test_odd_items_and_rows(spark, broadcast_bytes):
+    item, other, finder = prose(1, 30), prose(2, 30), LeakFinder(broadcast_bytes=broadcast_bytes)
     items = frame(spark, ITEMS, [(1, item), (1, item), (None, other), (2, None), (3, ""), (4, "ka lo")])
     docs = frame(spark, DOCS, [(None, item), (7, other), (7, other), (8, None), (9, f"{prose(3, 300_000)} {item}")])
-    found = tuples(LeakFinder().find(docs, items), "doc_id", "item_id", "start_word")
+    found = tuples(finder.find(docs, items), "doc_id", "item_id", "start_word")
     assert found == [(None, 1, 0), (7, None, 0), (7, None, 0), (9, 1, 300_000)]
-    assert LeakFinder().find(docs, frame(spark, ITEMS, [])).isEmpty()
+    assert finder.find(docs, frame(spark, ITEMS, [])).isEmpty()
+    assert finder.find(frame(spark, DOCS, []), items).isEmpty()
 
 
 def test_the_query_finds_the_verbatim_copies_and_few_others(spark, data_dir):

@@ -30,7 +30,7 @@ from pictolex.jobs.retry import RETRIES, RETRY_DELAY, with_retries
 from pictolex.operators import image_audit
 from pictolex.operators.vector.ivf import DEFAULT_CELLS
 from pictolex.sources.catalog import CatalogTable
-from pictolex.sources.folders import read_image_folder, stream_image_folder
+from pictolex.sources.folders import read_image_folder
 from pictolex.sources.warehouse import Counts, Warehouse
 from pictolex.streaming import ingest
 
@@ -72,8 +72,8 @@ def ingest_images(warehouse: Warehouse, options: Namespace) -> Report:
 @command(*STREAM, *JOB)
 def stream_images(warehouse: Warehouse, options: Namespace) -> Report:
     """Ingest each picture once, as it lands in a folder."""
-    files = stream_image_folder(warehouse.spark, options.folder, options.files_per_batch)
-    return run_stream(ingest.ingest_images(files, _job(warehouse, options), progress(options)))
+    job = _job(warehouse, options)
+    return run_stream(ingest.ingest_image_folder(options.folder, job, progress(options), options.files_per_batch))
 
 
 @command(FOLDER, *SINKS, output_option("image_audit"))

@@ -127,6 +127,17 @@ class ImageIngest:
         remove_matching(transaction, self.collection, files, "path")
         return self._store(transaction, files, run_time, taken=vectors)
 
+    def add_unseen(self, files: DataFrame, run_time: datetime) -> None:
+        """Publish those of ``files`` whose path is neither logged nor quarantined, if there are any."""
+        snapshot, unseen = self.warehouse.snapshot(), files.select("path")
+        for sink in (self.metadata, self._rejects):
+            if sink in snapshot:
+                unseen = unseen.join(matching(snapshot.read(sink), files, ["path"]), "path", "left_anti")
+        unseen, measured = materialize_measured(unseen)
+        if measured["n"]:
+            with self.warehouse.transaction() as transaction:
+                self.add(transaction, matching(files, unseen, ["path"]), run_time)
+
     def update_catalog(self, run_time: datetime) -> None:
         """Bring the catalog table, if any, up to the published log, including what a crashed run did not copy."""
         if self.catalog_table is None:

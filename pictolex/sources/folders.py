@@ -37,13 +37,19 @@ def read_image_folder(spark: SparkSession, folder: str, suffix: str = PICTURE_SU
 def stream_image_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_image_folder``, as a stream of the files that land.
 
-    Spark's file stream does not see empty files or names that start with '_' or '.'; an incremental run takes those in.
+    Spark's file stream does not see empty files or names that start with '_' or '.'; ``read_overlooked_images`` does.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=f"*{PICTURE_SUFFIX}", **landing_options(files_per_batch))
     return _as_listing(reader.load(folder), folder)
 
 
+def read_overlooked_images(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of ``read_image_folder`` that ``stream_image_folder`` lacks, or None if there are none."""
+    levels = list(_overlooked_files(spark, folder, PICTURE_SUFFIX))
+    return _as_listing(union_all(levels), folder) if levels else None
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in and below ``folder`` as ``(file_name, line_no, line)``, numbered from 1.
 

@@ -5,6 +5,7 @@ None of these streams has a watermark: what was applied is kept in tables, so a
 
 from __future__ import annotations
 
+import functools
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,35 @@ from pyspark.sql.streaming import StreamingQuery
 from pictolex.collection.writes import apply_changes, apply_changes_to_index
 from pictolex.jobs.articles import ArticleIngest
 from pictolex.jobs.images import ImageIngest
+from pictolex.sources.folders import read_overlooked_images, stream_image_folder
 from pictolex.sources.warehouse import Counts, Transaction, Warehouse
 from pictolex.streaming.runner import Progress, publish_batches
 
 
 def ingest_images(files: DataFrame, job: ImageIngest, progress: Progress) -> StreamingQuery:
     """Embed each picture once as it lands, and add it to the metadata log and the collection."""
+    work = functools.partial(_add_images, job)
+    return publish_batches(files, job.warehouse, progress, work, lambda: job.update_catalog(datetime.now(UTC)))
 
-    def work(transaction: Transaction, batch: DataFrame) -> Counts:
-        return job.add(transaction, batch, datetime.now(UTC))
 
-    return publish_batches(files, job.warehouse, progress, work, lambda: job.update_catalog(datetime.now(UTC)))
+def ingest_image_folder(
+    folder: str, job: ImageIngest, progress: Progress, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """``ingest_images`` for every picture file that lands in a folder.
+
+    Spark's file stream passes over empty files and hidden names, so those are fetched first and after each batch.
+    """
+    spark = job.warehouse.spark
+
+    def catch_up() -> None:
+        if (overlooked := read_overlooked_images(spark, folder)) is not None:
+            job.add_unseen(overlooked, datetime.now(UTC))
+        if job.metadata in job.warehouse.snapshot():
+            job.update_catalog(datetime.now(UTC))
+
+    files = stream_image_folder(spark, folder, files_per_batch)
+    catch_up()
+    return publish_batches(files, job.warehouse, progress, functools.partial(_add_images, job), catch_up)
 
 
 def ingest_articles(revisions: DataFrame, job: ArticleIngest, progress: Progress) -> StreamingQuery:
@@ -51,3 +70,7 @@ def index_changes(changes: DataFrame, warehouse: Warehouse, index: str, progress
         return apply_changes_to_index(transaction, index, batch)
 
     return publish_batches(changes, warehouse, progress, work)
+
+
+def _add_images(job: ImageIngest, transaction: Transaction, batch: DataFrame) -> Counts:
+    return job.add(transaction, batch, datetime.now(UTC))

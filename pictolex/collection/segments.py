@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictolex.collection.spec import Compaction
@@ -46,14 +46,14 @@ class DataFile(NamedTuple):
 def with_origin(rows: DataFrame) -> DataFrame:
     """A table's rows with their ``_file`` and ``segment_name``."""
     uri = F.col("_metadata.file_path")
-    segment = F.coalesce(F.regexp_substr(uri, F.lit(rf"(?<=/{SEGMENT}=)\w[^/]*")), F.concat(F.lit("f"), F.md5(uri)))
-    return rows.select("*", F.struct(uri, "_metadata.file_size").alias("_file"), segment.alias(SEGMENT))
+    return rows.select("*", F.struct(uri, "_metadata.file_size").alias("_file"), _segment_of(uri).alias(SEGMENT))
 
 
 def count_by_file(rows: DataFrame) -> list[DataFile]:
     """The files that hold any of ``rows``, which come from ``with_origin``, with how many."""
-    counted = rows.groupBy("_file.file_path", SEGMENT, "_file.file_size").count()
-    return sorted(DataFile(*row) for row in counted.collect())
+    counted = rows.groupBy("_file.file_path", "_file.file_size").count()
+    named = counted.select("file_path", _segment_of(F.col("file_path")), "file_size", "count")
+    return sorted(DataFile(*row) for row in named.collect())
 
 
 def cut_out(transaction: Transaction, name: str, losses: Sequence[DataFile], spare: Selection) -> None:
@@ -109,6 +109,10 @@ def footprints(before: Sequence[DataFile], after: Sequence[DataFile]) -> Counts:
     }
 
 
+def _segment_of(uri: Column) -> Column:
+    return F.coalesce(F.regexp_substr(uri, F.lit(rf"(?<=/{SEGMENT}=)\w[^/]*")), F.concat(F.lit("f"), F.md5(uri)))
+
+
 def _rows_per_segment(files: Sequence[DataFile]) -> Counter[str]:
     sizes: Counter[str] = Counter()
     for file in files:

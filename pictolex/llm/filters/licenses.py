@@ -24,6 +24,7 @@ PIECE_SHINGLES = 3
 WINDOW_SHINGLES = 8
 WINDOW_STEP = WINDOW_SHINGLES - PIECE_SHINGLES + 1
 MAX_SIGNATURE_LENGTH = 256
+BLOCK_WORDS = 64
 # The templates and their bands are broadcast; this bounds them.
 MAX_TEMPLATE_CHARACTERS = 1 << 20
 LOW_BITS = (1 << 31) - 1
@@ -105,7 +106,7 @@ class LicenseScanner:
             "band_key", "template", F.col("start").alias("piece_start"), F.size("shingles").alias("length")
         )
         regions = _regions(windows.join(F.broadcast(bands), "band_key"))
-        return _best_matches(self._verified(regions, templates))
+        return _best_matches(_unbeaten(self._verified(regions, templates)))
 
     def banding(self, piece_shingles: int) -> Banding:
         """Bands for the worst case: the smallest piece, barely contained, in a window of otherwise foreign shingles."""
@@ -172,21 +173,25 @@ def _regions(collisions: DataFrame) -> DataFrame:
     return collisions.select("identity", "template", start.alias("region_start"), region.alias("region")).distinct()
 
 
-def _best_matches(matches: DataFrame) -> DataFrame:
-    """Each license's best match, unless a better one overlaps it. A document's list has one entry per license."""
-    ranked = F.struct("containment", "n_shingles", (-F.col("start_word")).alias("earliness"), "start_word", "end_word")
-    best = matches.groupBy("identity", "license").agg(F.max(ranked).alias("best")).select("*", "best.*")
-    merit = F.struct("containment", "n_shingles").alias("merit")
-    listed = best.groupBy("identity").agg(
-        F.collect_list(F.struct("license", "containment", "start_word", "end_word", merit)).alias("matches")
-    )
-
-    def is_beaten(match: Column) -> Column:
-        return F.exists(
-            "matches",
-            lambda other: (other["merit"] > match["merit"])
-            & (other["start_word"] < match["end_word"])
-            & (match["start_word"] < other["end_word"]),
-        )
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """(identity, license, merit, start_word, end_word) for the matches that no better one overlaps.
+
+    A match meets its rivals in each block of words that it touches, so no list grows with the document.
+    """
+    start, end, fields = F.col("start_word"), F.col("end_word"), ["license", "merit", "start_word", "end_word"]
+    blocks = F.explode(F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))
+    placed = matches.select("*", F.struct("containment", "n_shingles").alias("merit"), blocks.alias("block"))
+    listed = placed.groupBy("identity", "block").agg(F.collect_set(F.struct(*fields)).alias("rivals"))
 
-    return listed.select("identity.doc_id", F.inline(F.filter("matches", lambda one: ~is_beaten(one)))).drop("merit")
+    def beats_it(rival: Column) -> Column:
+        return (rival["merit"] > F.col("merit")) & (rival["start_word"] < end) & (start < rival["end_word"])
+
+    judged = listed.select("*", F.inline("rivals")).withColumn("is_beaten", F.exists("rivals", beats_it))
+    verdicts = judged.groupBy("identity", *fields).agg(F.bool_or("is_beaten").alias("is_beaten"))
+    return verdicts.filter(~F.col("is_beaten")).drop("is_beaten")
+
+
+def _best_matches(matches: DataFrame) -> DataFrame:
+    ranked = F.struct("merit", (-F.col("start_word")).alias("earliness"), "start_word", "end_word")
+    best = matches.groupBy("identity", "license").agg(F.max(ranked).alias("best"))
+    return best.select("identity.doc_id", "license", "best.merit.containment", "best.start_word", "best.end_word")

@@ -58,6 +58,14 @@ def test_edits_pass_but_fragments_and_scattered_parts_do_not(spark):
     assert found[0][2] == pytest.approx(len(wanted & shingles(words_of(texts[0]), 5)) / len(wanted))
 
 
+def test_each_notice_competes_only_with_those_that_overlap_it(spark):
+    three, two, gpl = (CLAUSES[name] for name in ("BSD-3-Clause", "BSD-2-Clause", "GPL-3.0"))
+    texts = [f"{three} {prose(1, 300)} {two}", f"{gpl.replace('3', 'three')} {prose(2, 300)}", f"{gpl} " * 300]
+    found = tuples(LicenseScanner().scan(documents(spark, texts)), "doc_id", "license", "start_word")
+    both = [(0, "BSD-2-Clause", len(words_of(three)) + 300), (0, "BSD-3-Clause", 0)]
+    assert found == [*both, (1, "GPL-2.0", 0), (1, "GPL-3.0", 0), (2, "GPL-3.0", 0)]
+
+
 def test_odd_rows_and_odd_templates(spark):
     notice = "Released under the MIT License"
     rows = [*enumerate(ODD_TEXTS), (None, notice), (50, notice), (50, notice), (51, f"{prose(1, 200_000)} {notice}")]

@@ -27,7 +27,6 @@ MAX_SIGNATURE_LENGTH = 256
 BLOCK_WORDS = 64
 # The templates and their bands are broadcast; this bounds them.
 MAX_TEMPLATE_CHARACTERS = 1 << 20
-LOW_BITS = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -52,23 +51,19 @@ class Banding:
     def collision_probability(self, jaccard: float) -> float:
         return 1 - (1 - jaccard**self.rows) ** self.bands
 
-    def keys(self, rows: DataFrame, length: int) -> DataFrame:
-        """Each row once per band, with the ``band_key`` of the ``length`` ``shingles`` from ``start`` on.
+    def keys(self, rows: DataFrame, hashes: Sequence[Column]) -> DataFrame:
+        """Each row once per band, with the ``band_key`` of its set of two or more ``hashes``.
 
-        A hash function is multiplication by an odd number modulo 2**31. Members are columns and bands are rows, so
-        the whole signature is one short loop of generated code. Past the end, the last shingle stands in.
+        A hash function is Murmur3 of the salted member; multiplying would pay for Spark's overflow checks. Members are
+        columns and bands are rows, so the whole signature is one short loop of generated code.
         """
         draw = random.Random(0)
-        factors = [[draw.getrandbits(31) | 1 for _ in range(self.rows)] for _ in range(self.bands)]
-        members = {
-            f"member_{n}": F.get("shingles", F.least(F.col("start") + n, F.size("shingles") - 1)).bitwiseAND(LOW_BITS)
-            for n in range(length)
-        }
-        functions = F.array(*(F.struct(*(F.lit(factor).cast("bigint") for factor in band)) for band in factors))
-        names = [f"factor_{row}" for row in range(self.rows)]
-        spelled_out = rows.withColumns({name: F.coalesce(member, F.lit(0)) for name, member in members.items()})
-        banded = spelled_out.select("*", F.inline(functions).alias(*names))
-        minima = [F.least(*((F.col(one) * F.col(name)).bitwiseAND(LOW_BITS) for one in members)) for name in names]
+        salts = [[draw.getrandbits(31) for _ in range(self.rows)] for _ in range(self.bands)]
+        members = {f"member_{n}": F.hash(member) for n, member in enumerate(hashes)}
+        functions = F.array(*(F.struct(*map(F.lit, band)) for band in salts))
+        names = [f"salt_{row}" for row in range(self.rows)]
+        banded = rows.withColumns(members).select("*", F.inline(functions).alias(*names))
+        minima = [F.least(*(F.hash(F.col(one).bitwiseXOR(F.col(name))) for one in members)) for name in names]
         return banded.select(*rows.columns, F.xxhash64(names[0], *minima).alias("band_key"))
 
 
@@ -95,15 +90,15 @@ class LicenseScanner:
         """
         templates = self._catalogue(docs.sparkSession)
         pieces = _cut(templates, PIECE_SHINGLES, PIECE_SHINGLES)
-        piece_size = F.size(F.array_distinct(F.slice("shingles", F.col("start") + 1, PIECE_SHINGLES)))
+        piece_size = F.size(F.array_distinct(F.array(*_stretch(PIECE_SHINGLES))))
         smallest, widths = pieces.agg(F.min(piece_size), F.collect_set("width")).first()
         banding, widths = self.banding(smallest or 1), sorted(widths) or [self.shingle_words]
 
         texts = texts_of(docs).select(identity().alias("identity"), _words("text").alias("words"))
-        shingled = texts.select("identity", F.explode(F.array(*map(_shingles, widths))).alias("shingles"))
-        windows = banding.keys(_cut(shingled, WINDOW_SHINGLES, WINDOW_STEP), WINDOW_SHINGLES)
-        bands = banding.keys(pieces, PIECE_SHINGLES).select(
-            "band_key", "template", F.col("start").alias("piece_start"), F.size("shingles").alias("length")
+        per_width = texts.withColumn("width", F.explode(F.lit(widths)))
+        windows = banding.keys(_cut(per_width, WINDOW_SHINGLES, WINDOW_STEP), _stretch(WINDOW_SHINGLES))
+        bands = banding.keys(pieces, _stretch(PIECE_SHINGLES)).select(
+            "band_key", "template", F.col("start").alias("piece_start"), _n_shingles().alias("length")
         )
         regions = _regions(windows.join(F.broadcast(bands), "band_key"))
         return _best_matches(_unbeaten(self._verified(regions, templates)))
@@ -114,7 +109,7 @@ class LicenseScanner:
         return Banding.reaching(self.retrieval_probability, shared / (WINDOW_SHINGLES + piece_shingles - shared))
 
     def _catalogue(self, spark: SparkSession) -> DataFrame:
-        """(template, license, width, shingles) for the templates that have any words."""
+        """(template, license, words, width) for the templates that have any words."""
         if sum(len(wording or "") for _, wording in self.templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
         entries = json.dumps([{"license": name, "text": wording} for name, wording in self.templates])
@@ -124,12 +119,11 @@ class LicenseScanner:
         worded = worded.filter(F.size("words") > 0)
         shortest = worded.agg(F.min(F.size("words"))).first()[0] or self.shingle_words
         width = F.when(F.size("words") < self.shingle_words, shortest).otherwise(self.shingle_words)
-        shingles = _shingles(width).alias("shingles")
-        return materialize(worded.select("template", "license", width.alias("width"), shingles))
+        return materialize(worded.withColumn("width", width))
 
     def _verified(self, regions: DataFrame, templates: DataFrame) -> DataFrame:
-        wanted = templates.select("template", "license", "width", F.array_distinct("shingles").alias("wanted"))
-        joined = regions.join(F.broadcast(wanted), "template")
+        wanted = templates.select("template", "license", "width", F.array_distinct(_shingles()).alias("wanted"))
+        joined = regions.join(F.broadcast(wanted), "template").withColumn("region", _shingles())
         joined = joined.withColumn("found", F.array_intersect("region", "wanted"))
         containment = F.size("found") / F.size("wanted")
 
@@ -150,27 +144,39 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(width: Column | int) -> Column:
-    """A hash for every ``width`` successive ``words``."""
-    count = F.size("words") - width + 1
-    hashes = F.transform(F.sequence(F.lit(1), count), lambda start: F.xxhash64(F.slice("words", start, width)))
-    return F.when(count > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+def _n_shingles() -> Column:
+    return F.size("words") - F.col("width") + 1
+
+
+def _shingle_at(place: Column) -> Column:
+    """A hash of ``width`` successive ``words``."""
+    return F.xxhash64(F.slice("words", place + 1, F.col("width")))
+
+
+def _shingles() -> Column:
+    """All shingles of a template or a region. Spark interprets ``transform``, so whole texts use ``_stretch``."""
+    return F.transform(F.when(_n_shingles() > 0, F.sequence(F.lit(0), _n_shingles() - 1)), _shingle_at)
+
+
+def _stretch(length: int) -> list[Column]:
+    """The ``length`` shingles from ``start`` on. Past the end, the last one stands in."""
+    return [_shingle_at(F.least(F.col("start") + n, _n_shingles() - 1)) for n in range(length)]
 
 
 def _cut(rows: DataFrame, length: int, step: int) -> DataFrame:
-    """Each row once for the ``start`` of every stretch of its ``shingles``; the last stretch ends with them."""
-    last = F.greatest(F.size("shingles") - length, F.lit(0))
-    steps = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), last + step - 1, F.lit(step)))
+    """Each row once for the ``start`` of every stretch of its shingles; the last stretch ends with them."""
+    last = F.greatest(_n_shingles() - length, F.lit(0))
+    steps = F.when(_n_shingles() > 0, F.sequence(F.lit(0), last + step - 1, F.lit(step)))
     return rows.select("*", F.explode(steps).alias("start")).withColumn("start", F.least("start", last))
 
 
 def _regions(collisions: DataFrame) -> DataFrame:
-    """The shingles where the template would lie, with slack for edits. A grid lets neighbouring windows agree on it."""
+    """The words where the template would lie, with slack for edits. A grid lets neighbouring windows agree on it."""
     slack = F.greatest(F.lit(WINDOW_SHINGLES), (F.col("length") / 4).cast("int"))
     estimate = F.col("start") - F.col("piece_start")
     start = F.greatest(estimate - F.pmod(estimate, slack) - slack, F.lit(0))
-    region = F.slice("shingles", start + 1, F.col("length") + 4 * slack)
-    return collisions.select("identity", "template", start.alias("region_start"), region.alias("region")).distinct()
+    words = F.slice("words", start + 1, F.col("length") + 4 * slack + F.col("width") - 1)
+    return collisions.select("identity", "template", start.alias("region_start"), words.alias("words")).distinct()
 
 
 def _unbeaten(matches: DataFrame) -> DataFrame:

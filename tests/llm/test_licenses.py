@@ -28,10 +28,8 @@ def test_bands_reach_the_wanted_probability(jaccard):
 
 @pytest.mark.parametrize(("banding", "shared"), [(Banding(5, 1), 1), (Banding(6, 2), 3)])
 def test_measured_collisions_agree_with_the_formula(spark, banding, shared):
-    sets = spark.range(4000).select("id", F.array(*(F.xxhash64("id", F.lit(n)) for n in range(8))).alias("shingles"))
-    window, piece = (banding.keys(sets.withColumn("start", F.lit(0)), n).select("id", "band_key") for n in (8, 3))
-    if shared == 1:
-        piece = banding.keys(sets.withColumn("start", F.lit(7)), 3).select("id", "band_key")
+    hashes = [F.xxhash64("id", F.lit(n)) for n in range(8)]
+    window, piece = (banding.keys(spark.range(4000), members) for members in (hashes, 2 * hashes[:shared]))
     collided = window.intersect(piece).select("id").distinct().count() / 4000
     assert collided == pytest.approx(banding.collision_probability(shared / 8), abs=0.03)
 

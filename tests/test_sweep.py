@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from pictolex.functions.vectors import Metric
 from pictolex.operators.vector import scoring, sweep
-from pictolex.operators.vector.exact import bulk_exact_search
+from pictolex.operators.vector.exact import bulk_exact_search, grouped_search, scan_corpus
 from pictolex.operators.vector.scoring import QueryBlock
 from pictolex.operators.vector.search import Search
+from tests import support
 from tests.brute_force import Truth, clustered_points, cosines, distances
 from tests.support import frame, physical_plan, tuples
 from tests.test_exact_search import DIM, tables
@@ -66,3 +67,22 @@ def test_a_popular_language_is_swept_and_a_rare_one_tiled(spark, small_blocks):
     truth = Truth(np.arange(40), np.arange(90), np.where(allowed, cosines(asked, offered), -np.inf), 4)
     assert tuples(hits, "query_id", "rank", "id") == truth.exact_hits()
     assert bulk_exact_search(queries, corpus.limit(0), search).isEmpty()
+
+
+def test_a_task_gives_its_best_groups_once_however_many_batches_it_reads(spark):
+    queries, corpus = tables(spark, clustered_points(40, DIM), clustered_points(300, DIM, seed=1))
+    search = Search(3, dim=DIM, carry=("article",))
+    asked, offered = search.valid_queries(queries).toArrow(), search.fitting_corpus(corpus).coalesce(1)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert scan_corpus(asked, offered, search, one_per="article").count() == 40 * 3
+
+
+def test_groups_are_the_same_for_many_queries_as_for_few(spark, small_blocks):
+    def hits():
+        found = grouped_search(queries, corpus, Search(3, dim=DIM), "article", group_size=2)
+        return tuples(found, "query_id", "group_rank", "rank_in_group", "id")
+
+    queries, corpus = tables(spark, clustered_points(40, DIM), clustered_points(300, DIM, seed=1))
+    expected = hits()
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert hits() == expected and len(expected) == 40 * 3 * 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Any, Protocol, runtime_checkable
 
@@ -46,8 +47,12 @@ def predict(model: Model, inputs: Sequence[Any]) -> tuple[list[Any], list[str |
     run = _loaded(model)
     outputs: list[Any] = [None] * len(inputs)
     errors: list[str | None] = [None] * len(inputs)
-
-    def attempt(places: list[int]) -> None:
+    present = [place for place, value in enumerate(inputs) if value is not None]
+    # A local function that called itself would be a reference cycle, and keep every batch alive until a rare
+    # garbage collection.
+    pending = deque(present[start : start + BATCH_SIZE] for start in range(0, len(present), BATCH_SIZE))
+    while pending:
+        places = pending.popleft()
         try:
             for place, output in list(zip(places, run([inputs[place] for place in places]), strict=True)):
                 outputs[place] = output
@@ -55,12 +60,8 @@ def predict(model: Model, inputs: Sequence[Any]) -> tuple[list[Any], list[str |
             if len(places) == 1:
                 errors[places[0]] = f"{type(problem).__name__}: {problem}"
             else:
-                attempt(places[: len(places) // 2])
-                attempt(places[len(places) // 2 :])
-
-    present = [place for place, value in enumerate(inputs) if value is not None]
-    for start in range(0, len(present), BATCH_SIZE):
-        attempt(present[start : start + BATCH_SIZE])
+                pending.appendleft(places[len(places) // 2 :])
+                pending.appendleft(places[: len(places) // 2])
     return outputs, errors
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ class Tower(NamedTuple):
     matrix: np.ndarray
     offset: np.ndarray
 
-    def encode(self, features: np.ndarray) -> np.ndarray:
+    def encode(self, features: Iterable[np.ndarray]) -> np.ndarray:
         # A product of whole batches may round a row differently depending on its place; equal inputs must agree.
         learned = np.stack([row[row != 0] @ self.matrix[row != 0] + self.offset for row in features])
         return unit_rows(np.pad(learned, [(0, 0), (0, DIMENSION - len(self.offset))], constant_values=FILLER))
@@ -64,7 +64,8 @@ class SharedSpaceEncoder:
 
         def encode(inputs: Sequence[str] | Sequence[np.ndarray]) -> np.ndarray:
             tower, features = (texts, of_texts) if isinstance(inputs[0], str) else (pictures, of_pictures)
-            return tower.encode(features(inputs))
+            # A text's features are 128 kB however short it is, so only those of one input are held at a time.
+            return tower.encode(features([value])[0] for value in inputs)
 
         return encode
 

@@ -1,12 +1,14 @@
 """Running a model takes no more memory than its present batch needs."""
 
 import gc
+import tracemalloc
 import weakref
 
 import numpy as np
 
-from pictolex.models.base import predict
+from pictolex.models.base import BATCH_SIZE, predict
 from pictolex.models.encoders import ThumbnailEncoder
+from pictolex.models.shared_space import PICTURE_FEATURES, TEXT_FEATURES, SharedSpaceEncoder, Tower
 
 
 def test_a_batch_is_freed_without_a_garbage_collection():
@@ -21,3 +23,18 @@ def test_a_batch_is_freed_without_a_garbage_collection():
     finally:
         gc.enable()
     assert errors[0] is None and errors[1].startswith("ValueError")
+
+
+def test_the_shared_space_does_not_hold_the_features_of_a_whole_batch():
+    random, offset = np.random.default_rng(0), np.zeros(4)
+    towers = [Tower(random.random((kind.dim, 4), np.float32), offset) for kind in (TEXT_FEATURES, PICTURE_FEATURES)]
+    encode, texts = SharedSpaceEncoder.of(*towers).load(), [f"owl w{n}" for n in range(BATCH_SIZE)]
+    tracemalloc.start()
+    try:
+        vectors = encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    features = TEXT_FEATURES.load()(texts)
+    assert peak < features.nbytes / 4
+    assert np.array_equal(vectors, towers[0].encode(features))

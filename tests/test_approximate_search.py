@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pictolex.operators.vector import approximate
+from pictolex.operators.vector import approximate, sweep
 from pictolex.operators.vector.approximate import Prober, approximate_search, approximate_self_search
 from pictolex.operators.vector.ivf import InvertedFile, cells_for
 from pictolex.operators.vector.quantize import Quantizer
 from pictolex.operators.vector.search import Search
 from pictolex.plans import indexes, search
 from tests.brute_force import Truth, clustered_points, cosines, distances, load_vectors, logged_query_truth, unit
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
 
 DIM = 8
 
@@ -152,3 +152,16 @@ def test_a_short_query_is_widened_alike_alone_and_among_hundreds(spark):
     together = tuples(prober.hits(queries, 1).filter("query_id < 5"), "query_id", "rank", "id")
     assert (owners == 0).sum() > 256 and len(together) == 15
     assert together == tuples(prober.hits(queries.filter("query_id < 5"), 1), "query_id", "rank", "id")
+
+
+def test_many_queries_find_the_same_hits_without_shuffling_the_index(spark, monkeypatch):
+    monkeypatch.setattr(sweep, "MAX_TILE_VALUES", 128 * DIM)
+    rows = frame(spark, "id int, vector array<float>", list(enumerate(clustered_points(300, DIM).tolist())))
+    queries, wanted = rows.withColumnRenamed("id", "query_id"), Search(5, dim=DIM)
+    index = InvertedFile.build(rows, wanted, n_cells=32)
+    expected = index.search(queries, wanted, probes=3).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hits = index.search(queries, wanted, probes=3)
+        plan = physical_plan(hits)
+        assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("Partial") < plan.index("InArrow")
+        assert_same_rows(hits.toArrow(), expected)

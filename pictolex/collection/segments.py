@@ -28,6 +28,8 @@ ORDER_COLUMNS = ("cell", "cluster", "term")
 # Properties of a table: the rows that each segment has lost, and why segments were due when they were last judged.
 LOST_ROWS_PROPERTY = "lost_rows"
 REASONS_PROPERTY = "compaction_reasons"
+# A new segment reads the files that it takes rows from. Files that fill more segments than this are shuffled instead.
+_MAX_SEGMENTS_PER_FILE = 4
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +45,11 @@ class DataFile(NamedTuple):
         return address_of(self.uri)
 
 
+class _Span(NamedTuple):
+    file: DataFile
+    rows: range
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """A table's rows with their ``_file`` and ``segment_name``."""
     uri = F.col("_metadata.file_path")
@@ -79,8 +86,12 @@ def compact_segments(transaction: Transaction, name: str, files: Sequence[DataFi
     properties[LOST_ROWS_PROPERTY] = {key: n for key, n in lost.items() if key in sizes and key not in reasons}
     if reasons:
         chosen = [file for file in files if file.segment in reasons]
-        addresses = [file.address for file in chosen]
-        _swap(transaction, name, addresses, _regrouped(transaction.read(name, addresses), chosen, policy.segment_rows))
+        addresses, capacity = [file.address for file in chosen], policy.segment_rows
+        if max(file.n_rows for file in chosen) <= _MAX_SEGMENTS_PER_FILE * capacity:
+            merged = [_segment_from(transaction, name, spans) for spans in _spans_per_segment(chosen, capacity)]
+        else:
+            merged = [_regrouped(transaction.read(name, addresses), chosen, capacity)]
+        _swap(transaction, name, addresses, *merged)
     return {"compacted_segments": len(reasons)}
 
 
@@ -120,6 +131,31 @@ def _rows_per_segment(files: Sequence[DataFile]) -> Counter[str]:
     return sizes
 
 
+def _spans_per_segment(files: Sequence[DataFile], capacity: int) -> list[list[_Span]]:
+    """Which rows of which files each new segment gets, when they are filled one after the other."""
+    segments, room = [], 0
+    for file in files:
+        left = range(file.n_rows)
+        while left:
+            if not room:
+                segments.append([])
+                room = capacity
+            taken, left = left[:room], left[room:]
+            segments[-1].append(_Span(file, taken))
+            room -= len(taken)
+    return segments
+
+
+def _segment_from(transaction: Transaction, name: str, spans: Sequence[_Span]) -> DataFrame:
+    """The rows of one new segment, read by one task and not shuffled."""
+    rows = transaction.read(name, [span.file.address for span in spans])
+    for file, taken in spans:
+        if len(taken) < file.n_rows:
+            is_taken = F.col("_metadata.row_index").between(taken[0], taken[-1])
+            rows = rows.filter((F.col("_metadata.file_path") != file.uri) | is_taken)
+    return rows.withColumn(SEGMENT, F.lit(f"m{uuid.uuid4().hex}")).coalesce(1)
+
+
 def _regrouped(rows: DataFrame, files: Sequence[DataFile], capacity: int) -> DataFrame:
     """Fill new segments one after the other. A row's number follows from its file's counts, so nothing is sorted."""
     firsts = [0, *itertools.accumulate(file.n_rows for file in files[:-1])]
@@ -130,6 +166,7 @@ def _regrouped(rows: DataFrame, files: Sequence[DataFile], capacity: int) -> Dat
     return numbered.withColumn(SEGMENT, segment).hint("rebalance", SEGMENT)
 
 
-def _swap(transaction: Transaction, name: str, files: Sequence[str], rows: DataFrame) -> None:
+def _swap(transaction: Transaction, name: str, files: Sequence[str], *parts: DataFrame) -> None:
     transaction.release(name, files)
-    transaction.append(name, rows, [column for column in ORDER_COLUMNS if column in rows.columns])
+    for rows in parts:
+        transaction.append(name, rows, [column for column in ORDER_COLUMNS if column in rows.columns])

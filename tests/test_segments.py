@@ -1,5 +1,6 @@
 """Writes and compaction touch only the files that need it, and indexes follow their collection."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -15,6 +16,7 @@ from pictolex.operators.text.bm25 import TextIndex
 from pictolex.operators.vector.exact import scan_corpus
 from pictolex.operators.vector.search import Search
 from pictolex.plans import collections, collections_sql
+from pictolex.sources.warehouse import SEGMENT, Transaction
 from tests.support import assert_same_rows, day, frame, load_table, physical_plan, run_sql, tuples, vector
 from tests.test_collections import BY_LANGUAGE, change, run
 
@@ -64,6 +66,30 @@ def test_small_segments_are_merged_once_there_are_enough(spark, warehouse, autom
     assert n_files == [2, 3, 3 if automatic else 4] and len(files_by_id(warehouse)) == 22
 
 
+def test_an_insert_merges_small_segments_without_shuffling_them(spark, warehouse, monkeypatch):
+    plans, append = [], Transaction.append
+
+    def recording(transaction, name, rows, order=()):
+        if SEGMENT in rows.columns:
+            plans.append(physical_plan(rows))
+        return append(transaction, name, rows, order)
+
+    load(warehouse, replace(PASSAGES, compaction=Compaction(True, 9, 3)), *[range(n, n + 4) for n in range(0, 16, 4)])
+    monkeypatch.setattr(Transaction, "append", recording)
+    run(warehouse, writes.insert, passages(spark, range(16, 20)), ["id"])
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert sorted(Counter(files_by_id(warehouse).values()).values()) == [2, 9, 9]
+    assert tuples(warehouse.read("c"), "id") == list(zip(range(20)))
+
+
+@pytest.mark.parametrize("n_left", [11, 31])
+def test_a_thinned_file_of_any_size_is_cut_into_full_segments(warehouse, n_left):
+    load(warehouse, replace(PASSAGES, compaction=Compaction(True, 5, 3)), range(40))
+    run(warehouse, writes.delete_where, f"id >= {n_left}")
+    assert sorted(Counter(files_by_id(warehouse).values()).values()) == [1, *[5] * (n_left // 5)]
+    assert tuples(warehouse.read("c"), "id") == list(zip(range(n_left)))
+
+
 def test_compacting_by_size_leaves_large_files_alone(warehouse):
     load(warehouse, PASSAGES, range(2000), [2000], [2001])
     before = files_by_id(warehouse)

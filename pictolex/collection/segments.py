@@ -96,18 +96,24 @@ def compact_segments(transaction: Transaction, name: str, files: Sequence[DataFi
 
 
 def compact(transaction: Transaction, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Counts:
-    """Merge any table's files of less than half of ``target_bytes`` into files of about that size."""
+    """Merge any table's files of less than half of ``target_bytes`` into files of about that size.
+
+    Without partitions or an order to keep, whole files are joined, and no task reads more than ``target_bytes``.
+    """
     before = count_by_file(with_origin(transaction.read(name)))
     small = [file for file in before if 2 * file.n_bytes < target_bytes]
     if len(small) > 1:
         large = {file.address for file in before if 2 * file.n_bytes >= target_bytes}
         merged = [address for address in transaction.files(name) if address not in large]
         rows, key = transaction.read(name, merged), transaction.table(name).key
-        n_files = math.ceil(sum(file.n_bytes for file in small) / target_bytes)
         layout = [column for column in (PARTITION, *ORDER_COLUMNS) if column in rows.columns]
-        # With the key as the last column, a partition or cell with many rows spans several ranges.
-        packed = rows.repartitionByRange(n_files, *layout, key) if layout and key else rows.coalesce(n_files)
-        _swap(transaction, name, merged, packed)
+        if layout and key:
+            n_files = math.ceil(sum(file.n_bytes for file in small) / target_bytes)
+            # With the key as the last column, a partition or cell with many rows spans several ranges.
+            packed = [rows.repartitionByRange(n_files, *layout, key)]
+        else:
+            packed = [transaction.read(name, bundle).coalesce(1) for bundle in _bundles(small, target_bytes)]
+        _swap(transaction, name, merged, *packed)
     return footprints(before, count_by_file(with_origin(transaction.read(name))))
 
 
@@ -131,6 +137,18 @@ def _rows_per_segment(files: Sequence[DataFile]) -> Counter[str]:
     return sizes
 
 
+def _bundles(files: Sequence[DataFile], max_bytes: int) -> list[list[str]]:
+    """The files' addresses in groups of at most ``max_bytes``; ``coalesce`` alone would not look at their sizes."""
+    bundles, room = [[]], max_bytes
+    for file in files:
+        if file.n_bytes > room:
+            bundles.append([])
+            room = max_bytes
+        bundles[-1].append(file.address)
+        room -= file.n_bytes
+    return bundles
+
+
 def _spans_per_segment(files: Sequence[DataFile], capacity: int) -> list[list[_Span]]:
     """Which rows of which files each new segment gets, when they are filled one after the other."""
     segments, room = [], 0

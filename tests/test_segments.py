@@ -1,5 +1,6 @@
 """Writes and compaction touch only the files that need it, and indexes follow their collection."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -99,6 +100,18 @@ def test_compacting_by_size_leaves_large_files_alone(warehouse):
     assert after[0] == before[0] and after[2000] == after[2001]
 
 
+def test_compacting_files_of_uneven_size_keeps_each_new_file_within_the_target(warehouse):
+    load(warehouse, PASSAGES, *[range(first, first + 2000) for first in range(0, 8000, 2000)], *zip(range(-12, 0)))
+    sizes = dict(tuples(warehouse.read("c"), "_metadata.file_path", "_metadata.file_size"))
+    before, target = files_by_id(warehouse), 5 * max(sizes.values()) // 2
+    counts = run(warehouse, segments.compact, target)
+    after = files_by_id(warehouse)
+    for file in set(after.values()):
+        assert sum(sizes[source] for source in {before[key] for key in after if after[key] == file}) <= target
+    assert counts["files_after"] <= 2 * math.ceil(counts["bytes_before"] / target)
+    assert tuples(warehouse.read("c"), "id") == list(zip(range(-12, 8000)))
+
+
 def test_automatic_compaction_of_a_dataset(spark, data_dir):
     stored = load_table(data_dir, "passages")
     stored["day"] = stored["processed_at"].dt.date.astype(str)
